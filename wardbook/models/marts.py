@@ -118,7 +118,7 @@ def category_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def describe_categories(totals: DataFrame) -> DataFrame:
+def describe_categories(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """All nine categories in display order with the figures for ``totals``; an empty one has 0, then nulls."""
     categories = small_table(
         totals.sparkSession,
@@ -133,6 +133,7 @@ def describe_categories(totals: DataFrame) -> DataFrame:
             "total_readmissions_30d",
             rates.readmission_rate(),
             rates.exact_mean("bed_days", "timed_encounters").alias("avg_length_of_stay_days"),
+            *keep,
         )
         .coalesce(1)
         .sortWithinPartitions("display_order")

@@ -75,14 +75,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def is_loaded() -> Column:
-    """Whether a classified line yields a row."""
-    return F.expr("NOT skipped AND reason IS NULL")
-
-
 def loaded_rows(classified: DataFrame) -> DataFrame:
     """The typed rows, repeats and null ids included, each with the file and line it came from."""
-    return classified.where(is_loaded()).select("file_name", "line_no", *ENCOUNTER)
+    return classified.where("NOT skipped AND reason IS NULL").select("file_name", "line_no", *ENCOUNTER)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
@@ -112,12 +107,18 @@ def profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def file_ledger(classified: DataFrame) -> DataFrame:
-    """Per file, how many lines were loaded, rejected and skipped, and how many loaded cells are missing."""
-    return classified.groupBy("file_name").agg(
-        F.count("*").alias("total_lines"),
-        F.count_if(is_loaded()).alias("loaded_rows"),
-        F.count("reason").alias("rejected_lines"),
-        F.count_if("skipped").alias("skipped_lines"),
-        F.sum(F.when(is_loaded(), missing_cells()).otherwise(0)).alias("missing_cells"),
+def file_ledger(lines: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per file, how many of its lines were loaded, rejected and skipped, and how many loaded cells are missing."""
+    return (
+        lines.selectExpr("file_name", "'line' AS kind", "0 AS missing")
+        .union(loaded.select("file_name", F.lit("loaded"), missing_cells()))
+        .union(rejected.selectExpr("file_name", "'rejected'", "0"))
+        .groupBy("file_name")
+        .agg(
+            F.expr("count_if(kind = 'line') AS total_lines"),
+            F.expr("count_if(kind = 'loaded') AS loaded_rows"),
+            F.expr("count_if(kind = 'rejected') AS rejected_lines"),
+            F.expr("sum(IF(kind = 'line', 1, -1)) AS skipped_lines"),
+            F.sum("missing").alias("missing_cells"),
+        )
     )

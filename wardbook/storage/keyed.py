@@ -1,0 +1,65 @@
+"""A table that streams upsert into, at a write cost that follows the batch and not the table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardbook.operators.joins import lookup
+from wardbook.operators.ranking import latest_per_key
+from wardbook.storage.scratch import stash
+from wardbook.storage.versions import MissingTableError, VersionedFolder
+
+_BATCH = "_batch"
+
+
+class KeyedTable:
+    """Rows with a unique, non-null key, stored as a snapshot plus the changes of the batches since.
+
+    Every read takes ``before``, a batch id, and then sees the table as that batch found it. A batch that is
+    replayed after a stop therefore reads the same rows and writes the same changes as its first attempt.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 32):
+        self.spark = spark
+        self.key = list(key)
+        self.snapshot_every = snapshot_every
+        self._changes = VersionedFolder(spark, f"{path}/changes")
+        self._snapshots = VersionedFolder(spark, f"{path}/snapshots")
+
+    def is_empty(self, before: int | None = None) -> bool:
+        return not self._changes.committed(before)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Insert rows, or replace those with the same key, and return them as stored."""
+        stamp = F.lit(batch_id).cast("bigint")
+        stored = self._changes.put(rows.withColumn(_BATCH, stamp), batch_id)
+        if len(self._layers(batch_id + 1)) > self.snapshot_every:
+            self._snapshots.put(self.read(batch_id + 1).withColumn(_BATCH, stamp), batch_id)
+        return stored.drop(_BATCH)
+
+    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or those that the row filter ``only`` keeps, which then runs ahead of any shuffle."""
+        base, *recent = self._layers(before)
+        rows = only(self.spark.read.parquet(base))
+        if recent:
+            newest = latest_per_key(self.spark.read.parquet(*recent), self.key, [_BATCH])
+            rows = lookup(rows, newest.select(*self.key), self.key, "left_anti").unionByName(only(newest))
+        return rows.drop(_BATCH)
+
+    def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The current rows that match a row of ``wanted``, whose columns are some or all of the key's."""
+        layers = self._layers(before)
+        rows = lookup(self.spark.read.parquet(*layers), stash(wanted), wanted.columns, "left_semi")
+        return (latest_per_key(rows, self.key, [_BATCH]) if len(layers) > 1 else rows).drop(_BATCH)
+
+    def _layers(self, before: int | None) -> list[str]:
+        """The folders that make up the table, oldest first."""
+        snapshots = self._snapshots.committed(before)
+        start = max(snapshots, default=-1)
+        changes = [path for number, path in self._changes.committed(before).items() if number > start]
+        if not snapshots and not changes:
+            raise MissingTableError(f"nothing has been stored in {self._changes.path}")
+        return [snapshots[start], *changes] if snapshots else changes

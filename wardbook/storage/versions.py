@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook.storage import files
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that no earlier job has stored."""
+
+
 class Version(NamedTuple):
     """One finished write: where its files are, and its rows as read from there."""
 
@@ -42,10 +46,11 @@ class VersionedFolder:
         folder = version.location.rsplit("/", 1)[1]
         files.touch(self.spark, f"{self.path}/_commits/{number:012d}-{folder}")
 
-    def write_once(self, rows: DataFrame, number: int) -> None:
-        """Store and commit rows under ``number``, unless an earlier attempt already did."""
-        if number not in self.committed():
-            self.commit(self.write(rows), number)
+    def put(self, rows: DataFrame, number: int) -> DataFrame:
+        """Store and commit rows, and return them as stored. Of several attempts at a number, only one is read."""
+        version = self.write(rows)
+        self.commit(version, number)
+        return version.rows
 
     def committed(self, before: int | None = None) -> dict[int, str]:
         """The location of each visible write by ascending number, optionally only of those below ``before``."""
@@ -58,7 +63,16 @@ class VersionedFolder:
         locations = list(self.committed(before).values())
         return Version(locations[-1], self.spark.read.parquet(locations[-1])) if locations else None
 
-    def appended(self, before: int | None = None) -> DataFrame | None:
+    def current(self) -> DataFrame:
+        """The rows of the newest visible write, which must exist."""
+        return self.spark.read.parquet(self._locations()[-1])
+
+    def appended(self) -> DataFrame:
         """All visible writes together, for tables where each write adds to the ones before."""
-        locations = self.committed(before).values()
-        return self.spark.read.parquet(*locations) if locations else None
+        return self.spark.read.parquet(*self._locations())
+
+    def _locations(self) -> list[str]:
+        locations = list(self.committed().values())
+        if not locations:
+            raise MissingTableError(f"nothing has been stored in {self.path}")
+        return locations

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.functions import sql
 from wardbook.storage import files, scratch
-from wardbook.storage.versions import Version, VersionedFolder
+from wardbook.storage.versions import MissingTableError, Version, VersionedFolder
 
 # The catalog schema of each layer.
 SCHEMAS = {"raw": "raw", "staging": "staging", "marts": "analytics", "quality": "quality"}
@@ -22,10 +22,6 @@ class Relation(NamedTuple):
     name: str
 
 
-class MissingTableError(LookupError):
-    """A job needs a table that no earlier job has stored."""
-
-
 class Warehouse:
     """Parquet tables under one root folder.
 
