@@ -50,3 +50,9 @@ def as_if_large(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(params=["sample", "messy"])
+def data_dir(request, data_root) -> str:
+    """A realistic data folder, then the messy one."""
+    return str(data_root / "sf0.01") if request.param == "sample" else request.getfixturevalue("messy_dir")
