@@ -68,7 +68,7 @@ def test_cohort_overlap_beyond_the_sketch_size_and_with_empty_cohorts(spark):
 def test_lifetime_quantiles(spark, data_dir):
     totals = {
         (group, measure): values
-        for measure in estimates.LIFETIME_MEASURES
+        for measure in ("length_of_stay_days", "num_lab_procedures", "num_medications")
         for group, values in sql_rows(data_dir, f"""
             SELECT age_group, list(total ORDER BY total)
             FROM (SELECT patient_id, sum({measure}) AS total FROM @fct_encounter GROUP BY ALL)

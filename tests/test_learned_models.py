@@ -16,7 +16,7 @@ from tests import made_up
 from tests.compare import rows_of, sql_rows
 from wardbook.inputs import Inputs
 from wardbook.models.marts import dim_patient, fact_from_raw
-from wardbook.risk import boosting, clustering, prediction, queries, shapley
+from wardbook.risk import bands, boosting, clustering, prediction, queries, shapley
 from wardbook.streaming.queries import stream_risk_scores
 
 
@@ -124,7 +124,7 @@ def test_boosted_explanations_add_up_to_the_models_own_risk(spark, data_root, tm
     boosting.train(fact.where("patient_id % 5 <> 0")).save(path)
     held_out = fact.where("patient_id % 5 = 0")
     stays = (
-        GBTClassificationModel.load(path).transform(boosting.with_features(held_out))
+        GBTClassificationModel.load(path).transform(boosting.with_features(bands.with_bands(held_out)))
         .select("encounter_id", vector_to_array("probability")[1].alias("risk"), "readmitted_30d_flag",
                 F.expr("coalesce(num_inpatient_prior_year, 0) AS baseline"))
         .toArrow().to_pandas().sort_values(["encounter_id", "risk"])
@@ -133,7 +133,7 @@ def test_boosted_explanations_add_up_to_the_models_own_risk(spark, data_root, tm
 
     found = boosting.explain(held_out, path).toArrow().to_pandas()
     np.testing.assert_allclose(found[found["overall_rank"] == 1].sort_values(["encounter_id", "risk"])["risk"], stays["risk"])
-    single = found.groupby("encounter_id").filter(lambda rows: len(rows) == len(boosting.INPUTS)).groupby("encounter_id")
+    single = found.groupby("encounter_id").filter(lambda rows: len(rows) == len(bands.INPUTS)).groupby("encounter_id")
     log_odds = single["contribution"].sum() + single["base_log_odds"].first()
     np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), single["risk"].first())
 

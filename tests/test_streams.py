@@ -17,9 +17,9 @@ from wardbook.inputs import Inputs
 from wardbook.risk import prediction
 from wardbook.sources.tables import stream_feed
 from wardbook.sources.text_lines import stream_text
-from wardbook.storage.keyed import KeyedTable
 from wardbook.storage.versions import VersionedFolder
 from wardbook.streaming import alerts, ingest, monitors, scoring, stays
+from wardbook.streaming.keyed import KeyedTable
 
 JOBS = {
     "stream_fact_upsert": stays.FactUpsert,

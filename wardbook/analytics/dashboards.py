@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions import ages, icd9, rates, sql
-from wardbook.models import marts
+from wardbook.functions import icd9, rates, sql
+from wardbook.models.marts import CATEGORY, OUTCOME, SEGMENTS
 from wardbook.operators.joins import lookup, with_group_totals
 from wardbook.sources.code_lists import SECTIONS, code_labels
-from wardbook.storage.scratch import stash
-
-CATEGORY = "primary_diagnosis_category"
-DRILL_COLUMNS = (CATEGORY, "age_group", "gender", "race")
+from wardbook.storage.scratch import Measured, stash_and_measure
 
 # Each headline percentage and the flag that it averages.
 KPI_FLAGS = {
@@ -22,7 +19,9 @@ KPI_FLAGS = {
     "readmission_rate_any_pct": "readmitted_any_flag",
     "a1c_testing_rate_pct": "a1c_tested_flag",
     "med_change_rate_pct": "medication_changed_flag",
-    **{flag.replace("_flag", "_pct"): flag for flag in marts.RISK_FLAGS},
+    "high_utilizer_pct": "high_utilizer_flag",
+    "long_stay_pct": "long_stay_flag",
+    "complex_case_pct": "complex_case_flag",
 }
 
 
@@ -31,177 +30,109 @@ def kpis(fact: DataFrame) -> DataFrame:
     return fact.agg(
         F.count("*").alias("total_encounters"),
         F.count_distinct("patient_id").alias("total_patients"),
-        F.coalesce(F.sum("readmitted_30d_flag"), F.lit(0)).alias("total_readmissions_30d"),
+        F.coalesce(F.sum(OUTCOME), F.lit(0)).alias("total_readmissions_30d"),
         *(rates.percent(f"sum({flag})", "count(*)").alias(name) for name, flag in KPI_FLAGS.items()),
         rates.exact_mean("sum(length_of_stay_days)", "count(length_of_stay_days)").alias("avg_length_of_stay_days"),
     )
 
 
-def _patients_per_drill_cell(fact: DataFrame) -> DataFrame:
-    """Exact distinct patients of every drill-down cell, from 4 rather than 16 copies of each stay.
-
-    Category and age group have 45 combinations, so one bit set per patient records where they were seen, and
-    patients with the same set are counted together. Only gender and race, which are free text, need grouping sets.
-    """
-    cells = list(product(icd9.CATEGORY_NAMES, ages.GROUPS))
-    bit = "{} * {} + {}".format(
-        sql.translate(CATEGORY, {name: place for place, name in enumerate(icd9.CATEGORY_NAMES)}),
-        len(ages.GROUPS),
-        sql.translate("age_group", {name: place for place, name in enumerate(ages.GROUPS)}),
-    )
-
-    def selector(category: str | None, age_group: str | None) -> str:
-        bits = sum(1 << place for place, cell in enumerate(cells) if category in (None, cell[0]) and age_group in (None, cell[1]))
-        level = 8 * (category is None) + 4 * (age_group is None)
-        return f"struct({sql.literal(category)}, {sql.literal(age_group)}, {level}, {bits}L)"
-
-    selectors = ", ".join(selector(*choice) for choice in product((*icd9.CATEGORY_NAMES, None), (*ages.GROUPS, None)))
-    person = ["patient_id", "gender", "race"]
-    return (
-        fact.where("patient_id IS NOT NULL")
-        .selectExpr(*person, f"shiftleft(1L, {bit}) AS seen")
-        .groupingSets([person, ["patient_id", "gender"], ["patient_id", "race"], ["patient_id"]], *person)
-        .agg(F.grouping_id().alias("text_level"), F.bit_or("seen").alias("seen"))
-        .groupBy("text_level", "gender", "race", "seen")
-        .agg(F.count("*").alias("total_patients"))
-        .selectExpr("*", f"inline(array({selectors})) AS ({CATEGORY}, age_group, coded_level, wanted)")
-        .where("(seen & wanted) <> 0")
-        .selectExpr("coded_level + text_level AS level", *DRILL_COLUMNS, "total_patients")
-    )
-
-
-def drilldown(fact: DataFrame) -> DataFrame:
-    """Readmission figures for every subset of ``DRILL_COLUMNS``; ``grouped_by`` tells a subtotal from a null."""
-    additive = ("total_encounters", "total_readmissions_30d", "bed_days", "timed_encounters")
-    subtotals = (
-        fact.groupBy(*DRILL_COLUMNS)
-        .agg(
-            *rates.outcome_totals(),
-            F.sum("length_of_stay_days").alias("bed_days"),
-            F.count("length_of_stay_days").alias("timed_encounters"),
-        )
-        .cube(*DRILL_COLUMNS)
-        .agg(F.grouping_id().alias("level"), *(F.sum(name).alias(name) for name in additive))
-    )
-    names = ", ".join(f"IF(getbit(level, {3 - place}) = 0, '{name}', NULL)" for place, name in enumerate(DRILL_COLUMNS))
-    return (
-        subtotals.unionByName(_patients_per_drill_cell(fact), allowMissingColumns=True)
-        .groupBy("level", *DRILL_COLUMNS)
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("total_patients", *additive)))
-        .select(
-            F.expr(f"coalesce(nullif(concat_ws(',', {names}), ''), 'total')").alias("grouped_by"),
-            *DRILL_COLUMNS, "total_patients", "total_encounters", "total_readmissions_30d",
-            rates.readmission_rate(),
-            rates.exact_mean("bed_days", "timed_encounters").alias("avg_length_of_stay_days"),
-        )
-    )
-
-
 def labeled_encounters(fact: DataFrame, patients: DataFrame, code_entries: DataFrame) -> DataFrame:
     """The fact with readable admission and discharge labels, the patient's segment and the category's place.
 
     No lookup adds or drops a row. Most patients have a single stay, so only the others are looked up.
     """
-    single = marts.SEGMENTS[0]
-    returning = patients.where(f"patient_encounter_segment <> '{single}'").selectExpr(
-        "patient_id", "patient_encounter_segment AS segment"
-    )
+    segment, single_stay = F.col("patient_encounter_segment"), SEGMENTS[0]
+    returning = patients.where(segment != single_stay).select("patient_id", segment)
     rows = lookup(fact, returning, ["patient_id"])
-    labels = stash(code_labels(code_entries))
+
+    labels = stash_and_measure(code_labels(code_entries))
     for section in SECTIONS:
-        table = labels.rows.where(f"section = '{section}'").selectExpr(f"code AS {section}_id", f"description AS {section}")
-        rows = lookup(rows, labels._replace(rows=table), [f"{section}_id"])
-    return rows.selectExpr(
+        entries = labels.rows.where(F.col("section") == section)
+        table = entries.select(F.col("code").alias(f"{section}_id"), F.col("description").alias(section))
+        rows = lookup(rows, Measured(table, labels.size_in_bytes), [f"{section}_id"])
+
+    own_segment = F.when(F.col("patient_id").isNotNull(), F.coalesce(segment, F.lit(single_stay)))
+    return rows.select(
         *fact.columns,
         *SECTIONS,
-        f"IF(patient_id IS NULL, NULL, coalesce(segment, '{single}')) AS patient_encounter_segment",
-        f"{icd9.display_order(CATEGORY)} AS display_order",
+        own_segment.alias("patient_encounter_segment"),
+        F.expr(icd9.display_order(CATEGORY)).alias("display_order"),
     )
 
 
 def by_admission_context(fact: DataFrame, code_entries: DataFrame) -> DataFrame:
     """Readmissions per admission type, discharge disposition and source, undescribed and unused codes included."""
-    used = (
-        fact.selectExpr(sql.stacked({name: f"{name}_id" for name in SECTIONS}, "section", "code"), "readmitted_30d_flag")
-        .groupBy("section", "code")
-        .agg(*rates.outcome_totals())
-    )
+    each_code = sql.stacked({section: f"{section}_id" for section in SECTIONS}, "section", "code")
+    used = fact.selectExpr(each_code, OUTCOME).groupBy("section", "code").agg(*rates.outcome_totals())
+    listed = code_labels(code_entries).withColumn("listed", F.lit(True))
     return (
-        used.join(code_labels(code_entries).withColumn("listed", F.lit(True)), ["section", "code"], "full")
+        used.join(listed, ["section", "code"], "full")
         .fillna({"listed": False, "total_encounters": 0, "total_readmissions_30d": 0})
-        .select(
-            "section", "code", "listed", "description", "total_encounters", "total_readmissions_30d",
-            rates.readmission_rate(),
-        )
+        .select("section", "code", "listed", "description", *rates.OUTCOME_TOTALS, rates.readmission_rate())
     )
 
 
 def a1c_outcomes(fact: DataFrame) -> DataFrame:
     """Readmission by A1C test and the response to a high result, against untested stays of the same category."""
-    a1c_group = sql.first_match(
-        {
-            "not_tested": "a1c_tested_flag = 0",
-            "high_changed": "a1c_result = '>8' AND medication_changed_flag = 1",
-            "high_unchanged": "a1c_result = '>8'",
-        },
-        otherwise="other_result",
+    is_high = F.col("a1c_result") == ">8"
+    a1c_group = (
+        F.when(F.col("a1c_tested_flag") == 0, "not_tested")
+        .when(is_high & (F.col("medication_changed_flag") == 1), "high_changed")
+        .when(is_high, "high_unchanged")
+        .otherwise("other_result")
     )
-    rate = "total_readmissions_30d / total_encounters"
-    in_category = f"OVER (PARTITION BY {CATEGORY})"
+    category = Window.partitionBy(CATEGORY)
     return (
-        fact.groupBy(CATEGORY, F.expr(a1c_group).alias("a1c_group"))
+        fact.groupBy(CATEGORY, a1c_group.alias("a1c_group"))
         .agg(*rates.outcome_totals())
-        .withColumns({
-            "category_encounters": F.expr(f"sum(total_encounters) {in_category}"),
-            "untested_rate": F.expr(f"max(IF(a1c_group = 'not_tested', {rate}, NULL)) {in_category}"),
-        })
+        .withColumn("rate", rates.ratio("total_readmissions_30d", "total_encounters"))
+        .withColumn("category_encounters", F.sum("total_encounters").over(category))
+        .withColumn("untested_rate", F.max(F.when(F.col("a1c_group") == "not_tested", F.col("rate"))).over(category))
         .select(
-            CATEGORY, "a1c_group", "total_encounters", "total_readmissions_30d",
+            CATEGORY,
+            "a1c_group",
+            *rates.OUTCOME_TOTALS,
             rates.readmission_rate(),
             rates.percent("total_encounters", "category_encounters").alias("share_of_category_pct"),
-            rates.ratio(rate, "untested_rate").alias("relative_risk"),
+            rates.ratio("rate", "untested_rate").alias("relative_risk"),
         )
     )
 
 
-def length_of_stay_percentiles(fact: DataFrame, percentiles: tuple[int, ...] = (25, 50, 75, 90, 99)) -> DataFrame:
+def length_of_stay_percentiles(fact: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Exact nearest-rank percentiles per category and age group, and the stays above Tukey's upper fence.
 
     Lengths of stay take few different values, so they are read off a histogram and no stay is ever sorted.
     """
-    group = Window.partitionBy(CATEGORY, "age_group")
 
-    def percentile(rank: int):
-        return F.min(F.expr(f"IF(at_most * 100 >= {rank} * total_encounters, days, NULL)"))
+    def percentile(rank: int) -> Column:
+        return F.min(F.when(F.col("stays_so_far") * 100 >= F.col("total_encounters") * rank, F.col("days")))
 
+    group = Window.partitionBy(CATEGORY, "age_group")
+    lower_quartile, upper_quartile = percentile(25).over(group), percentile(75).over(group)
     return (
         fact.where("length_of_stay_days IS NOT NULL")
         .groupBy(CATEGORY, "age_group", F.col("length_of_stay_days").alias("days"))
         .agg(F.count("*").alias("stays"))
-        .withColumns({
-            "total_encounters": F.sum("stays").over(group),
-            "at_most": F.sum("stays").over(group.orderBy("days")),
-        })
-        .withColumn("fence", 2.5 * percentile(75).over(group) - 1.5 * percentile(25).over(group))
+        .withColumn("total_encounters", F.sum("stays").over(group))
+        .withColumn("stays_so_far", F.sum("stays").over(group.orderBy("days")))
+        .withColumn("fence", upper_quartile + 1.5 * (upper_quartile.cast("double") - lower_quartile))
         .groupBy(CATEGORY, "age_group", "total_encounters")
         .agg(
             *(percentile(rank).alias(f"p{rank}") for rank in percentiles),
-            F.expr("sum(IF(days > fence, stays, 0)) AS outlier_encounters"),
+            F.expr("sum(IF(days > fence, stays, 0))").alias("outlier_encounters"),
         )
     )
 
 
 def disparities(fact: DataFrame) -> DataFrame:
     """Readmission rates by race, gender and age group with 95% Wilson intervals, against the whole age group."""
-    groups = fact.groupBy("race", "gender", "age_group").agg(*rates.outcome_totals())
     low, high = rates.wilson_interval("total_readmissions_30d", "total_encounters")
-    rate = "total_readmissions_30d / total_encounters"
-    overall = rates.ratio("sum(total_readmissions_30d)", "sum(total_encounters)")
-    return with_group_totals(groups, ["age_group"], age_group_rate=overall).select(
-        *groups.columns,
-        F.expr(rate).alias("readmission_rate"),
-        low.alias("rate_low"),
-        high.alias("rate_high"),
-        "age_group_rate",
-        rates.ratio(rate, "age_group_rate").alias("rate_ratio"),
+    groups = (
+        fact.groupBy("race", "gender", "age_group")
+        .agg(*rates.outcome_totals())
+        .withColumn("readmission_rate", rates.ratio("total_readmissions_30d", "total_encounters"))
+        .withColumns({"rate_low": low, "rate_high": high})
     )
+    compared = with_group_totals(groups, ["age_group"], age_group_rate=rates.pooled_rate())
+    return compared.withColumn("rate_ratio", rates.ratio("readmission_rate", "age_group_rate"))

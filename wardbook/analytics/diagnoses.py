@@ -1,23 +1,18 @@
-"""Reports on diagnosis codes and on how they occur together."""
+"""Reports on single diagnosis codes and on the categories in the three positions."""
 
 from __future__ import annotations
 
-from itertools import combinations
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions import icd9, rates, sql
+from wardbook.analytics.code_sets import code_sets
+from wardbook.functions import icd9, rates
+from wardbook.models.marts import CATEGORY
 from wardbook.models.staging import DIAGNOSIS_COLUMNS
-from wardbook.operators.components import connected_components
-from wardbook.operators.joins import lookup, with_group_totals
+from wardbook.operators.joins import with_group_totals
 from wardbook.operators.ranking import top_per_key
 from wardbook.storage.scratch import stash
 
-_CODES = tuple(DIAGNOSIS_COLUMNS.values())
-_CODES_PER_BLOCK = 256
-
 
 def position_patterns(encounters: DataFrame) -> DataFrame:
     """Readmission per combination of first, second and third diagnosis category; null where there is none."""
@@ -26,9 +21,10 @@ def position_patterns(encounters: DataFrame) -> DataFrame:
         icd9.with_categories(encounters, categories)
         .groupBy(*categories)
         .agg(*rates.outcome_totals())
-        .withColumn("primary_encounters", F.expr("sum(total_encounters) OVER (PARTITION BY category_1)"))
+        .withColumn("primary_encounters", F.sum("total_encounters").over(Window.partitionBy("category_1")))
         .select(
-            *categories, "total_encounters", "total_readmissions_30d",
+            *categories,
+            *rates.OUTCOME_TOTALS,
             rates.readmission_rate(),
             rates.percent("total_encounters", "primary_encounters").alias("share_of_primary_pct"),
         )
@@ -37,149 +33,34 @@ def position_patterns(encounters: DataFrame) -> DataFrame:
 
 def top_codes(fact: DataFrame, count: int = 10) -> DataFrame:
     """The primary codes behind the most readmissions in each category, with their share of all its readmissions."""
-    category, code = "primary_diagnosis_category", "primary_diagnosis_icd9"
-    per_code = fact.where(f"{code} IS NOT NULL").groupBy(code).agg(*rates.outcome_totals())
-    codes = icd9.with_categories(stash(per_code).rows, {category: code})
+    code = "primary_diagnosis_icd9"
+    per_code = stash(fact.where(F.col(code).isNotNull()).groupBy(code).agg(*rates.outcome_totals()))
+    codes = icd9.with_categories(per_code, {CATEGORY: code})
+    totalled = with_group_totals(codes, [CATEGORY], category_readmissions=F.sum("total_readmissions_30d"))
     order = [F.desc("total_readmissions_30d"), F.desc("total_encounters"), F.asc(code)]
-    totalled = with_group_totals(codes, [category], category_readmissions=F.sum("total_readmissions_30d"))
-    return top_per_key(totalled, [category], order, count, "code_rank").select(
-        category, "code_rank", code, "total_encounters", "total_readmissions_30d",
+    return top_per_key(totalled, [CATEGORY], order, count, "code_rank").select(
+        CATEGORY,
+        "code_rank",
+        code,
+        *rates.OUTCOME_TOTALS,
         rates.readmission_rate(),
         rates.percent("total_readmissions_30d", "category_readmissions").alias("share_of_category_pct"),
     )
 
 
-class _CodeSets(NamedTuple):
-    """The distinct codes of every encounter id, and whether any of its rows was readmitted.
-
-    Nearly all ids have one row and so at most three codes; ``single`` holds them as a sorted array. The rows of a
-    repeated id can hold any number of codes between them, so ``pooled`` has one row per id and code.
-    """
-
-    single: DataFrame
-    pooled: DataFrame
-
-    @classmethod
-    def of(cls, encounters: DataFrame) -> _CodeSets:
-        repeated = stash(
-            encounters.groupBy("encounter_id")
-            .agg(F.count("*").alias("copies"), F.max("readmitted_30d_flag").alias("readmitted"))
-            .where("copies > 1")
-            .drop("copies")
-        )
-        rows = encounters.select("encounter_id", *_CODES, "readmitted_30d_flag")
-        single = lookup(rows, repeated, ["encounter_id"], "left_anti").selectExpr(
-            "encounter_id",
-            f"sort_array(array_except(array({', '.join(_CODES)}), array(CAST(NULL AS STRING)))) AS codes",
-            f"{_CODES[0]} AS primary_code",
-            "readmitted_30d_flag AS readmitted",
-        )
-        pooled = (
-            lookup(rows, repeated, ["encounter_id"], "inner")
-            .selectExpr("encounter_id", "readmitted", sql.stacked(DIAGNOSIS_COLUMNS, "position", "icd9_code"))
-            .where("icd9_code IS NOT NULL")
-            .groupBy("encounter_id", "readmitted", "icd9_code")
-            .agg(F.expr("min(position) = 1").alias("is_primary"))
-        )
-        return cls(single, pooled)
-
-    def long_form(self) -> DataFrame:
-        """One row per encounter id and code."""
-        single = self.single.selectExpr("*", "explode(codes) AS icd9_code").selectExpr(
-            "encounter_id", "readmitted", "icd9_code", "icd9_code <=> primary_code AS is_primary"
-        )
-        return single.unionByName(self.pooled)
-
-
 def any_position_counts(encounters: DataFrame) -> DataFrame:
     """Distinct encounters and readmissions per code, whichever position it holds."""
-    counts = _CodeSets.of(encounters).long_form().groupBy("icd9_code").agg(
-        *rates.outcome_totals("readmitted"), F.count_if("is_primary").alias("primary_encounters")
+    counts = (
+        code_sets(encounters)
+        .long_form()
+        .groupBy("icd9_code")
+        .agg(*rates.outcome_totals(), F.count_if(F.col("diagnosis_position") == 1).alias("primary_encounters"))
     )
     return icd9.with_categories(counts, {"diagnosis_category": "icd9_code"}).select(
-        "icd9_code", "diagnosis_category", "total_encounters", "primary_encounters", "total_readmissions_30d",
+        "icd9_code",
+        "diagnosis_category",
+        "total_encounters",
+        "primary_encounters",
+        "total_readmissions_30d",
         rates.readmission_rate(),
     )
-
-
-def _pooled_pairs(pooled: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The code pairs of repeated ids. An id with many codes is cut into blocks that go to different tasks."""
-    blocked = pooled.join(sizes.selectExpr("encounter_id", f"1 + codes DIV {_CODES_PER_BLOCK} AS blocks"), "encounter_id")
-    first = blocked.selectExpr("encounter_id", "pmod(xxhash64(icd9_code), blocks) AS block", "icd9_code AS code_a", "readmitted")
-    second = blocked.selectExpr("encounter_id", "explode(sequence(0L, blocks - 1)) AS block", "icd9_code AS code_b")
-    return first.join(second, ["encounter_id", "block"]).where("code_a < code_b").select("code_a", "code_b", "readmitted")
-
-
-def _shared_encounters(encounters: DataFrame, min_shared: int) -> tuple[DataFrame, int]:
-    """Counts for every pair of codes that ``min_shared`` encounters hold together, and the number of encounters.
-
-    A placeholder id can pool every code there is, so the widest ``min_shared - 1`` ids never list their pairs.
-    That loses nothing: a pair that is shared often enough also occurs in some other encounter, and one bit per
-    code then tells exactly which of the widest hold it too.
-    """
-    sets = _CodeSets.of(encounters)
-    sets = sets._replace(pooled=stash(sets.pooled).rows)
-    sizes = sets.pooled.groupBy("encounter_id", "readmitted").agg(F.count("*").alias("codes"))
-    widest = sizes.orderBy(F.desc("codes"), "encounter_id").take(min(min_shared - 1, 63))
-    widest_bit = sql.bit_set([f"encounter_id = {row.encounter_id}L" for row in widest] or ["false"])
-    widest_readmitted = sum(row.readmitted << bit for bit, row in enumerate(widest))
-
-    # A null code stands for "any code", so that the same pass counts the encounters.
-    diagnosed = sets.single.where("size(codes) > 0").select("encounter_id").union(sizes.select("encounter_id"))
-    codes = stash(
-        sets.long_form()
-        .unionByName(diagnosed, allowMissingColumns=True)
-        .groupBy("icd9_code")
-        .agg(F.count("*").alias("encounters"), F.expr(f"bit_or({widest_bit}) AS widest"))
-        .where(f"encounters >= {min_shared} OR icd9_code IS NULL")
-    )
-    all_encounters = sum(row.encounters for row in codes.rows.where("icd9_code IS NULL").collect())
-
-    places = ", ".join(f"get(codes, {a}), get(codes, {b})" for a, b in combinations(range(len(_CODES)), 2))
-    single_pairs = sets.single.selectExpr(f"stack(3, {places}) AS (code_a, code_b)", "readmitted").where("code_b IS NOT NULL")
-    common_pooled = lookup(sets.pooled.where(f"{widest_bit} = 0"), codes, ["icd9_code"], "left_semi")
-    pairs = (
-        single_pairs.unionByName(_pooled_pairs(common_pooled, sizes))
-        .groupBy("code_a", "code_b")
-        .agg(*rates.outcome_totals("readmitted"))
-    )
-    for side in "ab":
-        table = codes.rows.toDF(f"code_{side}", f"encounters_{side}", f"widest_{side}")
-        pairs = lookup(pairs, codes._replace(rows=table), [f"code_{side}"], "inner")
-    counted = pairs.selectExpr(
-        "code_a", "code_b", "total_encounters + bit_count(widest_a & widest_b) AS shared_encounters",
-        "encounters_a", "encounters_b",
-        f"total_readmissions_30d + bit_count(widest_a & widest_b & {widest_readmitted}L) AS total_readmissions_30d",
-    )
-    return counted.where(f"shared_encounters >= {min_shared}"), all_encounters
-
-
-def comorbidity_pairs(encounters: DataFrame, min_shared: int = 3) -> DataFrame:
-    """Codes that occur together on encounters, their ``lift`` over chance, and the readmissions that follow."""
-    pairs, all_encounters = _shared_encounters(encounters, min_shared)
-    lift = f"CAST(shared_encounters AS DOUBLE) * {all_encounters} / (CAST(encounters_a AS DOUBLE) * encounters_b)"
-    return pairs.selectExpr(
-        "code_a", "code_b", "shared_encounters", "encounters_a", "encounters_b", f"{lift} AS lift", "total_readmissions_30d"
-    )
-
-
-def comorbidity_clusters(
-    encounters: DataFrame, min_shared: int = 3, one_in: int = 2_000, min_lift: int = 10
-) -> DataFrame:
-    """Families of codes that strong co-occurrence links, directly or through other codes.
-
-    Two codes are linked when at least ``min_shared`` encounters, and one in ``one_in``, hold both, and that is
-    at least ``min_lift`` times what chance would give. A family is named after its smallest code.
-    """
-    pairs, all_encounters = _shared_encounters(encounters, min_shared)
-    shared, with_a = "CAST(shared_encounters AS DECIMAL(19, 0))", "CAST(encounters_a AS DECIMAL(19, 0))"
-    is_strong = (
-        f"{shared} * {one_in} >= {all_encounters} AND {shared} * {all_encounters} >= {with_a} * encounters_b * {min_lift}"
-    )
-    links = stash(pairs.where(is_strong).select("code_a", "code_b")).rows
-    degrees = links.selectExpr("explode(array(code_a, code_b)) AS icd9_code").groupBy("icd9_code").agg(F.count("*").alias("links"))
-    members = connected_components(links, "code_a", "code_b").toDF("icd9_code", "cluster_code")
-    sizes = members.groupBy("cluster_code").agg(F.count("*").alias("cluster_size"))
-    return members.join(sizes, "cluster_code").join(degrees, "icd9_code").select(
-        "icd9_code", "cluster_code", "cluster_size", "links"
-    )

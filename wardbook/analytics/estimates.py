@@ -2,89 +2,81 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions import ages, icd9, rates, sql
-from wardbook.models.marts import DEMOGRAPHICS
-from wardbook.models.staging import DIAGNOSIS_COLUMNS
+from wardbook.functions import ages, icd9, rates
+from wardbook.models.marts import CATEGORY, UTILIZATION_MEASURES, latest_demographics
+from wardbook.models.staging import DIAGNOSIS_COLUMNS, EACH_DIAGNOSIS
+from wardbook.operators.reshape import with_default_rows
 
 # Sketch sizes as powers of two. Both give a standard error of about 0.6% or less.
 _HLL_SIZE = 15
 _THETA_SIZE = 15
 
-LIFETIME_MEASURES = ("length_of_stay_days", "num_lab_procedures", "num_medications")
-
-
-def _patient_diagnoses(encounters: DataFrame) -> DataFrame:
-    return (
-        encounters.where("patient_id IS NOT NULL")
-        .selectExpr("patient_id", sql.stacked(DIAGNOSIS_COLUMNS, "position", "icd9_code"))
-        .where("icd9_code IS NOT NULL")
-    )
-
 
 def distinct_patients(encounters: DataFrame) -> DataFrame:
-    """Distinct patients per code, per category and overall. Each code has a HyperLogLog sketch; the rest merge them."""
-    per_code = _patient_diagnoses(encounters).groupBy("icd9_code").agg(
-        F.count("*").alias("diagnoses"), F.hll_sketch_agg("patient_id", _HLL_SIZE).alias("sketch")
+    """Distinct patients per code, per category and overall, by merging one HyperLogLog sketch per code."""
+    per_code = (
+        _patient_diagnoses(encounters)
+        .groupBy("icd9_code")
+        .agg(F.count("*").alias("diagnoses"), F.hll_sketch_agg("patient_id", _HLL_SIZE).alias("sketch"))
     )
-    level = sql.translate("grouping_id()", {0: "code", 1: "category"}, "total")
-    return (
+    keys = ["count_level", "diagnosis_category", "icd9_code"]
+    level = F.when(F.grouping_id() == 0, "code").when(F.grouping_id() == 1, "category").otherwise("total")
+    counts = (
         icd9.with_categories(per_code, {"diagnosis_category": "icd9_code"})
         .rollup("diagnosis_category", "icd9_code")
         .agg(
-            F.expr(level).alias("count_level"),
+            level.alias("count_level"),
             F.sum("diagnoses").alias("diagnoses"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_patients"),
         )
-        .select("count_level", "diagnosis_category", "icd9_code", "diagnoses", "approx_patients")
+        .select(*keys, "diagnoses", "approx_patients")
     )
+    return with_default_rows(counts, keys, [{"count_level": "total", "diagnoses": 0, "approx_patients": 0}])
 
 
 def cohort_overlap(encounters: DataFrame) -> DataFrame:
     """For every two categories, the patients who ever had either and both, from nine theta sketches."""
-    sketches = icd9.with_categories(_patient_diagnoses(encounters), {"category": "icd9_code"}).groupBy("category").agg(
-        F.theta_sketch_agg("patient_id", _THETA_SIZE).alias("sketch")
+
+    def size(sketch: Column) -> Column:
+        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0))
+
+    cohorts = (
+        icd9.with_categories(_patient_diagnoses(encounters), {"category": "icd9_code"})
+        .groupBy("category")
+        .agg(F.theta_sketch_agg("patient_id", _THETA_SIZE).alias("sketch"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("category", "sketch"))).alias("sketches"))
     )
-    pairs = ", ".join(f"struct('{a}', '{b}')" for a, b in combinations(sorted(icd9.CATEGORY_NAMES), 2))
-    size = "coalesce(theta_sketch_estimate({}), 0)".format
-    return (
-        sketches.agg(F.expr("map_from_entries(collect_list(struct(category, sketch))) AS cohorts"))
-        .selectExpr("cohorts", f"inline(array({pairs})) AS (category_a, category_b)")
-        .selectExpr("category_a", "category_b", "cohorts[category_a] AS a", "cohorts[category_b] AS b")
-        .selectExpr(
-            "category_a", "category_b",
-            f"greatest({size(f'theta_union(a, b, {_THETA_SIZE})')}, {size('a')}, {size('b')}) AS approx_either",
-            f"least({size('theta_intersection(a, b)')}, {size('a')}) AS approx_both",
-        )
+    pairs = ", ".join(f"struct('{one}', '{other}')" for one, other in combinations(sorted(icd9.CATEGORY_NAMES), 2))
+    first, second = F.expr("sketches[category_a]"), F.expr("sketches[category_b]")
+    return cohorts.selectExpr("sketches", f"inline(array({pairs})) AS (category_a, category_b)").select(
+        "category_a",
+        "category_b",
+        F.greatest(size(F.theta_union(first, second, _THETA_SIZE)), size(first), size(second)).alias("approx_either"),
+        F.least(size(F.theta_intersection(first, second)), size(first), size(second)).alias("approx_both"),
     )
 
 
-def lifetime_quantiles(fact: DataFrame, percentiles: tuple[int, ...] = (25, 50, 75, 90, 99)) -> DataFrame:
+def lifetime_quantiles(fact: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Percentiles of patients' lifetime totals per age group, off by at most 0.05 percentiles in rank."""
-    totals = (
+    estimates = F.percentile_approx("total", [rank / 100 for rank in percentiles], accuracy=2_000)
+    return (
         fact.where("patient_id IS NOT NULL")
         .groupBy("patient_id")
-        .agg(
-            F.max(F.struct("encounter_id", *DEMOGRAPHICS)).alias("latest"),
-            *(F.sum(name).alias(name) for name in LIFETIME_MEASURES),
-        )
+        .agg(latest_demographics().alias("latest"), *rates.sums(*UTILIZATION_MEASURES))
         .withColumn("age_group", F.expr(ages.group("latest.age_bracket")))
-    )
-    return (
-        totals.unpivot("age_group", list(LIFETIME_MEASURES), "measure", "total")
+        .unpivot("age_group", list(UTILIZATION_MEASURES), "measure", "total")
         .where("total IS NOT NULL")
         .groupBy("age_group", "measure")
-        .agg(
-            F.count("*").alias("total_patients"),
-            F.percentile_approx("total", [rank / 100 for rank in percentiles], 2_000).alias("totals"),
-        )
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "totals")).alias("percentile", "approx_total"))
+        .agg(F.count("*").alias("total_patients"), F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("at"))
+        .select("age_group", "measure", "total_patients", F.explode("at").alias("percentile", "approx_total"))
         .select("age_group", "measure", "percentile", "total_patients", "approx_total")
     )
 
@@ -99,18 +91,19 @@ def frequent_code_pairs(encounters: DataFrame, one_in: int = 1_000) -> DataFrame
     # The sketch takes plain values, so a combination is one text that starts with the length of its first code.
     combination = f"concat(length({first}), ':', {first}, {second})"
     return (
-        encounters.where(f"{first} IS NOT NULL AND {second} IS NOT NULL")
+        encounters.dropna(subset=[first, second])
         .agg(
-            F.expr(f"approx_top_k({combination}, {2 * one_in}, {10 * one_in}) AS top"),
+            F.expr(f"approx_top_k({combination}, {2 * one_in}, {10 * one_in})").alias("top"),
             F.count("*").alias("all_encounters"),
         )
         .selectExpr("inline(top) AS (combination, approx_encounters)", "all_encounters")
-        .where(f"approx_encounters * {one_in} >= all_encounters")
+        .where(F.col("approx_encounters") * one_in >= F.col("all_encounters"))
         .withColumn("parts", F.split("combination", ":", 2))
         .selectExpr(
             "left(parts[1], CAST(parts[0] AS INT)) AS diag_1",
             "substr(parts[1], CAST(parts[0] AS INT) + 1) AS diag_2",
-            "approx_encounters", "all_encounters",
+            "approx_encounters",
+            "all_encounters",
         )
     )
 
@@ -122,30 +115,41 @@ def bootstrap_intervals(fact: DataFrame, resamples: int = 1_000, seed: int = 0)
     of stays and readmissions are interchangeable, and *m* of them are drawn Poisson(*m*) times in all, so the
     resampling costs the same for any number of patients.
     """
-    category = "primary_diagnosis_category"
 
     @F.pandas_udf("array<bigint>")
     def times_drawn(patients: pd.Series, seeds: pd.Series) -> pd.Series:
-        draws = [np.random.default_rng(int(key) % 2**64).poisson(size, resamples) for size, key in zip(patients, seeds)]
-        return pd.Series(draws, dtype=object)
+        generators = (np.random.default_rng(int(own_seed) % 2**64) for own_seed in seeds)
+        return pd.Series([chance.poisson(size, resamples) for chance, size in zip(generators, patients)], dtype=object)
+
+    def rate_weighted_by(weight: str) -> Column:
+        return rates.ratio(f"sum({weight} * total_readmissions_30d)", f"sum({weight} * total_encounters)")
 
-    kind = (category, "total_encounters", "total_readmissions_30d")
-    resampled = (
+    kind = (CATEGORY, *rates.OUTCOME_TOTALS)
+    kinds_of_patient = (
         fact.where("patient_id IS NOT NULL")
-        .groupBy(category, "patient_id")
+        .groupBy(CATEGORY, "patient_id")
         .agg(*rates.outcome_totals())
         .groupBy(*kind)
         .agg(F.count("*").alias("patients"))
-        .select("*", F.posexplode(times_drawn("patients", F.xxhash64(F.lit(seed), *kind))).alias("resample", "drawn"))
-        .groupBy(category, "resample")
+    )
+    draws = times_drawn("patients", F.xxhash64(F.lit(seed), *kind))
+    return (
+        kinds_of_patient.select("*", F.posexplode(draws).alias("resample", "drawn"))
+        .groupBy(CATEGORY, "resample")
         .agg(
             F.sum("patients").alias("total_patients"),
-            rates.ratio("sum(patients * total_readmissions_30d)", "sum(patients * total_encounters)").alias("readmission_rate"),
-            rates.ratio("sum(drawn * total_readmissions_30d)", "sum(drawn * total_encounters)").alias("rate"),
+            rate_weighted_by("patients").alias("readmission_rate"),
+            rate_weighted_by("drawn").alias("resampled_rate"),
+        )
+        .groupBy(CATEGORY, "total_patients", "readmission_rate")
+        .agg(
+            F.stddev("resampled_rate").alias("std_error"),
+            F.percentile("resampled_rate", 0.025).alias("rate_low"),
+            F.percentile("resampled_rate", 0.975).alias("rate_high"),
         )
     )
-    return resampled.groupBy(category, "total_patients", "readmission_rate").agg(
-        F.stddev("rate").alias("std_error"),
-        F.percentile("rate", 0.025).alias("rate_low"),
-        F.percentile("rate", 0.975).alias("rate_high"),
-    )
+
+
+def _patient_diagnoses(encounters: DataFrame) -> DataFrame:
+    diagnoses = encounters.where("patient_id IS NOT NULL").selectExpr("patient_id", EACH_DIAGNOSIS)
+    return diagnoses.where("icd9_code IS NOT NULL")

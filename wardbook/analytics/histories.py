@@ -6,24 +6,20 @@ is a later stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions import medications, rates, sql
-from wardbook.models.marts import DEMOGRAPHICS
+from wardbook.models.marts import CATEGORY, DEMOGRAPHICS, OUTCOME
 from wardbook.models.stays import patient_timelines
 from wardbook.operators.timelines import first_after, last_before, sum_after, sum_before
-
-# Discharge dispositions that mean death or end-of-life care.
-FINAL_DISPOSITIONS = (11, 13, 14, 19, 20, 21)
+from wardbook.sources.code_lists import FINAL_DISPOSITIONS
 
 
 def index_cohort(raw: DataFrame) -> DataFrame:
     """Each patient's first stay that they could have returned from, and how many stays came after it."""
-    described = (
-        "age_group", "primary_diagnosis_category", "a1c_tested_flag", "medication_changed_flag", "readmitted_30d_flag",
-    )
-    eligible = F.expr(sql.flag_unless(sql.one_of("discharge_disposition_id", FINAL_DISPOSITIONS)))
+    described = ("age_group", CATEGORY, "a1c_tested_flag", "medication_changed_flag", OUTCOME)
+    eligible = F.when(F.col("discharge_disposition_id").isin(*FINAL_DISPOSITIONS), 0).otherwise(1)
     return (
         patient_timelines(raw, *described, eligible=eligible)
         .scan(eligible_before=sum_before(F.col("eligible")), later_stays=sum_after(F.lit(1)))
@@ -36,39 +32,36 @@ def history_per_stay(raw: DataFrame) -> DataFrame:
     """What was known of the patient before each stay. A stay's own values and later stays never leak in."""
     known = {
         "earlier_stays": sum_before(F.lit(1)),
-        "earlier_readmissions_30d": sum_before(F.col("readmitted_30d_flag")),
+        "earlier_readmissions_30d": sum_before(F.col(OUTCOME)),
         "earlier_bed_days": sum_before(F.col("length_of_stay_days")),
-        "previous_category": last_before(F.col("primary_diagnosis_category")),
+        "previous_category": last_before(F.col(CATEGORY)),
         "last_a1c_result": last_before(F.col("a1c_result")),
     }
+    # A streak of readmissions reaches back to the last stay that was not followed by one.
+    stays_up_to_break = F.when(F.col(OUTCOME) == 0, F.col("earlier_stays") + 1)
+    streak = F.col("earlier_stays") - F.coalesce("stays_before_streak", F.lit(0))
     return (
-        patient_timelines(raw, "readmitted_30d_flag", "length_of_stay_days", "primary_diagnosis_category", "a1c_result")
+        patient_timelines(raw, OUTCOME, "length_of_stay_days", CATEGORY, "a1c_result")
         .scan(**known)
-        .scan(stays_before_streak=last_before(F.expr("IF(readmitted_30d_flag = 0, earlier_stays + 1, NULL)")))
-        .rows.selectExpr(
-            "encounter_id", "patient_id", *known,
-            "earlier_stays - coalesce(stays_before_streak, 0) AS readmission_streak",
-        )
+        .scan(stays_before_streak=last_before(stays_up_to_break))
+        .rows.select("encounter_id", "patient_id", *known, streak.alias("readmission_streak"))
     )
 
 
 def diagnosis_transitions(raw: DataFrame) -> DataFrame:
     """Moves between the primary diagnosis categories of consecutive stays."""
-    columns = ("primary_diagnosis_category", "primary_diagnosis_icd9", "readmitted_30d_flag")
+    code, previous = "primary_diagnosis_icd9", F.col("previous")
     return (
-        patient_timelines(raw, *columns)
-        .scan(previous=last_before(F.struct(*columns)))
-        .rows.where("previous IS NOT NULL")
-        .groupBy(
-            F.col("previous.primary_diagnosis_category").alias("from_category"),
-            F.col("primary_diagnosis_category").alias("to_category"),
-        )
+        patient_timelines(raw, CATEGORY, code, OUTCOME)
+        .scan(previous=last_before(F.struct(CATEGORY, code, OUTCOME)))
+        .rows.where(previous.isNotNull())
+        .groupBy(previous[CATEGORY].alias("from_category"), F.col(CATEGORY).alias("to_category"))
         .agg(
             F.count("*").alias("stay_pairs"),
-            F.sum("previous.readmitted_30d_flag").alias("pairs_within_30d"),
-            F.expr("count_if(previous.primary_diagnosis_icd9 = primary_diagnosis_icd9) AS same_code_pairs"),
+            F.sum(previous[OUTCOME]).alias("pairs_within_30d"),
+            F.count_if(previous[code] == F.col(code)).alias("same_code_pairs"),
         )
-        .withColumn("departures", F.expr("sum(stay_pairs) OVER (PARTITION BY from_category)"))
+        .withColumn("departures", F.sum("stay_pairs").over(Window.partitionBy("from_category")))
         .withColumn("transition_pct", rates.percent("stay_pairs", "departures"))
         .drop("departures")
     )
@@ -87,7 +80,9 @@ def demographic_history(raw: DataFrame) -> DataFrame:
         )
         .rows.where(starts_version)
         .selectExpr(
-            "patient_id", "CAST(earlier_versions + 1 AS INT) AS version_no", *DEMOGRAPHICS,
+            "patient_id",
+            "CAST(earlier_versions + 1 AS INT) AS version_no",
+            *DEMOGRAPHICS,
             "encounter_id AS from_encounter_id",
             "next_start.encounter_id AS to_encounter_id",
             "next_start IS NULL AS is_current",
@@ -98,16 +93,18 @@ def demographic_history(raw: DataFrame) -> DataFrame:
 
 def medication_switches(raw: DataFrame) -> DataFrame:
     """How often each drug is started, stopped or continued between consecutive stays, and the later outcome."""
-    before, now = sql.has_bit("taken_before", "drug_bit"), sql.has_bit("taken", "drug_bit")
-    kind = sql.first_match({"continued": f"{before} AND {now}", "started": now, "stopped": before}, otherwise="never")
-    return (
-        patient_timelines(raw, "readmitted_30d_flag", taken=F.expr(medications.drug_bits(medications.is_taken)))
+    before, now = F.expr(sql.has_bit("taken_before", "drug_bit")), F.expr(sql.has_bit("taken", "drug_bit"))
+    kind = F.when(before & now, "continued").when(now, "started").when(before, "stopped").otherwise("never")
+    regimen_pairs = (
+        patient_timelines(raw, OUTCOME, taken=F.expr(medications.drug_bits(medications.is_taken)))
         .scan(taken_before=last_before(F.col("taken")))
         .rows.where("taken_before IS NOT NULL")
         .groupBy("taken_before", "taken")
-        .agg(*rates.outcome_totals())
-        .selectExpr("*", medications.each_drug())
-        .groupBy("medication_name", F.expr(kind).alias("switch_kind"))
-        .agg(F.sum("total_encounters").alias("stay_pairs"), F.sum("total_readmissions_30d").alias("total_readmissions_30d"))
+        .agg(F.count("*").alias("stay_pairs"), F.sum(OUTCOME).alias("total_readmissions_30d"))
+    )
+    return (
+        regimen_pairs.selectExpr("*", medications.each_drug())
+        .groupBy("medication_name", kind.alias("switch_kind"))
+        .agg(*rates.sums("stay_pairs", "total_readmissions_30d"))
         .withColumn("readmission_rate_30d_pct", rates.percent("total_readmissions_30d", "stay_pairs"))
     )

@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions import rates, sql
-from wardbook.operators.ranking import top_per_key
-from wardbook.operators.timelines import Timelines, sum_before
+from wardbook.operators.ranking import rank_all, top_per_key
 
-_KNOWN = "patient_id IS NOT NULL"
-
-
-def _patient_totals() -> list:
-    sums = (F.sum(name).alias(name) for name in ("total_encounters", "total_readmissions_30d"))
-    return [F.count("*").alias("total_patients"), *sums]
+_IS_KNOWN = "patient_id IS NOT NULL"
+_MODAL_ATTRIBUTES = ("race", "gender", "age_bracket")
 
 
 def segment_summary(patients: DataFrame) -> DataFrame:
     """Patients, stays and readmissions per volume segment and age group. Rates pool stays, not patients' rates."""
     return (
-        patients.where(_KNOWN)
+        patients.where(_IS_KNOWN)
         .groupBy("patient_encounter_segment", "age_group")
         .agg(*_patient_totals(), F.sum("ever_high_utilizer_flag").alias("high_utilizers"))
-        .withColumn("all_readmissions", F.expr("sum(total_readmissions_30d) OVER ()"))
+        .withColumn("all_readmissions", F.sum("total_readmissions_30d").over(Window.partitionBy()))
         .select(
-            "patient_encounter_segment", "age_group", "total_patients", "total_encounters", "total_readmissions_30d",
+            "patient_encounter_segment",
+            "age_group",
+            "total_patients",
+            *rates.OUTCOME_TOTALS,
             rates.readmission_rate(),
             rates.percent("high_utilizers", "total_patients").alias("ever_high_utilizer_pct"),
             rates.percent("total_readmissions_30d", "all_readmissions").alias("share_of_readmissions_pct"),
@@ -36,40 +34,25 @@ def segment_summary(patients: DataFrame) -> DataFrame:
 def most_readmitted(patients: DataFrame, count: int = 100) -> DataFrame:
     """The most often readmitted patients of each age group; more stays, then the lower id, break ties."""
     order = [F.desc("total_readmissions_30d"), F.desc("total_encounters"), F.asc("patient_id")]
-    readmitted = patients.where(f"{_KNOWN} AND total_readmissions_30d > 0")
+    readmitted = patients.where(_IS_KNOWN).where("total_readmissions_30d > 0")
     return top_per_key(readmitted, ["age_group"], order, count, "patient_rank").select(
-        "age_group", "patient_rank", "patient_id", "total_readmissions_30d", "total_encounters",
-        "readmission_rate_30d_pct", "patient_encounter_segment",
+        "age_group",
+        "patient_rank",
+        "patient_id",
+        "total_readmissions_30d",
+        "total_encounters",
+        "readmission_rate_30d_pct",
+        "patient_encounter_segment",
     )
 
 
 def concentration(patients: DataFrame) -> DataFrame:
-    """Rank all patients by their number of stays, and show what share each top percentile accounts for.
-
-    All patients form one timeline, which gives exact ranks without sorting them in a single task.
-    """
-    volumes = patients.where(_KNOWN).selectExpr(
-        "0 AS everyone", "-total_encounters AS rank_order", "patient_id", "total_encounters", "total_readmissions_30d"
-    )
-    ranking = Timelines.of(volumes, "everyone", ["rank_order", "patient_id"])
-    all_patients = max(1, ranking.rows.count())
-
-    def cumulative_share(name: str):
-        return rates.percent(f"{name}_so_far", f"all_{name}")
-
-    totals = {"encounters": "total_encounters", "readmissions": "total_readmissions_30d"}
-    percentiles = Window.orderBy("patient_percentile")
-    return (
-        ranking.scan(ahead=sum_before(F.lit(1)))
-        .rows.groupBy(F.expr(f"CAST(1 + 100 * ahead DIV {all_patients}L AS INT)").alias("patient_percentile"))
-        .agg(*_patient_totals())
-        .withColumns({f"{name}_so_far": F.sum(total).over(percentiles) for name, total in totals.items()})
-        .withColumns({f"all_{name}": F.expr(f"sum({total}) OVER ()") for name, total in totals.items()})
-        .select(
-            "patient_percentile", "total_patients", *totals.values(),
-            *(cumulative_share(name).alias(f"cumulative_{name}_pct") for name in totals),
-        )
-    )
+    """Rank all patients by their number of stays, and show what share each top percentile accounts for."""
+    volumes = patients.where(_IS_KNOWN).select("patient_id", *rates.OUTCOME_TOTALS)
+    ranked = rank_all(volumes, [F.desc("total_encounters"), F.asc("patient_id")], "place")
+    percentile = F.expr(f"CAST(1 + 100 * (place - 1) DIV {ranked.count()}L AS INT)")
+    percentiles = ranked.groupBy(percentile.alias("patient_percentile")).agg(*_patient_totals())
+    return percentiles.select("*", *rates.cumulative_shares("patient_percentile"))
 
 
 def modal_demographics(fact: DataFrame) -> DataFrame:
@@ -77,22 +60,36 @@ def modal_demographics(fact: DataFrame) -> DataFrame:
 
     Of equally common values, the one seen at the later stay wins, then the smaller text.
     """
-    attributes = ("race", "gender", "age_bracket")
-    values = (
-        fact.where(_KNOWN)
-        .selectExpr("patient_id", "encounter_id", sql.stacked(dict(enumerate(attributes)), "attribute", "value"))
-        .groupBy("patient_id", "attribute", "value")
-        .agg(F.count("*").alias("stays"), F.min("encounter_id").alias("first_id"), F.max("encounter_id").alias("last_id"))
-    )
-    holds = {name: f"attribute = {number} AND value IS NOT NULL" for number, name in enumerate(attributes)}
+
+    def is_value_of(name: str) -> Column:
+        return (F.col("attribute") == _MODAL_ATTRIBUTES.index(name)) & F.col("value").isNotNull()
+
+    def modal(name: str) -> Column:
+        # The complement reverses the order of ids as a minus would, but cannot overflow.
+        precedence = F.struct(-F.col("stays"), F.bitwise_not("last_id"), "value")
+        return F.min(F.when(is_value_of(name), precedence))["value"]
+
+    each_attribute = sql.stacked(dict(enumerate(_MODAL_ATTRIBUTES)), "attribute", "value")
     return (
-        values.groupBy("patient_id")
+        fact.where(_IS_KNOWN)
+        .selectExpr("patient_id", "encounter_id", each_attribute)
+        .groupBy("patient_id", "attribute", "value")
+        .agg(
+            F.count("*").alias("stays"),
+            F.min("encounter_id").alias("first_id"),
+            F.max("encounter_id").alias("last_id"),
+        )
+        .groupBy("patient_id")
         .agg(
             F.min("first_id").alias("first_encounter_id"),
             F.max("last_id").alias("last_encounter_id"),
-            *(F.expr(f"min(IF({holds[name]}, struct(-stays, ~last_id, value), NULL)).value AS modal_{name}")
-              for name in attributes),
-            *(F.expr(f"CAST(count_if({holds[name]}) AS INT) AS distinct_{name}s") for name in ("race", "gender")),
+            *(modal(name).alias(f"modal_{name}") for name in _MODAL_ATTRIBUTES),
+            F.count_if(is_value_of("race")).cast("int").alias("distinct_races"),
+            F.count_if(is_value_of("gender")).cast("int").alias("distinct_genders"),
         )
         .withColumn("conflict_flag", F.expr(sql.flag("distinct_races > 1 OR distinct_genders > 1")))
     )
+
+
+def _patient_totals() -> list[Column]:
+    return [F.count("*").alias("total_patients"), *rates.sums(*rates.OUTCOME_TOTALS)]

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions import clock, rates
-from wardbook.models.marts import fact_from_raw
+from wardbook.models.marts import CATEGORY, fact_from_raw
 from wardbook.operators.joins import with_group_totals
 from wardbook.sources.feed import current_stays
 from wardbook.storage.scratch import stash
 
 # The columns that define a case-mix stratum; there are at most 90 strata.
-STRATUM = ("primary_diagnosis_category", "age_group", "high_utilizer_flag")
+STRATUM = (CATEGORY, "age_group", "high_utilizer_flag")
 
-_ROUNDING_NOISE = 1e-6
+_HOSPITAL = ("hospital_id", "hospital_name", "peer_group")
+_FLOAT_NOISE = 1e-6
 
 
 def specialty_rates(fact: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def specialty_rates(fact: DataFrame) -> DataFrame:
 
     ``covered_weight`` is the share of that case mix in strata where the specialty has stays at all.
     """
-    cells = stash(fact.groupBy("medical_specialty", *STRATUM).agg(*rates.outcome_totals())).rows
+    cells = stash(fact.groupBy("medical_specialty", *STRATUM).agg(*rates.outcome_totals()))
     weights = (
         cells.groupBy(*STRATUM)
         .agg(F.sum("total_encounters").alias("stays"))
@@ -32,38 +33,58 @@ def specialty_rates(fact: DataFrame) -> DataFrame:
         cells.join(F.broadcast(weights), list(STRATUM))
         .groupBy("medical_specialty")
         .agg(
-            F.sum("total_encounters").alias("total_encounters"),
-            F.sum("total_readmissions_30d").alias("total_readmissions_30d"),
-            F.expr("sum(total_readmissions_30d) / sum(total_encounters) AS crude_rate"),
+            *rates.sums(*rates.OUTCOME_TOTALS),
+            rates.pooled_rate().alias("crude_rate"),
             F.sum("weight").alias("covered_weight"),
-            F.expr("sum(weight * total_readmissions_30d / total_encounters) / sum(weight) AS adjusted_rate"),
+            F.expr("sum(weight * total_readmissions_30d / total_encounters) / sum(weight)").alias("adjusted_rate"),
         )
     )
 
 
 def excess_readmissions(feed: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Each hospital's readmissions against those that the overall rates predict for its case mix."""
-    stays = fact_from_raw(current_stays(feed), keep=["hospital_id"])
-    cells = stash(stays.groupBy("hospital_id", *STRATUM).agg(*rates.outcome_totals())).rows
-    totals = (
-        with_group_totals(cells, STRATUM, benchmark=rates.ratio("sum(total_readmissions_30d)", "sum(total_encounters)"))
-        .groupBy("hospital_id")
-        .agg(
-            F.sum("total_encounters").alias("total_encounters"),
-            F.sum("total_readmissions_30d").alias("observed"),
-            F.expr("sum(total_encounters * benchmark) AS expected"),
-        )
-    )
-    peers = "OVER (PARTITION BY peer_group)"
+    counts = ["total_encounters", "observed", "expected"]
+    totals = _benchmarked_strata(feed).groupBy("hospital_id").agg(*rates.sums(*counts))
+    peers = Window.partitionBy("peer_group")
     return (
-        hospitals.select("hospital_id", "hospital_name", "peer_group")
+        hospitals.select(*_HOSPITAL)
         .join(totals, "hospital_id", "left")
-        .fillna(0, ["total_encounters", "observed", "expected"])
-        .withColumns({
-            "excess_ratio": rates.ratio("observed", "expected"),
-            "peer_ratio": rates.ratio(f"sum(observed) {peers}", f"sum(expected) {peers}"),
-            "above_benchmark": F.col("observed") - F.col("expected") > _ROUNDING_NOISE,
-        })
+        .fillna(0, counts)
+        .withColumn("excess_ratio", F.try_divide("observed", "expected"))
+        .withColumn("peer_ratio", F.try_divide(F.sum("observed").over(peers), F.sum("expected").over(peers)))
+        .withColumn("above_benchmark", F.col("observed") - F.col("expected") > _FLOAT_NOISE)
+    )
+
+
+def penalty_estimates(
+    feed: DataFrame, hospitals: DataFrame, min_stays: int = 25, max_reduction: float = 0.03
+) -> DataFrame:
+    """The share of its payments that each hospital would lose under a Medicare-style readmission penalty.
+
+    A diagnosis category is measured where the hospital has ``min_stays`` in it. It is penalized by how far its
+    ratio of observed to expected readmissions lies above the median of the hospital's peers, times its share of
+    the hospital's stays, which stands in for its share of the payments.
+    """
+    per_category = (
+        _benchmarked_strata(feed)
+        .groupBy("hospital_id", CATEGORY)
+        .agg(*rates.sums("total_encounters", "observed", "expected"))
+        .withColumn("ratio", F.when(F.col("total_encounters") >= min_stays, F.try_divide("observed", "expected")))
+    )
+    peer_median = F.percentile("ratio", 0.5).over(Window.partitionBy("peer_group", CATEGORY))
+    excess = F.col("ratio") - F.col("peer_median")
+    reduction = F.coalesce(rates.ratio("sum(total_encounters * excess)", "sum(total_encounters)"), F.lit(0.0))
+    return (
+        hospitals.join(per_category, "hospital_id", "left")
+        .withColumn("peer_median", peer_median)
+        .withColumn("excess", F.when(excess > _FLOAT_NOISE, excess))
+        .groupBy(*_HOSPITAL)
+        .agg(
+            F.coalesce(F.sum("total_encounters"), F.lit(0)).alias("total_encounters"),
+            F.count("ratio").alias("measured_categories"),
+            F.count("excess").alias("penalized_categories"),
+            F.least(reduction, F.lit(max_reduction)).alias("payment_reduction"),
+        )
     )
 
 
@@ -73,7 +94,7 @@ def monthly_trend(feed: DataFrame, months: int = 12) -> DataFrame:
     month_number = F.year("discharge_month") * 12 + F.month("discharge_month")
     trailing = Window.partitionBy("hospital_id").orderBy(month_number).rangeBetween(1 - months, 0)
     return (
-        stays.where("hospital_id IS NOT NULL AND discharged_at IS NOT NULL")
+        stays.dropna(subset=["hospital_id", "discharged_at"])
         .groupBy("hospital_id", clock.month_start("discharged_at").alias("discharge_month"))
         .agg(*rates.outcome_totals())
         .select(
@@ -84,3 +105,14 @@ def monthly_trend(feed: DataFrame, months: int = 12) -> DataFrame:
         )
         .withColumn("trailing_rate_pct", rates.percent("trailing_readmissions", "trailing_encounters"))
     )
+
+
+def _benchmarked_strata(feed: DataFrame) -> DataFrame:
+    """Per hospital and stratum: current stays, and readmissions ``observed`` and ``expected`` at the overall rate."""
+    stays = fact_from_raw(current_stays(feed), keep=["hospital_id"])
+    cells = stash(stays.groupBy("hospital_id", *STRATUM).agg(*rates.outcome_totals()))
+    return (
+        with_group_totals(cells, STRATUM, benchmark=rates.pooled_rate())
+        .withColumnRenamed("total_readmissions_30d", "observed")
+        .withColumn("expected", F.col("total_encounters") * F.col("benchmark"))
+    )

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.analytics import (
+    comorbidity,
     dashboards,
     diagnoses,
+    drilldown,
     estimates,
     histories,
     patients,
@@ -15,197 +17,208 @@ from wardbook.analytics import (
     timing,
     treatments,
 )
-from wardbook.inputs import Inputs
+from wardbook.inputs import open_inputs
 from wardbook.storage.warehouse import Relation, Warehouse
 
-DRILLDOWN = Relation("marts", "readmission_drilldown")
-ENCOUNTER_EXPORT = Relation("marts", "labeled_encounter_export")
+DRILLDOWN = Relation("marts", "readmission_drilldown", "Readmission figures with subtotals, for dashboards.")
+ENCOUNTER_EXPORT = Relation("marts", "labeled_encounter_export", "The fact with readable labels, for dashboards.")
 
 
 def readmission_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures: volume, readmission rates, quality measures and risk flags."""
-    return dashboards.kpis(Inputs(spark, data_dir).fact)
+    return dashboards.kpis(open_inputs(spark, data_dir).fact)
 
 
 def readmission_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return readmission figures for every drill-down over category, age group, gender and race."""
-    return Warehouse.in_scratch(spark).replace(DRILLDOWN, dashboards.drilldown(Inputs(spark, data_dir).fact))
+    return Warehouse.in_scratch(spark).replace(DRILLDOWN, drilldown.drilldown(open_inputs(spark, data_dir).fact))
 
 
 def labeled_encounter_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one wide table for dashboards: the fact with labels, patient segment and category order."""
-    inputs = Inputs(spark, data_dir)
-    export = dashboards.labeled_encounters(inputs.fact, inputs.patients, inputs.code_lists)
+    inputs = open_inputs(spark, data_dir)
+    export = dashboards.labeled_encounters(inputs.fact, inputs.patients, inputs.code_entries)
     return Warehouse.in_scratch(spark).replace(ENCOUNTER_EXPORT, export)
 
 
 def readmission_by_admission_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rates per admission type, discharge disposition and admission source."""
-    inputs = Inputs(spark, data_dir)
-    return dashboards.by_admission_context(inputs.fact, inputs.code_lists)
+    inputs = open_inputs(spark, data_dir)
+    return dashboards.by_admission_context(inputs.fact, inputs.code_entries)
 
 
 def a1c_testing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission by A1C testing and treatment response within each diagnosis category."""
-    return dashboards.a1c_outcomes(Inputs(spark, data_dir).fact)
+    return dashboards.a1c_outcomes(open_inputs(spark, data_dir).fact)
 
 
 def length_of_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact length-of-stay percentiles and outlier counts per diagnosis category and age group."""
-    return dashboards.length_of_stay_percentiles(Inputs(spark, data_dir).fact)
+    return dashboards.length_of_stay_percentiles(open_inputs(spark, data_dir).fact)
 
 
 def demographic_disparities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rates by race, gender and age group, with confidence intervals."""
-    return dashboards.disparities(Inputs(spark, data_dir).fact)
+    return dashboards.disparities(open_inputs(spark, data_dir).fact)
 
 
 def patient_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How patients, stays and readmissions spread over volume segments and age groups."""
-    return patients.segment_summary(Inputs(spark, data_dir).patients)
+    return patients.segment_summary(open_inputs(spark, data_dir).patients)
 
 
 def top_readmitted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """A worklist for care managers: the 100 most often readmitted patients of each age group."""
-    return patients.most_readmitted(Inputs(spark, data_dir).patients)
+    return patients.most_readmitted(open_inputs(spark, data_dir).patients)
 
 
 def readmission_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of stays and readmissions that each percentile of patients by volume accounts for."""
-    return patients.concentration(Inputs(spark, data_dir).patients)
+    return patients.concentration(open_inputs(spark, data_dir).patients)
 
 
 def patient_modal_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's most common demographics, and whether their records contradict each other."""
-    return patients.modal_demographics(Inputs(spark, data_dir).fact)
+    return patients.modal_demographics(open_inputs(spark, data_dir).fact)
 
 
 def index_encounter_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """A study cohort of independent stays: each patient's first that did not end in death or end-of-life care."""
-    return histories.index_cohort(Inputs(spark, data_dir).raw)
+    return histories.index_cohort(open_inputs(spark, data_dir).raw)
 
 
 def patient_history_per_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay with the patient's earlier stays, readmissions, bed days and last A1C result."""
-    return histories.history_per_stay(Inputs(spark, data_dir).raw)
+    return histories.history_per_stay(open_inputs(spark, data_dir).raw)
 
 
 def diagnosis_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What patients come back with: moves between the primary categories of consecutive stays."""
-    return histories.diagnosis_transitions(Inputs(spark, data_dir).raw)
+    return histories.diagnosis_transitions(open_inputs(spark, data_dir).raw)
 
 
 def patient_demographic_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that the patient dimension overwrites: one version per period of unchanged demographics."""
-    return histories.demographic_history(Inputs(spark, data_dir).raw)
+    return histories.demographic_history(open_inputs(spark, data_dir).raw)
 
 
 def medication_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each drug is started, stopped or continued between stays, and the outcome that follows."""
-    return histories.medication_switches(Inputs(spark, data_dir).raw)
+    return histories.medication_switches(open_inputs(spark, data_dir).raw)
 
 
 def any_position_diagnosis_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters and readmissions per diagnosis code, whichever position it holds."""
-    return diagnoses.any_position_counts(Inputs(spark, data_dir).encounters)
+    return diagnoses.any_position_counts(open_inputs(spark, data_dir).encounters)
 
 
 def diagnosis_position_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which first, second and third diagnosis categories occur together, and their readmission rates."""
-    return diagnoses.position_patterns(Inputs(spark, data_dir).encounters)
+    return diagnoses.position_patterns(open_inputs(spark, data_dir).encounters)
 
 
 def top_codes_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten primary codes behind the most readmissions in each category."""
-    return diagnoses.top_codes(Inputs(spark, data_dir).fact)
+    return diagnoses.top_codes(open_inputs(spark, data_dir).fact)
 
 
 def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that occur together, how much more often than by chance, and with what outcome."""
-    return diagnoses.comorbidity_pairs(Inputs(spark, data_dir).encounters)
+    return comorbidity.pairs(open_inputs(spark, data_dir).encounters)
 
 
 def comorbidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of codes that strong co-occurrence links, directly or through others."""
-    return diagnoses.comorbidity_clusters(Inputs(spark, data_dir).encounters)
+    return comorbidity.clusters(open_inputs(spark, data_dir).encounters)
 
 
 def medication_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use and readmission rate per drug and dose status, against not taking the drug."""
-    return treatments.medication_outcomes(Inputs(spark, data_dir).raw)
+    return treatments.medication_outcomes(open_inputs(spark, data_dir).raw)
 
 
 def encounter_medication_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's regimen, number of drugs and dose changes."""
-    return treatments.regimens(Inputs(spark, data_dir).raw)
+    return treatments.regimens(open_inputs(spark, data_dir).raw)
 
 
 def medication_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each drug is taken and adjusted under each diagnosis category."""
-    return treatments.medication_by_diagnosis(Inputs(spark, data_dir).raw)
+    return treatments.medication_by_diagnosis(open_inputs(spark, data_dir).raw)
 
 
 def frequent_treatment_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All frequent combinations of drugs and diagnosis categories, with the readmissions that follow."""
-    return treatments.frequent_patterns(Inputs(spark, data_dir).raw)
+    return treatments.frequent_patterns(open_inputs(spark, data_dir).raw)
 
 
 def categorical_factor_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each categorical attribute of a stay is associated with readmission."""
-    return screens.categorical_screen(Inputs(spark, data_dir).fact)
+    return screens.categorical_screen(open_inputs(spark, data_dir).fact)
 
 
 def numeric_factor_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric attribute of a stay separates readmitted from other stays."""
-    return screens.numeric_screen(Inputs(spark, data_dir).fact)
+    return screens.numeric_screen(open_inputs(spark, data_dir).fact)
 
 
 def risk_adjusted_specialty_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rates of admitting specialties, standardized to the case mix of all stays."""
-    return providers.specialty_rates(Inputs(spark, data_dir).fact)
+    return providers.specialty_rates(open_inputs(spark, data_dir).fact)
 
 
 def hospital_excess_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals whose readmissions exceed what the overall rates predict for their case mix."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return providers.excess_readmissions(inputs.feed, inputs.hospitals)
 
 
+def hospital_penalty_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment reduction that each hospital's excess readmissions would bring, against its peer group."""
+    inputs = open_inputs(spark, data_dir)
+    return providers.penalty_estimates(inputs.feed, inputs.hospitals)
+
+
 def hospital_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's readmission rate by discharge month and over the trailing twelve months."""
-    return providers.monthly_trend(Inputs(spark, data_dir).feed)
+    return providers.monthly_trend(open_inputs(spark, data_dir).feed)
 
 
 def dated_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmissions derived from admission and discharge times, to audit the reported outcome."""
-    return timing.dated_readmissions(Inputs(spark, data_dir).feed)
+    return timing.dated_readmissions(open_inputs(spark, data_dir).feed)
+
+
+def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon patients come back: the share readmitted by each day after discharge, per diagnosis category."""
+    return timing.time_to_readmission(open_inputs(spark, data_dir).feed)
 
 
 def restated_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late messages, corrections and withdrawals changed each month's figures after their first report."""
-    return timing.restated_counts(Inputs(spark, data_dir).feed)
+    return timing.restated_counts(open_inputs(spark, data_dir).feed)
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients per diagnosis code, per category and overall."""
-    return estimates.distinct_patients(Inputs(spark, data_dir).encounters)
+    return estimates.distinct_patients(open_inputs(spark, data_dir).encounters)
 
 
 def approx_cohort_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of patients that any two diagnosis categories share."""
-    return estimates.cohort_overlap(Inputs(spark, data_dir).encounters)
+    return estimates.cohort_overlap(open_inputs(spark, data_dir).encounters)
 
 
 def approx_patient_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of patients' lifetime bed days, lab tests and medicines per age group."""
-    return estimates.lifetime_quantiles(Inputs(spark, data_dir).fact)
+    return estimates.lifetime_quantiles(open_inputs(spark, data_dir).fact)
 
 
 def approx_frequent_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common combinations of first and second diagnosis, within a known error."""
-    return estimates.frequent_code_pairs(Inputs(spark, data_dir).encounters)
+    return estimates.frequent_code_pairs(open_inputs(spark, data_dir).encounters)
 
 
 def bootstrap_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncertainty of each category's readmission rate, from resampling whole patients."""
-    return estimates.bootstrap_intervals(Inputs(spark, data_dir).fact)
+    return estimates.bootstrap_intervals(open_inputs(spark, data_dir).fact)

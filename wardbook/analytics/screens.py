@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions import rates
-from wardbook.models.marts import RISK_FLAGS
+from wardbook.models.marts import OUTCOME, RISK_FLAGS
 from wardbook.operators.discrimination import area_under_curve, score_histogram
 from wardbook.operators.joins import with_group_totals
-from wardbook.operators.reshape import small_table
-
-OUTCOME = "readmitted_30d_flag"
+from wardbook.operators.reshape import with_default_rows
+from wardbook.storage.scratch import stash
 
 CATEGORICAL_FACTORS = (
     "race", "gender", "age_group", "payer_code", "medical_specialty", "admission_type_id", "discharge_disposition_id",
@@ -27,49 +26,45 @@ NUMERIC_FACTORS = (
 )
 
 
-def _long_form(fact: DataFrame, factors: Sequence[str], kind: str) -> DataFrame:
-    typed = fact.selectExpr(OUTCOME, *(f"CAST({name} AS {kind}) AS {name}" for name in factors))
-    return typed.unpivot(OUTCOME, list(factors), "factor", "value")
-
-
-def _for_every_factor(results: DataFrame, factors: Sequence[str], count: str) -> DataFrame:
-    names = small_table(results.sparkSession, [(name,) for name in factors], "factor string")
-    return names.join(F.broadcast(results), "factor", "left").fillna(0, [count])
-
-
 def categorical_screen(fact: DataFrame, factors: Sequence[str] = CATEGORICAL_FACTORS) -> DataFrame:
     """Pearson's chi-square and Cramér's V of each factor; null is a level, and a constant factor has no result."""
-    levels = _long_form(fact, factors, "STRING").groupBy("factor", "value").agg(*rates.outcome_totals())
-    overall = rates.ratio("sum(total_readmissions_30d)", "sum(total_encounters)")
-    deviation = "pow(total_readmissions_30d - total_encounters * rate, 2) / total_encounters"
+    levels = stash(_long_form(fact, factors, "string").groupBy("factor", "value").agg(*rates.outcome_totals()))
+    # With two outcomes, both cells of a level miss their expected count by the same amount.
+    deviation = F.expr("pow(total_readmissions_30d - total_encounters * rate, 2) / total_encounters")
     results = (
-        with_group_totals(levels, ["factor"], rate=overall)
+        with_group_totals(levels, ["factor"], rate=rates.pooled_rate())
         .groupBy("factor", "rate")
-        .agg(F.count("*").alias("levels"), F.sum("total_encounters").alias("stays"), F.expr(f"sum({deviation}) AS spread"))
+        .agg(F.count("*").alias("levels"), F.sum("total_encounters").alias("stays"), F.sum(deviation).alias("spread"))
         .withColumn("chi_square", F.when(F.col("levels") > 1, rates.ratio("spread", "rate * (1 - rate)")))
         .selectExpr("factor", "levels", "chi_square", "sqrt(chi_square / stays) AS cramers_v")
     )
-    return _for_every_factor(results, factors, "levels")
+    return with_default_rows(results, ["factor"], ({"factor": name, "levels": 0} for name in factors))
 
 
 def numeric_screen(fact: DataFrame, factors: Sequence[str] = NUMERIC_FACTORS) -> DataFrame:
     """Means by outcome, the exact area under the ROC curve, and the correlation of each integer factor."""
-    values = _long_form(fact, factors, "BIGINT").where("value IS NOT NULL")
-    by_factor = "OVER (PARTITION BY factor)"
-    point_biserial = "(mean_readmitted - mean_other) * try_divide(sqrt(balance), sqrt(squares))"
+    values = _long_form(fact, factors, "bigint").where("value IS NOT NULL")
+    factor = Window.partitionBy("factor")
+    point_biserial = F.expr("(mean_readmitted - mean_other) * sqrt(try_divide(outcome_squares, value_squares))")
     results = (
         score_histogram(values, ["factor"], "value", OUTCOME)
-        .withColumns({"stays": F.expr("positives + negatives"), "value": F.col("value").cast("double")})
-        .withColumn("mean", F.expr(f"sum(value * stays) {by_factor} / sum(stays) {by_factor}"))
+        .withColumns({"stays": F.col("positives") + F.col("negatives"), "value": F.col("value").cast("double")})
+        .withColumn("mean", F.sum(F.col("value") * F.col("stays")).over(factor) / F.sum("stays").over(factor))
         .groupBy("factor")
         .agg(
             F.sum("stays").alias("total_encounters"),
             rates.ratio("sum(value * positives)", "sum(positives)").alias("mean_readmitted"),
             rates.ratio("sum(value * negatives)", "sum(negatives)").alias("mean_other"),
             area_under_curve().alias("auc"),
-            F.expr("sum(positives) / sum(stays) * sum(negatives) AS balance"),
-            F.expr("IF(count(*) > 1, sum(stays * pow(value - mean, 2)), 0) AS squares"),
+            F.expr("sum(positives) / sum(stays) * sum(negatives)").alias("outcome_squares"),
+            F.expr("IF(count(*) > 1, sum(stays * pow(value - mean, 2)), 0)").alias("value_squares"),
         )
-        .selectExpr("factor", "total_encounters", "mean_readmitted", "mean_other", "auc", f"{point_biserial} AS correlation")
+        .withColumn("correlation", point_biserial)
+        .drop("outcome_squares", "value_squares")
     )
-    return _for_every_factor(results, factors, "total_encounters")
+    return with_default_rows(results, ["factor"], ({"factor": name, "total_encounters": 0} for name in factors))
+
+
+def _long_form(fact: DataFrame, factors: Sequence[str], kind: str) -> DataFrame:
+    typed = fact.select(OUTCOME, *(F.col(name).cast(kind) for name in factors))
+    return typed.unpivot(OUTCOME, list(factors), "factor", "value")

@@ -5,42 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions import clock, sql
-from wardbook.models.staging import staged_flag
+from wardbook.functions import clock, rates, sql
+from wardbook.models.marts import CATEGORY, OUTCOME, fact_from_raw
+from wardbook.models.staging import RAW_OUTCOME
 from wardbook.operators.ranking import latest_per_key
 from wardbook.operators.timelines import Timelines, first_after
-from wardbook.sources.feed import IS_WITHDRAWAL, ISSUE_ORDER, current_stays
-
-_REPORTED = staged_flag("readmitted_30d_flag")
+from wardbook.sources.code_lists import FINAL_DISPOSITIONS
+from wardbook.sources.feed import EVENT_ORDER, IS_WITHDRAWAL, ISSUE_ORDER, current_stays, stay_events
 
 
 def dated_readmissions(feed: DataFrame) -> DataFrame:
-    """Each stay's next admission after its discharge, at any hospital, beside the outcome that was reported.
+    """Each stay's next admission after its discharge, at any hospital, beside the outcome that was reported."""
+    returned = sql.flag(f"next.at - at <= {clock.READMISSION_WINDOW}")
+    return _discharges_with_next_admission(feed, OUTCOME).selectExpr(
+        "encounter_id",
+        "patient_id",
+        "next.encounter_id AS next_encounter_id",
+        f"(next.at - at) DIV {clock.HOUR} AS hours_to_next",
+        f"{returned} AS returned_30d_flag",
+        f"{OUTCOME} AS reported_30d_flag",
+    )
 
-    This is an as-of join without pairs: admissions and discharges form one timeline per patient, and each
-    discharge takes the first admission after it. Stays that overlap it were admitted earlier and are passed over.
+
+def time_to_readmission(feed: DataFrame) -> DataFrame:
+    """Per category and whole day since discharge, the Kaplan-Meier estimate of the share readmitted by then.
+
+    A stay without a later admission is followed up to the last admission in the feed, so recent discharges count
+    only for the days that have been seen. Stays that ended in death or end-of-life care are not followed.
     """
-    # At equal times an admission sorts first, so only a strictly later one follows a discharge.
-    events = (
-        current_stays(feed)
-        .where("patient_nbr IS NOT NULL AND admitted_at <= discharged_at")
-        .withColumns({"admission": clock.microseconds("admitted_at"), "discharge": clock.microseconds("discharged_at")})
-        .selectExpr(
-            "patient_nbr AS patient_id", "encounter_id", f"{_REPORTED} AS reported_30d_flag",
-            sql.stacked({0: "admission", 1: "discharge"}, "is_discharge", "at"),
-        )
-    )
-    outline = feed.where("patient_nbr IS NOT NULL").selectExpr("patient_nbr AS patient_id")
+    last_admission = feed.agg(F.max(clock.microseconds("admitted_at"))).first()[0] or 0
+    days_followed = F.expr(f"greatest(0, coalesce(next.at, {last_admission}L) - at) DIV {clock.DAY}")
+    up_to_this_day = Window.partitionBy(CATEGORY).orderBy("days_since_discharge")
+    from_this_day_on = Window.partitionBy(CATEGORY).orderBy(F.desc("days_since_discharge"))
     return (
-        Timelines.of(events, "patient_id", ["at", "is_discharge", "encounter_id"], outline)
-        .scan(next=first_after(F.expr("IF(is_discharge = 0, struct(encounter_id, at), NULL)")))
-        .rows.where("is_discharge = 1")
-        .selectExpr(
-            "encounter_id", "patient_id", "next.encounter_id AS next_encounter_id",
-            f"(next.at - at) DIV {clock.HOUR} AS hours_to_next",
-            f"{sql.flag(f'next.at - at <= {clock.READMISSION_WINDOW}')} AS returned_30d_flag",
-            "reported_30d_flag",
-        )
+        _discharges_with_next_admission(feed, CATEGORY, "discharge_disposition_id")
+        .where(f"NOT {sql.equals_any('discharge_disposition_id', FINAL_DISPOSITIONS)}")
+        .groupBy(CATEGORY, days_followed.alias("days_since_discharge"))
+        .agg(F.count("next").alias("readmitted"), F.count_if(F.col("next").isNull()).alias("censored"))
+        .withColumn("at_risk", F.sum(F.col("readmitted") + F.col("censored")).over(from_this_day_on))
+        .withColumn("share_readmitted", 1 - F.product(1 - rates.ratio("readmitted", "at_risk")).over(up_to_this_day))
     )
 
 
@@ -52,25 +55,41 @@ def restated_counts(feed: DataFrame, closes_after_months: int = 2) -> DataFrame:
     most one row per calendar month, however many messages it has.
     """
     messages = feed.where("encounter_id IS NOT NULL").select(
-        "encounter_id", *ISSUE_ORDER,
+        "encounter_id",
+        *ISSUE_ORDER,
         clock.month_start("sent_at").alias("sent_month"),
         F.when(~F.expr(IS_WITHDRAWAL), clock.month_start("discharged_at")).alias("discharge_month"),
-        F.expr(_REPORTED).alias("readmitted"),
+        F.expr(RAW_OUTCOME).alias(OUTCOME),
     )
-    closing = f"add_months(discharge_month, {closes_after_months})"
-    counts = {
-        "first": f"sent_month < {closing} AND (replaced_month IS NULL OR replaced_month >= {closing})",
-        "final": "replaced_month IS NULL",
-    }
+    replaced_in = F.lead("sent_month").over(Window.partitionBy("encounter_id").orderBy("sent_month"))
+    closing = F.add_months("discharge_month", closes_after_months)
+    is_final = F.col("replaced_in").isNull()
+    in_first_report = (F.col("sent_month") < closing) & (is_final | (F.col("replaced_in") >= closing))
+    is_readmitted = F.col(OUTCOME) == 1
     return (
         latest_per_key(messages, ["encounter_id", "sent_month"], ISSUE_ORDER)
-        .withColumn("replaced_month", F.lead("sent_month").over(Window.partitionBy("encounter_id").orderBy("sent_month")))
+        .withColumn("replaced_in", replaced_in)
         .where("discharge_month IS NOT NULL")
         .groupBy("discharge_month")
-        .agg(*(
-            F.expr(f"count_if({condition} AND {counted}) AS {version}_{name}")
-            for version, condition in counts.items()
-            for name, counted in (("encounters", "true"), ("readmissions", "readmitted = 1"))
-        ))
+        .agg(
+            F.count_if(in_first_report).alias("first_encounters"),
+            F.count_if(in_first_report & is_readmitted).alias("first_readmissions"),
+            F.count_if(is_final).alias("final_encounters"),
+            F.count_if(is_final & is_readmitted).alias("final_readmissions"),
+        )
         .where("first_encounters > 0 OR final_encounters > 0")
     )
+
+
+def _discharges_with_next_admission(feed: DataFrame, *columns: str) -> DataFrame:
+    """The discharge of each current stay with usable times, its fact ``columns``, and the ``next`` admission.
+
+    This is an as-of join without pairs: admissions and discharges form one timeline per patient, and each
+    discharge takes the first admission after it. Stays that overlap it were admitted earlier and are passed over.
+    """
+    stays = fact_from_raw(current_stays(feed), keep=["admitted_at", "discharged_at"])
+    events = stay_events(stays.where("admitted_at <= discharged_at"), keep=columns).drop("happened_at")
+    outline = feed.selectExpr("patient_nbr AS patient_id").dropna()
+    admission = F.when(F.col("is_discharge") == 0, F.struct("encounter_id", "at"))
+    timelines = Timelines.of(events, "patient_id", EVENT_ORDER, outline)
+    return timelines.scan(next=first_after(admission)).rows.where("is_discharge = 1")

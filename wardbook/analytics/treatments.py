@@ -1,120 +1,132 @@
-"""Reports on drugs. They take the raw table and handle a stay's 23 drugs as bit sets rather than as 23 rows."""
+"""Reports on drugs. They take the raw table, and shuffle a stay's 23 drugs as bit sets rather than as 23 rows."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions import icd9, medications, rates, sql
-from wardbook.models.staging import staged_flag
+from wardbook.functions.medications import DRUG_NAMES
+from wardbook.models.marts import OUTCOME
+from wardbook.models.staging import RAW_OUTCOME
 from wardbook.operators.itemsets import frequent_subsets
 from wardbook.operators.joins import with_group_totals
-from wardbook.operators.reshape import small_table
+from wardbook.operators.reshape import with_default_rows
 from wardbook.storage.scratch import stash
 
-_TOTALS = ("total_encounters", "total_readmissions_30d")
-
-
-def _stays(raw: DataFrame) -> DataFrame:
-    """Raw rows that have an id, with their outcome flag and the bit set of their diagnosis ``categories``."""
-    categories = {f"category_{position}": f"diag_{position}" for position in (1, 2, 3)}
-    return icd9.with_categories(raw.where("encounter_id IS NOT NULL"), categories).withColumns({
-        "categories": F.expr(icd9.category_bits(list(categories))),
-        "readmitted_30d_flag": F.expr(staged_flag("readmitted_30d_flag")),
-    })
-
-
-def _any_row_has(test) -> F.Column:
-    return F.expr(f"bit_or({medications.drug_bits(test)})")
+_RAW_CODES = ("diag_1", "diag_2", "diag_3")
 
 
 def medication_outcomes(raw: DataFrame) -> DataFrame:
     """Use and readmission per drug and dose status, against stays without the drug. Stray statuses get own rows."""
-    # Few combinations of statuses occur, so counting those first leaves little to unpivot.
     statuses = stash(
-        _stays(raw)
-        .groupBy(*medications.DRUG_COLUMNS)
-        .agg(*rates.outcome_totals())
-        .selectExpr(medications.one_row_per_drug(), *_TOTALS)
+        medications.one_row_per_drug(_stays(raw), keep=[OUTCOME])
         .groupBy("medication_name", "dose_status")
-        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
-    ).rows
-    rate = "total_readmissions_30d / total_encounters"
-    return with_group_totals(
+        .agg(*rates.outcome_totals())
+        .withColumn("rate", rates.ratio("total_readmissions_30d", "total_encounters"))
+    )
+    compared = with_group_totals(
         statuses,
         ["medication_name"],
         all_encounters=F.sum("total_encounters"),
-        rate_without=F.expr(f"max(IF(dose_status = '{medications.NOT_TAKEN}', {rate}, NULL))"),
-    ).select(
-        "medication_name", "dose_status", *_TOTALS,
+        rate_without=F.max(F.when(F.col("dose_status") == medications.NOT_TAKEN, F.col("rate"))),
+    )
+    return compared.select(
+        "medication_name",
+        "dose_status",
+        *rates.OUTCOME_TOTALS,
         rates.readmission_rate(),
         rates.percent("total_encounters", "all_encounters").alias("share_of_encounters_pct"),
-        rates.ratio(rate, "rate_without").alias("relative_risk"),
+        rates.ratio("rate", "rate_without").alias("relative_risk"),
     )
 
 
 def regimens(raw: DataFrame) -> DataFrame:
     """Per encounter id, the drugs taken and how many were raised or lowered. Rows of a repeated id are pooled."""
-    tests = {"taken": medications.is_taken, "raised": medications.is_raised, "lowered": medications.is_lowered}
+    takes_insulin = sql.has_bit("taken", DRUG_NAMES.index("insulin"))
     return (
         _stays(raw)
         .groupBy("encounter_id")
-        .agg(*(_any_row_has(test).alias(name) for name, test in tests.items()))
-        .selectExpr(
+        .agg(
+            _pooled_drugs(medications.is_taken).alias("taken"),
+            _pooled_drugs(medications.is_raised).alias("raised"),
+            _pooled_drugs(medications.is_lowered).alias("lowered"),
+        )
+        .select(
             "encounter_id",
-            f"{sql.joined_names('taken', medications.DRUG_NAMES, '+')} AS regimen",
-            *(f"bit_count({name}) AS drugs_{name}" for name in tests),
-            f"{sql.flag(sql.has_bit('taken', medications.DRUG_NAMES.index('insulin')))} AS on_insulin_flag",
+            F.expr(sql.joined_names("taken", DRUG_NAMES, "+")).alias("regimen"),
+            F.bit_count("taken").alias("drugs_taken"),
+            F.bit_count("raised").alias("drugs_raised"),
+            F.bit_count("lowered").alias("drugs_lowered"),
+            F.expr(sql.flag(takes_insulin)).alias("on_insulin_flag"),
         )
     )
 
 
 def medication_by_diagnosis(raw: DataFrame) -> DataFrame:
-    """For every category and drug: the encounters with that category in any position, and how many take or change it."""
-    counts = {
-        "category_encounters": "true",
-        "taking_encounters": sql.has_bit("taken", "drug_bit"),
-        "changed_encounters": sql.has_bit("changed", "drug_bit"),
-    }
-    each_category = f"posexplode(array({', '.join(map(sql.literal, icd9.CATEGORY_NAMES))})) AS (category_bit, diagnosis_category)"
-    found = (
+    """Per category and drug: the encounters with the category in any position, and those taking or changing it."""
+    kinds_of_encounter = (
         _stays(raw)
         .groupBy("encounter_id")
         .agg(
             F.bit_or("categories").alias("categories"),
-            _any_row_has(medications.is_taken).alias("taken"),
-            _any_row_has(medications.is_changed).alias("changed"),
+            _pooled_drugs(medications.is_taken).alias("taken"),
+            _pooled_drugs(medications.is_changed).alias("changed"),
         )
         .groupBy("categories", "taken", "changed")
         .agg(F.count("*").alias("encounters"))
-        .selectExpr("*", each_category)
+    )
+    keys = ["diagnosis_category", "medication_name"]
+    each_category = f"posexplode({sql.array(icd9.CATEGORY_NAMES)}) AS (category_bit, diagnosis_category)"
+    counts = (
+        kinds_of_encounter.selectExpr("*", each_category)
         .where(sql.has_bit("categories", "category_bit"))
         .selectExpr("*", medications.each_drug())
-        .groupBy("diagnosis_category", "medication_name")
-        .agg(*(F.expr(f"sum(IF({condition}, encounters, 0)) AS {name}") for name, condition in counts.items()))
-    )
-    grid = small_table(
-        raw.sparkSession,
-        product(icd9.CATEGORY_NAMES, medications.DRUG_NAMES),
-        "diagnosis_category string, medication_name string",
+        .groupBy(*keys)
+        .agg(
+            F.sum("encounters").alias("category_encounters"),
+            F.expr("sum(encounters * getbit(taken, drug_bit))").alias("taking_encounters"),
+            F.expr("sum(encounters * getbit(changed, drug_bit))").alias("changed_encounters"),
+        )
     )
+    grid = (dict(zip(keys, cell)) for cell in product(icd9.CATEGORY_NAMES, DRUG_NAMES))
     return (
-        grid.join(F.broadcast(found), grid.columns, "left")
-        .fillna(0, list(counts))
+        with_default_rows(counts, keys, grid)
+        .fillna(0)
         .withColumn("taking_pct", rates.percent("taking_encounters", "category_encounters"))
     )
 
 
 def frequent_patterns(raw: DataFrame, min_share: Fraction = Fraction(1, 200)) -> DataFrame:
     """Every combination of prescribed drugs and diagnosis categories that ``min_share`` of the stays hold."""
-    items = [*(f"drug:{name}" for name in medications.DRUG_NAMES), *(f"dx:{name}" for name in icd9.CATEGORY_NAMES)]
-    basket = f"{medications.drug_bits(medications.is_prescribed)} | shiftleft(categories, {len(medications.DRUG_NAMES)})"
-    baskets = stash(_stays(raw).groupBy(F.expr(basket).alias("basket")).agg(*rates.outcome_totals())).rows
+    items = [*(f"drug:{name}" for name in DRUG_NAMES), *(f"dx:{name}" for name in icd9.CATEGORY_NAMES)]
+    baskets = stash(
+        _stays(raw)
+        .groupBy(F.expr(medications.drug_bits(medications.is_prescribed)).alias("drugs"), "categories")
+        .agg(*rates.outcome_totals())
+        .selectExpr(f"drugs | shiftleft(categories, {len(DRUG_NAMES)}) AS basket", *rates.OUTCOME_TOTALS)
+    )
     all_stays = baskets.agg(F.sum("total_encounters")).first()[0] or 0
-    return frequent_subsets(baskets, len(items), _TOTALS, max(1, math.ceil(all_stays * min_share))).selectExpr(
-        f"{sql.joined_names('subset', items, '+')} AS pattern", "bit_count(subset) AS pattern_size", *_TOTALS
+    min_support = max(1, math.ceil(all_stays * min_share))
+    return frequent_subsets(baskets, len(items), rates.OUTCOME_TOTALS, min_support).select(
+        F.expr(sql.joined_names("subset", items, "+")).alias("pattern"),
+        F.bit_count("subset").alias("pattern_size"),
+        *rates.OUTCOME_TOTALS,
     )
+
+
+def _stays(raw: DataFrame) -> DataFrame:
+    """Raw rows that have an id, with their outcome flag and the bit set of their diagnosis ``categories``."""
+    return raw.where("encounter_id IS NOT NULL").selectExpr(
+        "*", f"{RAW_OUTCOME} AS {OUTCOME}", f"{icd9.category_set(_RAW_CODES)} AS categories"
+    )
+
+
+def _pooled_drugs(test: Callable[[str], str]) -> Column:
+    """Aggregates rows to the set of drugs whose status passes ``test`` in any of them."""
+    return F.bit_or(F.expr(medications.drug_bits(test)))

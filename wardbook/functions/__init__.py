@@ -1 +1 @@
-"""Row-level rules. Those that stored views need are Spark SQL text, so views and jobs share one definition."""
+"""Row-level rules: ages, diagnosis codes, drugs, times and exact rates."""

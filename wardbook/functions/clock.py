@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spans of time in microseconds.
 HOUR = 3_600 * 1_000_000
-READMISSION_WINDOW = 30 * 24 * HOUR
+DAY = 24 * HOUR
+READMISSION_WINDOW = 30 * DAY
 
 
 def microseconds(timestamp: str) -> Column:

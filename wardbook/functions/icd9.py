@@ -6,7 +6,7 @@ Rates", BioMed Research International, 2014.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -74,6 +74,14 @@ def category(code_root: str) -> str:
     return sql.first_match(ranges, OTHER)
 
 
+def category_set(codes: Iterable[str]) -> str:
+    """The categories of the non-null codes as a bit set, by position in ``CATEGORIES``."""
+    ranges = {1 << bit: sql.in_ranges("root", entry.roots) for bit, entry in enumerate(CATEGORIES) if entry.roots}
+    category_bit = sql.first_match(ranges, 1 << CATEGORY_NAMES.index(OTHER))
+    roots = f"transform(array_compact(array({', '.join(codes)})), code -> {root('code')})"
+    return f"aggregate({roots}, 0L, (bits, root) -> bits | {category_bit})"
+
+
 def display_order(category_name: str) -> str:
     """The place of a category in reports, from 1."""
     return sql.translate(category_name, {name: place for place, name in enumerate(CATEGORY_NAMES, 1)})
@@ -85,9 +93,3 @@ def with_categories(rows: DataFrame, codes: Mapping[str, str]) -> DataFrame:
     return rooted.withColumns(
         {name: F.expr(f"IF({code} IS NULL, NULL, {category(name)})") for name, code in codes.items()}
     )
-
-
-def category_bits(categories: list[str]) -> str:
-    """The set of categories that the given category columns hold, by position in ``CATEGORY_NAMES``."""
-    bits = {name: 1 << position for position, name in enumerate(CATEGORY_NAMES)}
-    return "CAST(" + " | ".join(sql.translate(column, bits, 0) for column in categories) + " AS BIGINT)"

@@ -1,8 +1,10 @@
-"""The diabetes drugs of a stay and what their dose status means."""
+"""The diabetes drugs of a stay and what their dose status means. The tests of a status are never null."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from wardbook.functions import sql
 
@@ -15,30 +17,33 @@ DRUG_COLUMNS = (
 )
 DRUG_NAMES = tuple(column.replace("_", "-") for column in DRUG_COLUMNS)
 
+# Select items that give each drug column the name of its drug.
+NAMED_DRUG_COLUMNS = tuple(f"{column} AS {sql.identifier(name)}" for column, name in zip(DRUG_COLUMNS, DRUG_NAMES))
+
 # The dose statuses that a drug column may hold.
 DOSE_STATUSES = NOT_TAKEN, STEADY, RAISED, LOWERED = ("No", "Steady", "Up", "Down")
 
 
 def is_taken(status: str) -> str:
     """Only an explicit ``No`` means not taken; a missing or unknown status counts as taken."""
-    return f"({status} IS DISTINCT FROM '{NOT_TAKEN}')"
+    return f"(NOT {sql.equals_any(status, [NOT_TAKEN])})"
 
 
 def is_prescribed(status: str) -> str:
     """Whether the status positively says that the drug was given."""
-    return sql.one_of(status, (STEADY, RAISED, LOWERED))
+    return sql.equals_any(status, [STEADY, RAISED, LOWERED])
 
 
 def is_raised(status: str) -> str:
-    return f"{status} = '{RAISED}'"
+    return sql.equals_any(status, [RAISED])
 
 
 def is_lowered(status: str) -> str:
-    return f"{status} = '{LOWERED}'"
+    return sql.equals_any(status, [LOWERED])
 
 
 def is_changed(status: str) -> str:
-    return sql.one_of(status, (RAISED, LOWERED))
+    return sql.equals_any(status, [RAISED, LOWERED])
 
 
 def direction(status: str) -> str:
@@ -46,6 +51,11 @@ def direction(status: str) -> str:
     return sql.translate(status, {RAISED: 1, LOWERED: -1}, 0)
 
 
+def one_row_per_drug(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Unpivot the drug columns to ``medication_name`` and ``dose_status`` in one scan; null statuses stay."""
+    return rows.selectExpr(*keep, *NAMED_DRUG_COLUMNS).unpivot(list(keep), None, "medication_name", "dose_status")
+
+
 def drug_bits(test: Callable[[str], str]) -> str:
     """The set of a row's drugs whose status passes ``test``, by position in ``DRUG_COLUMNS``.
 
@@ -54,11 +64,6 @@ def drug_bits(test: Callable[[str], str]) -> str:
     return sql.bit_set(map(test, DRUG_COLUMNS))
 
 
-def one_row_per_drug() -> str:
-    """A select item that unpivots the drug columns to ``medication_name`` and ``dose_status``."""
-    return sql.stacked(dict(zip(DRUG_NAMES, DRUG_COLUMNS)), "medication_name", "dose_status")
-
-
 def each_drug() -> str:
     """A select item that repeats a row for every ``drug_bit`` and ``medication_name``."""
-    return f"posexplode(array({', '.join(map(sql.literal, DRUG_NAMES))})) AS (drug_bit, medication_name)"
+    return f"posexplode({sql.array(DRUG_NAMES)}) AS (drug_bit, medication_name)"

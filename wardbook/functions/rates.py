@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+OUTCOME_TOTALS = ("total_encounters", "total_readmissions_30d")
+
 
 def _two_places(numerator: str, denominator: str, factor: int) -> Column:
     top, bottom = f"CAST({numerator} AS BIGINT)", f"CAST({denominator} AS BIGINT)"
@@ -36,11 +38,33 @@ def outcome_totals(outcome: str = "readmitted_30d_flag") -> list[Column]:
     return [F.count("*").alias("total_encounters"), F.sum(outcome).alias("total_readmissions_30d")]
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under its own name, for rolling totals up further."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def readmission_rate() -> Column:
     """``readmission_rate_30d_pct`` from the columns of :func:`outcome_totals`."""
     return percent("total_readmissions_30d", "total_encounters").alias("readmission_rate_30d_pct")
 
 
+def pooled_rate() -> Column:
+    """Aggregates rows with the columns of :func:`outcome_totals` to their joint, unrounded readmission rate."""
+    return ratio("sum(total_readmissions_30d)", "sum(total_encounters)")
+
+
+def cumulative_shares(order: str) -> list[Column]:
+    """The percentages of all encounters and readmissions up to each row, in the SQL sort ``order``.
+
+    One window spans all rows, so this is for a finished report with a fixed number of them, such as percentiles.
+    """
+    shares = {"cumulative_encounters_pct": "total_encounters", "cumulative_readmissions_pct": "total_readmissions_30d"}
+    return [
+        percent(f"sum({total}) OVER (ORDER BY {order})", f"sum({total}) OVER ()").alias(name)
+        for name, total in shares.items()
+    ]
+
+
 def wilson_interval(events: str, trials: str, z: float = 1.96) -> tuple[Column, Column]:
     """The ends of the Wilson score interval of a proportion, exactly 0 and 1 at the extremes."""
     hits, size = F.col(events).cast("double"), F.col(trials).cast("double")

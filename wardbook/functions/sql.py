@@ -1,4 +1,8 @@
-"""Small builders of Spark SQL expressions. Arguments called ``value`` or ``condition`` are SQL text."""
+"""Small builders of Spark SQL expressions. Arguments called ``value`` or ``condition`` are SQL text.
+
+Row rules are text rather than ``Column`` objects because a catalog view can only be defined by SQL. This way the
+stored views and the DataFrame jobs share one definition of each rule.
+"""
 
 from __future__ import annotations
 
@@ -21,21 +25,26 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def array(constants: Iterable[Constant]) -> str:
+    """Python constants as a SQL array."""
+    return f"array({', '.join(map(literal, constants))})"
+
+
 def one_of(value: str, choices: Iterable[Constant]) -> str:
     """Whether ``value`` equals one of ``choices`` exactly; null for a null value."""
     return f"{value} IN ({', '.join(map(literal, choices))})"
 
 
+def equals_any(value: str, choices: Iterable[Constant]) -> str:
+    """Like :func:`one_of`, but false for a null value."""
+    return "(" + " OR ".join(f"{value} <=> {literal(choice)}" for choice in choices) + ")"
+
+
 def flag(condition: str) -> str:
     """1 when the condition holds, 0 when it is false or null."""
     return f"IF({condition}, 1, 0)"
 
 
-def flag_unless(condition: str) -> str:
-    """0 when the condition holds, 1 when it is false or null."""
-    return f"IF({condition}, 0, 1)"
-
-
 def null_if(value: str, marker: str) -> str:
     """``value`` with the exact text ``marker`` turned into null."""
     return f"IF({value} = {literal(marker)}, NULL, {value})"
@@ -66,8 +75,9 @@ def stacked(values: Mapping[Constant, str], label: str, name: str) -> str:
 
 
 def bit_set(conditions: Iterable[str]) -> str:
-    """Up to 63 conditions packed into one BIGINT; bit *i* is set when condition *i* holds."""
-    return "(" + " | ".join(f"IF({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions)) + ")"
+    """Up to 63 conditions that are never null, packed into one BIGINT; bit *i* is set when condition *i* holds."""
+    bits = (f"shiftleft(CAST({condition} AS BIGINT), {bit})" for bit, condition in enumerate(conditions))
+    return f"({' | '.join(bits) or '0L'})"
 
 
 def has_bit(bits: str, position: int | str) -> str:

@@ -1,34 +1,34 @@
-"""What a query can read from a data folder."""
+"""What a query can read from a folder, which holds either plain Parquet tables or a warehouse."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.models import marts, staging
+from wardbook.plans import load
 from wardbook.sources import code_lists, encounter_csv
 from wardbook.sources.tables import read_table, table_path
 from wardbook.storage.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """The source tables of a data folder and the models over them, all lazy.
+    """The tables of a data folder (see :mod:`wardbook.sources.tables`) and the models over them, all lazy.
 
     The fact is a plain projection of the raw table, so a report that starts here reads only the raw columns it
     needs and costs no more than one that starts from the stored mart.
     """
 
-    spark: SparkSession
-    data_dir: str
-
-    def _table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
 
     @property
     def raw(self) -> DataFrame:
-        return self._table("diabetic_data")
+        return read_table(self.spark, self.folder, "diabetic_data")
+
+    @property
+    def raw_location(self) -> str:
+        return table_path(self.folder, "diabetic_data")
 
     @property
     def encounters(self) -> DataFrame:
@@ -44,23 +44,60 @@ class Inputs:
 
     @property
     def extract(self) -> DataFrame:
-        """The classified lines of the CSV extract."""
-        return encounter_csv.classify_lines(self._table("encounter_csv"))
+        """The checked lines of the CSV extract."""
+        return encounter_csv.check_lines(read_table(self.spark, self.folder, "encounter_csv"))
 
     @property
-    def code_lists(self) -> DataFrame:
-        return code_lists.parse_code_lists(self._table("ids_mapping"))
+    def code_entries(self) -> DataFrame:
+        return code_lists.parse_code_lists(read_table(self.spark, self.folder, "ids_mapping"))
 
     @property
     def feed(self) -> DataFrame:
-        return self._table("encounter_feed")
+        return read_table(self.spark, self.folder, "encounter_feed")
 
     @property
     def hospitals(self) -> DataFrame:
-        return self._table("hospitals")
+        return read_table(self.spark, self.folder, "hospitals")
 
-    def warehouse(self) -> Warehouse:
-        """A new warehouse in the shared scratch folder, with this folder's encounters as its raw table."""
+    def scratch_warehouse(self) -> Warehouse:
+        """A new warehouse in the shared scratch folder, with these encounters as its raw table."""
         warehouse = Warehouse.in_scratch(self.spark)
-        warehouse.attach(staging.RAW_ENCOUNTERS, table_path(self.data_dir, "diabetic_data"), self.raw)
+        warehouse.attach(staging.RAW_ENCOUNTERS, self.raw_location, self.raw)
         return warehouse
+
+
+class WarehouseInputs(Inputs):
+    """The stored tables of a warehouse, marts included once they are built. Feed and hospitals lie in its root."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self._warehouse = warehouse
+        self._raw = warehouse.stored_version(staging.RAW_ENCOUNTERS)
+
+    @property
+    def raw(self) -> DataFrame:
+        return self._raw.rows.drop("file_name", "line_no")
+
+    @property
+    def raw_location(self) -> str:
+        return self._raw.location
+
+    @property
+    def fact(self) -> DataFrame:
+        stored = self._warehouse.stored_version(marts.FCT_ENCOUNTER)
+        return stored.rows if stored else super().fact
+
+    @property
+    def patients(self) -> DataFrame:
+        stored = self._warehouse.stored_version(marts.DIM_PATIENT)
+        return stored.rows if stored else super().patients
+
+    @property
+    def code_entries(self) -> DataFrame:
+        return load.stored_code_entries(self._warehouse)
+
+
+def open_inputs(spark: SparkSession, folder: str) -> Inputs:
+    """The inputs in ``folder``: those of the warehouse that has its root there, or else its plain tables."""
+    warehouse = Warehouse(spark, str(folder))
+    return WarehouseInputs(warehouse) if warehouse.exists(staging.RAW_ENCOUNTERS) else Inputs(spark, str(folder))

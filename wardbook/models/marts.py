@@ -12,9 +12,9 @@ from wardbook.models.staging import stg_encounters
 from wardbook.operators.reshape import small_table
 from wardbook.storage.warehouse import Relation
 
-FCT_ENCOUNTER = Relation("marts", "fct_encounter")
-DIM_PATIENT = Relation("marts", "dim_patient")
-DIM_DIAGNOSIS_CATEGORY = Relation("marts", "dim_diagnosis_category")
+FCT_ENCOUNTER = Relation("marts", "fct_encounter", "Stays with age, primary diagnosis category, flags and outcomes.")
+DIM_PATIENT = Relation("marts", "dim_patient", "One row per patient: latest demographics and lifetime figures.")
+DIM_DIAGNOSIS_CATEGORY = Relation("marts", "dim_diagnosis_category", "The nine diagnosis categories and their figures.")
 
 # The columns of the fact table, in order.
 FACT_COLUMNS = (
@@ -26,6 +26,9 @@ FACT_COLUMNS = (
     "medication_changed_flag", "on_diabetes_medication_flag", "high_utilizer_flag", "long_stay_flag",
     "complex_case_flag", "readmitted_30d_flag", "readmitted_any_flag", "readmitted_raw",
 )
+CATEGORY = "primary_diagnosis_category"
+OUTCOME = "readmitted_30d_flag"
+DEMOGRAPHICS = ("race", "gender", "age_bracket", "weight_bracket")
 
 # The risk flags of a stay and their thresholds. Each is 0 when its input is null.
 RISK_FLAGS = {
@@ -38,7 +41,8 @@ RISK_FLAGS = {
 SEGMENT_LIMITS = {"Single-encounter": 1, "Repeat (2-5)": 5, "Frequent (6-10)": 10, "Very Frequent (10+)": None}
 SEGMENTS = tuple(SEGMENT_LIMITS)
 
-DEMOGRAPHICS = ("race", "gender", "age_bracket", "weight_bracket")
+# The fact columns that the patient dimension averages.
+UTILIZATION_MEASURES = ("length_of_stay_days", "num_medications", "num_lab_procedures")
 
 
 def fct_encounter(encounters: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -47,6 +51,12 @@ def fct_encounter(encounters: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Age and primary diagnosis are derived from the row itself instead of being joined back on ``encounter_id``.
     That takes one scan and no shuffle, works on streams, and cannot multiply the rows of a repeated id.
     """
+    prior_visits = "CAST(num_outpatient_prior_year AS BIGINT) + num_emergency_prior_year + num_inpatient_prior_year"
+    prepared = encounters.selectExpr(
+        "*",
+        f"{icd9.root('diagnosis_1_icd9')} AS primary_root",
+        f"{prior_visits} AS total_prior_year_encounters",
+    )
     derived = {
         "age_midpoint": ages.midpoint("age_bracket"),
         "age_group": ages.group("age_bracket"),
@@ -55,12 +65,8 @@ def fct_encounter(encounters: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "a1c_tested_flag": sql.flag("a1c_result IS NOT NULL"),
         **{name: sql.flag(condition) for name, condition in RISK_FLAGS.items()},
     }
-    return encounters.selectExpr(
-        "*",
-        f"{icd9.root('diagnosis_1_icd9')} AS primary_root",
-        "CAST(num_outpatient_prior_year AS BIGINT) + num_emergency_prior_year + num_inpatient_prior_year"
-        " AS total_prior_year_encounters",
-    ).selectExpr(*(f"{derived[name]} AS {name}" if name in derived else name for name in FACT_COLUMNS), *keep)
+    columns = (f"{derived[name]} AS {name}" if name in derived else name for name in FACT_COLUMNS)
+    return prepared.selectExpr(*columns, *keep)
 
 
 def fact_from_raw(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -74,33 +80,44 @@ def segment(total_encounters: str) -> Column:
     return F.expr(sql.first_match(limits, SEGMENTS[-1]))
 
 
+def latest_demographics() -> Column:
+    """Aggregates a patient's stays to a struct with the ``DEMOGRAPHICS`` of the latest; null without a patient.
+
+    When the greatest ``encounter_id`` is repeated, the greatest demographics win, so row order never matters.
+    """
+    return F.max(F.when(F.col("patient_id").isNotNull(), F.struct("encounter_id", *DEMOGRAPHICS)))
+
+
 def dim_patient(fact: DataFrame) -> DataFrame:
     """One row per patient: demographics of the latest stay, lifetime totals, rates, means and flags.
 
     Everything comes from a single aggregation, so tasks combine their share of a hot patient before the one
-    shuffle. Rows without a patient form one row with null demographics. When the greatest ``encounter_id`` is
-    repeated, the greatest demographics win, which makes the result independent of row order.
+    shuffle. Rows without a patient form one row with null demographics.
     """
-    means = ("length_of_stay_days", "num_medications", "num_lab_procedures")
     totals = fact.groupBy("patient_id").agg(
-        F.max(F.when(F.col("patient_id").isNotNull(), F.struct("encounter_id", *DEMOGRAPHICS))).alias("latest"),
+        latest_demographics().alias("latest"),
         *rates.outcome_totals(),
         F.sum("readmitted_any_flag").alias("total_readmissions_any"),
         F.sum("a1c_tested_flag").alias("a1c_tests"),
         F.sum("medication_changed_flag").alias("medication_changes"),
-        *(F.sum(name).alias(f"sum_{name}") for name in means),
-        *(F.count(name).alias(f"count_{name}") for name in means),
+        *(F.sum(name).alias(f"sum_{name}") for name in UTILIZATION_MEASURES),
+        *(F.count(name).alias(f"count_{name}") for name in UTILIZATION_MEASURES),
         F.max("num_inpatient_prior_year").alias("max_inpatient_prior_year"),
         *(F.max(name).alias(f"ever_{name}") for name in RISK_FLAGS),
     )
     return totals.select(
-        "patient_id", "latest.race", "latest.gender", "latest.age_bracket",
+        "patient_id",
+        "latest.race",
+        "latest.gender",
+        "latest.age_bracket",
         F.expr(ages.midpoint("latest.age_bracket")).alias("age_midpoint"),
-        F.expr(f"IF(patient_id IS NULL, NULL, {ages.group('latest.age_bracket')})").alias("age_group"),
-        "latest.weight_bracket", "total_encounters", "total_readmissions_30d", "total_readmissions_any",
+        F.when(F.col("patient_id").isNotNull(), F.expr(ages.group("latest.age_bracket"))).alias("age_group"),
+        "latest.weight_bracket",
+        *rates.OUTCOME_TOTALS,
+        "total_readmissions_any",
         rates.readmission_rate(),
         rates.percent("total_readmissions_any", "total_encounters").alias("readmission_rate_any_pct"),
-        *(rates.exact_mean(f"sum_{name}", f"count_{name}").alias(f"avg_{name}") for name in means),
+        *(rates.exact_mean(f"sum_{name}", f"count_{name}").alias(f"avg_{name}") for name in UTILIZATION_MEASURES),
         "max_inpatient_prior_year",
         rates.percent("a1c_tests", "total_encounters").alias("a1c_testing_rate_pct"),
         rates.percent("medication_changes", "total_encounters").alias("med_change_rate_pct"),
@@ -110,8 +127,8 @@ def dim_patient(fact: DataFrame) -> DataFrame:
 
 
 def category_totals(fact: DataFrame) -> DataFrame:
-    """The additive totals behind the category dimension, for the categories that occur."""
-    return fact.groupBy(F.col("primary_diagnosis_category").alias("category_name")).agg(
+    """The additive totals behind the category dimension, for the categories that occur: nine rows at most."""
+    return fact.groupBy(F.col(CATEGORY).alias("category_name")).agg(
         *rates.outcome_totals(),
         F.coalesce(F.sum("length_of_stay_days"), F.lit(0)).alias("bed_days"),
         F.count("length_of_stay_days").alias("timed_encounters"),

@@ -4,47 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.inputs import Inputs
+from wardbook.inputs import open_inputs
 from wardbook.models import marts, staging
 from wardbook.plans import build
 
 
 def stg_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned encounters: standard names, missing markers as nulls, medication and readmission flags."""
-    return build.create_view(Inputs(spark, data_dir).warehouse(), staging.stg_encounters)
+    return build.create_view(open_inputs(spark, data_dir).scratch_warehouse(), staging.STG_ENCOUNTERS)
 
 
 def stg_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per encounter and filled diagnosis position."""
-    return build.create_view(Inputs(spark, data_dir).warehouse(), staging.stg_diagnoses)
+    return build.create_view(open_inputs(spark, data_dir).scratch_warehouse(), staging.STG_DIAGNOSES)
 
 
 def stg_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per encounter and drug, with use and dose-change flags."""
-    return build.create_view(Inputs(spark, data_dir).warehouse(), staging.stg_medications)
+    return build.create_view(open_inputs(spark, data_dir).scratch_warehouse(), staging.STG_MEDICATIONS)
 
 
 def int_age_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's age bracket as a midpoint and a broad group."""
-    return build.create_view(Inputs(spark, data_dir).warehouse(), staging.int_age_numeric)
+    return build.create_view(open_inputs(spark, data_dir).scratch_warehouse(), staging.INT_AGE_NUMERIC)
 
 
 def int_icd9_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every diagnosis with the type, numeric root and clinical category of its code."""
-    return build.create_view(Inputs(spark, data_dir).warehouse(), staging.int_icd9_grouped)
+    return build.create_view(open_inputs(spark, data_dir).scratch_warehouse(), staging.INT_ICD9_GROUPED)
 
 
 def fct_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored encounter fact: stays with age, primary diagnosis category, risk flags and outcomes."""
-    return build.build_marts(Inputs(spark, data_dir).warehouse(), dimensions=[])[marts.FCT_ENCOUNTER]
+    warehouse = open_inputs(spark, data_dir).scratch_warehouse()
+    build.build_marts(warehouse, dimensions=[])
+    return warehouse.read(marts.FCT_ENCOUNTER)
 
 
 def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored patient dimension: latest demographics, lifetime totals and rates, and a volume segment."""
-    return build.build_marts(Inputs(spark, data_dir).warehouse(), [marts.DIM_PATIENT])[marts.DIM_PATIENT]
+    warehouse = open_inputs(spark, data_dir).scratch_warehouse()
+    build.build_marts(warehouse, dimensions=[marts.DIM_PATIENT])
+    return warehouse.read(marts.DIM_PATIENT)
 
 
 def dim_diagnosis_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored category dimension in display order: volume, readmission rate and mean length of stay."""
-    table = marts.DIM_DIAGNOSIS_CATEGORY
-    return build.build_marts(Inputs(spark, data_dir).warehouse(), [table])[table].orderBy("display_order")
+    warehouse = open_inputs(spark, data_dir).scratch_warehouse()
+    build.build_marts(warehouse, dimensions=[marts.DIM_DIAGNOSIS_CATEGORY])
+    return warehouse.read(marts.DIM_DIAGNOSIS_CATEGORY).orderBy("display_order")

@@ -6,117 +6,118 @@ here. None of the models shuffles, and each reads its source once.
 
 from __future__ import annotations
 
-from wardbook.functions import ages, icd9, medications, sql
-from wardbook.models.views import Select, View
-from wardbook.sources import schemas
-from wardbook.storage.warehouse import Relation
+from collections.abc import Sequence
 
-RAW_ENCOUNTERS = Relation("raw", "diabetic_data")
-
-# Raw columns that staging renames.
-RENAMED = {
-    "patient_nbr": "patient_id",
-    "age": "age_bracket",
-    "weight": "weight_bracket",
-    "time_in_hospital": "length_of_stay_days",
-    **{f"number_{visit}": f"num_{visit}_prior_year" for visit in ("outpatient", "emergency", "inpatient")},
-    "number_diagnoses": "num_diagnoses",
-    **{f"diag_{position}": f"diagnosis_{position}_icd9" for position in (1, 2, 3)},
-    "max_glu_serum": "max_glucose_serum",
-    "a1cresult": "a1c_result",
-}
-DIAGNOSIS_COLUMNS = {position: RENAMED[f"diag_{position}"] for position in (1, 2, 3)}
+from pyspark.sql import DataFrame
 
-# Raw columns in which the text "None" stands for a missing value.
-NONE_MEANS_MISSING = ("race", "weight", "payer_code", "medical_specialty", "max_glu_serum", "a1cresult")
+from wardbook.functions import ages, icd9, medications, sql
+from wardbook.models.views import View
+from wardbook.sources.schemas import LATER, WITHIN_30_DAYS
+from wardbook.storage.warehouse import Relation
 
-# Each staged flag with the raw column and the values that set it.
-FLAGS = {
-    "medication_changed_flag": ("med_change", ["Ch"]),
-    "on_diabetes_medication_flag": ("diabetesmed", ["Yes"]),
-    "readmitted_30d_flag": ("readmitted", [schemas.WITHIN_30_DAYS]),
-    "readmitted_any_flag": ("readmitted", [schemas.WITHIN_30_DAYS, schemas.LATER]),
+RAW_ENCOUNTERS = Relation("raw", "diabetic_data", "Inpatient stays as loaded, with repeated and null ids.")
+
+# Each column of a staged encounter, in order, and its value in terms of the raw columns.
+ENCOUNTER_COLUMNS = {
+    "encounter_id": "encounter_id",
+    "patient_id": "patient_nbr",
+    "race": sql.null_if("race", "None"),
+    "gender": "gender",
+    "age_bracket": "age",
+    "weight_bracket": sql.null_if("weight", "None"),
+    "admission_type_id": "admission_type_id",
+    "discharge_disposition_id": "discharge_disposition_id",
+    "admission_source_id": "admission_source_id",
+    "length_of_stay_days": "time_in_hospital",
+    "payer_code": sql.null_if("payer_code", "None"),
+    "medical_specialty": sql.null_if("medical_specialty", "None"),
+    "num_lab_procedures": "num_lab_procedures",
+    "num_procedures": "num_procedures",
+    "num_medications": "num_medications",
+    "num_outpatient_prior_year": "number_outpatient",
+    "num_emergency_prior_year": "number_emergency",
+    "num_inpatient_prior_year": "number_inpatient",
+    "num_diagnoses": "number_diagnoses",
+    "diagnosis_1_icd9": "diag_1",
+    "diagnosis_2_icd9": "diag_2",
+    "diagnosis_3_icd9": "diag_3",
+    "max_glucose_serum": sql.null_if("max_glu_serum", "None"),
+    "a1c_result": sql.null_if("a1cresult", "None"),
+    "medication_changed_flag": sql.flag("med_change = 'Ch'"),
+    "on_diabetes_medication_flag": sql.flag("diabetesmed = 'Yes'"),
+    "readmitted_30d_flag": sql.flag(sql.one_of("readmitted", [WITHIN_30_DAYS])),
+    "readmitted_any_flag": sql.flag(sql.one_of("readmitted", [WITHIN_30_DAYS, LATER])),
+    "readmitted_raw": "readmitted",
 }
+_ENCOUNTER_SELECT = [f"{value} AS {name}" for name, value in ENCOUNTER_COLUMNS.items()]
 
+# The 30-day outcome of a raw row, for jobs that need raw columns beside it.
+RAW_OUTCOME = ENCOUNTER_COLUMNS["readmitted_30d_flag"]
 
-def staged_flag(name: str) -> str:
-    """The SQL for one of ``FLAGS`` over raw columns."""
-    return sql.flag(sql.one_of(*FLAGS[name]))
-
+DIAGNOSIS_COLUMNS = {1: "diagnosis_1_icd9", 2: "diagnosis_2_icd9", 3: "diagnosis_3_icd9"}
+EACH_DIAGNOSIS = sql.stacked(DIAGNOSIS_COLUMNS, "diagnosis_position", "icd9_code")
 
-def _encounter_columns() -> list[str]:
-    not_copied = {*medications.DRUG_COLUMNS, *(column for column, _ in FLAGS.values())}
-    copied = [column for column in schemas.ENCOUNTER if column not in not_copied]
-    copied.remove("number_diagnoses")
-    copied.insert(copied.index("diag_1"), "number_diagnoses")
-    values = {
-        RENAMED.get(column, column): sql.null_if(column, "None") if column in NONE_MEANS_MISSING else column
-        for column in copied
-    }
-    values |= {name: staged_flag(name) for name in FLAGS} | {"readmitted_raw": "readmitted"}
-    return [name if value == name else f"{value} AS {name}" for name, value in values.items()]
-
-
-# One row per raw row that has an encounter id.
-stg_encounters = View(
-    Relation("staging", "stg_encounters"),
-    RAW_ENCOUNTERS,
-    [Select(_encounter_columns(), where="encounter_id IS NOT NULL")],
+STG_ENCOUNTERS = View(
+    Relation("staging", "stg_encounters", "One cleaned row per raw row that has an encounter id."),
+    source=RAW_ENCOUNTERS,
+    query=f"SELECT {', '.join(_ENCOUNTER_SELECT)} FROM $source WHERE encounter_id IS NOT NULL",
 )
 
-# One row per encounter row and filled diagnosis position.
-stg_diagnoses = View(
-    Relation("staging", "stg_diagnoses"),
-    stg_encounters.relation,
-    [
-        Select(["encounter_id", sql.stacked(DIAGNOSIS_COLUMNS, "diagnosis_position", "icd9_code")]),
-        Select(
-            ["encounter_id", "diagnosis_position", "icd9_code",
-             f"{sql.flag('diagnosis_position = 1')} AS is_primary_diagnosis_flag"],
-            where="icd9_code IS NOT NULL",
-        ),
-    ],
+STG_DIAGNOSES = View(
+    Relation("staging", "stg_diagnoses", "One row per encounter row and filled diagnosis position."),
+    source=STG_ENCOUNTERS.relation,
+    query=f"""
+        SELECT *, {sql.flag("diagnosis_position = 1")} AS is_primary_diagnosis_flag
+        FROM (SELECT encounter_id, {EACH_DIAGNOSIS} FROM $source)
+        WHERE icd9_code IS NOT NULL
+    """,
 )
 
-# One row per raw row and drug, also where the id or the status is null.
-stg_medications = View(
-    Relation("staging", "stg_medications"),
-    RAW_ENCOUNTERS,
-    [
-        Select(["encounter_id", medications.one_row_per_drug()]),
-        Select([
-            "encounter_id", "medication_name", "dose_status",
-            f"{sql.flag(medications.is_taken('dose_status'))} AS on_medication_flag",
-            f"{sql.flag(medications.is_changed('dose_status'))} AS dose_changed_flag",
-            f"{medications.direction('dose_status')} AS dose_direction",
-        ]),
-    ],
+STG_MEDICATIONS = View(
+    Relation("staging", "stg_medications", "One row per raw row and drug, also where the id or the status is null."),
+    source=RAW_ENCOUNTERS,
+    query=f"""
+        SELECT
+            encounter_id,
+            medication_name,
+            dose_status,
+            {sql.flag(medications.is_taken("dose_status"))} AS on_medication_flag,
+            {sql.flag(medications.is_changed("dose_status"))} AS dose_changed_flag,
+            {medications.direction("dose_status")} AS dose_direction
+        FROM $source
+        UNPIVOT INCLUDE NULLS (dose_status FOR medication_name IN ({", ".join(medications.NAMED_DRUG_COLUMNS)}))
+    """,
 )
 
-# One row per encounter row, with its age as a number and as a group.
-int_age_numeric = View(
-    Relation("staging", "int_age_numeric"),
-    stg_encounters.relation,
-    [
-        Select([
-            "encounter_id", "age_bracket",
-            f"{ages.midpoint('age_bracket')} AS age_midpoint",
-            f"{ages.group('age_bracket')} AS age_group",
-        ]),
-    ],
+INT_AGE_NUMERIC = View(
+    Relation("staging", "int_age_numeric", "One row per encounter row, with its age as a number and as a group."),
+    source=STG_ENCOUNTERS.relation,
+    query=f"""
+        SELECT
+            encounter_id,
+            age_bracket,
+            {ages.midpoint("age_bracket")} AS age_midpoint,
+            {ages.group("age_bracket")} AS age_group
+        FROM $source
+    """,
 )
 
-_DIAGNOSIS = ["encounter_id", "diagnosis_position", "icd9_code", "is_primary_diagnosis_flag"]
-
-# One row per diagnosis, with the type, root and category of its code.
-int_icd9_grouped = View(
-    Relation("staging", "int_icd9_grouped"),
-    stg_diagnoses.relation,
-    [
-        Select([*_DIAGNOSIS, f"{icd9.code_type('icd9_code')} AS code_type", f"{icd9.root('icd9_code')} AS icd9_integer"]),
-        Select([*_DIAGNOSIS, "code_type", "icd9_integer", f"{icd9.category('icd9_integer')} AS diagnosis_category"]),
-    ],
+INT_ICD9_GROUPED = View(
+    Relation("staging", "int_icd9_grouped", "One row per diagnosis, with the type, root and category of its code."),
+    source=STG_DIAGNOSES.relation,
+    query=f"""
+        SELECT *, {icd9.category("icd9_integer")} AS diagnosis_category
+        FROM (
+            SELECT *, {icd9.code_type("icd9_code")} AS code_type, {icd9.root("icd9_code")} AS icd9_integer
+            FROM $source
+        )
+    """,
 )
 
 # All views, each after the one it reads.
-VIEWS = (stg_encounters, stg_diagnoses, stg_medications, int_age_numeric, int_icd9_grouped)
+VIEWS = (STG_ENCOUNTERS, STG_DIAGNOSES, STG_MEDICATIONS, INT_AGE_NUMERIC, INT_ICD9_GROUPED)
+
+
+def stg_encounters(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``STG_ENCOUNTERS`` over raw rows or feed messages, passing the columns in ``keep`` through."""
+    return raw.where("encounter_id IS NOT NULL").selectExpr(*_ENCOUNTER_SELECT, *keep)

@@ -1,41 +1,27 @@
-"""Row-by-row models that can both transform a DataFrame and be stored as a catalog view."""
+"""A model in Spark SQL that can both be stored as a catalog view and transform a DataFrame."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from wardbook.storage.warehouse import Relation
 
 
-class Select(NamedTuple):
-    """A select list in Spark SQL, and a filter on its input."""
-
-    columns: Sequence[str]
-    where: str | None = None
-
-
 @dataclass(frozen=True)
 class View:
-    """A model that applies ``steps`` in turn to the rows of ``source``."""
+    """The view ``relation``, defined by a ``query`` in which ``$source`` stands for the relation ``source``."""
 
     relation: Relation
     source: Relation
-    steps: Sequence[Select]
-
-    def __call__(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Apply the model to a batch or a stream, passing the columns in ``keep`` through."""
-        for step in self.steps:
-            rows = (rows.where(step.where) if step.where else rows).selectExpr(*step.columns, *keep)
-        return rows
-
-    def query(self, source_name: str) -> str:
-        """The model as one SQL query over the named table or view."""
-        source = source_name
-        for step in self.steps:
-            query = f"SELECT {', '.join(step.columns)} FROM {source}" + (f" WHERE {step.where}" if step.where else "")
-            source = f"({query})"
-        return query
+    query: str
+
+    def over_name(self, source_name: str) -> str:
+        """The query over the named table or view."""
+        return self.query.replace("$source", source_name)
+
+    def over(self, rows: DataFrame) -> DataFrame:
+        """The query over a batch or a stream that has the columns of the source."""
+        template = self.query.replace("{", "{{").replace("}", "}}").replace("$source", "{source}")
+        return rows.sparkSession.sql(template, source=rows)

@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low"
     )
     while True:
-        edges = stash(_small_star(_large_star(edges))).rows
+        edges = stash(_small_star(_large_star(edges)))
         if _is_star_forest(edges):
             roots = edges.selectExpr("low AS node", "low AS component").distinct()
             return edges.selectExpr("high AS node", "low AS component").unionByName(roots)

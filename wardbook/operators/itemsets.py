@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions import rates, sql
 from wardbook.operators.joins import lookup
 from wardbook.operators.reshape import union_all
-from wardbook.storage.scratch import stash
+from wardbook.storage.scratch import stash, stash_and_measure
 
 
 def frequent_subsets(baskets: DataFrame, items: int, counts: Sequence[str], min_support: int) -> DataFrame:
@@ -19,20 +20,25 @@ def frequent_subsets(baskets: DataFrame, items: int, counts: Sequence[str], min_
     frequent ones grow. A pass keeps, for each subset, the later items that its baskets still offer; equal offers
     merge, so the work depends on the variety of baskets rather than on their number.
     """
-    sums = [F.sum(name).alias(name) for name in counts]
     offers = baskets.selectExpr("0L AS subset", "basket AS offer", *counts)
-    levels = []
+    by_size = []
     while True:
-        grown = stash(
-            offers.where("offer <> 0")
-            .selectExpr("*", f"explode(sequence(0, {items - 1})) AS item")
-            .where("getbit(offer, item) = 1")
-            .selectExpr("subset | shiftleft(1L, item) AS subset", "offer & shiftleft(-2L, item) AS offer", *counts)
-            .groupBy("subset", "offer")
-            .agg(*sums)
-        ).rows
-        frequent = stash(grown.groupBy("subset").agg(*sums).where(F.col(counts[0]) >= min_support))
-        levels.append(frequent.rows)
+        grown = stash(_grow(offers, items, counts))
+        totals = grown.groupBy("subset").agg(*rates.sums(*counts))
+        frequent = stash_and_measure(totals.where(F.col(counts[0]) >= min_support))
+        by_size.append(frequent.rows)
         if frequent.rows.isEmpty():
-            return union_all(levels)
+            return union_all(by_size)
         offers = lookup(grown, frequent, ["subset"], "left_semi")
+
+
+def _grow(offers: DataFrame, items: int, counts: Sequence[str]) -> DataFrame:
+    """Move each offered item into the subset in turn. Only later items stay on offer, so no subset arises twice."""
+    return (
+        offers.where("offer <> 0")
+        .selectExpr("*", f"explode(sequence(0, {items - 1})) AS item")
+        .where(sql.has_bit("offer", "item"))
+        .selectExpr("subset | shiftleft(1L, item) AS subset", "offer & shiftleft(-2L, item) AS offer", *counts)
+        .groupBy("subset", "offer")
+        .agg(*rates.sums(*counts))
+    )

@@ -2,67 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.operators.skew import find_hot_keys
-from wardbook.storage.scratch import Stash, stash
+from wardbook.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
+from wardbook.storage.scratch import Measured, stash_and_measure
 
+_SALT = "_salt"
 _MOST_SALTS = 1_024
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip()
-    if setting.startswith("-"):
-        return -1
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
-
-
-def _equal(pairs: Mapping[str, str], null_matches: bool) -> Column:
-    return F.expr(" AND ".join(f"{left} {'<=>' if null_matches else '='} {right}" for left, right in pairs.items()))
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def lookup(
     rows: DataFrame,
-    table: DataFrame | Stash,
+    table: DataFrame | Measured,
     on: Sequence[str],
     how: str = "left",
     null_matches: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of any size, however skewed ``rows`` is.
 
-    The table is written down and measured first (pass a ``Stash`` to share that between lookups). Within the
-    session's broadcast threshold it is broadcast, and ``rows`` is not shuffled at all. Beyond it, both sides
+    The table is written down and measured first; pass a ``Measured`` one to share that between lookups. Within
+    the session's broadcast threshold it is broadcast, and ``rows`` is not shuffled at all. Beyond it, both sides
     are shuffled, and the rows of hot keys are salted over many tasks that each get a copy of their table row.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_matches``, null keys are equal.
     """
-    stored = table if isinstance(table, Stash) else stash(table)
-    spark, keys, right = rows.sparkSession, list(on), stored.rows
-    small = stored.size_in_bytes <= _broadcast_limit(spark)
-    if not small:
-        hot = find_hot_keys(rows, on)
-        if hot.hashes:
-            salts = min(_MOST_SALTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-            # Salting by input partition spreads even exact copies, and a retried task salts them the same way.
-            rows = rows.withColumn("_salt", F.when(hot.is_hot(), F.spark_partition_id() % salts).otherwise(0))
-            last_salt = F.when(hot.is_hot(), salts - 1).otherwise(0)
-            right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-            keys.append("_salt")
-
-    theirs = {key: f"_their_{key}" for key in keys}
-    right = right.withColumnsRenamed(theirs)
-    joined = rows.join(F.broadcast(right) if small else right, _equal(theirs, null_matches), how)
-    return joined.drop("_salt", *theirs.values())
+    measured = table if isinstance(table, Measured) else stash_and_measure(table)
+    if measured.size_in_bytes <= broadcast_limit(rows.sparkSession):
+        return _join(rows, F.broadcast(measured.rows), on, how, null_matches)
+
+    hot = find_hot_keys(rows, on)
+    if not hot.hashes:
+        return _join(rows, measured.rows, on, how, null_matches)
+    salted_rows, salted_table = _salt(rows, measured.rows, hot)
+    return _join(salted_rows, salted_table, [*on, _SALT], how, null_matches).drop(_SALT)
 
 
 def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
     """Attach aggregates of each group to its rows, without gathering a group in one task as a window would.
 
     The totals are broadcast, so ``by`` must have a fixed, small set of values, such as category and age group.
+    ``rows`` is read twice; stash it first if it is costly.
     """
-    theirs = {key: f"_their_{key}" for key in by}
-    grouped = rows.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items())).withColumnsRenamed(theirs)
-    return rows.join(F.broadcast(grouped), _equal(theirs, null_matches=True), "left").drop(*theirs.values())
+    grouped = rows.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))
+    return _join(rows, F.broadcast(grouped), by, "left", null_matches=True)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative when broadcasts are switched off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
+    return int(number) * 1024 ** _BYTE_UNITS.index(unit)
+
+
+def _salt(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Salt hot rows by their input partition: that spreads even exact copies, and a retried task repeats it."""
+    salts = min(_MOST_SALTS, shuffle_partitions(rows.sparkSession))
+    one_salt = F.when(hot.is_hot(), F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(hot.is_hot(), salts - 1).otherwise(0))
+    return rows.withColumn(_SALT, one_salt), table.withColumn(_SALT, F.explode(every_salt))
+
+
+def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_matches: bool) -> DataFrame:
+    """An equi-join that keeps the columns of ``rows`` in their order, followed by the table's other columns."""
+    theirs = {key: f"_their_{key}" for key in on}
+    equals = "<=>" if null_matches else "="
+    condition = " AND ".join(f"{key} {equals} {their_key}" for key, their_key in theirs.items())
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())

@@ -1,4 +1,4 @@
-"""The first rows of each key in some order."""
+"""Ranks and row numbers that never need all rows of a key, or of the table, in one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.operators.joins import lookup
+from wardbook.storage.scratch import stash
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in column ``rank``.
@@ -21,3 +24,31 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], c
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` of each key; nulls in it stay null."""
     return top_per_key(rows, keys, [F.desc(column) for column in order], 1, "_place").drop("_place")
+
+
+def rank_all(rows: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:
+    """Number all rows from 1 in an ``order`` without ties. Each task sorts and counts one range of them."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
+    return number_as_read(ranges, "_range", rank).drop("_range")
+
+
+def number_as_read(rows: DataFrame, block: str, number: str, within: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 1 in the order in which they are read, afresh for each value of ``within``.
+
+    A ``block`` is a run of rows that one task reads in order, and blocks follow each other by that column. Tasks
+    count their own rows; the sizes of the earlier blocks then give each block its starting number. The counted
+    rows are written down in between, because a second read could be cut into other blocks.
+    """
+    counted = stash(rows.withColumn("_counter", F.monotonically_increasing_id()))
+    earlier_blocks = Window.partitionBy(*within).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.coalesce(F.sum("size").over(earlier_blocks), F.lit(0))
+    offsets = (
+        counted.groupBy(*within, block)
+        .agg(F.count("*").alias("size"), F.min("_counter").alias("first_counter"))
+        .select(*within, block, (rows_before + 1 - F.col("first_counter")).alias("_offset"))
+    )
+    return (
+        lookup(counted, offsets, [*within, block])
+        .withColumn(number, F.col("_counter") + F.col("_offset"))
+        .drop("_counter", "_offset")
+    )

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardbook.operators.ranking import latest_per_key
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, repeats kept, with columns matched by name."""
@@ -17,10 +19,31 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A table of constants, such as ``"name string, place int"``.
+    """A table of constants with ``columns`` such as ``"name string, place int"``.
 
     Handing it over as Arrow data makes it a local relation: Spark knows its size and starts no Python worker.
     """
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    schema, rows = StructType.fromDDL(columns), list(rows)
+    values = {name: [row[position] for row in rows] for position, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)
+
+
+def with_default_rows(report: DataFrame, keys: Sequence[str], defaults: Iterable[Mapping[str, object]]) -> DataFrame:
+    """Complete a report that has one row per ``keys`` with those of ``defaults`` whose keys it lacks.
+
+    A default row is null in the columns that it does not name.
+    """
+    names = report.columns
+    columns = ", ".join(f"{name} {kind}" for name, kind in report.dtypes)
+    fallback = small_table(report.sparkSession, ([row.get(name) for name in names] for row in defaults), columns)
+    both = report.withColumn("_found", F.lit(True)).union(fallback.withColumn("_found", F.lit(False)))
+    return latest_per_key(both, keys, ["_found"]).drop("_found")
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a value that must be computed only once per row.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, once for every use.
+    It cannot push one below the generator that this wraps the value in.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

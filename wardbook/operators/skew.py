@@ -20,6 +20,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle can spread rows over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class HotKeys(NamedTuple):
     """The heaviest values of some key columns, known by their hashes, and roughly how many rows they hold."""
 
@@ -31,7 +36,7 @@ class HotKeys(NamedTuple):
         """Whether a row has a hot key. Never null; a null key can be hot like any other."""
         if not self.hashes:
             return F.lit(False)
-        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({', '.join(f'{key}L' for key in self.hashes)})")
+        return F.xxhash64(*self.columns).isin(self.hashes)
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:

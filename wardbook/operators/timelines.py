@@ -1,26 +1,30 @@
 """Running totals and neighbouring values along each key's ordered rows, for keys of any size.
 
 A plain window sorts all rows of a key in one task, which stalls on a patient number that a registration desk
-gives to every unidentified patient. Here the rows of such hot keys are cut into consecutive stretches. Windows
-run per stretch, and a one-row summary of each stretch carries the running values across the cuts. Other keys
-form a single stretch and cost exactly one window.
+gives to every unidentified patient. Here the rows of such hot keys are range-partitioned into consecutive
+stretches. Windows run per stretch, and a one-row summary of each stretch carries the running values across the
+cuts. Other keys form a single stretch and cost exactly one window.
+
+    Timelines.of(stays, "patient_id", ["encounter_id"]).scan(earlier_days=sum_before(F.col("days"))).rows
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.operators.skew import HotKeys, find_hot_keys, hot_key_rows
+from wardbook.operators.skew import HotKeys, find_hot_keys, hot_key_rows, shuffle_partitions
 from wardbook.storage.scratch import stash
 
 _STRETCH = "_stretch"
 _UNCUT = -1
-_STRETCHES_PER_HOT_KEY = 8
-_CUT_BITS = 16
+
+# Stretches reach their tasks by hash, so there are several per task to even out the load.
+_STRETCHES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -32,10 +36,13 @@ class Running:
     from_earlier: bool
 
     def over(self, value: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
-        frame = _rows_before(groups, [F.asc(name) if self.from_earlier else F.desc(name) for name in order])
+        """Gather ``value`` along ``order`` within each group."""
+        direction = F.asc if self.from_earlier else F.desc
+        frame = Window.partitionBy(*groups).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
         return F.sum(value).over(frame) if self.is_sum else F.last(value, ignorenulls=True).over(frame)
 
     def summary(self, order: Sequence[str]) -> Column:
+        """Aggregates a stretch to what it passes on to the stretches beyond it."""
         if self.is_sum:
             return F.sum(self.value)
         nearest = F.max_by if self.from_earlier else F.min_by
@@ -66,13 +73,9 @@ def first_after(value: Column) -> Running:
     return Running(value, is_sum=False, from_earlier=False)
 
 
-def _rows_before(groups: Sequence[str], order: Sequence[Column]) -> WindowSpec:
-    return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
 @dataclass(frozen=True)
 class Timelines:
-    """Rows grouped by a non-null ``key`` and sorted by ``order``: non-null integers, unique within a key."""
+    """Rows grouped by a non-null ``key`` and sorted by ``order``, which is non-null and unique within a key."""
 
     _rows: DataFrame
     key: str
@@ -80,20 +83,15 @@ class Timelines:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str], outline: DataFrame | None = None) -> Timelines:
-        """Prepare ``rows`` for scanning.
+        """Prepare ``rows`` for scanning. They are read up to three times, so they should come from files.
 
-        Hot keys are looked for in ``outline``, which should be a cheaper table with about the same keys, such
-        as the one ``rows`` is derived from. Without it, ``rows`` is written down first so as to compute it once.
+        For rows that are costly to compute, pass an ``outline``: a cheap table with about the same keys, such as
+        the one they are derived from. Hot keys are then looked for there, and ``rows`` is computed only once.
         """
-        if outline is None:
-            rows = stash(rows).rows
         hot = find_hot_keys(rows if outline is None else outline, [key])
-        if not hot.hashes:
-            return cls(rows, key, order)
-        if outline is not None:
-            rows = stash(rows).rows
-        stretch = _stretch_number(rows, hot, order)
-        return cls(rows.withColumn(_STRETCH, F.when(hot.is_hot(), stretch).otherwise(_UNCUT)), key, order)
+        if hot.hashes:
+            rows = _cut_into_stretches(rows if outline is None else stash(rows), hot, order)
+        return cls(rows, key, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -101,36 +99,34 @@ class Timelines:
 
     def scan(self, **columns: Running) -> Timelines:
         """Add running columns. They may use the columns of earlier scans, and share their shuffle."""
-        is_cut = _STRETCH in self._rows.columns
-        groups = [self.key, _STRETCH] if is_cut else [self.key]
-        parts = {name: [running.over(running.value, groups, self.order)] for name, running in columns.items()}
-        rows, carried = self._rows, {name: f"_carried_{name}" for name in columns}
-        if is_cut:
-            summaries = (
-                rows.where(F.col(_STRETCH) != _UNCUT)
-                .groupBy(*groups)
-                .agg(*(running.summary(self.order).alias(name) for name, running in columns.items()))
-            )
-            carry = summaries.select(
-                *groups,
-                *(running.over(F.col(name), [self.key], [_STRETCH]).alias(carried[name])
-                  for name, running in columns.items()),
-            )
-            rows = rows.join(carry, groups, "left")
-            for name in columns:
-                parts[name].append(F.col(carried[name]))
-        rows = rows.withColumns({name: running.combine(*parts[name]) for name, running in columns.items()})
-        return replace(self, _rows=rows.drop(*carried.values()))
-
-
-def _stretch_number(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
-    """How many cut points lie at or before a row. The cuts are a bounded random sample of the hot rows."""
-    most = 2**_CUT_BITS - 1
-    wanted = min(most // 2, hot.estimated_rows * _STRETCHES_PER_HOT_KEY / hot_key_rows(rows.sparkSession))
-    place = f"array({', '.join(f'CAST({name} AS BIGINT)' for name in order)})"
-    sampled = rows.where(hot.is_hot()).sample(fraction=min(1.0, wanted / hot.estimated_rows), seed=1)
-    cuts = sorted(row[0] for row in sampled.selectExpr(place).limit(most).collect())
-    table = f"from_json('{cuts}', 'array<array<bigint>>')"
-    steps = ", ".join(str(2**bit) for bit in reversed(range(max(1, len(cuts).bit_length()))))
-    binary_search = f"(found, step) -> IF({place} >= get({table}, found + step - 1), found + step, found)"
-    return F.expr(f"aggregate(array({steps}), 0, {binary_search})")
+        if _STRETCH in self._rows.columns:
+            return replace(self, _rows=self._scan_stretches(columns))
+        values = {
+            name: running.combine(running.over(running.value, [self.key], self.order))
+            for name, running in columns.items()
+        }
+        return replace(self, _rows=self._rows.withColumns(values))
+
+    def _scan_stretches(self, columns: Mapping[str, Running]) -> DataFrame:
+        stretch = [self.key, _STRETCH]
+        summaries = (
+            self._rows.where(F.col(_STRETCH) != _UNCUT)
+            .groupBy(*stretch)
+            .agg(*(running.summary(self.order).alias(name) for name, running in columns.items()))
+        )
+        beyond = (running.over(F.col(name), [self.key], [_STRETCH]).alias(name) for name, running in columns.items())
+        carried = summaries.select(*stretch, F.struct(*beyond).alias("_carried"))
+        values = {
+            name: running.combine(running.over(running.value, stretch, self.order), F.col("_carried")[name])
+            for name, running in columns.items()
+        }
+        return self._rows.join(carried, stretch, "left").withColumns(values).drop("_carried")
+
+
+def _cut_into_stretches(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+    """Spark picks the cuts from a sample, so the cut rows are written down to keep every later step on the same."""
+    spark = rows.sparkSession
+    tasks = min(shuffle_partitions(spark), math.ceil(hot.estimated_rows / hot_key_rows(spark)))
+    ranges = rows.where(hot.is_hot()).repartitionByRange(tasks * _STRETCHES_PER_TASK, *hot.columns, *order)
+    cut = stash(ranges.withColumn(_STRETCH, F.spark_partition_id()))
+    return rows.where(~hot.is_hot()).withColumn(_STRETCH, F.lit(_UNCUT)).unionByName(cut)

@@ -3,40 +3,50 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from wardbook.models import marts
 from wardbook.models.staging import RAW_ENCOUNTERS
-from wardbook.quality import checks, diagnostics, suite
+from wardbook.quality import checks, diagnostics, reconciliation, suite
 from wardbook.storage.warehouse import Relation, Warehouse
 
 log = logging.getLogger(__name__)
 
-CHECK_RESULTS = Relation("quality", "check_results")
-QUARANTINED_ROWS = Relation("quality", "quarantined_rows")
-CLEAN_ROWS = Relation("quality", "clean_rows")
+CHECK_RESULTS = Relation("quality", "check_results", "The result of each data test in the last test run.")
+QUARANTINED_ROWS = Relation("quality", "quarantined_rows", "Raw rows that break a rule, with all their reasons.")
+CLEAN_ROWS = Relation("quality", "clean_rows", "Raw rows that break no rule.")
 
 
 def run_data_tests(
-    warehouse: Warehouse, models: Mapping[Relation, DataFrame], raise_on_failure: bool = False
+    warehouse: Warehouse,
+    models: Mapping[Relation, DataFrame],
+    declared: Sequence[checks.Check] = suite.ALL_CHECKS,
+    raise_on_failure: bool = False,
 ) -> DataFrame:
-    """Run all declared tests on the raw table and the built ``models``, and store and return their results.
+    """Run the ``declared`` tests on the raw table and the built ``models``, and store and return their results.
 
     A failed test stops no other test and changes no model. Failures are logged, show as ``passed = false``,
     and with ``raise_on_failure`` raise :class:`~wardbook.quality.checks.DataTestError` once all is stored.
     """
     tables = {RAW_ENCOUNTERS: warehouse.read(RAW_ENCOUNTERS), **models}
-    results = warehouse.replace(CHECK_RESULTS, checks.run_checks(tables, suite.ALL_CHECKS).coalesce(1))
+    results = warehouse.replace(CHECK_RESULTS, checks.run_checks(tables, declared).coalesce(1))
     failures = checks.describe_failures(results)
     if failures:
-        message = f"{len(failures)} of {len(suite.ALL_CHECKS)} data tests failed: {'; '.join(failures)}"
+        message = f"{len(failures)} of {len(declared)} data tests failed: {'; '.join(failures)}"
         if raise_on_failure:
             raise checks.DataTestError(message)
         log.warning(message)
     return results
 
 
+def reconcile(warehouse: Warehouse) -> DataFrame:
+    """Whether each stored mart still agrees with the table that it was built from."""
+    tables = (RAW_ENCOUNTERS, marts.FCT_ENCOUNTER, marts.DIM_PATIENT, marts.DIM_DIAGNOSIS_CATEGORY)
+    return reconciliation.reconcile(*map(warehouse.read, tables))
+
+
 def quarantine(warehouse: Warehouse) -> DataFrame:
     """Split the raw table into a clean and a quarantined table, and return the latter with its ``reasons``."""
     judged = diagnostics.with_broken_rules(warehouse.read(RAW_ENCOUNTERS))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardbook.functions import sql
 from wardbook.models import marts, staging
 from wardbook.models.views import View
 from wardbook.operators.reshape import union_all
@@ -23,8 +23,9 @@ class MalformedCodeError(ValueError):
 
 def _publish(warehouse: Warehouse, view: View) -> DataFrame:
     if view.source not in _VIEWS:
+        # Reading a table enters it in the session's catalog, where the view looks for it.
         warehouse.read(view.source)
-    return warehouse.create_view(view.relation, view.query(warehouse.sql_name(view.source)))
+    return warehouse.create_view(view.relation, view.over_name(warehouse.sql_name(view.source)))
 
 
 def create_view(warehouse: Warehouse, view: View) -> DataFrame:
@@ -67,12 +68,12 @@ def open_models(warehouse: Warehouse) -> dict[Relation, DataFrame]:
 def inventory(warehouse: Warehouse, models: Mapping[Relation, DataFrame]) -> DataFrame:
     """One row per built model: where it is, whether it is a view or a table, and its size."""
     return union_all(
-        rows.selectExpr(
-            f"{sql.literal(model.name)} AS model_name",
-            f"{sql.literal(warehouse.schema_of(model))} AS schema_name",
-            f"'{'view' if model in _VIEWS else 'table'}' AS materialization",
-            "count(*) AS row_count",
-            f"{len(rows.columns)} AS column_count",
+        rows.agg(
+            F.lit(model.name).alias("model_name"),
+            F.lit(warehouse.schema_of(model)).alias("schema_name"),
+            F.lit("view" if model in _VIEWS else "table").alias("materialization"),
+            F.count("*").alias("row_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
         )
         for model, rows in models.items()
     )

@@ -7,17 +7,31 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wardbook.functions import sql
 from wardbook.models.staging import RAW_ENCOUNTERS
-from wardbook.operators.reshape import union_all
-from wardbook.sources import code_lists, encounter_csv, text_lines
+from wardbook.operators.reshape import small_table, union_all
+from wardbook.sources import code_lists, encounter_csv, schemas, text_lines
 from wardbook.storage.scratch import stash
 from wardbook.storage.warehouse import Relation, Warehouse
 
 log = logging.getLogger(__name__)
 
-REJECTED_LINES = Relation("quality", "rejected_lines")
-CODE_TABLES = {section: Relation("raw", f"ids_{section}") for section in code_lists.SECTIONS}
+REJECTED_LINES = Relation("quality", "rejected_lines", "The lines of the last load that are not valid records.")
+CODE_TABLES = {
+    section: Relation("raw", f"ids_{section}", f"What the codes in {section}_id mean.")
+    for section in code_lists.SECTIONS
+}
+
+_ENTRY_COLUMNS = "section string, line_no bigint, code int, description string"
+
+
+def load(
+    warehouse: Warehouse, encounter_path: str, code_list_path: str | None = None, line_separator: str | None = None
+) -> DataFrame:
+    """Load the whole raw layer and report what is stored."""
+    load_encounters(warehouse, encounter_path, line_separator)
+    if code_list_path:
+        load_code_lists(warehouse, code_list_path, line_separator)
+    return verify(warehouse)
 
 
 def load_encounters(warehouse: Warehouse, path: str, line_separator: str | None = None) -> DataFrame:
@@ -26,47 +40,57 @@ def load_encounters(warehouse: Warehouse, path: str, line_separator: str | None
     Without files this fails before it changes anything. Columns are taken by position; a first line that
     does not name the expected ones is worth a warning, as it may be a record or another layout.
     """
-    lines = text_lines.number_lines(text_lines.require_text(warehouse.spark, path, line_separator))
+    text = text_lines.require_text(warehouse.spark, path, line_separator)
+    lines = text_lines.number_lines(encounter_csv.check_lines(text))
+
     headers = Observation()
     watched = lines.observe(headers, F.count_if(encounter_csv.is_unexpected_header()).alias("unexpected"))
-    rejected = warehouse.stage(REJECTED_LINES, encounter_csv.rejected_lines(encounter_csv.classify_lines(watched)))
-    loaded = warehouse.stage(RAW_ENCOUNTERS, encounter_csv.loaded_rows(encounter_csv.classify_lines(lines)))
+    rejected = warehouse.stage(REJECTED_LINES, encounter_csv.rejected_lines(watched))
+    loaded = warehouse.stage(RAW_ENCOUNTERS, encounter_csv.loaded_rows(lines))
     if headers.get["unexpected"]:
         log.warning("%d files at %s do not start with the expected header", headers.get["unexpected"], path)
+
     warehouse.publish(REJECTED_LINES, rejected)
     return warehouse.publish(RAW_ENCOUNTERS, loaded)
 
 
-def load_code_lists(warehouse: Warehouse, path: str, line_separator: str | None = None) -> DataFrame | None:
+def import_encounters(warehouse: Warehouse, encounters: DataFrame) -> DataFrame:
+    """Replace the raw table by encounters that another tool has already parsed; return the stored rows."""
+    return warehouse.replace(RAW_ENCOUNTERS, schemas.conform(encounters))
+
+
+def load_code_lists(warehouse: Warehouse, path: str, line_separator: str | None = None) -> DataFrame:
     """Replace the lookup table of each section that has entries, and return all entries.
 
-    The file is optional: without it nothing changes and the result is ``None``.
+    The file is optional: without it there are no entries and nothing changes.
     """
     text = text_lines.open_text(warehouse.spark, path, line_separator)
     if text is None:
         log.warning("no code-list file at %s; the lookup tables stay as they are", path)
-        return None
-    entries = stash(code_lists.parse_code_lists(text_lines.number_lines(text))).rows
+        return small_table(warehouse.spark, [], _ENTRY_COLUMNS)
+
+    entries = stash(code_lists.parse_code_lists(text_lines.number_lines(text))).coalesce(1)
     for (section,) in entries.select("section").distinct().collect():
-        table = entries.where(F.col("section") == section).selectExpr(f"code AS {section}_id", "description")
-        warehouse.replace(CODE_TABLES[section], table)
+        in_file_order = entries.where(F.col("section") == section).sortWithinPartitions("line_no")
+        warehouse.replace(CODE_TABLES[section], in_file_order.selectExpr(f"code AS {section}_id", "description"))
     return entries
 
 
+def stored_code_entries(warehouse: Warehouse) -> DataFrame:
+    """The entries of the lookup tables that exist. Each is one file in line order, which stands in for ``line_no``."""
+    tables = [small_table(warehouse.spark, [], _ENTRY_COLUMNS)]
+    for section, table in CODE_TABLES.items():
+        stored = warehouse.stored_version(table)
+        if stored:
+            columns = f"'{section}' AS section", "_metadata.row_index AS line_no", f"{section}_id AS code"
+            tables.append(stored.rows.selectExpr(*columns, "description"))
+    return union_all(tables)
+
+
 def verify(warehouse: Warehouse) -> DataFrame:
     """Count the stored rows of the raw table, which must exist, and of the lookup tables that do."""
     tables = [RAW_ENCOUNTERS, *filter(warehouse.exists, CODE_TABLES.values())]
     return union_all(
-        warehouse.read(table).selectExpr(f"{sql.literal(warehouse.name_of(table))} AS table_name", "count(*) AS row_count")
+        warehouse.read(table).agg(F.lit(warehouse.name_of(table)).alias("table_name"), F.count("*").alias("row_count"))
         for table in tables
     )
-
-
-def load(
-    warehouse: Warehouse, encounter_path: str, code_list_path: str | None = None, line_separator: str | None = None
-) -> DataFrame:
-    """Load the whole raw layer and report what is stored."""
-    load_encounters(warehouse, encounter_path, line_separator)
-    if code_list_path:
-        load_code_lists(warehouse, code_list_path, line_separator)
-    return verify(warehouse)

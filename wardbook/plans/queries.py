@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.inputs import Inputs
+from wardbook.inputs import open_inputs
 from wardbook.plans import build, load, refresh
 from wardbook.sources import encounter_csv
 from wardbook.storage.warehouse import Warehouse
@@ -12,30 +12,30 @@ from wardbook.storage.warehouse import Warehouse
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows, columns and missing cells loading the CSV extract gives."""
-    return encounter_csv.profile(encounter_csv.loaded_rows(Inputs(spark, data_dir).extract))
+    return encounter_csv.profile(encounter_csv.loaded_rows(open_inputs(spark, data_dir).extract))
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list the lines of the CSV extract that cannot be loaded, so that the sender can repair them."""
-    rejected = encounter_csv.rejected_lines(Inputs(spark, data_dir).extract)
+    rejected = encounter_csv.rejected_lines(open_inputs(spark, data_dir).extract)
     return Warehouse.in_scratch(spark).replace(load.REJECTED_LINES, rejected)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create all staging views and mart tables from the raw table, and list them with their sizes."""
-    warehouse = Inputs(spark, data_dir).warehouse()
+    warehouse = open_inputs(spark, data_dir).scratch_warehouse()
     return build.inventory(warehouse, build.build(warehouse))
 
 
 def merge_feed_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the feed's new stays, corrections and withdrawals, with the origin of each row."""
-    inputs = Inputs(spark, data_dir)
-    return refresh.merge_feed(inputs.warehouse(), inputs.feed)
+    inputs = open_inputs(spark, data_dir)
+    return refresh.merge_feed(inputs.scratch_warehouse(), inputs.feed)
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts, apply the feed to them, and return the patient dimension with the patients it touched."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    inputs = open_inputs(spark, data_dir)
+    warehouse = inputs.scratch_warehouse()
     build.build_marts(warehouse)
     return refresh.refresh_marts(warehouse, inputs.feed)

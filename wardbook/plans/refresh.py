@@ -10,43 +10,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.models import marts
+from wardbook.models.marts import (
+    DIM_DIAGNOSIS_CATEGORY,
+    DIM_PATIENT,
+    FCT_ENCOUNTER,
+    dim_diagnosis_category,
+    dim_patient,
+    fact_from_raw,
+)
 from wardbook.models.staging import RAW_ENCOUNTERS
 from wardbook.operators.joins import lookup
-from wardbook.sources import feed as messages
+from wardbook.sources.feed import current_stays
 from wardbook.sources.schemas import ENCOUNTER
-from wardbook.storage.scratch import Stash, stash
+from wardbook.storage.scratch import Measured, stash_and_measure
 from wardbook.storage.warehouse import Warehouse
 
 _STAY = ["encounter_id"]
 _PATIENT = ["patient_id"]
 
 
-def _changes(feed: DataFrame) -> tuple[Stash, DataFrame]:
-    """The ids of the stays that the feed replaces or withdraws, and the raw rows that it adds."""
-    winners = stash(messages.latest_messages(feed).select("change_type", *ENCOUNTER)).rows
-    return stash(winners.select(*_STAY)), messages.without_withdrawals(winners).drop("change_type")
-
-
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Replace the raw table by its merge with the feed, and return the stored rows with their ``origin``.
 
     The origin is ``kept``, ``updated`` or ``inserted``. It describes this merge and is not stored.
     """
     before = warehouse.read(RAW_ENCOUNTERS)
-    changed_ids, added = _changes(feed)
+    changed_ids = _changed_ids(feed)
     kept = lookup(before, changed_ids, _STAY, "left_anti")
+    added = current_stays(feed).selectExpr(*ENCOUNTER)
     merged = warehouse.replace(RAW_ENCOUNTERS, kept.unionByName(added, allowMissingColumns=True))
 
-    known_ids = lookup(before.select(*_STAY), changed_ids, _STAY, "left_semi")
-    origins = (
+    stored_ids = lookup(before.select(*_STAY), changed_ids, _STAY, "left_semi")
+    history = (
         changed_ids.rows.withColumn("was_stored", F.lit(False))
-        .unionByName(known_ids.withColumn("was_stored", F.lit(True)))
+        .unionByName(stored_ids.withColumn("was_stored", F.lit(True)))
         .groupBy(*_STAY)
         .agg(F.bool_or("was_stored").alias("was_stored"))
     )
-    origin = "CASE WHEN was_stored THEN 'updated' WHEN NOT was_stored THEN 'inserted' ELSE 'kept' END AS origin"
-    return lookup(merged, origins, _STAY).selectExpr(*merged.columns, origin)
+    origin = F.when(F.col("was_stored"), "updated").when(~F.col("was_stored"), "inserted").otherwise("kept")
+    return lookup(merged, history, _STAY).withColumn("origin", origin).drop("was_stored")
 
 
 def refresh_marts(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -56,21 +58,26 @@ def refresh_marts(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     maxima and latest demographics cannot be taken back by subtraction. The fact is published last: after a
     stop it is still the old one, and the next run finds the same patients touched.
     """
-    old_fact, old_patients = warehouse.read(marts.FCT_ENCOUNTER), warehouse.read(marts.DIM_PATIENT)
-    changed_ids, added_raw = _changes(feed)
-    added = marts.fact_from_raw(added_raw)
-    fact = warehouse.stage(marts.FCT_ENCOUNTER, lookup(old_fact, changed_ids, _STAY, "left_anti").unionByName(added))
-
-    removed = lookup(old_fact.select(*_STAY, *_PATIENT), changed_ids, _STAY, "left_semi")
-    touched = stash(removed.select(*_PATIENT).union(added.select(*_PATIENT)).distinct().withColumn("touched", F.lit(True)))
-    untouched = lookup(old_patients, touched, _PATIENT, "left_anti", null_matches=True)
-    recomputed = marts.dim_patient(lookup(fact.rows, touched, _PATIENT, "left_semi", null_matches=True))
-
-    staged = {
-        marts.DIM_PATIENT: warehouse.stage(marts.DIM_PATIENT, untouched.unionByName(recomputed)),
-        marts.DIM_DIAGNOSIS_CATEGORY: warehouse.stage(marts.DIM_DIAGNOSIS_CATEGORY, marts.dim_diagnosis_category(fact.rows)),
-        marts.FCT_ENCOUNTER: fact,
-    }
-    for table, version in staged.items():
-        warehouse.publish(table, version)
-    return lookup(warehouse.read(marts.DIM_PATIENT), touched, _PATIENT, null_matches=True).fillna({"touched": False})
+    old_fact = warehouse.read(FCT_ENCOUNTER)
+    changed_ids = _changed_ids(feed)
+    kept = lookup(old_fact, changed_ids, _STAY, "left_anti")
+    fact = warehouse.stage(FCT_ENCOUNTER, kept.unionByName(fact_from_raw(current_stays(feed))))
+
+    old_and_new = old_fact.unionByName(fact.rows).select(*_STAY, *_PATIENT)
+    owners = lookup(old_and_new, changed_ids, _STAY, "left_semi").select(*_PATIENT).distinct()
+    touched = stash_and_measure(owners.withColumn("touched", F.lit(True)))
+
+    untouched = lookup(warehouse.read(DIM_PATIENT), touched, _PATIENT, "left_anti", null_matches=True)
+    recomputed = dim_patient(lookup(fact.rows, touched, _PATIENT, "left_semi", null_matches=True))
+    patients = warehouse.stage(DIM_PATIENT, untouched.unionByName(recomputed))
+    categories = warehouse.stage(DIM_DIAGNOSIS_CATEGORY, dim_diagnosis_category(fact.rows))
+
+    warehouse.publish(DIM_PATIENT, patients)
+    warehouse.publish(DIM_DIAGNOSIS_CATEGORY, categories)
+    warehouse.publish(FCT_ENCOUNTER, fact)
+    return lookup(patients.rows, touched, _PATIENT, null_matches=True).fillna({"touched": False})
+
+
+def _changed_ids(feed: DataFrame) -> Measured:
+    """The ids of the stays that the feed adds, replaces or withdraws."""
+    return stash_and_measure(feed.select(*_STAY).dropna().distinct())

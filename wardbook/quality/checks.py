@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions import sql
@@ -14,6 +15,8 @@ from wardbook.storage.warehouse import Relation
 
 NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
 
+_NAMES = ("model_name", "column_name", "check_name")
+
 
 class Check(NamedTuple):
     """One expectation of one column. Nulls only ever fail ``not_null``, and text is compared exactly."""
@@ -23,14 +26,6 @@ class Check(NamedTuple):
     kind: str
     accepted: tuple[sql.Constant, ...] = ()
 
-    def violations(self, rows: DataFrame) -> DataFrame:
-        """What fails: the rows with a null, or else each offending value with its ``occurrences``."""
-        value = F.col(self.column)
-        if self.kind == NOT_NULL:
-            return rows.where(value.isNull())
-        counted = rows.where(value.isNotNull()).groupBy(self.column).agg(F.count("*").alias("occurrences"))
-        return counted.where("occurrences > 1" if self.kind == UNIQUE else ~value.isin(*self.accepted))
-
 
 class DataTestError(AssertionError):
     """At least one data test failed."""
@@ -50,55 +45,29 @@ def expect(
     ]
 
 
-def _row_offences(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
-    """All null and value checks of a table in one scan: rows are counted by what is wrong with them."""
-
-    def offence(check: Check) -> str:
-        if check.kind == NOT_NULL:
-            return f"IF({check.column} IS NULL, '', NULL)"
-        return f"IF(NOT {sql.one_of(check.column, check.accepted)}, CAST({check.column} AS STRING), NULL)"
-
-    names = {number: f"offence_{number}" for number in checks}
-    return (
-        rows.selectExpr(*(f"{offence(check)} AS {names[number]}" for number, check in checks.items()))
-        .groupBy(*names.values())
-        .agg(F.count("*").alias("occurrences"))
-        .selectExpr(sql.stacked(names, "check_no", "value"), "occurrences")
-        .where("value IS NOT NULL")
-    )
-
-
 def run_checks(tables: Mapping[Relation, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check with its number of ``failures`` and whether it ``passed``.
 
     Failures are rows for ``not_null``, and distinct offending values for the other two kinds. A table is scanned
     once for all its null and value checks, and once more, one column only, for each uniqueness check.
     """
-    offences, row_checks = [], {}
-    for number, check in enumerate(checks):
-        if check.kind == UNIQUE:
-            repeats = check.violations(tables[check.model])
-            offences.append(
-                repeats.selectExpr(f"{number} AS check_no", f"CAST({check.column} AS STRING) AS value", "occurrences")
-            )
-        else:
-            row_checks.setdefault(check.model, {})[number] = check
-    offences += [_row_offences(tables[model], numbered) for model, numbered in row_checks.items()]
-
-    found = union_all(offences).groupBy("check_no").agg(
-        F.sum("occurrences").alias("bad_rows"), F.count_distinct("value").alias("bad_values")
-    )
-    declared = small_table(
-        found.sparkSession,
-        [(number, check.model.name, check.column, check.kind) for number, check in enumerate(checks)],
-        "check_no int, model_name string, column_name string, check_name string",
-    )
-    failures = f"coalesce(IF(check_name = '{NOT_NULL}', bad_rows, bad_values), 0)"
-    return declared.join(F.broadcast(found), "check_no", "left").selectExpr(
-        "model_name", "column_name", "check_name", f"{failures} AS failures", f"{failures} = 0 AS passed"
+    weight = F.when(F.col("bad_value").isNull(), F.col("occurrences")).otherwise(1)
+    failed = _offences(tables, checks).groupBy("check_no").agg(F.sum(weight).alias("failures"))
+    return (
+        _declared(failed.sparkSession, checks)
+        .join(F.broadcast(failed), "check_no", "left")
+        .fillna({"failures": 0})
+        .select(*_NAMES, "failures", (F.col("failures") == 0).alias("passed"))
     )
 
 
+def list_violations(tables: Mapping[Relation, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """What is behind the failures: each check's ``bad_value`` as text, null for ``not_null``, and its occurrences."""
+    offences = _offences(tables, checks)
+    declared = F.broadcast(_declared(offences.sparkSession, checks))
+    return offences.join(declared, "check_no", "left").select(*_NAMES, "bad_value", "occurrences")
+
+
 def verdicts(results: DataFrame) -> DataFrame:
     """The results of :func:`run_checks` summed up per model."""
     return results.groupBy("model_name").agg(
@@ -115,3 +84,42 @@ def describe_failures(results: DataFrame) -> list[str]:
         f"{row.model_name}.{row.column_name} {row.check_name}: {row.failures}"
         for row in results.where("NOT passed").collect()
     )
+
+
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """Each non-null value of a column that several rows hold, with its ``occurrences``."""
+    counted = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("occurrences"))
+    return counted.where("occurrences > 1")
+
+
+def _declared(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    rows = [(number, check.model.name, check.column, check.kind) for number, check in enumerate(checks)]
+    return small_table(spark, rows, "check_no int, model_name string, column_name string, check_name string")
+
+
+def _offences(tables: Mapping[Relation, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One row per ``check_no`` and ``bad_value``, with its ``occurrences``."""
+    found, row_checks = [], defaultdict(dict)
+    for number, check in enumerate(checks):
+        if check.kind == UNIQUE:
+            repeats = repeated_values(tables[check.model], check.column)
+            bad_value = F.col(check.column).cast("string").alias("bad_value")
+            found.append(repeats.select(F.lit(number).alias("check_no"), bad_value, "occurrences"))
+        else:
+            row_checks[check.model][number] = check
+    if row_checks:
+        bad_cells = union_all(_bad_cells(tables[model], numbered) for model, numbered in row_checks.items())
+        found.append(bad_cells.groupBy("check_no", "bad_value").agg(F.count("*").alias("occurrences")))
+    return union_all(found)
+
+
+def _bad_cells(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """One row for each null or value check that a row fails. A row that passes them all yields nothing."""
+    conditions, cells = [], []
+    for number, check in checks.items():
+        column = sql.identifier(check.column)
+        fails = f"{column} IS NULL" if check.kind == NOT_NULL else f"NOT {sql.one_of(column, check.accepted)}"
+        conditions.append(fails)
+        cells.append(f"IF({fails}, struct({number} AS check_no, CAST({column} AS STRING) AS bad_value), NULL)")
+    cells_of_failing_rows = f"IF({' OR '.join(conditions)}, array({', '.join(cells)}), NULL)"
+    return rows.selectExpr(f"inline({cells_of_failing_rows})").where("check_no IS NOT NULL")

@@ -5,48 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions import icd9, sql
+from wardbook.functions import icd9, rates, sql
 from wardbook.functions.fingerprint import HALVES, fingerprint
 from wardbook.functions.medications import DOSE_STATUSES, DRUG_COLUMNS
-from wardbook.models.staging import stg_diagnoses, stg_encounters
+from wardbook.models.staging import STG_DIAGNOSES, stg_encounters
 from wardbook.operators.joins import lookup
+from wardbook.operators.reshape import with_default_rows
+from wardbook.quality.checks import repeated_values
 from wardbook.sources.schemas import ENCOUNTER, GENDERS, OUTCOMES
 
-ACCEPTED_VALUES = {"readmitted": OUTCOMES, "gender": GENDERS, **dict.fromkeys(DRUG_COLUMNS, DOSE_STATUSES)}
-
-
-def _is_unaccepted(column: str) -> str:
-    return f"NOT {sql.one_of(column, ACCEPTED_VALUES[column])}"
-
-
-def _is_null_or_unaccepted(column: str) -> str:
-    return f"coalesce({_is_unaccepted(column)}, true)"
-
+_DRUG_STATUSES = f"array({', '.join(DRUG_COLUMNS)})"
 
 # The rules that a raw row can break, in the order in which they are reported.
 ROW_RULES = {
     "missing_encounter_id": "encounter_id IS NULL",
-    "repeated_encounter_id": "copies IS NOT NULL",
+    "repeated_encounter_id": "occurrences > 1",
     "missing_patient": "patient_nbr IS NULL",
     "missing_length_of_stay": "time_in_hospital IS NULL",
-    "bad_outcome": _is_null_or_unaccepted("readmitted"),
-    "bad_gender": _is_unaccepted("gender"),
-    "bad_dose_status": " OR ".join(map(_is_null_or_unaccepted, DRUG_COLUMNS)),
+    "bad_outcome": f"NOT {sql.equals_any('readmitted', OUTCOMES)}",
+    "bad_gender": f"NOT {sql.one_of('gender', GENDERS)}",
+    "bad_dose_status": f"exists({_DRUG_STATUSES}, status -> NOT {sql.equals_any('status', DOSE_STATUSES)})",
 }
 
 
-def repeated_ids(raw: DataFrame) -> DataFrame:
-    """Each non-null ``encounter_id`` that several rows hold, with its number of ``copies``."""
-    counted = raw.where("encounter_id IS NOT NULL").groupBy("encounter_id").agg(F.count("*").alias("copies"))
-    return counted.where("copies > 1")
-
-
 def with_broken_rules(raw: DataFrame) -> DataFrame:
     """The raw rows plus ``reasons``: the names of the rules each breaks, joined by commas; empty when clean."""
-    names = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in ROW_RULES.items())
-    return lookup(raw, repeated_ids(raw), ["encounter_id"]).selectExpr(
-        *raw.columns, f"concat_ws(',', {names}) AS reasons"
-    )
+    broken = (F.when(F.expr(condition), name) for name, condition in ROW_RULES.items())
+    counted = lookup(raw, repeated_values(raw, "encounter_id"), ["encounter_id"])
+    return counted.withColumn("reasons", F.concat_ws(",", *broken)).drop("occurrences")
 
 
 def duplicate_ids(raw: DataFrame) -> DataFrame:
@@ -55,35 +41,34 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
     ``joined_rows`` is what joining encounters to their primary diagnoses and ages on the id alone would give.
     It is null when that number does not fit 64 bits.
     """
-    versions = raw.withColumns(fingerprint(list(ENCOUNTER))).select(
-        "encounter_id", "patient_nbr", *HALVES, F.col("diag_1").isNotNull().alias("has_diagnosis")
-    )
+    versions = raw.withColumns(fingerprint(list(ENCOUNTER))).select("encounter_id", "patient_nbr", "diag_1", *HALVES)
+    copies, diagnosed = F.sum("copies"), F.sum("diagnosed")
     return (
-        lookup(versions, repeated_ids(raw).select("encounter_id"), ["encounter_id"], "left_semi")
-        .groupBy("encounter_id", "patient_nbr")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct(*HALVES).alias("versions"),
-            F.count_if("has_diagnosis").alias("diagnosed"),
-        )
+        lookup(versions, repeated_values(raw, "encounter_id"), ["encounter_id"], "left_semi")
+        .groupBy("encounter_id", "patient_nbr", *HALVES)
+        .agg(F.count("*").alias("copies"), F.count("diag_1").alias("diagnosed"))
         .groupBy("encounter_id")
         .agg(
-            F.sum("copies").alias("copies"),
-            F.sum("versions").alias("distinct_versions"),
-            F.count("patient_nbr").alias("distinct_patients"),
-            F.expr("try_multiply(try_multiply(sum(copies), sum(copies)), greatest(1, sum(diagnosed))) AS joined_rows"),
+            copies.alias("copies"),
+            F.count("*").alias("distinct_versions"),
+            F.count_distinct("patient_nbr").alias("distinct_patients"),
+            F.try_multiply(F.try_multiply(copies, copies), F.greatest(F.lit(1), diagnosed)).alias("joined_rows"),
         )
     )
 
 
 def unaccepted_values(raw: DataFrame) -> DataFrame:
     """Each value outside its column's list, with how often and in which encounter it first occurs."""
-    strays = {column: f"IF({_is_unaccepted(column)}, {column}, NULL)" for column in ACCEPTED_VALUES}
+    column, value = F.col("column_name"), F.col("bad_value")
+    is_accepted = (
+        F.when(column == "readmitted", value.isin(*OUTCOMES))
+        .when(column == "gender", value.isin(*GENDERS))
+        .otherwise(value.isin(*DOSE_STATUSES))
+    )
     return (
-        raw.where(" OR ".join(map(_is_unaccepted, ACCEPTED_VALUES)))
-        .selectExpr("encounter_id", sql.stacked(strays, "column_name", "bad_value"))
-        .where("bad_value IS NOT NULL")
-        .groupBy("column_name", "bad_value")
+        raw.unpivot("encounter_id", ["readmitted", "gender", *DRUG_COLUMNS], "column_name", "bad_value")
+        .where(~is_accepted)
+        .groupBy(column, value)
         .agg(F.count("*").alias("occurrences"), F.min("encounter_id").alias("first_encounter_id"))
     )
 
@@ -91,7 +76,7 @@ def unaccepted_values(raw: DataFrame) -> DataFrame:
 def malformed_codes(raw: DataFrame) -> DataFrame:
     """Diagnosis codes that are neither V or E codes nor numeric, and so fall unnoticed into ``Other``."""
     return (
-        stg_diagnoses(stg_encounters(raw))
+        STG_DIAGNOSES.over(stg_encounters(raw))
         .where(icd9.is_malformed("icd9_code"))
         .groupBy("icd9_code")
         .agg(
@@ -107,30 +92,23 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     One scan counts every (column, value); ties for the most common value go to the smallest text.
     """
-    cells = rows.selectExpr(*(f"CAST({name} AS STRING) AS {name}" for name in map(sql.identifier, rows.columns)))
-    counts = (
-        cells.unpivot([], None, "column_name", "value")
+    as_text = rows.selectExpr(*(f"CAST({name} AS STRING) AS {name}" for name in map(sql.identifier, rows.columns)))
+    profiles = (
+        as_text.unpivot([], None, "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("occurrences"))
-    )
-    placeholders = rows.sparkSession.range(1).select(
-        F.explode(F.lit(rows.columns)).alias("column_name"), F.lit(None).cast("string").alias("value"),
-        F.lit(0).alias("occurrences"),
-    )
-    return (
-        counts.unionByName(placeholders)
         .groupBy("column_name")
         .agg(
-            F.expr("sum(IF(value IS NULL, occurrences, 0)) AS null_count"),
-            F.expr("sum(IF(value = 'None', occurrences, 0)) AS none_count"),
+            F.expr("sum(IF(value IS NULL, occurrences, 0))").alias("null_count"),
+            F.expr("sum(IF(value = 'None', occurrences, 0))").alias("none_count"),
             F.count("value").alias("distinct_count"),
-            F.expr("min(IF(value IS NULL, NULL, struct(-occurrences AS rarity, value))) AS top"),
-        )
-        .selectExpr(
-            "column_name", "null_count", "none_count", "distinct_count", "top.value AS top_value",
-            "coalesce(-top.rarity, 0) AS top_count",
+            F.expr("min(IF(value IS NULL, NULL, struct(-occurrences AS rarity, value)))").alias("top"),
         )
+        .withColumns({"top_value": F.col("top.value"), "top_count": F.coalesce(-F.col("top.rarity"), F.lit(0))})
+        .drop("top")
     )
+    no_cells = dict.fromkeys(["null_count", "none_count", "distinct_count", "top_count"], 0)
+    return with_default_rows(profiles, ["column_name"], ({"column_name": name, **no_cells} for name in rows.columns))
 
 
 def reload_diff(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
@@ -141,23 +119,22 @@ def reload_diff(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
 
     def versions(raw: DataFrame, is_new: bool) -> DataFrame:
         staged = stg_encounters(raw)
-        return staged.withColumns(fingerprint(staged.columns)).select(
-            "encounter_id", *HALVES, F.lit(is_new).alias("is_new")
-        )
-
-    status = sql.first_match(
-        {"added": "old_rows = 0", "dropped": "new_rows = 0", "unchanged": "on_both_sides"}, otherwise="changed"
+        marked = staged.withColumns({**fingerprint(staged.columns), "is_new": F.lit(is_new)})
+        return marked.select("encounter_id", *HALVES, "is_new")
+
+    status = (
+        F.when(F.col("old_rows") == 0, "added")
+        .when(F.col("new_rows") == 0, "dropped")
+        .when(F.col("all_on_both_sides"), "unchanged")
+        .otherwise("changed")
     )
     return (
-        versions(old_raw, False)
-        .unionByName(versions(new_raw, True))
+        versions(old_raw, is_new=False)
+        .unionByName(versions(new_raw, is_new=True))
         .groupBy("encounter_id", *HALVES)
         .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
+        .withColumn("on_both_sides", F.expr("old_rows > 0 AND new_rows > 0"))
         .groupBy("encounter_id")
-        .agg(
-            F.expr("bool_and(old_rows > 0 AND new_rows > 0) AS on_both_sides"),
-            F.sum("old_rows").alias("old_rows"),
-            F.sum("new_rows").alias("new_rows"),
-        )
-        .selectExpr("encounter_id", f"{status} AS status", "old_rows", "new_rows")
+        .agg(F.bool_and("on_both_sides").alias("all_on_both_sides"), *rates.sums("old_rows", "new_rows"))
+        .select("encounter_id", status.alias("status"), "old_rows", "new_rows")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.inputs import Inputs
+from wardbook.inputs import open_inputs
 from wardbook.models.staging import RAW_ENCOUNTERS
 from wardbook.plans import audit, build
 from wardbook.quality import checks, diagnostics, suite
@@ -13,22 +13,24 @@ from wardbook.sources import encounter_csv
 
 def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the five data tests on the raw table."""
-    return checks.run_checks({RAW_ENCOUNTERS: Inputs(spark, data_dir).raw}, suite.SOURCE_CHECKS)
+    return checks.run_checks({RAW_ENCOUNTERS: open_inputs(spark, data_dir).raw}, suite.SOURCE_CHECKS)
 
 
 def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the 30 data tests on the staging views."""
-    return checks.run_checks(build.create_views(Inputs(spark, data_dir).warehouse()), suite.STAGING_CHECKS)
+    views = build.create_views(open_inputs(spark, data_dir).scratch_warehouse())
+    return checks.run_checks(views, suite.STAGING_CHECKS)
 
 
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the 26 data tests on the stored fact and dimensions."""
-    return checks.run_checks(build.build_marts(Inputs(spark, data_dir).warehouse()), suite.MART_CHECKS)
+    marts = build.build_marts(open_inputs(spark, data_dir).scratch_warehouse())
+    return checks.run_checks(marts, suite.MART_CHECKS)
 
 
 def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models, run all 61 data tests on them, and return the stored result of each test."""
-    warehouse = Inputs(spark, data_dir).warehouse()
+    warehouse = open_inputs(spark, data_dir).scratch_warehouse()
     return audit.run_data_tests(warehouse, build.build(warehouse))
 
 
@@ -37,33 +39,47 @@ def check_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.verdicts(check_report(spark, data_dir))
 
 
+def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all models, and list every value that fails one of the 61 data tests with its number of rows."""
+    warehouse = open_inputs(spark, data_dir).scratch_warehouse()
+    tables = {RAW_ENCOUNTERS: warehouse.read(RAW_ENCOUNTERS), **build.build(warehouse)}
+    return checks.list_violations(tables, suite.ALL_CHECKS)
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, and check key by key that each agrees with the table that it was built from."""
+    warehouse = open_inputs(spark, data_dir).scratch_warehouse()
+    build.build_marts(warehouse)
+    return audit.reconcile(warehouse)
+
+
 def source_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store clean and rule-breaking raw rows apart, and list the latter with every rule they break."""
-    quarantined = audit.quarantine(Inputs(spark, data_dir).warehouse())
+    quarantined = audit.quarantine(open_inputs(spark, data_dir).scratch_warehouse())
     return quarantined.select("encounter_id", "patient_nbr", "readmitted", "reasons")
 
 
 def duplicate_encounter_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounter ids held by several rows, whether those rows conflict, and how joins would multiply them."""
-    return diagnostics.duplicate_ids(Inputs(spark, data_dir).raw)
+    return diagnostics.duplicate_ids(open_inputs(spark, data_dir).raw)
 
 
 def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values behind failed accepted-values tests, with how often and where they first occur."""
-    return diagnostics.unaccepted_values(Inputs(spark, data_dir).raw)
+    return diagnostics.unaccepted_values(open_inputs(spark, data_dir).raw)
 
 
 def unparsable_diagnosis_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed diagnosis codes, which stop a strict build and otherwise count as Other."""
-    return diagnostics.malformed_codes(Inputs(spark, data_dir).raw)
+    return diagnostics.malformed_codes(open_inputs(spark, data_dir).raw)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells, distinct values and the most common value of every raw column."""
-    return diagnostics.profile_columns(Inputs(spark, data_dir).raw)
+    return diagnostics.profile_columns(open_inputs(spark, data_dir).raw)
 
 
 def extract_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which encounters the CSV extract would add, change or drop if it replaced the raw table."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return diagnostics.reload_diff(inputs.raw, encounter_csv.loaded_rows(inputs.extract))

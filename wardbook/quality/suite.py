@@ -20,18 +20,24 @@ SOURCE_CHECKS = expect(
 
 STAGING_CHECKS = [
     *expect(
-        staging.stg_encounters.relation,
+        staging.STG_ENCOUNTERS.relation,
         unique=["encounter_id"],
         not_null=["encounter_id", "patient_id", "length_of_stay_days", "readmitted_30d_flag", "readmitted_any_flag"],
-        accepted={"gender": schemas.GENDERS, **dict.fromkeys(staging.FLAGS, _FLAG)},
+        accepted={
+            "gender": schemas.GENDERS,
+            "medication_changed_flag": _FLAG,
+            "on_diabetes_medication_flag": _FLAG,
+            "readmitted_30d_flag": _FLAG,
+            "readmitted_any_flag": _FLAG,
+        },
     ),
     *expect(
-        staging.stg_diagnoses.relation,
+        staging.STG_DIAGNOSES.relation,
         not_null=_DIAGNOSIS_KEY,
         accepted={"diagnosis_position": _POSITIONS, "is_primary_diagnosis_flag": _FLAG},
     ),
     *expect(
-        staging.stg_medications.relation,
+        staging.STG_MEDICATIONS.relation,
         not_null=["encounter_id", "medication_name", "dose_status"],
         accepted={
             "dose_status": medications.DOSE_STATUSES,
@@ -41,7 +47,7 @@ STAGING_CHECKS = [
         },
     ),
     *expect(
-        staging.int_icd9_grouped.relation,
+        staging.INT_ICD9_GROUPED.relation,
         not_null=[*_DIAGNOSIS_KEY, "diagnosis_category"],
         accepted={
             "diagnosis_position": _POSITIONS,
@@ -76,4 +82,4 @@ MART_CHECKS = [
     ),
 ]
 
-ALL_CHECKS = [*SOURCE_CHECKS, *STAGING_CHECKS, *MART_CHECKS]
+ALL_CHECKS = (*SOURCE_CHECKS, *STAGING_CHECKS, *MART_CHECKS)

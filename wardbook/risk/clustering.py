@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import with_group_totals
@@ -19,25 +19,28 @@ def utilization_profiles(patients: DataFrame, clusters: int = 5, seed: int = 0)
     The measures are standardized, and a constant one counts for nothing. Patients with equal measures are one
     weighted point to k-means, which keeps its passes short and puts them in the same cluster.
     """
-    measured = stash(
-        patients.selectExpr("patient_id", *(f"CAST({name} AS DOUBLE) AS {name}" for name in MEASURES)).dropna()
-    ).rows
-    scales = measured.agg(*(
-        F.expr(f"struct(avg({name}) AS mean, IF(min({name}) < max({name}), stddev_pop({name}), 0D) AS spread) AS {name}")
-        for name in MEASURES
-    )).first()
-    if scales[0].mean is None:
-        return measured.selectExpr("patient_id", "0 AS cluster_no", "0D AS distance")
-
-    points = measured.withColumns({
-        name: (F.col(name) - scales[name].mean) / scales[name].spread if scales[name].spread else F.lit(0.0)
-        for name in MEASURES
-    })
+    measured = stash(patients.select("patient_id", *(F.col(name).cast("double") for name in MEASURES)).dropna())
+    if measured.isEmpty():
+        return measured.select("patient_id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
+
+    points = _standardize(measured)
     features = array_to_vector(F.array(*MEASURES))
+    distinct_points = points.groupBy(*MEASURES).agg(F.count("*").alias("patients"))
     k_means = KMeans(k=clusters, weightCol="patients", predictionCol="cluster_no", maxIter=50, tol=0.01, seed=seed)
-    model = k_means.fit(points.groupBy(*MEASURES).agg(F.count("*").alias("patients")).withColumn("features", features))
+    model = k_means.fit(distinct_points.withColumn("features", features))
+
     assigned = model.transform(points.withColumn("features", features)).drop("features")
-    distance = " + ".join(f"pow({name} - centre_{name}, 2)" for name in MEASURES)
-    return with_group_totals(assigned, ["cluster_no"], **{f"centre_{name}": F.avg(name) for name in MEASURES}).selectExpr(
-        "patient_id", "cluster_no", f"sqrt({distance}) AS distance"
+    centred = with_group_totals(assigned, ["cluster_no"], **{f"centre_{name}": F.avg(name) for name in MEASURES})
+    distance = F.sqrt(sum((F.col(name) - F.col(f"centre_{name}")) ** 2 for name in MEASURES))
+    return centred.select("patient_id", "cluster_no", distance.alias("distance"))
+
+
+def _standardize(measured: DataFrame) -> DataFrame:
+    def scale(name: str) -> Column:
+        spread = F.when(F.min(name) < F.max(name), F.stddev_pop(name))
+        return F.struct(F.avg(name).alias("mean"), spread.alias("spread")).alias(name)
+
+    scales = measured.agg(*map(scale, MEASURES)).first().asDict()
+    return measured.withColumns(
+        {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scales.items()}
     )

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions import rates
-from wardbook.models.marts import fact_from_raw
-from wardbook.operators.reshape import small_table
+from wardbook.models.marts import CATEGORY, fact_from_raw
+from wardbook.operators.reshape import small_table, with_default_rows
 from wardbook.risk import logistic
 from wardbook.sources.feed import current_stays
 from wardbook.storage.scratch import stash
@@ -48,7 +48,7 @@ def explain_risks(fact: DataFrame) -> DataFrame:
     stays = cells["stays"].to_numpy(float)
     mean_parts = model.coefficients * (stays @ logistic.design(cells)) / max(1.0, stays.sum())
 
-    def multiplier(factor: str):
+    def multiplier(factor: str) -> Column:
         mean = sum(part for term, part in zip(model.terms, mean_parts.tolist()) if term.factor == factor)
         return F.exp(model.log_odds(factor) - mean)
 
@@ -65,22 +65,32 @@ def a1c_testing_effect(fact: DataFrame) -> DataFrame:
 
     The weights are inverse propensities. A medication change can result from the test, so it is not adjusted for.
     """
-    category, tested = "primary_diagnosis_category", "a1c_tested_flag"
-    cells = stash(logistic.tally(fact)).rows
-    terms = [term for term in logistic.TERMS if term.factor not in (tested, "medication_changed_flag")]
-    propensity = logistic.fit(logistic.fetch(cells.withColumn("events", F.col("stays") * F.col(tested))), terms).risk()
-    groups = {"tested": f"{tested} = 1", "untested": f"{tested} = 0"}
-    return (
-        cells.withColumn("weight", 1 / F.when(F.col(tested) == 1, propensity).otherwise(1 - propensity))
-        .withColumn(category, F.explode(F.array(category, F.lit("All"))))
-        .groupBy(category)
+    cells = stash(logistic.tally(fact))
+    is_tested = F.col("a1c_tested_flag") == 1
+    tests_as_events = cells.withColumn("events", F.when(is_tested, F.col("stays")).otherwise(0))
+    terms = [term for term in logistic.TERMS if term.factor not in ("a1c_tested_flag", "medication_changed_flag")]
+    propensity = logistic.fit(logistic.fetch(tests_as_events), terms).risk()
+
+    def total(group: Column, value: str) -> Column:
+        return F.sum(F.when(group, F.expr(value)).otherwise(0))
+
+    def weighted_rate(group: Column) -> Column:
+        return F.try_divide(total(group, "weight * events"), total(group, "weight * stays"))
+
+    compared = (
+        cells.withColumn("weight", 1 / F.when(is_tested, propensity).otherwise(1 - propensity))
+        .withColumn(CATEGORY, F.explode(F.array(CATEGORY, F.lit("All"))))
+        .groupBy(CATEGORY)
         .agg(
-            *(F.expr(f"sum(IF({test}, stays, 0)) AS {name}_encounters") for name, test in groups.items()),
-            *(rates.ratio(f"sum(IF({test}, weight * events, 0))", f"sum(IF({test}, weight * stays, 0))").alias(f"{name}_rate")
-              for name, test in groups.items()),
+            total(is_tested, "stays").alias("tested_encounters"),
+            total(~is_tested, "stays").alias("untested_encounters"),
+            weighted_rate(is_tested).alias("tested_rate"),
+            weighted_rate(~is_tested).alias("untested_rate"),
         )
         .withColumn("risk_ratio", rates.ratio("tested_rate", "untested_rate"))
     )
+    no_stays = {CATEGORY: "All", "tested_encounters": 0, "untested_encounters": 0}
+    return with_default_rows(compared, [CATEGORY], [no_stays])
 
 
 def standardized_rates(feed: DataFrame, hospitals: DataFrame, shrinkage: float = 20.0) -> DataFrame:
@@ -91,17 +101,18 @@ def standardized_rates(feed: DataFrame, hospitals: DataFrame, shrinkage: float =
     The tally has at most 1,440 rows for each listed hospital, whatever the number of stays.
     """
     stays = fact_from_raw(current_stays(feed), keep=["hospital_id"])
-    cells = stash(logistic.tally(stays, ["hospital_id"]).join(hospitals, "hospital_id", "left_semi")).rows
+    cells = stash(logistic.tally(stays, ["hospital_id"]).join(hospitals, "hospital_id", "left_semi"))
     model = logistic.fit(logistic.fetch(cells), group="hospital_id", group_penalty=shrinkage)
     effects = small_table(feed.sparkSession, model.effects.items(), "hospital_id bigint, effect double")
+    overall_rate = F.expr("sum(observed) OVER () / sum(total_encounters) OVER ()")
     return (
         cells.join(effects, "hospital_id")
         .groupBy("hospital_id")
         .agg(
             F.sum("stays").alias("total_encounters"),
             F.sum("events").alias("observed"),
-            F.sum(F.col("stays") / (1 + F.exp(-model.log_odds() - F.col("effect")))).alias("predicted"),
+            F.sum(F.col("stays") * model.risk(effect=F.col("effect"))).alias("predicted"),
             F.sum(F.col("stays") * model.risk()).alias("expected"),
         )
-        .withColumn("standardized_rate", F.expr("predicted / expected * sum(observed) OVER () / sum(total_encounters) OVER ()"))
+        .withColumn("standardized_rate", F.col("predicted") / F.col("expected") * overall_rate)
     )

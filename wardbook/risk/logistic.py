@@ -7,8 +7,8 @@ on the number of stays. Unlike ``pyspark.ml``, this also gives penalized standar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions import ages, icd9, sql
-from wardbook.models.marts import RISK_FLAGS
+from wardbook.models.marts import CATEGORY, OUTCOME, RISK_FLAGS
 from wardbook.operators.reshape import small_table
 
-OUTCOME = "readmitted_30d_flag"
 FLAG_FACTORS = ("a1c_tested_flag", "medication_changed_flag", *RISK_FLAGS)
-FACTORS = (*FLAG_FACTORS, "age_group", "primary_diagnosis_category")
+FACTORS = (*FLAG_FACTORS, "age_group", CATEGORY)
 
 _MOST_STEPS = 200
-_SETTLED_DECREMENT = 1e-14
+# The fit has settled when the squared length of a step, measured in standard errors, falls below this.
+_SETTLED = 1e-14
 
 
 class Term(NamedTuple):
@@ -44,37 +44,10 @@ TERMS = (
     Term("intercept"),
     *(Term(flag, flag, 1) for flag in FLAG_FACTORS),
     *(Term(f"age_group={group}", "age_group", group) for group in ages.GROUPS if group != "Senior"),
-    *(Term(f"category={name}", "primary_diagnosis_category", name) for name in icd9.CATEGORY_NAMES if name != icd9.OTHER),
+    *(Term(f"category={name}", CATEGORY, name) for name in icd9.CATEGORY_NAMES if name != icd9.OTHER),
 )
 
 
-def tally(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``stays`` and readmission ``events`` of each combination of factors that occurs, per value of ``by``."""
-    return fact.groupBy(*by, *FACTORS).agg(F.count("*").alias("stays"), F.sum(OUTCOME).alias("events"))
-
-
-def fetch(tallied: DataFrame) -> pd.DataFrame:
-    """A tally as a local table in a fixed order, so that a fit does not depend on how Spark partitioned it."""
-    cells = tallied.toArrow().to_pandas()
-    return cells.sort_values(list(cells.columns), ignore_index=True)
-
-
-def design(cells: pd.DataFrame, terms: Sequence[Term] = TERMS) -> np.ndarray:
-    """One row per cell and one column per term."""
-    columns = [cells[term.factor] == term.level if term.factor else np.ones(len(cells)) for term in terms]
-    return np.column_stack(columns).astype(float)
-
-
-def probability(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0.0, -log_odds))
-
-
-def summed_loss(cells: pd.DataFrame, log_odds: np.ndarray) -> float:
-    """The natural-log loss of all stays in the cells."""
-    stays, events = cells["stays"].to_numpy(float), cells["events"].to_numpy(float)
-    return float(events @ np.logaddexp(0.0, -log_odds) + (stays - events) @ np.logaddexp(0.0, log_odds))
-
-
 @dataclass(frozen=True)
 class FactorModel:
     """A fitted model. ``effects`` holds the extra log-odds of each group, where the fit had groups."""
@@ -82,10 +55,7 @@ class FactorModel:
     terms: Sequence[Term]
     coefficients: np.ndarray
     std_errors: np.ndarray
-    effects: pd.Series | None = None
-
-    def cell_log_odds(self, cells: pd.DataFrame) -> np.ndarray:
-        return design(cells, self.terms) @ self.coefficients
+    effects: Mapping[int, float] = field(default_factory=dict)
 
     def log_odds(self, factor: str | None = None) -> Column:
         """The log-odds of a fact row without group effects, or only the part that is due to one factor."""
@@ -96,9 +66,17 @@ class FactorModel:
         )
         return F.expr(" + ".join(parts))
 
-    def risk(self) -> Column:
-        """The fitted probability of a fact row."""
-        return 1 / (1 + F.exp(-self.log_odds()))
+    def risk(self, effect: Column | float = 0.0) -> Column:
+        """The fitted probability of a fact row, given the ``effect`` of its group."""
+        return 1 / (1 + F.exp(-self.log_odds() - effect))
+
+    def cell_log_odds(self, cells: pd.DataFrame) -> np.ndarray:
+        """The log-odds of each cell of a tally, without group effects."""
+        return design(cells, self.terms) @ self.coefficients
+
+    def summed_loss(self, cells: pd.DataFrame) -> float:
+        """The natural-log loss of all stays in a tally."""
+        return _summed_loss(cells, self.cell_log_odds(cells))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as a table that can be stored; see :meth:`from_table`."""
@@ -107,9 +85,31 @@ class FactorModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> FactorModel:
-        stored = {row.term: (row.coefficient, row.std_error) for row in table.collect()}
+        stored = {row.term: row for row in table.collect()}
         terms = [term for term in TERMS if term.name in stored]
-        return cls(terms, *np.array([stored[term.name] for term in terms]).T)
+        rows = [stored[term.name] for term in terms]
+        return cls(terms, np.array([row.coefficient for row in rows]), np.array([row.std_error for row in rows]))
+
+
+def tally(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``stays`` and readmission ``events`` of each combination of factors that occurs, per value of ``by``."""
+    return fact.groupBy(*by, *FACTORS).agg(F.count("*").alias("stays"), F.sum(OUTCOME).alias("events"))
+
+
+def fetch(tallied: DataFrame) -> pd.DataFrame:
+    """A tally as a local table in a fixed order, so that a fit does not depend on how Spark partitioned it."""
+    cells = tallied.toArrow().to_pandas()
+    return cells.sort_values(list(cells.columns), ignore_index=True)
+
+
+def design(cells: pd.DataFrame, terms: Sequence[Term] = TERMS) -> np.ndarray:
+    """One row per cell and one column per term."""
+    columns = [cells[term.factor] == term.level if term.factor else np.ones(len(cells)) for term in terms]
+    return np.column_stack(columns).astype(float)
+
+
+def probability(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0.0, -log_odds))
 
 
 def fit(
@@ -122,40 +122,59 @@ def fit(
     """Minimize the summed log loss plus ``penalty`` times half the squared coefficients, the intercept's included.
 
     With ``group``, each value of that column gets an effect of its own, shrunk likewise by ``group_penalty``.
-    The effects touch only their own cells, so they are eliminated from each Newton system and cost linear time.
     """
-    inputs, stays, events = design(cells, terms), cells["stays"].to_numpy(float), cells["events"].to_numpy(float)
-    member, groups = pd.factorize(cells[group], sort=True) if group else (None, [])
+    objective = _Objective(cells, terms, penalty, group, group_penalty)
+    weights = np.zeros(len(objective.ridge))
+    for _ in range(_MOST_STEPS):
+        slope, curvature = objective.derivatives(weights)
+        step = np.linalg.solve(curvature, slope)
+        has_settled = step @ slope < _SETTLED
+        no_worse = objective.value(weights) * (1 + 1e-12)
+        while objective.value(weights - step) > no_worse:
+            step /= 2
+        weights -= step
+        if has_settled:
+            coefficients, effects = np.split(weights, [len(terms)])
+            std_errors = np.sqrt(np.diag(np.linalg.inv(objective.derivatives(weights)[1])))[: len(terms)]
+            return FactorModel(terms, coefficients, std_errors, dict(zip(objective.groups, effects.tolist())))
+    raise ArithmeticError(f"the logistic fit did not converge in {_MOST_STEPS} steps")
 
-    def per_group(values: np.ndarray) -> np.ndarray:
-        return np.bincount(member, values, len(groups)) if group else np.zeros(0)
 
-    def log_odds(coefficients: np.ndarray, effects: np.ndarray) -> np.ndarray:
-        return inputs @ coefficients + (effects[member] if group else 0.0)
+class _Objective:
+    """The penalized loss of a tally as a function of ``weights``: the coefficients, then the effects of any groups."""
 
-    def objective(coefficients: np.ndarray, effects: np.ndarray) -> float:
-        ridge = penalty * coefficients @ coefficients + group_penalty * effects @ effects
-        return summed_loss(cells, log_odds(coefficients, effects)) + ridge / 2
+    def __init__(
+        self, cells: pd.DataFrame, terms: Sequence[Term], penalty: float, group: str | None, group_penalty: float
+    ):
+        self.cells = cells
+        self.inputs = design(cells, terms)
+        self.group_of_cell, self.groups = pd.factorize(cells[group], sort=True) if group else (None, [])
+        self.ridge = np.repeat([float(penalty), float(group_penalty)], [len(terms), len(self.groups)])
 
-    coefficients, effects = np.zeros(len(terms)), np.zeros(len(groups))
-    for _ in range(_MOST_STEPS):
-        risk = probability(log_odds(coefficients, effects))
-        residuals, weights = stays * risk - events, stays * risk * (1 - risk)
-        weighted = inputs.T * weights
-        coupling = np.array([per_group(row) for row in weighted])
-        effect_curvature = per_group(weights) + group_penalty
-        effect_slope = per_group(residuals) + group_penalty * effects
-        curvature = weighted @ inputs + penalty * np.eye(len(terms)) - coupling / effect_curvature @ coupling.T
-        slope = inputs.T @ residuals + penalty * coefficients - coupling @ (effect_slope / effect_curvature)
-        step = np.linalg.solve(curvature, slope)
-        effect_step = (effect_slope - step @ coupling) / effect_curvature
-
-        size, ceiling = 1.0, objective(coefficients, effects) * (1 + 1e-12)
-        while objective(coefficients - size * step, effects - size * effect_step) > ceiling:
-            size /= 2
-        coefficients, effects = coefficients - size * step, effects - size * effect_step
-        # The decrement is the squared length of the step, measured in standard errors.
-        if step @ slope + effect_slope @ (effect_slope / effect_curvature) < _SETTLED_DECREMENT:
-            std_errors = np.sqrt(np.diag(np.linalg.inv(curvature)))
-            return FactorModel(terms, coefficients, std_errors, pd.Series(effects, groups, float) if group else None)
-    raise ArithmeticError(f"the logistic fit did not converge in {_MOST_STEPS} steps")
+    def value(self, weights: np.ndarray) -> float:
+        return _summed_loss(self.cells, self._log_odds(weights)) + self.ridge @ weights**2 / 2
+
+    def derivatives(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient and the matrix of second derivatives. Groups are summed over, never spelled out as columns."""
+        stays, events = self.cells["stays"].to_numpy(float), self.cells["events"].to_numpy(float)
+        log_odds = self._log_odds(weights)
+        # Subtracting a risk near 1 from 1 would lose the digits that a huge cell needs.
+        risk, no_risk = probability(log_odds), probability(-log_odds)
+        residuals, variances = (stays - events) * risk - events * no_risk, stays * risk * no_risk
+        weighted_inputs = self.inputs.T * variances
+        mixed = np.array([self._per_group(row) for row in weighted_inputs])
+        slope = np.concatenate([self.inputs.T @ residuals, self._per_group(residuals)])
+        curvature = np.block([[weighted_inputs @ self.inputs, mixed], [mixed.T, np.diag(self._per_group(variances))]])
+        return slope + self.ridge * weights, curvature + np.diag(self.ridge)
+
+    def _log_odds(self, weights: np.ndarray) -> np.ndarray:
+        coefficients, effects = np.split(weights, [self.inputs.shape[1]])
+        return self.inputs @ coefficients + (effects[self.group_of_cell] if len(effects) else 0.0)
+
+    def _per_group(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.group_of_cell, values) if len(self.groups) else np.zeros(0)
+
+
+def _summed_loss(cells: pd.DataFrame, log_odds: np.ndarray) -> float:
+    stays, events = cells["stays"].to_numpy(float), cells["events"].to_numpy(float)
+    return float(events @ np.logaddexp(0.0, -log_odds) + (stays - events) @ np.logaddexp(0.0, log_odds))

@@ -1,65 +1,48 @@
-"""Predict readmission from all that is known of a stay at discharge, with a Spark ML pipeline.
+"""Predict readmission from what is known of a stay at discharge, with a Spark ML model.
 
-The pipeline holds its own input preparation, so a saved model scores plain fact rows, in a batch or a stream.
-It uses no id and no readmission column, and accepts nulls and values that it has never seen.
+The model holds its own input preparation, so once saved it scores plain fact rows, in a batch or a stream. Its
+inputs are those of :mod:`wardbook.risk.bands`; it accepts nulls and values that it has never seen.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.models.marts import RISK_FLAGS
+from wardbook.models.marts import OUTCOME
 from wardbook.models.stays import settled_stays
+from wardbook.risk import bands
 from wardbook.risk.validation import split_patients
 from wardbook.storage.scratch import stash
 
-COUNTS = (
-    "length_of_stay_days", "num_lab_procedures", "num_procedures", "num_medications", "num_outpatient_prior_year",
-    "num_emergency_prior_year", "num_inpatient_prior_year", "num_diagnoses",
-)
-LABELS = (
-    "age_bracket", "admission_type_id", "discharge_disposition_id", "admission_source_id", "payer_code",
-    "medical_specialty", "primary_diagnosis_category", "max_glucose_serum", "a1c_result", "medication_changed_flag",
-    "on_diabetes_medication_flag", *RISK_FLAGS,
-)
-INPUTS = (*COUNTS, *LABELS)
-
-# A label value needs this many training stays to get a weight of its own; the commonest ones are kept.
-_FEWEST_STAYS_PER_VALUE = 30
-_MOST_VALUES = 4_096
 # The ridge penalty is as strong as this many stays, so it fades as the data grows.
 _PRIOR_STAYS = 100
+# Enough hash slots for each of the few dozen bands to get its own.
+_SLOTS = 4_096
 
 
-def _preparation() -> SQLTransformer:
-    # Logarithms keep a mistyped count from dominating a score; a missing or negative count is taken as 0.
-    counts = ", ".join(f"ln(1D + greatest({name}, 0)) AS log_{name}" for name in COUNTS)
-    labels = ", ".join(f"concat_ws('=', '{name}', CAST({name} AS STRING))" for name in LABELS)
-    return SQLTransformer(statement=f"SELECT *, {counts}, array({labels}) AS label_values FROM __THIS__")
+def band_indicators() -> FeatureHasher:
+    """One-hot encodes the band columns as ``features``, without a pass over the data."""
+    columns = list(bands.BAND_COLUMNS)
+    return FeatureHasher(inputCols=columns, categoricalCols=columns, outputCol="features", numFeatures=_SLOTS)
 
 
-def train(stays: DataFrame, outcome: str) -> PipelineModel:
-    """Fit a ridge logistic regression of the 0/1 column ``outcome`` on fact rows."""
-    examples = stash(stays.select(*INPUTS, F.col(outcome).alias("label"))).rows
-    size = examples.count()
-    if not size:
-        raise ValueError("there are no stays to train on")
-    # The commonest value of every label always qualifies, however small the table is.
-    fewest = min(_FEWEST_STAYS_PER_VALUE, max(1, size // 100))
-    return Pipeline(stages=[
-        _preparation(),
-        CountVectorizer(inputCol="label_values", outputCol="indicators", minDF=fewest, vocabSize=_MOST_VALUES),
-        VectorAssembler(inputCols=[*(f"log_{name}" for name in COUNTS), "indicators"], outputCol="features"),
-        LogisticRegression(regParam=_PRIOR_STAYS / size, maxIter=50, tol=1e-5),
-    ]).fit(examples)
+def train(stays: DataFrame, outcome: str = OUTCOME) -> PipelineModel:
+    """Fit a ridge logistic regression of the 0/1 column ``outcome`` on fact rows, reading them once."""
+    examples = bands.training_examples(stays, outcome)
+    all_stays = examples.agg(F.sum("weight")).first()[0]
+    banding = SQLTransformer(statement=f"SELECT *, {', '.join(bands.BAND_SELECT)} FROM __THIS__")
+    encoding = band_indicators()
+    regression = LogisticRegression(weightCol="weight", regParam=_PRIOR_STAYS / all_stays, maxIter=50, tol=1e-5)
+    return PipelineModel([banding, encoding, regression.fit(encoding.transform(examples))])
 
 
 def load(path: str) -> PipelineModel:
+    """A model that was saved at ``path``."""
     return PipelineModel.load(path)
 
 
@@ -68,16 +51,10 @@ def score(model: PipelineModel, stays: DataFrame) -> DataFrame:
     return model.transform(stays).select(*stays.columns, vector_to_array("probability")[1].alias("risk"))
 
 
-def _score_held_out(rows: DataFrame, outcome: str, model_path: str) -> DataFrame:
-    training, held_out = split_patients(stash(rows.select("patient_id", "encounter_id", outcome, *INPUTS)).rows)
-    train(training, outcome).save(model_path)
-    return score(load(model_path), held_out)
-
-
 def stay_risks(raw: DataFrame, model_path: str) -> DataFrame:
     """Train on the settled stays of four fifths of the patients, save the model, and score the others with it."""
-    scored = _score_held_out(settled_stays(raw), "readmitted_30d_flag", model_path)
-    return scored.select("encounter_id", "patient_id", "readmitted_30d_flag", "risk")
+    scored = _score_held_out(settled_stays(raw), OUTCOME, model_path)
+    return scored.select("encounter_id", "patient_id", OUTCOME, "risk")
 
 
 def patient_risks(raw: DataFrame, model_path: str) -> DataFrame:
@@ -86,10 +63,16 @@ def patient_risks(raw: DataFrame, model_path: str) -> DataFrame:
         settled_stays(raw)
         .groupBy("patient_id")
         .agg(
-            F.min_by(F.struct("encounter_id", *INPUTS), "encounter_id").alias("stay"),
-            F.max("readmitted_30d_flag").alias("ever_readmitted_flag"),
+            F.min_by(F.struct("encounter_id", *bands.INPUT_COLUMNS), "encounter_id").alias("stay"),
+            F.max(OUTCOME).alias("ever_readmitted_flag"),
         )
         .select("patient_id", "ever_readmitted_flag", "stay.*")
     )
     scored = _score_held_out(first_stays, "ever_readmitted_flag", model_path)
     return scored.selectExpr("patient_id", "encounter_id AS first_encounter_id", "ever_readmitted_flag", "risk")
+
+
+def _score_held_out(rows: DataFrame, outcome: str, model_path: str) -> DataFrame:
+    training, held_out = split_patients(stash(rows.select("patient_id", "encounter_id", outcome, *bands.INPUT_COLUMNS)))
+    train(training, outcome).save(model_path)
+    return score(load(model_path), held_out)

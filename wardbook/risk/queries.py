@@ -4,43 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.inputs import Inputs
-from wardbook.risk import boosting, clustering, effects, prediction, validation
+from wardbook.inputs import open_inputs
+from wardbook.models.marts import fact_from_raw
+from wardbook.risk import boosting, clustering, effects, lace, monitoring, prediction, validation
+from wardbook.sources.feed import current_stays
 from wardbook.storage.scratch import new_folder
 from wardbook.storage.warehouse import Relation, Warehouse
 
-TUNED_MODEL = Relation("marts", "readmission_model")
+TUNED_MODEL = Relation("marts", "readmission_model", "The coefficients of the cross-validated readmission model.")
 
 
 def readmission_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted odds ratios of readmission for testing, medication change, risk flags, age group and category."""
-    return effects.odds_ratios(Inputs(spark, data_dir).fact)
+    return effects.odds_ratios(open_inputs(spark, data_dir).fact)
 
 
 def risk_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay's modelled risk, with the share that each factor adds to or takes from the average."""
-    return effects.explain_risks(Inputs(spark, data_dir).fact)
+    return effects.explain_risks(open_inputs(spark, data_dir).fact)
 
 
 def a1c_testing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission with and without A1C testing, after balancing the two groups on case mix."""
-    return effects.a1c_testing_effect(Inputs(spark, data_dir).fact)
+    return effects.a1c_testing_effect(open_inputs(spark, data_dir).fact)
 
 
 def hospital_standardized_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk-standardized readmission rate per hospital, with small hospitals pulled toward the overall rate."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return effects.standardized_rates(inputs.feed, inputs.hospitals)
 
 
 def model_subgroup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration and discrimination on held-out patients, overall and by race, gender and age group."""
-    return validation.subgroup_audit(Inputs(spark, data_dir).fact)
+    return validation.subgroup_audit(open_inputs(spark, data_dir).fact)
 
 
 def model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss of each penalty in five-fold cross-validation by patient; the best model is refitted and stored."""
-    result = validation.cross_validate(Inputs(spark, data_dir).fact)
+    result = validation.cross_validate(open_inputs(spark, data_dir).fact)
     model = result.model.to_table(spark).selectExpr("*", f"{result.best_penalty} AS penalty")
     Warehouse.in_scratch(spark).replace(TUNED_MODEL, model.coalesce(1))
     return result.losses
@@ -48,21 +50,37 @@ def model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the readmission model, and score the stays of held-out patients with it."""
-    return prediction.stay_risks(Inputs(spark, data_dir).raw, new_folder(spark, "model"))
+    return prediction.stay_risks(open_inputs(spark, data_dir).raw, new_folder(spark, "model"))
+
+
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well held-out risk scores come true, and what each follow-up threshold would cost and catch."""
+    return monitoring.calibration(readmission_risk_scores(spark, data_dir))
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stays in the feed still look like the history that the risk model learns from, input by input."""
+    inputs = open_inputs(spark, data_dir)
+    return monitoring.input_drift(inputs.fact, fact_from_raw(current_stays(inputs.feed)))
+
+
+def lace_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay's LACE score and risk band: a baseline that needs no training and that clinicians know."""
+    return lace.lace_scores(open_inputs(spark, data_dir).encounters)
 
 
 def patient_readmission_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """For held-out patients, the risk at their first stay of ever being readmitted within 30 days."""
-    return prediction.patient_risks(Inputs(spark, data_dir).raw, new_folder(spark, "model"))
+    return prediction.patient_risks(open_inputs(spark, data_dir).raw, new_folder(spark, "model"))
 
 
 def boosted_risk_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's Shapley contribution to a boosted-tree model's risk, per stay and ranked over all stays."""
-    fact, model_path = Inputs(spark, data_dir).fact, new_folder(spark, "model")
+    fact, model_path = open_inputs(spark, data_dir).fact, new_folder(spark, "model")
     boosting.train(fact).save(model_path)
     return boosting.explain(fact, model_path)
 
 
 def patient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five utilization profiles of patients, learned by k-means."""
-    return clustering.utilization_profiles(Inputs(spark, data_dir).patients)
+    return clustering.utilization_profiles(open_inputs(spark, data_dir).patients)

@@ -5,23 +5,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions import sql
+from wardbook.models.marts import OUTCOME
 from wardbook.operators.discrimination import area_under_curve, score_histogram
-from wardbook.operators.reshape import small_table
+from wardbook.operators.reshape import small_table, with_default_rows
 from wardbook.risk import logistic
 
 FOLDS = 5
 AUDITED_ATTRIBUTES = ("race", "gender", "age_group")
 
 _FEWEST_FOR_AUC = 100
+_LOSS_COLUMNS = (
+    "penalty int, fold int, train_encounters bigint, test_encounters bigint, log_loss double, overall_log_loss double"
+)
+
+
+class CrossValidation(NamedTuple):
+    """The loss of every penalty on every fold, and the model refitted on all folds with the best penalty."""
+
+    losses: DataFrame
+    best_penalty: int
+    model: logistic.FactorModel
 
 
 def fold() -> Column:
     """The fold of a row's patient; null without a patient."""
-    return F.expr(f"CAST(pmod(patient_id, {FOLDS}) AS INT)")
+    return F.pmod("patient_id", F.lit(FOLDS)).cast("int")
 
 
 def split_patients(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -36,46 +49,47 @@ def subgroup_audit(fact: DataFrame) -> DataFrame:
     """
     training, held_out = split_patients(fact)
     model = logistic.fit(logistic.fetch(logistic.tally(training)))
-    attributes = {"all": "CAST(NULL AS STRING)", **{name: name for name in AUDITED_ATTRIBUTES}}
-    groups = ["attribute", "attribute_value"]
-    scored = held_out.withColumn("risk", model.risk()).selectExpr("risk", logistic.OUTCOME, sql.stacked(attributes, *groups))
+
+    group = ["attribute", "attribute_value"]
+    each_group = sql.stacked({"all": "CAST(NULL AS STRING)", **{name: name for name in AUDITED_ATTRIBUTES}}, *group)
+    scored = held_out.withColumn("risk", model.risk()).selectExpr("risk", OUTCOME, each_group)
+    stays = F.col("positives") + F.col("negatives")
+    squared_errors = F.expr("positives * pow(1 - risk, 2) + negatives * pow(risk, 2)")
     is_large = F.least(F.sum("positives"), F.sum("negatives")) >= _FEWEST_FOR_AUC
-    return (
-        score_histogram(scored, groups, "risk", logistic.OUTCOME)
-        .groupBy(*groups)
+    audit = (
+        score_histogram(scored, group, "risk", OUTCOME)
+        .groupBy(*group)
         .agg(
-            F.expr("sum(positives + negatives) AS total_encounters"),
+            F.sum(stays).alias("total_encounters"),
             F.sum("positives").alias("observed"),
-            F.expr("sum(risk * (positives + negatives)) AS expected"),
-            F.expr("sum(positives * pow(1 - risk, 2) + negatives * pow(risk, 2)) / sum(positives + negatives) AS brier_score"),
+            F.sum(stays * F.col("risk")).alias("expected"),
+            (F.sum(squared_errors) / F.sum(stays)).alias("brier_score"),
             F.when(is_large, area_under_curve()).alias("auc"),
         )
     )
-
-
-class CrossValidation(NamedTuple):
-    """The loss of every penalty on every fold, and the model refitted on all folds with the best penalty."""
-
-    losses: DataFrame
-    best_penalty: int
-    model: logistic.FactorModel
+    no_stays = {"attribute": "all", "total_encounters": 0, "observed": 0, "expected": 0.0}
+    return with_default_rows(audit, group, [no_stays])
 
 
 def cross_validate(fact: DataFrame, penalties: Sequence[int] = (1, 30, 1_000)) -> CrossValidation:
     """Choose the penalty by cross-validation. One tally per fold serves all fits, so the fact is read once."""
-    cells = logistic.fetch(logistic.tally(fact.where("patient_id IS NOT NULL").withColumn("fold", fold()), ["fold"]))
-    all_stays = int(cells["stays"].sum())
+    in_folds = fact.where("patient_id IS NOT NULL").withColumn("fold", fold())
+    cells = logistic.fetch(logistic.tally(in_folds, ["fold"]))
+    fold_sizes = cells.groupby("fold")["stays"].sum().to_dict()
+    all_stays = sum(fold_sizes.values())
+
     rows, overall = [], {}
     for penalty in penalties:
-        losses = {}
-        for number, test in cells.groupby("fold"):
-            model = logistic.fit(cells[cells["fold"] != number], penalty=penalty)
-            losses[int(number), int(test["stays"].sum())] = logistic.summed_loss(test, model.cell_log_odds(test))
+        losses = {number: _held_out_loss(cells, number, penalty) for number in fold_sizes}
         overall[penalty] = sum(losses.values()) / max(1, all_stays)
-        rows += [
-            (penalty, number, all_stays - stays, stays, loss / stays, overall[penalty])
-            for (number, stays), loss in losses.items()
-        ]
+        for number, stays in fold_sizes.items():
+            rows.append((penalty, number, all_stays - stays, stays, losses[number] / stays, overall[penalty]))
+
     best = min(overall, key=overall.get)
-    columns = "penalty int, fold int, train_encounters bigint, test_encounters bigint, log_loss double, overall_log_loss double"
-    return CrossValidation(small_table(fact.sparkSession, rows, columns), best, logistic.fit(cells, penalty=best))
+    return CrossValidation(small_table(fact.sparkSession, rows, _LOSS_COLUMNS), best, logistic.fit(cells, penalty=best))
+
+
+def _held_out_loss(cells: pd.DataFrame, number: int, penalty: float) -> float:
+    """The summed loss on one fold of the model that is fitted on the others."""
+    training, test = cells[cells["fold"] != number], cells[cells["fold"] == number]
+    return logistic.fit(training, penalty=penalty).summed_loss(test)

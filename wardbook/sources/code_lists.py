@@ -11,6 +11,12 @@ from wardbook.sources.encounter_csv import integer_or_null
 # The sections of the file. Section NAME starts at the line "NAME_id,description" and describes column NAME_id.
 SECTIONS = ("admission_type", "discharge_disposition", "admission_source")
 
+# Admission types that mean an emergency, an urgent admission or a major injury.
+UNPLANNED_ADMISSIONS = (1, 2, 7)
+# Discharge dispositions that mean going home without further care, and those that mean death or end-of-life care.
+HOME_DISPOSITIONS = (1,)
+FINAL_DISPOSITIONS = (11, 13, 14, 19, 20, 21)
+
 _OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
@@ -21,20 +27,18 @@ def parse_code_lists(lines: DataFrame) -> DataFrame:
     entries. Only the first comma splits an entry. A code that is not an integer becomes null and its row stays.
     """
     headers = {f"{section}_id,description": section for section in SECTIONS}
-    marked = (
-        lines.select("line_no", F.regexp_replace("line_text", _OUTER_WHITE_SPACE, "").alias("text"))
-        .where("text <> ''")
-        .withColumn("opens", F.expr(sql.translate("text", headers)))
-    )
     # The file describes a few dozen codes and does not grow with the stays, so one window spans it.
     so_far = Window.orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_sections = marked.withColumn("section", F.last("opens", ignorenulls=True).over(so_far))
-    last_header = F.max(F.when(F.col("opens").isNotNull(), F.col("line_no"))).over(Window.partitionBy("section"))
+    header_line = F.when(F.col("opens").isNotNull(), F.col("line_no"))
+    parts = F.split("text", ",", 2)
     return (
-        in_sections.withColumn("last_header", last_header)
+        lines.select("line_no", F.regexp_replace("line_text", _OUTER_WHITE_SPACE, "").alias("text"))
+        .where("text <> ''")
+        .withColumn("opens", F.expr(sql.translate("text", headers)))
+        .withColumn("section", F.last("opens", ignorenulls=True).over(so_far))
+        .withColumn("last_header", F.max(header_line).over(Window.partitionBy("section")))
         .where("line_no > last_header")
-        .withColumn("parts", F.split("text", ",", 2))
-        .selectExpr("section", "line_no", f"{integer_or_null('parts[0]')} AS code", "get(parts, 1) AS description")
+        .select("section", "line_no", integer_or_null(parts[0]).alias("code"), F.get(parts, 1).alias("description"))
     )
 
 

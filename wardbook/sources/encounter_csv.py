@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions import sql
+from wardbook.operators.reshape import with_costly_column
 from wardbook.sources.schemas import ENCOUNTER, HEADER_ALIASES
 
 # Cell texts that mean "missing": the extract's own question mark, and what spreadsheets and pandas write.
@@ -19,106 +20,117 @@ MISSING_MARKERS = (
     "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+LEDGER_COLUMNS = (
+    "file_name string, total_lines bigint, loaded_rows bigint, rejected_lines bigint, skipped_lines bigint,"
+    " missing_cells bigint"
+)
+
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED_FIELD}|(?!")[^,]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 
+# Nearly all lines have 50 unquoted fields, with integers too short to overflow. They need no closer look.
+_PLAIN_FIELDS = {"string": '[^,"]*+', "int": "[0-9]{1,9}+", "bigint": "[0-9]{1,18}+"}
+_PLAIN_LINE = r"\A" + ",".join(_PLAIN_FIELDS[kind] for kind in ENCOUNTER.values()) + r"\z"
+
 _IS_SKIPPED = "(line_no = 1 OR trim(line_text) = '')"
-_POSITIONS = {name: position for position, name in enumerate(ENCOUNTER)}
-_INTEGER_COLUMNS = [name for name, kind in ENCOUNTER.items() if kind != "string"]
+_IS_LOADED = f"(NOT {_IS_SKIPPED} AND reason IS NULL)"
+_IS_REJECTED = f"(NOT {_IS_SKIPPED} AND reason IS NOT NULL)"
+
+
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a line is not a valid record, if there is one, and the ``bad_column`` behind it."""
+    line, fields = F.col("line_text"), F.col("doubtful_fields")
+    is_too_long = F.array_size(fields) > len(ENCOUNTER)
+    bad_columns = F.array_compact(F.transform(fields, _column_if_bad_integer))
+    reason = (
+        F.when(fields.isNull(), "broken_quoting")
+        .when(is_too_long, "too_many_fields")
+        .when(F.col("bad_column").isNotNull(), "bad_integer")
+    )
+    doubtful_fields = F.when(line.rlike(_PLAIN_LINE), F.array()).otherwise(_fields(line))
+    return (
+        with_costly_column(lines, "doubtful_fields", doubtful_fields)
+        .withColumn("bad_column", F.when(~is_too_long, F.get(bad_columns, 0)))
+        .select(*lines.columns, reason.alias("reason"), "bad_column")
+    )
 
 
-def integer_or_null(text: str, kind: str = "int") -> str:
-    """Optionally signed ASCII digits, spaces around them allowed, as ``kind``; null if they are not or don't fit."""
-    return f"IF({text} RLIKE {sql.literal(_INTEGER)}, try_cast({text} AS {kind}), NULL)"
+def loaded_rows(checked: DataFrame) -> DataFrame:
+    """The typed rows, repeats and null ids included, each with the file and line it came from."""
+    cells = F.transform(_fields(F.col("line_text")), lambda field: F.when(~field.isin(*MISSING_MARKERS), field))
+    typed = (f"try_cast(get(cells, {at}) AS {kind}) AS {name}" for at, (name, kind) in enumerate(ENCOUNTER.items()))
+    return with_costly_column(checked.where(_IS_LOADED), "cells", cells).selectExpr("file_name", "line_no", *typed)
 
 
-def _fields(line: str) -> str:
-    """The unquoted fields of a line; null when its quoting is broken. Lines without a quote are just split."""
-    quoted_fields = f"regexp_extract_all(concat(',', {line}), {sql.literal(f',({_FIELD})')}, 1)"
-    unquote = """field -> IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    return (
-        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',') """
-        f"WHEN {line} RLIKE {sql.literal(_WELL_QUOTED_LINE)} THEN transform({quoted_fields}, {unquote}) END"
-    )
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The lines that cannot be loaded, unchanged, with the first reason that applies."""
+    return checked.where(_IS_REJECTED).select("file_name", "line_no", "line_text", "reason", "bad_column")
 
 
-def _cell(name: str) -> str:
-    field = f"get(fields, {_POSITIONS[name]})"
-    return f"IF({sql.one_of(field, MISSING_MARKERS)}, NULL, {field})"
+def profile(rows: DataFrame) -> DataFrame:
+    """The size of a load in one row: ``row_count``, ``column_count`` and ``missing_cells``."""
+    return rows.agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(ENCOUNTER)).alias("column_count"),
+        F.coalesce(F.sum(_missing_cells()), F.lit(0)).alias("missing_cells"),
+    )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its 50 typed columns, ``skipped``, and the ``reason`` and ``bad_column`` of a rejection."""
-    # A generator is a barrier for the optimizer: later filters cannot copy the parsing into their conditions.
-    split = lines.selectExpr(
-        "file_name", "line_no", "line_text", f"{_IS_SKIPPED} AS skipped",
-        f"explode(array(IF({_IS_SKIPPED}, NULL, {_fields('line_text')}))) AS fields",
+def file_ledger(checked: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per file, how many lines were stored as ``loaded`` rows, rejected and skipped, and the missing cells."""
+    lines = checked.groupBy("file_name").agg(
+        F.count("*").alias("total_lines"),
+        F.count_if(F.expr(_IS_REJECTED)).alias("rejected_lines"),
+        F.count_if(F.expr(_IS_SKIPPED)).alias("skipped_lines"),
     )
-    cells = split.selectExpr(
-        "file_name", "line_no", "line_text", "skipped", "array_size(fields) AS field_count",
-        *(f"{_cell(name)} AS {name}" for name in ENCOUNTER),
+    rows = loaded.groupBy("file_name").agg(
+        F.count("*").alias("loaded_rows"),
+        F.sum(_missing_cells()).alias("missing_cells"),
     )
-    integers = ", ".join(f"{integer_or_null(name, ENCOUNTER[name])} AS {name}" for name in _INTEGER_COLUMNS)
-    parsed = cells.selectExpr("*", f"explode(array(struct({integers}))) AS parsed")
-    bad_column = sql.first_match({name: f"{name} IS NOT NULL AND parsed.{name} IS NULL" for name in _INTEGER_COLUMNS})
-    reason = sql.first_match({
-        None: "skipped",
-        "broken_quoting": "field_count IS NULL",
-        "too_many_fields": f"field_count > {len(ENCOUNTER)}",
-        "bad_integer": "bad_column IS NOT NULL",
-    })
-    return parsed.withColumn("bad_column", F.expr(f"IF(field_count <= {len(ENCOUNTER)}, {bad_column}, NULL)")).selectExpr(
-        "file_name", "line_no", "line_text", "skipped", f"{reason} AS reason", "bad_column",
-        *(f"parsed.{name} AS {name}" if name in _INTEGER_COLUMNS else name for name in ENCOUNTER),
+    return (
+        lines.join(rows, "file_name", "left")
+        .fillna(0)
+        .select("file_name", "total_lines", "loaded_rows", "rejected_lines", "skipped_lines", "missing_cells")
     )
 
 
-def loaded_rows(classified: DataFrame) -> DataFrame:
-    """The typed rows, repeats and null ids included, each with the file and line it came from."""
-    return classified.where("NOT skipped AND reason IS NULL").select("file_name", "line_no", *ENCOUNTER)
-
-
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """The lines that cannot be loaded, unchanged, with the first reason that applies."""
-    return classified.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason", "bad_column")
-
-
 def is_unexpected_header() -> Column:
     """Whether a line is a first line that does not name the declared columns, in any case and with - or _."""
     aliases = {column: header for header, column in HEADER_ALIASES.items()}
     names = (f"(?:{name}|{aliases[name]})" if name in aliases else name for name in ENCOUNTER)
-    pattern = ",".join(f' *"?{name.replace("_", "[-_]")}"? *' for name in names)
+    pattern = ",".join(f' *"?{name}"? *' for name in names).replace("_", "[-_]")
     return (F.col("line_no") == 1) & ~F.col("line_text").rlike(rf"(?i)\A{pattern}\z")
 
 
-def missing_cells() -> Column:
-    """The number of nulls among a row's 50 columns."""
-    return F.expr(" + ".join(f"CAST({name} IS NULL AS INT)" for name in ENCOUNTER))
+def integer_or_null(text: Column, kind: str = "int") -> Column:
+    """Optionally signed ASCII digits, spaces around them allowed, as ``kind``; null if they are not or don't fit."""
+    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
 
 
-def profile(rows: DataFrame) -> DataFrame:
-    """The size of a load in one row: ``row_count``, ``column_count`` and ``missing_cells``."""
-    return rows.agg(
-        F.count("*").alias("row_count"),
-        F.lit(len(ENCOUNTER)).alias("column_count"),
-        F.coalesce(F.sum(missing_cells()), F.lit(0)).alias("missing_cells"),
-    )
+def _fields(line: Column) -> Column:
+    """The unquoted fields of a line; null when its quoting is broken. A line without quotes is just split."""
 
+    def unquote(field: Column) -> Column:
+        inside = field.substr(F.lit(2), F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
-def file_ledger(lines: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Per file, how many of its lines were loaded, rejected and skipped, and how many loaded cells are missing."""
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
     return (
-        lines.selectExpr("file_name", "'line' AS kind", "0 AS missing")
-        .union(loaded.select("file_name", F.lit("loaded"), missing_cells()))
-        .union(rejected.selectExpr("file_name", "'rejected'", "0"))
-        .groupBy("file_name")
-        .agg(
-            F.expr("count_if(kind = 'line') AS total_lines"),
-            F.expr("count_if(kind = 'loaded') AS loaded_rows"),
-            F.expr("count_if(kind = 'rejected') AS rejected_lines"),
-            F.expr("sum(IF(kind = 'line', 1, -1)) AS skipped_lines"),
-            F.sum("missing").alias("missing_cells"),
-        )
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_WELL_QUOTED_LINE), F.transform(as_written, unquote))
+        .otherwise(None)
     )
+
+
+def _column_if_bad_integer(field: Column, position: Column) -> Column:
+    """The name of the column at ``position`` if it takes an integer and the field is neither one nor missing."""
+    name = F.get(F.expr(sql.array(ENCOUNTER.keys())), position)
+    kind = F.get(F.expr(sql.array(ENCOUNTER.values())), position)
+    number = F.when(kind == "int", integer_or_null(field, "int")).otherwise(integer_or_null(field, "bigint"))
+    return F.when((kind != "string") & ~field.isin(*MISSING_MARKERS) & number.isNull(), name)
+
+
+def _missing_cells() -> Column:
+    return F.expr(" + ".join(f"CAST({name} IS NULL AS INT)" for name in ENCOUNTER))

@@ -6,28 +6,43 @@ is the order in which they were issued, never the order in which they arrived.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from wardbook.functions import clock, sql
 from wardbook.operators.ranking import latest_per_key
 
 ISSUE_ORDER = ("sent_at", "message_id")
 IS_WITHDRAWAL = "(change_type <=> 'delete')"
 
+# The order of a patient's events. At equal times an admission sorts first, so a gap of zero is no readmission.
+EVENT_ORDER = ("at", "is_discharge", "encounter_id")
+
 
 def latest_messages(feed: DataFrame) -> DataFrame:
     """The last issued message of every stay, withdrawals included. Messages without a stay are ignored."""
     return latest_per_key(feed.where("encounter_id IS NOT NULL"), ["encounter_id"], ISSUE_ORDER)
 
 
-def without_withdrawals(messages: DataFrame) -> DataFrame:
-    return messages.where(f"NOT {IS_WITHDRAWAL}")
-
-
 def reports(feed: DataFrame) -> DataFrame:
     """Every message that describes a stay, superseded ones too."""
-    return without_withdrawals(feed).where("encounter_id IS NOT NULL")
+    return feed.where(f"encounter_id IS NOT NULL AND NOT {IS_WITHDRAWAL}")
 
 
 def current_stays(feed: DataFrame) -> DataFrame:
     """The last issued message of every stay that it does not withdraw."""
-    return without_withdrawals(latest_messages(feed))
+    return latest_messages(feed).where(f"NOT {IS_WITHDRAWAL}")
+
+
+def stay_events(stays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row for each known admission and discharge time of stays that have a ``patient_id``.
+
+    ``is_discharge`` is 0 or 1, and ``at`` is ``happened_at`` in microseconds.
+    """
+    each_event = sql.stacked({0: "admitted_at", 1: "discharged_at"}, "is_discharge", "happened_at")
+    return (
+        stays.selectExpr("patient_id", "encounter_id", *keep, each_event)
+        .where("patient_id IS NOT NULL AND happened_at IS NOT NULL")
+        .withColumn("at", clock.microseconds("happened_at"))
+    )

@@ -11,15 +11,32 @@ from wardbook.functions.medications import DRUG_COLUMNS
 ENCOUNTER = {
     "encounter_id": "bigint",
     "patient_nbr": "bigint",
-    **dict.fromkeys(("race", "gender", "age", "weight"), "string"),
-    **dict.fromkeys(("admission_type_id", "discharge_disposition_id", "admission_source_id"), "int"),
+    "race": "string",
+    "gender": "string",
+    "age": "string",
+    "weight": "string",
+    "admission_type_id": "int",
+    "discharge_disposition_id": "int",
+    "admission_source_id": "int",
     "time_in_hospital": "int",
-    **dict.fromkeys(("payer_code", "medical_specialty"), "string"),
-    **dict.fromkeys(("num_lab_procedures", "num_procedures", "num_medications"), "int"),
-    **dict.fromkeys(("number_outpatient", "number_emergency", "number_inpatient"), "int"),
-    **dict.fromkeys(("diag_1", "diag_2", "diag_3"), "string"),
+    "payer_code": "string",
+    "medical_specialty": "string",
+    "num_lab_procedures": "int",
+    "num_procedures": "int",
+    "num_medications": "int",
+    "number_outpatient": "int",
+    "number_emergency": "int",
+    "number_inpatient": "int",
+    "diag_1": "string",
+    "diag_2": "string",
+    "diag_3": "string",
     "number_diagnoses": "int",
-    **dict.fromkeys(("max_glu_serum", "a1cresult", *DRUG_COLUMNS, "med_change", "diabetesmed", "readmitted"), "string"),
+    "max_glu_serum": "string",
+    "a1cresult": "string",
+    **dict.fromkeys(DRUG_COLUMNS, "string"),
+    "med_change": "string",
+    "diabetesmed": "string",
+    "readmitted": "string",
 }
 
 # What a feed message holds besides the encounter record.

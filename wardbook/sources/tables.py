@@ -17,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The feed messages in the Parquet files at ``path``."""
+    return spark.read.schema(schemas.ddl(schemas.TABLES["encounter_feed"])).parquet(path)
+
+
 def stream_feed(spark: SparkSession, path: str, bytes_per_batch: str | None = None) -> DataFrame:
     """The message feed as a stream over the Parquet files that arrive in ``path``."""
     reader = spark.readStream.schema(schemas.ddl(schemas.TABLES["encounter_feed"]))

@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.operators.joins import lookup
-from wardbook.storage.scratch import stash
-
-_SPLIT = ["file_path", "split_start"]
+from wardbook.operators.ranking import number_as_read
 
 
 class MissingInputError(FileNotFoundError):
@@ -17,7 +13,7 @@ class MissingInputError(FileNotFoundError):
 
 
 def open_text(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame | None:
-    """The lines of a file, folder or pattern, not yet numbered; ``None`` when there is no such file.
+    """The ``file_name`` and ``line_text`` of each line in a file, folder or pattern; ``None`` without any line.
 
     Lines end in LF, CR or CR LF unless ``line_separator`` says otherwise.
     """
@@ -27,14 +23,14 @@ def open_text(spark: SparkSession, path: str, line_separator: str | None = None)
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return _with_origin(text) if len(text._jdf.inputFiles()) else None
+    return None if text.isEmpty() else _with_origin(text)
 
 
 def require_text(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame:
     """Like :func:`open_text`, for an input that a job cannot do without."""
     text = open_text(spark, path, line_separator)
     if text is None:
-        raise MissingInputError(f"no files at {path}")
+        raise MissingInputError(f"there are no files, or only empty ones, at {path}")
     return text
 
 
@@ -46,34 +42,19 @@ def stream_text(
     return _with_origin(reader.text(path, lineSep=line_separator))
 
 
+def number_lines(text: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to the unshuffled lines of one of the readers above.
+
+    The lines are written down on the way, so columns that were added to them are computed only once.
+    """
+    return number_as_read(text, "split_start", "line_no", within=["file_path"]).drop("file_path", "split_start")
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
+    # Spark gives file names as parts of a URI, in which a plus sign stands for itself.
     return text.selectExpr(
         "_metadata.file_path AS file_path",
-        "_metadata.file_name AS file_name",
         "_metadata.file_block_start AS split_start",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "value AS line_text",
     )
-
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line_text`` for the lines from one of the readers above.
-
-    Each task counts the lines of the file splits it reads; the counts of a file's earlier splits then give
-    every split its starting number. The counted lines are written down once, because Spark may cut the files
-    differently on a second read when executors have come or gone.
-    """
-    counted = stash(text.withColumn("counter", F.monotonically_increasing_id())).rows
-    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        counted.groupBy(*_SPLIT, "file_name")
-        .agg(F.count("*").alias("lines"), F.min("counter").alias("first_counter"))
-        .select(
-            *_SPLIT,
-            F.expr("url_decode(replace(file_name, '+', '%2B'))").alias("file_name"),
-            "first_counter",
-            (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1).alias("first_line_no"),
-        )
-    )
-    return lookup(counted.drop("file_name"), starts, _SPLIT).selectExpr(
-        "file_name", "counter - first_counter + first_line_no AS line_no", "line_text"
-    )

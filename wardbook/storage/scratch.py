@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,11 @@ from wardbook.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without dictionaries and compression, Parquet files are as large as the values in them.
+_TRUE_SIZE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false"}
+
+_short_lived_folders: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -30,18 +38,53 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-class Stash(NamedTuple):
-    """An intermediate result that has been written down, so its lineage is cut and its size is known."""
+class Measured(NamedTuple):
+    """Rows that have been written down, and an upper bound of the bytes that their values take."""
 
     rows: DataFrame
     size_in_bytes: int
 
 
-def stash(rows: DataFrame) -> Stash:
-    """Compute ``rows`` once into Parquet files of their own, which are removed when the application ends."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stash")
-    rows.write.parquet(folder)
-    system, location = files.hadoop_path(spark, folder)
-    system.deleteOnExit(location)
-    return Stash(spark.read.schema(rows.schema).parquet(folder), files.total_bytes(spark, folder))
+def stash(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Parquet files of their own, and read them from there.
+
+    This cuts the lineage as ``checkpoint()`` does, while later steps can still prune columns and push filters down.
+    The files are removed when the application ends.
+    """
+    return _read_back(rows, _write_down(rows, {}))
+
+
+def stash_and_measure(rows: DataFrame) -> Measured:
+    """Like :func:`stash`, for narrow rows whose size decides whether they may be broadcast."""
+    folder = _write_down(rows, _TRUE_SIZE_OPTIONS)
+    return Measured(_read_back(rows, folder), files.total_bytes(rows.sparkSession, folder))
+
+
+@contextmanager
+def short_lived_stashes(spark: SparkSession) -> Iterator[None]:
+    """Remove the stashes made inside the block at its end, so that a stream does not pile them up."""
+    made_here: list[str] = []
+    token = _short_lived_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(token)
+        for folder in made_here:
+            system, location = files.hadoop_path(spark, folder)
+            system.delete(location, True)
+
+
+def _write_down(rows: DataFrame, options: Mapping[str, str]) -> str:
+    folder = new_folder(rows.sparkSession, "stash")
+    rows.write.options(**options).parquet(folder)
+    short_lived = _short_lived_folders.get()
+    if short_lived is None:
+        system, location = files.hadoop_path(rows.sparkSession, folder)
+        system.deleteOnExit(location)
+    else:
+        short_lived.append(folder)
+    return folder
+
+
+def _read_back(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

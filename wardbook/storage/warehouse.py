@@ -16,10 +16,11 @@ SCHEMAS = {"raw": "raw", "staging": "staging", "marts": "analytics", "quality":
 
 
 class Relation(NamedTuple):
-    """A table or view, by layer and name."""
+    """A table or view, by layer and name. Its description becomes its comment in the catalog."""
 
     layer: str
     name: str
+    description: str = ""
 
 
 class Warehouse:
@@ -55,18 +56,24 @@ class Warehouse:
         return self._default_schema if configured is None else configured.strip()
 
     def name_of(self, relation: Relation) -> str:
+        """The catalog name, for people to read."""
         return f"{self.schema_of(relation)}.{relation.name}"
 
     def sql_name(self, relation: Relation) -> str:
+        """The catalog name, quoted for use in SQL."""
         return f"{sql.identifier(self.schema_of(relation))}.{sql.identifier(relation.name)}"
 
     def exists(self, table: Relation) -> bool:
         return table in self._current or bool(self._folder(table).committed())
 
+    def stored_version(self, table: Relation) -> Version | None:
+        """The newest published version in the table's folder, if there is one. The catalog is left alone."""
+        return self._folder(table).latest()
+
     def read(self, table: Relation) -> DataFrame:
-        """The stored rows of a table."""
+        """The stored rows of a table, which from then on is also in the session's catalog."""
         if table not in self._current:
-            version = self._folder(table).latest()
+            version = self.stored_version(table)
             if version is None:
                 raise MissingTableError(f"{self.name_of(table)} has not been stored under {self.root}")
             self._register(table, version)
@@ -81,6 +88,7 @@ class Warehouse:
         return self._folder(table).write(rows)
 
     def publish(self, table: Relation, version: Version) -> DataFrame:
+        """Make a staged version the table's current one, and return its rows."""
         self._folder(table).commit(version)
         self._register(table, version)
         return version.rows
@@ -92,25 +100,34 @@ class Warehouse:
     def create_view(self, view: Relation, query: str) -> DataFrame:
         """Create or replace a permanent view and return its rows."""
         self._create_schema(view)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {query}")
-        return self.spark.table(self.sql_name(view))
+        name = self.sql_name(view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {sql.literal(view.description)} AS {query}")
+        return self.spark.table(name)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of table versions that a newer one has replaced. Nothing reads them; they may be deleted."""
+        tables = (Relation(layer, name) for layer in SCHEMAS for name in files.names_in(self.spark, self._path(layer)))
+        return sorted(folder for table in tables for folder in list(self._folder(table).committed().values())[:-1])
+
+    def _path(self, *names: str) -> str:
+        return "/".join([self.root, *names])
 
     def _folder(self, table: Relation) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.root}/{table.layer}/{table.name}")
+        return VersionedFolder(self.spark, self._path(table.layer, table.name))
 
     def _create_schema(self, relation: Relation) -> None:
         schema = self.schema_of(relation)
         if schema not in self._created_schemas:
-            location = sql.literal(f"{self.root}/{relation.layer}")
+            location = sql.literal(self._path(relation.layer))
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql.identifier(schema)} LOCATION {location}")
             self._created_schemas.add(schema)
 
     def _register(self, table: Relation, version: Version) -> None:
         """Point the catalog at a version. Entries are external tables, so dropping one removes no files."""
         self._create_schema(table)
-        name, location = self.sql_name(table), sql.literal(version.location)
+        name, location, comment = self.sql_name(table), sql.literal(version.location), sql.literal(table.description)
         columns = ", ".join(f"{sql.identifier(column)} {kind}" for column, kind in version.rows.dtypes)
-        create = f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}"
+        create = f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location} COMMENT {comment}"
         if not self.spark.catalog.tableExists(name):
             self.spark.sql(create)
         elif self.spark.catalog.getTable(name).tableType != "EXTERNAL":

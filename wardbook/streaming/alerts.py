@@ -4,73 +4,59 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from wardbook.functions import clock, sql
+from wardbook.functions.clock import READMISSION_WINDOW
 from wardbook.operators.timelines import Timelines, last_before
-from wardbook.sources.feed import reports
-from wardbook.storage.keyed import KeyedTable
+from wardbook.sources.feed import EVENT_ORDER, reports, stay_events
 from wardbook.storage.scratch import stash
-from wardbook.streaming.job import StreamJob
+from wardbook.streaming.job import UpdatingJob
+from wardbook.streaming.keyed import KeyedTable
 
 _ALERT = ["patient_id", "encounter_id"]
-# At equal times an admission sorts first, so only a strictly earlier discharge precedes it.
-_EVENT_ORDER = ["at", "is_discharge", "encounter_id"]
-
-
-def stay_events(messages: DataFrame) -> DataFrame:
-    """The admissions and discharges that messages report, each with the 30-day ``period`` that it falls in."""
-    return (
-        reports(messages)
-        .where("patient_nbr IS NOT NULL")
-        .selectExpr(
-            "patient_nbr AS patient_id", "encounter_id",
-            sql.stacked({0: "admitted_at", 1: "discharged_at"}, "is_discharge", "happened_at"),
-        )
-        .where("happened_at IS NOT NULL")
-        .withColumn("at", clock.microseconds("happened_at"))
-        .withColumn("period", F.expr(f"(at - pmod(at, {clock.READMISSION_WINDOW})) DIV {clock.READMISSION_WINDOW}"))
-    )
 
 
 def readmissions(events: DataFrame) -> DataFrame:
-    """The stays admitted within 30 days after another stay of the patient ended, from distinct :func:`stay_events`.
+    """The stays admitted within 30 days after another stay of the patient ended, from distinct stored events.
 
     Only the nearest discharge of another stay matters, so no pairs are formed. That is the last discharge before
     the admission or, if that one is the stay's own, the last one before its run of own discharges.
     """
-    other_discharge = "IF(discharge.encounter_id <> encounter_id, discharge.at, {})".format
+    is_discharge = F.col("is_discharge") == 1
+    follows_other_stay = F.col("last_discharge.encounter_id") != F.col("encounter_id")
+    other_discharge_at = F.when(follows_other_stay, F.col("last_discharge.at"))
     return (
-        Timelines.of(events, "patient_id", _EVENT_ORDER)
-        .scan(discharge=last_before(F.expr("IF(is_discharge = 1, struct(encounter_id, at), NULL)")))
-        .scan(before_run=last_before(F.expr(f"IF(is_discharge = 1, {other_discharge('NULL')}, NULL)")))
-        .rows.where(f"is_discharge = 0 AND at - {other_discharge('before_run')} <= {clock.READMISSION_WINDOW}")
+        Timelines.of(events, "patient_id", EVENT_ORDER)
+        .scan(last_discharge=last_before(F.when(is_discharge, F.struct("encounter_id", "at"))))
+        .scan(before_own_run=last_before(F.when(is_discharge, other_discharge_at)))
+        .rows.where(~is_discharge)
+        .where(F.col("at") - F.coalesce(other_discharge_at, "before_own_run") <= READMISSION_WINDOW)
         .groupBy(*_ALERT)
         .agg(F.min("happened_at").alias("admitted_at"))
     )
 
 
-class ReadmissionAlerts(StreamJob):
+class ReadmissionAlerts(UpdatingJob):
     """One alert per readmitted stay, with its earliest matching admission. Nothing withdraws an alert.
 
-    A batch is matched against the stored events of its own patients in the neighbouring periods only.
+    Events are stored by patient and 30-day period, and a batch is matched only against the periods next to its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = KeyedTable(spark, f"{self.folder}/events", ["patient_id", "period", *_EVENT_ORDER])
+        self.events = KeyedTable(spark, f"{self.folder}/events", ["patient_id", "period", *EVENT_ORDER])
         self.alerts = KeyedTable(spark, f"{self.folder}/alerts", _ALERT)
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        return stay_events(source).writeStream.foreachBatch(self.process)
+    def transform(self, source: DataFrame) -> DataFrame:
+        period = F.expr(f"(at - pmod(at, {READMISSION_WINDOW})) DIV {READMISSION_WINDOW}")
+        return stay_events(reports(source).withColumnRenamed("patient_nbr", "patient_id")).withColumn("period", period)
 
-    def process(self, events: DataFrame, batch_id: int) -> None:
-        events = self.events.upsert(events.distinct(), batch_id)
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        events = self.events.upsert(rows.distinct(), batch_id)
         if self.alerts.is_empty(before=batch_id):
             self.alerts.upsert(readmissions(events), batch_id)
             return
         nearby = events.selectExpr("patient_id", "explode(sequence(period - 1, period + 1)) AS period").distinct()
-        found = stash(readmissions(self.events.find(nearby, before=batch_id + 1))).rows
+        found = stash(readmissions(stash(self.events.find(nearby, before=batch_id + 1))))
         known = self.alerts.find(found.select(*_ALERT), before=batch_id).withColumnRenamed("admitted_at", "known_at")
         news = found.join(known, _ALERT, "left").where("known_at IS NULL OR admitted_at < known_at")
         self.alerts.upsert(news.drop("known_at"), batch_id)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from wardbook.operators.reshape import small_table
 from wardbook.sources import encounter_csv, text_lines
 from wardbook.storage.versions import VersionedFolder
-from wardbook.streaming.job import StreamJob
+from wardbook.streaming.job import UpdatingJob
 
 
-class CsvIngest(StreamJob):
+class CsvIngest(UpdatingJob):
     """Appends to a raw table and to the rejected lines, and keeps a ledger with one row per file.
 
     The source is :func:`wardbook.sources.text_lines.stream_text`. A batch's ledger rows are stored last, so
@@ -23,15 +23,16 @@ class CsvIngest(StreamJob):
         self.rejected = VersionedFolder(spark, f"{self.folder}/rejected_lines")
         self.ledger = VersionedFolder(spark, f"{self.folder}/ledger")
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        return source.writeStream.foreachBatch(self.process)
+    def transform(self, source: DataFrame) -> DataFrame:
+        return encounter_csv.check_lines(source)
 
-    def process(self, text: DataFrame, batch_id: int) -> None:
-        lines = text_lines.number_lines(text)
-        classified = encounter_csv.classify_lines(lines)
-        loaded = self.raw.put(encounter_csv.loaded_rows(classified), batch_id)
-        rejected = self.rejected.put(encounter_csv.rejected_lines(classified), batch_id)
-        self.ledger.put(encounter_csv.file_ledger(lines, loaded, rejected), batch_id)
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        lines = text_lines.number_lines(rows)
+        loaded = self.raw.put(encounter_csv.loaded_rows(lines), batch_id)
+        self.rejected.put(encounter_csv.rejected_lines(lines), batch_id)
+        self.ledger.put(encounter_csv.file_ledger(lines, loaded), batch_id)
 
     def read(self) -> DataFrame:
+        if not self.ledger.committed():
+            return small_table(self.spark, [], encounter_csv.LEDGER_COLUMNS)
         return self.ledger.appended()

@@ -3,27 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from wardbook.storage.scratch import short_lived_stashes
 
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Without a watermark, state outgrows the heap; so it goes to RocksDB unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+# Without a watermark, state outgrows the heap. So it goes to RocksDB, and a batch saves only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -34,8 +29,12 @@ class StreamJob(ABC):
         self.folder = folder.rstrip("/")
 
     @abstractmethod
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        """The job's transformation of the streaming ``source``, and its sink."""
+    def transform(self, source: DataFrame) -> DataFrame:
+        """The streaming rows that the job stores, from its streaming ``source``."""
+
+    @abstractmethod
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        """Where the transformed rows go."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -43,9 +42,10 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"1 minute"``; by default, work off what has arrived and stop."""
-        writer = self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_on_disk(self.spark):
-            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        writer = self.sink(self.transform(source)).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        with _defaults_for_start(self.spark, _STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Work off what has arrived, and return the stored result."""
@@ -54,16 +54,42 @@ class StreamJob(ABC):
 
 
 class AppendingJob(StreamJob):
-    """A job that only adds rows. Spark's file sink commits each batch exactly once."""
+    """A job that only adds rows, with the given ``columns``. Spark's file sink commits each batch exactly once."""
 
     columns: str
 
-    @abstractmethod
-    def rows(self, source: DataFrame) -> DataFrame:
-        """The rows to append, with the schema given by ``columns``."""
-
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        return self.rows(source).writeStream.format("parquet").option("path", f"{self.folder}/rows")
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.format("parquet").option("path", f"{self.folder}/rows")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.columns).parquet(f"{self.folder}/rows")
+
+
+class UpdatingJob(StreamJob):
+    """A job that applies each batch to its tables itself."""
+
+    output_mode = "append"
+
+    @abstractmethod
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch. Spark repeats a batch after a stop, so everything must be written under ``batch_id``."""
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_stashes(self.spark):
+                self.apply_batch(batch, batch_id)
+
+        return rows.writeStream.outputMode(self.output_mode).foreachBatch(apply_and_tidy)
+
+
+@contextmanager
+def _defaults_for_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just while a starting stream copies them."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.joins import lookup
 from wardbook.operators.ranking import latest_per_key
-from wardbook.storage.scratch import stash
 from wardbook.storage.versions import MissingTableError, VersionedFolder
 
 _BATCH = "_batch"
@@ -30,6 +29,7 @@ class KeyedTable:
         self._snapshots = VersionedFolder(spark, f"{path}/snapshots")
 
     def is_empty(self, before: int | None = None) -> bool:
+        """Whether no batch has written to the table yet."""
         return not self._changes.committed(before)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -52,8 +52,10 @@ class KeyedTable:
     def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are some or all of the key's."""
         layers = self._layers(before)
-        rows = lookup(self.spark.read.parquet(*layers), stash(wanted), wanted.columns, "left_semi")
-        return (latest_per_key(rows, self.key, [_BATCH]) if len(layers) > 1 else rows).drop(_BATCH)
+        rows = lookup(self.spark.read.parquet(*layers), wanted, wanted.columns, "left_semi")
+        if len(layers) > 1:
+            rows = latest_per_key(rows, self.key, [_BATCH])
+        return rows.drop(_BATCH)
 
     def _layers(self, before: int | None) -> list[str]:
         """The folders that make up the table, oldest first."""

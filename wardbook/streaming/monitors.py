@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wardbook.functions import clock, medications, sql
-from wardbook.models.staging import staged_flag
+from wardbook.models.staging import RAW_OUTCOME
 from wardbook.sources.feed import IS_WITHDRAWAL, reports
 from wardbook.sources.schemas import OUTCOMES
-from wardbook.storage.keyed import KeyedTable
 from wardbook.storage.versions import VersionedFolder
-from wardbook.streaming.job import AppendingJob, StreamJob
+from wardbook.streaming.job import AppendingJob, UpdatingJob
+from wardbook.streaming.keyed import KeyedTable
 
 # What the daily monitor counts among distinct messages.
 MESSAGE_COUNTS = {
@@ -20,19 +19,23 @@ MESSAGE_COUNTS = {
     "deletes": IS_WITHDRAWAL,
     "missing_encounter_id": "encounter_id IS NULL",
     "missing_patient": f"NOT {IS_WITHDRAWAL} AND patient_nbr IS NULL",
-    "bad_outcome": f"NOT {IS_WITHDRAWAL} AND NOT coalesce({sql.one_of('readmitted', OUTCOMES)}, false)",
+    "bad_outcome": f"NOT {IS_WITHDRAWAL} AND NOT {sql.equals_any('readmitted', OUTCOMES)}",
     "late_reports": f"NOT {IS_WITHDRAWAL} AND sent_at - discharged_at > INTERVAL 720 HOURS",
 }
 
+WEEKS_PER_PERIOD = 4
 
-class FeedQuality(StreamJob):
+
+class FeedQuality(UpdatingJob):
     """Per day of sending: deliveries, distinct messages, and messages that fail a source test or come late."""
 
+    output_mode = "complete"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.days = VersionedFolder(spark, f"{self.folder}/days")
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
+    def transform(self, source: DataFrame) -> DataFrame:
         day = "CAST(sent_at AS DATE) AS sent_day"
         deliveries = source.selectExpr(day, "true AS deliveries")
         messages = (
@@ -40,50 +43,50 @@ class FeedQuality(StreamJob):
             .dropDuplicates(["message_id"])
             .drop("message_id")
         )
-        counts = (
+        return (
             deliveries.unionByName(messages, allowMissingColumns=True)
             .groupBy("sent_day")
             .agg(*(F.count_if(name).alias(name) for name in ("deliveries", *MESSAGE_COUNTS)))
         )
-        return counts.writeStream.outputMode("complete").foreachBatch(self.process)
 
-    def process(self, days: DataFrame, batch_id: int) -> None:
-        self.days.put(days, batch_id)
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.days.put(rows, batch_id)
 
     def read(self) -> DataFrame:
         return self.days.current()
 
 
-class HospitalWindows(StreamJob):
+class HospitalWindows(UpdatingJob):
     """Distinct discharged and readmitted stays per hospital in four-week periods that start every Monday."""
 
-    weeks = 4
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.periods = KeyedTable(spark, f"{self.folder}/periods", ["hospital_id", "period_start"])
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
+    def transform(self, source: DataFrame) -> DataFrame:
         # A stay is seen once per period as a discharge, and once more if any of its messages says it was readmitted.
         sightings = (
             reports(source)
             .where("hospital_id IS NOT NULL AND discharged_at IS NOT NULL")
             .withColumn("week", clock.week_start("discharged_at"))
-            .withColumn("weeks_back", F.expr(f"explode(sequence(0, {self.weeks - 1}))"))
+            .withColumn("weeks_back", F.explode(F.lit(list(range(WEEKS_PER_PERIOD)))))
             .selectExpr(
-                "hospital_id", "date_sub(week, 7 * weeks_back) AS period_start", "encounter_id",
-                f"explode(sequence(0, {staged_flag('readmitted_30d_flag')})) AS as_readmission",
+                "hospital_id",
+                "date_sub(week, 7 * weeks_back) AS period_start",
+                "encounter_id",
+                f"explode(sequence(0, {RAW_OUTCOME})) AS as_readmission",
             )
             .dropDuplicates()
         )
-        counts = sightings.groupBy(*self.periods.key).agg(
-            F.expr("count_if(as_readmission = 0) AS reported_encounters"),
-            F.expr("count_if(as_readmission = 1) AS reported_readmissions"),
+        return sightings.groupBy(*self.periods.key).agg(
+            F.count_if(F.col("as_readmission") == 0).alias("reported_encounters"),
+            F.count_if(F.col("as_readmission") == 1).alias("reported_readmissions"),
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self.process)
 
-    def process(self, changed_periods: DataFrame, batch_id: int) -> None:
-        self.periods.upsert(changed_periods, batch_id)
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.periods.upsert(rows, batch_id)
 
     def read(self) -> DataFrame:
         return self.periods.read()
@@ -97,22 +100,17 @@ class DoseChanges(AppendingJob):
         " dose_direction int"
     )
 
-    def rows(self, source: DataFrame) -> DataFrame:
-        envelope = ("encounter_id", "patient_id", "sent_at")
+    def transform(self, source: DataFrame) -> DataFrame:
         return (
-            reports(source)
-            .withColumnRenamed("patient_nbr", "patient_id")
-            .selectExpr(
-                "message_id", *envelope,
-                f"{medications.drug_bits(medications.is_raised)} AS raised",
-                f"{medications.drug_bits(medications.is_lowered)} AS lowered",
-            )
-            .where("(raised | lowered) <> 0")
-            .dropDuplicates(["message_id"])
-            .selectExpr("*", medications.each_drug())
+            medications.one_row_per_drug(reports(source), keep=["message_id", "encounter_id", "patient_nbr", "sent_at"])
+            .where(medications.is_changed("dose_status"))
             .selectExpr(
-                "message_id", "medication_name", *envelope,
-                "CAST(getbit(raised, drug_bit) - getbit(lowered, drug_bit) AS INT) AS dose_direction",
+                "message_id",
+                "medication_name",
+                "encounter_id",
+                "patient_nbr AS patient_id",
+                "sent_at",
+                f"{medications.direction('dose_status')} AS dose_direction",
             )
-            .where("dose_direction <> 0")
+            .dropDuplicates(["message_id", "medication_name"])
         )

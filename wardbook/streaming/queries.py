@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.inputs import Inputs
+from wardbook.inputs import open_inputs
 from wardbook.risk import prediction
 from wardbook.sources.tables import stream_feed, table_path
 from wardbook.storage.scratch import new_folder
@@ -55,5 +55,5 @@ def stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readmission risk of every incoming stay, from a model trained on the stored history."""
     model_path = new_folder(spark, "model")
-    prediction.train(Inputs(spark, data_dir).fact, "readmitted_30d_flag").save(model_path)
+    prediction.train(open_inputs(spark, data_dir).fact).save(model_path)
     return _catch_up(scoring.RiskScores, spark, data_dir, model_path)

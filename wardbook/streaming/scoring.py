@@ -19,7 +19,7 @@ class RiskScores(AppendingJob):
         super().__init__(spark, folder)
         self.model_path = model_path
 
-    def rows(self, source: DataFrame) -> DataFrame:
+    def transform(self, source: DataFrame) -> DataFrame:
         stays = fact_from_raw(reports(source), keep=["message_id"])
         return (
             prediction.score(prediction.load(self.model_path), stays)

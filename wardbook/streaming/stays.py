@@ -7,17 +7,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wardbook.functions import rates, sql
 from wardbook.models import marts
 from wardbook.operators.joins import lookup
 from wardbook.operators.reshape import union_all
 from wardbook.sources.feed import IS_WITHDRAWAL, ISSUE_ORDER, latest_messages
-from wardbook.storage.keyed import KeyedTable
-from wardbook.storage.scratch import stash
+from wardbook.storage.scratch import stash, stash_and_measure
 from wardbook.storage.versions import VersionedFolder
-from wardbook.streaming.job import StreamJob
+from wardbook.streaming.job import UpdatingJob
+from wardbook.streaming.keyed import KeyedTable
 
 _STAY = ["encounter_id"]
 _PATIENT = ["patient_id"]
@@ -34,7 +33,7 @@ class StayChanges(NamedTuple):
         return self.added.withColumn("sign", F.lit(1)).unionByName(self.removed.withColumn("sign", F.lit(-1)))
 
 
-class StayJob(StreamJob):
+class StayJob(UpdatingJob):
     """A job that remembers the last issued message of every stay, as the given fact and envelope ``columns``.
 
     Withdrawals are remembered too, so that an older message which arrives later cannot revive the stay.
@@ -46,29 +45,29 @@ class StayJob(StreamJob):
         super().__init__(spark, folder)
         self.stays = KeyedTable(spark, f"{self.folder}/stays", _STAY)
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
+    def transform(self, source: DataFrame) -> DataFrame:
         messages = marts.fact_from_raw(source, keep=[*ISSUE_ORDER, "change_type", "hospital_id"])
-        kept = dict.fromkeys([*_STAY, *self.columns, *ISSUE_ORDER])
-        return messages.selectExpr(*kept, f"{IS_WITHDRAWAL} AS withdrawn").writeStream.foreachBatch(self.process)
+        remembered = dict.fromkeys([*_STAY, *self.columns, *ISSUE_ORDER])
+        return messages.selectExpr(*remembered, f"{IS_WITHDRAWAL} AS withdrawn")
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        self.on_changes(self._store(latest_messages(messages), batch_id), batch_id)
-
-    def on_changes(self, changes: StayChanges, batch_id: int) -> None:
-        """Update what the job derives from the stays."""
-
-    def _store(self, winners: DataFrame, batch_id: int) -> StayChanges:
+    def remember(self, messages: DataFrame, batch_id: int) -> StayChanges:
+        """Store the messages that are newer than what is known of their stays, and say what that changes."""
+        winners = latest_messages(messages)
         if self.stays.is_empty(before=batch_id):
             stored = self.stays.upsert(winners, batch_id)
-            return StayChanges(stored.where("NOT withdrawn"), stored.limit(0))
-        winners = stash(winners).rows
-        known = stash(self.stays.find(winners.select(*_STAY), before=batch_id)).rows
-        issued = F.struct(*ISSUE_ORDER)
-        newer = winners.join(known.select(*_STAY, issued.alias("known")), _STAY, "left").where(
-            F.col("known").isNull() | (issued > F.col("known"))
+            return StayChanges(added=stored.where("NOT withdrawn"), removed=stored.limit(0))
+
+        winners = stash(winners)
+        known = stash(self.stays.find(winners.select(*_STAY), before=batch_id))
+        issued, known_issued = F.struct(*ISSUE_ORDER), F.col("known_issued")
+        newer = (
+            winners.join(known.select(*_STAY, issued.alias("known_issued")), _STAY, "left")
+            .where(known_issued.isNull() | (issued > known_issued))
+            .drop("known_issued")
         )
-        stored = self.stays.upsert(newer.drop("known"), batch_id)
-        return StayChanges(stored.where("NOT withdrawn"), known.where("NOT withdrawn").join(stored, _STAY, "left_semi"))
+        stored = self.stays.upsert(newer, batch_id)
+        replaced = known.join(stored, _STAY, "left_semi")
+        return StayChanges(added=stored.where("NOT withdrawn"), removed=replaced.where("NOT withdrawn"))
 
 
 class FactUpsert(StayJob):
@@ -76,6 +75,9 @@ class FactUpsert(StayJob):
 
     columns = (*marts.FACT_COLUMNS, "message_id", "hospital_id")
 
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.remember(rows, batch_id)
+
     def read(self) -> DataFrame:
         return self.stays.read().where("NOT withdrawn").select(*self.columns)
 
@@ -83,26 +85,25 @@ class FactUpsert(StayJob):
 class CategoryRates(StayJob):
     """The figures of the nine diagnosis categories. Each batch adds its difference to the previous totals."""
 
-    columns = ("primary_diagnosis_category", "readmitted_30d_flag", "length_of_stay_days")
+    columns = (marts.CATEGORY, marts.OUTCOME, "length_of_stay_days")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.figures = VersionedFolder(spark, f"{self.folder}/figures")
 
-    def on_changes(self, changes: StayChanges, batch_id: int) -> None:
-        added = marts.category_totals(changes.added)
-        key, *sums = added.columns
-        parts = [added, marts.category_totals(changes.removed).selectExpr(key, *(f"-{name} AS {name}" for name in sums))]
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        added, removed = map(marts.category_totals, self.remember(rows, batch_id))
+        key, *counts = added.columns
+        parts = [added, removed.select(key, *((-F.col(name)).alias(name) for name in counts))]
         previous = self.figures.latest(before=batch_id)
         if previous:
-            parts.append(previous.rows.select(key, *sums))
-        totals = union_all(parts).groupBy(key).agg(*(F.sum(name).alias(name) for name in sums))
+            parts.append(previous.rows.select(key, *counts))
+        totals = union_all(parts).groupBy(key).agg(*rates.sums(*counts))
         self.figures.put(marts.describe_categories(totals, keep=["bed_days", "timed_encounters"]), batch_id)
 
     def read(self) -> DataFrame:
         return self.figures.current().select(
-            "category_name", "total_encounters", "total_readmissions_30d", "readmission_rate_30d_pct",
-            "avg_length_of_stay_days",
+            "category_name", *rates.OUTCOME_TOTALS, "readmission_rate_30d_pct", "avg_length_of_stay_days"
         )
 
 
@@ -113,61 +114,64 @@ class PatientTotals(StayJob):
     looked at again only for patients who lost their latest one.
     """
 
-    columns = ("patient_id", "readmitted_30d_flag", "high_utilizer_flag")
-
-    _COUNTS = {
-        "total_encounters": "sign",
-        "total_readmissions_30d": "sign * readmitted_30d_flag",
-        "high_utilizer_stays": "sign * high_utilizer_flag",
-    }
+    columns = ("patient_id", marts.OUTCOME, "high_utilizer_flag")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.patients = KeyedTable(spark, f"{self.folder}/patients", _PATIENT)
 
-    def on_changes(self, changes: StayChanges, batch_id: int) -> None:
-        totals = (
-            changes.signed()
-            .where("patient_id IS NOT NULL")
-            .groupBy(*_PATIENT)
-            .agg(
-                *(F.expr(f"sum({value}) AS {name}") for name, value in self._COUNTS.items()),
-                F.expr("max(IF(sign > 0, encounter_id, NULL)) AS last_encounter_id"),
-                F.expr("max(IF(sign < 0, encounter_id, NULL)) AS last_removed_id"),
-            )
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        changes = self.remember(rows, batch_id).signed().where("patient_id IS NOT NULL")
+        sign = F.col("sign")
+        totals = changes.groupBy(*_PATIENT).agg(
+            F.sum(sign).alias("total_encounters"),
+            F.sum(sign * F.col(marts.OUTCOME)).alias("total_readmissions_30d"),
+            F.sum(sign * F.col("high_utilizer_flag")).alias("high_utilizer_stays"),
+            F.max(F.when(sign > 0, F.col("encounter_id"))).alias("last_encounter_id"),
+            F.max(F.when(sign < 0, F.col("encounter_id"))).alias("last_removed_id"),
         )
         if not self.patients.is_empty(before=batch_id):
-            totals = self._add_to_stored(stash(totals).rows, batch_id)
-        rows = totals.select(
-            *_PATIENT, "total_encounters", "total_readmissions_30d",
+            totals = self._find_lost_latest(self._add_to_stored(stash(totals), batch_id), batch_id)
+        patients = totals.select(
+            *_PATIENT,
+            *rates.OUTCOME_TOTALS,
             rates.readmission_rate(),
             F.expr(sql.flag("high_utilizer_stays > 0")).alias("ever_high_utilizer_flag"),
             marts.segment("total_encounters").alias("patient_encounter_segment"),
-            "last_encounter_id", "high_utilizer_stays",
+            "last_encounter_id",
+            "high_utilizer_stays",
         )
-        self.patients.upsert(rows, batch_id)
+        self.patients.upsert(patients, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.patients.read().where("total_encounters > 0").drop("high_utilizer_stays")
 
     def _add_to_stored(self, differences: DataFrame, batch_id: int) -> DataFrame:
+        """The new totals. ``last_encounter_id`` is null where the latest stay left and no later one came."""
         stored = self.patients.find(differences.select(*_PATIENT), before=batch_id)
-        summed = stash(
-            differences.join(stored.selectExpr(*_PATIENT, "struct(*) AS old"), _PATIENT, "left").selectExpr(
-                *_PATIENT,
-                *(f"{name} + coalesce(old.{name}, 0) AS {name}" for name in self._COUNTS),
-                "greatest(last_encounter_id, IF(last_removed_id = old.last_encounter_id, NULL, old.last_encounter_id))"
-                " AS last_encounter_id",
-                "last_removed_id = old.last_encounter_id AND coalesce(last_encounter_id < last_removed_id, true)"
-                " AS lost_latest",
-            )
-        ).rows
-        unsure = stash(summed.where("lost_latest AND total_encounters > 0").select(*_PATIENT))
-        if unsure.rows.isEmpty():
-            return summed
-        latest = (
-            self.stays.read(batch_id + 1, only=lambda stays: lookup(stays.where("NOT withdrawn"), unsure, _PATIENT, "left_semi"))
-            .groupBy(*_PATIENT)
-            .agg(F.max("encounter_id").alias("found_id"))
+        old_last, added_last = F.col("old.last_encounter_id"), F.col("last_encounter_id")
+        last_id = (
+            F.when(added_last >= old_last, added_last)
+            .when(F.col("last_removed_id") == old_last, None)
+            .otherwise(F.coalesce(old_last, added_last))
+        )
+        counts = (
+            (F.col(name) + F.coalesce(F.col("old")[name], F.lit(0))).alias(name)
+            for name in (*rates.OUTCOME_TOTALS, "high_utilizer_stays")
         )
-        return summed.join(latest, _PATIENT, "left").withColumn("last_encounter_id", F.coalesce("found_id", "last_encounter_id"))
+        both = differences.join(stored.select(*_PATIENT, F.struct("*").alias("old")), _PATIENT, "left")
+        return stash(both.select(*_PATIENT, *counts, last_id.alias("last_encounter_id")))
 
-    def read(self) -> DataFrame:
-        return self.patients.read().where("total_encounters > 0").drop("high_utilizer_stays")
+    def _find_lost_latest(self, totals: DataFrame, batch_id: int) -> DataFrame:
+        """Fill in ``last_encounter_id`` from the remaining stays of the patients who lack it."""
+        unsure = stash_and_measure(totals.where("last_encounter_id IS NULL AND total_encounters > 0").select(*_PATIENT))
+        if unsure.rows.isEmpty():
+            return totals
+
+        def their_stays(stays: DataFrame) -> DataFrame:
+            return lookup(stays.where("NOT withdrawn"), unsure, _PATIENT, "left_semi")
+
+        remaining = self.stays.read(before=batch_id + 1, only=their_stays)
+        found = remaining.groupBy(*_PATIENT).agg(F.max("encounter_id").alias("found_id"))
+        last_id = F.coalesce("last_encounter_id", "found_id")
+        return totals.join(found, _PATIENT, "left").withColumn("last_encounter_id", last_id)
