@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 
 import duckdb
 import pytest
@@ -16,6 +18,7 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB session with a view for each table of a data folder."""
     connection = duckdb.connect()
     for name in TABLES:
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
@@ -28,27 +31,19 @@ def sql_rows(data_dir, text: str) -> list[tuple]:
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
-    """The rows of a result in a fixed order."""
-    return _in_order(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+    """The rows of a result in ascending order, nulls last."""
+    return _in_order(_fetch(result))
 
 
-def _in_order(rows) -> list[tuple]:
-    def key(row: tuple) -> tuple:
-        exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
-        return exact, [round(value, 9) for value in row if isinstance(value, float)]
-
-    return sorted(rows, key=key)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as bags; floating-point numbers may differ by summation order."""
-    actual, expected = _in_order(actual), _in_order(expected)
-    for got, wanted in zip(actual, expected):
-        for a, b in zip(got, wanted, strict=True):
-            both_floats = isinstance(a, float) and isinstance(b, float)
-            if not (math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if both_floats else a == b):
-                pytest.fail(f"{len(actual)} rows against {len(expected)}; first difference:\n{got}\n{wanted}")
-    assert len(actual) == len(expected)
+    actual, expected = Counter(actual), Counter(expected)
+    surplus, missing = _in_order((actual - expected).elements()), _in_order((expected - actual).elements())
+    if len(surplus) != len(missing):
+        pytest.fail(f"{len(surplus)} surplus rows such as {surplus[:2]}, {len(missing)} missing such as {missing[:2]}")
+    for got, wanted in zip(surplus, missing):
+        if not all(_is_close(*values) for values in zip(got, wanted, strict=True)):
+            pytest.fail(f"first difference:\n{got}\n{wanted}")
 
 
 def assert_matches_sql(result: DataFrame, data_dir, query: str) -> None:
@@ -56,4 +51,21 @@ def assert_matches_sql(result: DataFrame, data_dir, query: str) -> None:
     expected = connect(data_dir).sql(query)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(rows_of(result), expected.fetchall())
+    assert_same_rows(_fetch(result), expected.fetchall())
+
+
+def _fetch(result: DataFrame) -> Iterable[tuple]:
+    return zip(*(column.to_pylist() for column in result.toArrow().columns))
+
+
+def _in_order(rows: Iterable[tuple]) -> list[tuple]:
+    def key(row: tuple) -> list[tuple]:
+        return [(value is None, round(value, 9) if isinstance(value, float) else value) for value in row]
+
+    return sorted(rows, key=key)
+
+
+def _is_close(got, wanted) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+    return got == wanted

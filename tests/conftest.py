@@ -42,16 +42,26 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Make small data take the paths meant for large data: nothing is broadcast unasked, and many keys are hot."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.wardbook.hotKeyRows": "40"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
+def with_settings(spark):
+    """A function that changes session settings for the rest of the test."""
+    changed = set()
+
+    def change(settings: dict[str, str]) -> None:
+        changed.update(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def as_if_large(with_settings):
+    """Make small data take the paths meant for large data: nothing is broadcast unasked, and many keys are hot."""
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.wardbook.hotKeyRows": "40"})
+
+
 @pytest.fixture(params=["sample", "messy"])
 def data_dir(request, data_root) -> str:
     """A realistic data folder, then the messy one."""

@@ -58,8 +58,15 @@ def csv_line(row: dict, **fields: str) -> str:
     return ",".join(fields.get(name, text(row[name])) for name in schemas.ENCOUNTER)
 
 
+def write_lines(path: Path, *lines: str) -> str:
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, pa.schema([(c, _ARROW_TYPES[kind]) for c, kind in schemas.TABLES[name].items()]))
+    columns = [(column, _ARROW_TYPES[kind]) for column, kind in schemas.TABLES[name].items()]
+    return pa.Table.from_pylist(rows, pa.schema(columns))
 
 
 def frame(spark: SparkSession, rows: list[dict], name: str = "diabetic_data") -> DataFrame:
@@ -137,8 +144,7 @@ def _messy_feed(chance: random.Random, stays: list[dict]) -> list[dict]:
 
 def _messy_extract(chance: random.Random, stays: list[dict]) -> list[dict]:
     def line() -> str:
-        row = {**chance.choice([chance.choice(stays), _messy_stay(chance)])}
-        good = csv_line({name: value.replace("\n", "") if isinstance(value, str) else value for name, value in row.items()})
+        good = csv_line(chance.choice([chance.choice(stays), _messy_stay(chance)])).replace("\n", "")
         spoiled = {chance.choice(list(schemas.ENCOUNTER)): chance.choice([
             '"7"', " +7 ", "7.0", "NA", '"NULL"', "", '""', " ", '"a,""b"""', 'a"b', '"open', '"shut"x', "2147483648",
             "-2147483648", "9223372036854775808", "٧", "7\t", "0000000000000000000007",

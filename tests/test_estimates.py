@@ -18,7 +18,10 @@ from wardbook.models.staging import stg_encounters
 
 PATIENT_DIAGNOSES = """
     SELECT patient_id, icd9_code, diagnosis_category
-    FROM (SELECT patient_id, unnest([diagnosis_1_icd9, diagnosis_2_icd9, diagnosis_3_icd9]) AS icd9_code FROM @stg_encounters)
+    FROM (
+        SELECT patient_id, unnest([diagnosis_1_icd9, diagnosis_2_icd9, diagnosis_3_icd9]) AS icd9_code
+        FROM @stg_encounters
+    )
     JOIN @diagnosis_codes USING (icd9_code)
     WHERE patient_id IS NOT NULL
 """
@@ -130,5 +133,6 @@ def test_estimates_of_no_stays(spark, tmp_path):
     data_dir = made_up.write_folder(tmp_path, {})
     assert {row[2:] for row in rows_of(queries.approx_cohort_overlap(spark, data_dir))} == {(0, 0)}
     assert rows_of(queries.approx_distinct_patients(spark, data_dir)) == [("total", None, None, 0, 0)]
-    for query in (queries.approx_patient_quantiles, queries.approx_frequent_code_pairs, queries.bootstrap_rate_intervals):
-        assert rows_of(query(spark, data_dir)) == []
+    assert rows_of(queries.approx_patient_quantiles(spark, data_dir)) == []
+    assert rows_of(queries.approx_frequent_code_pairs(spark, data_dir)) == []
+    assert rows_of(queries.bootstrap_rate_intervals(spark, data_dir)) == []

@@ -14,7 +14,9 @@ from wardbook.risk import logistic, queries, validation
 
 FLAGS = ["a1c_tested_flag", "medication_changed_flag", "high_utilizer_flag", "long_stay_flag", "complex_case_flag"]
 AGE_GROUPS = ["Young", "Middle", "Elderly", "Unknown"]
-CATEGORIES = ["Circulatory", "Respiratory", "Digestive", "Diabetes", "Injury", "Musculoskeletal", "Genitourinary", "Neoplasms"]
+CATEGORIES = [
+    "Circulatory", "Respiratory", "Digestive", "Diabetes", "Injury", "Musculoskeletal", "Genitourinary", "Neoplasms",
+]
 OUTCOME = "readmitted_30d_flag"
 
 
@@ -50,7 +52,8 @@ def assert_close(result, expected: list[tuple], keys: int = 1) -> None:
     assert len(found) == len(expected)
     by_key = {row[:keys]: row[keys:] for row in expected}
     for row in found:
-        assert row[keys:] == pytest.approx(by_key[row[:keys]], rel=1e-8), row
+        wanted = [None if value is None else pytest.approx(value, rel=1e-8) for value in by_key[row[:keys]]]
+        assert list(row[keys:]) == wanted, row
 
 
 def test_odds_ratios(spark, data_dir):
@@ -137,7 +140,8 @@ def test_cross_validation_stores_the_best_model(spark, data_dir):
         for fold, test in rows.groupby(rows["patient_id"] % 5):
             training = rows.drop(test.index)
             risk = sigmoid(inputs_of(test) @ brute_fit(inputs_of(training), training[OUTCOME], penalty)[0])
-            folds.append((penalty, fold, len(training), len(test), -np.log(risk.where(test[OUTCOME] == 1, 1 - risk)).mean()))
+            loss = -np.log(risk.where(test[OUTCOME] == 1, 1 - risk)).mean()
+            folds.append((penalty, fold, len(training), len(test), loss))
         overall[penalty] = sum(fold[3] * fold[4] for fold in folds) / len(rows)
         expected += [(*fold, overall[penalty]) for fold in folds]
     assert_close(queries.model_cross_validation(spark, data_dir), expected, keys=2)
@@ -171,8 +175,10 @@ def test_models_of_no_stays(spark, tmp_path):
 
 @pytest.mark.parametrize("scale", [1, 10**4, 10**10])
 def test_the_fit_settles_for_huge_and_separable_tallies(scale):
-    cells = pd.DataFrame({"long_stay_flag": [0, 1], "stays": [100 * scale, 50 * scale], "events": [10 * scale, 50 * scale]})
+    counts = {"stays": [100 * scale, 50 * scale], "events": [10 * scale, 50 * scale]}
+    cells = pd.DataFrame({"long_stay_flag": [0, 1], **counts})
     model = logistic.fit(cells, [term for term in logistic.TERMS if term.factor in (None, "long_stay_flag")])
     inputs = logistic.design(cells, model.terms)
-    slope = inputs.T @ (cells["stays"] * logistic.probability(model.cell_log_odds(cells)) - cells["events"]) + model.coefficients
+    residuals = cells["stays"] * logistic.probability(model.cell_log_odds(cells)) - cells["events"]
+    slope = inputs.T @ residuals + model.coefficients
     np.testing.assert_allclose(slope * model.std_errors, 0, atol=1e-3)

@@ -46,14 +46,16 @@ def test_stay_risks_beat_prior_admissions(spark, data_root):
 def test_patient_risks_beat_prior_admissions(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     assert_useful(rows_of(queries.patient_readmission_risk(spark, data_dir)), sql_rows(data_dir, """
-        SELECT patient_id, min(encounter_id), max(readmitted_30d_flag), arg_min(coalesce(num_inpatient_prior_year, 0), encounter_id)
+        SELECT patient_id, min(encounter_id), max(readmitted_30d_flag),
+            arg_min(coalesce(num_inpatient_prior_year, 0), encounter_id)
         FROM @fct_encounter(settled_rows) WHERE patient_id % 5 = 0 GROUP BY ALL"""))
 
 
 def test_streamed_risks_beat_prior_admissions(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     assert_useful(rows_of(stream_risk_scores(spark, data_dir)), sql_rows(data_dir, """
-        SELECT message_id, encounter_id, if(readmitted = '<30', 1, 0), coalesce(number_inpatient, 0) FROM @stay_reports"""))
+        SELECT message_id, encounter_id, if(readmitted = '<30', 1, 0), coalesce(number_inpatient, 0)
+        FROM @stay_reports"""))
 
 
 def test_held_out_outcomes_never_change_a_risk(spark, messy_dir, tmp_path):
@@ -67,8 +69,16 @@ def test_held_out_outcomes_never_change_a_risk(spark, messy_dir, tmp_path):
     assert first and second == pytest.approx(first, abs=1e-6)
 
 
+def test_no_two_bands_share_a_feature(spark):
+    every_band = bands.training_examples(fact_from_raw(made_up.frame(spark, [])), "readmitted_30d_flag")
+    encoded = prediction.band_indicators().transform(every_band).collect()
+    slots = {slot for row in encoded for slot in row.features.indices}
+    assert len(slots) == sum(entry.band_count for entry in bands.INPUTS)
+
+
 def test_a_saved_model_scores_nulls_and_unseen_values(spark, tmp_path):
-    training = [made_up.stay(n, readmitted="<30" if n % 4 == 0 else "NO", number_inpatient=n % 4 == 0 and 5 or 0) for n in range(200)]
+    returning, staying_home = made_up.stay(1, readmitted="<30", number_inpatient=5), made_up.stay(2, number_inpatient=0)
+    training = [returning] * 50 + [staying_home] * 150
     prediction.train(fact_from_raw(made_up.frame(spark, training)), "readmitted_30d_flag").save(str(tmp_path / "model"))
     strange = [
         {**dict.fromkeys(made_up.stay(0)), "encounter_id": 1},
@@ -85,7 +95,8 @@ def brute_shapley(nodes: dict[int, shapley.Node], row: list[float]) -> list[floa
         if node.feature is None:
             return node.value
         if node.feature not in known:
-            return sum(expectation(child, known) * nodes[child].weight / node.weight for child in (node.left, node.right))
+            children = (node.left, node.right)
+            return sum(expectation(child, known) * nodes[child].weight / node.weight for child in children)
         return expectation(node.left if row[node.feature] <= node.left_when else node.right, known)
 
     count = len(row)
@@ -107,7 +118,8 @@ def test_tree_tables_match_the_definition_of_shapley_values(seed):
         if number > 6 or (number and chance.random() < 0.2):
             nodes[number] = shapley.Node(weight, chance.normal())
             return
-        nodes[number] = shapley.Node(weight, 0.0, int(chance.integers(3)), chance.random(), 2 * number + 1, 2 * number + 2)
+        feature, threshold = int(chance.integers(3)), chance.random()
+        nodes[number] = shapley.Node(weight, 0.0, feature, threshold, 2 * number + 1, 2 * number + 2)
         share = chance.uniform(0.1, 0.9)
         grow(2 * number + 1, weight * share)
         grow(2 * number + 2, weight * (1 - share))
@@ -129,15 +141,18 @@ def test_boosted_explanations_add_up_to_the_models_own_risk(spark, data_root, tm
                 F.expr("coalesce(num_inpatient_prior_year, 0) AS baseline"))
         .toArrow().to_pandas().sort_values(["encounter_id", "risk"])
     )
-    assert auc(stays["risk"].values, stays["readmitted_30d_flag"]) > auc(stays["baseline"].values, stays["readmitted_30d_flag"])
+    outcomes = stays["readmitted_30d_flag"]
+    assert auc(stays["risk"].values, outcomes) > auc(stays["baseline"].values, outcomes)
 
     found = boosting.explain(held_out, path).toArrow().to_pandas()
-    np.testing.assert_allclose(found[found["overall_rank"] == 1].sort_values(["encounter_id", "risk"])["risk"], stays["risk"])
+    one_row_per_stay = found[found["overall_rank"] == 1].sort_values(["encounter_id", "risk"])
+    np.testing.assert_allclose(one_row_per_stay["risk"], stays["risk"])
     single = found.groupby("encounter_id").filter(lambda rows: len(rows) == len(bands.INPUTS)).groupby("encounter_id")
     log_odds = single["contribution"].sum() + single["base_log_odds"].first()
     np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), single["risk"].first())
 
-    ranks = found.assign(size=found["contribution"].abs()).groupby(["overall_rank", "input"])[["size", "mean_abs_contribution"]].mean()
+    found["size"] = found["contribution"].abs()
+    ranks = found.groupby(["overall_rank", "input"])[["size", "mean_abs_contribution"]].mean()
     np.testing.assert_allclose(ranks["size"], ranks["mean_abs_contribution"])
     assert ranks["size"].is_monotonic_decreasing and ranks.index[0] == (1, "num_inpatient_prior_year")
 
@@ -145,7 +160,8 @@ def test_boosted_explanations_add_up_to_the_models_own_risk(spark, data_root, tm
 def test_clusters_are_a_good_local_optimum(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     measures = ", ".join(f"{name}::DOUBLE" for name in clustering.MEASURES)
-    patients = pd.DataFrame(sql_rows(data_dir, f"SELECT patient_id, {measures} FROM @dim_patient")).dropna().set_index(0).sort_index()
+    patients = pd.DataFrame(sql_rows(data_dir, f"SELECT patient_id, {measures} FROM @dim_patient"))
+    patients = patients.dropna().set_index(0).sort_index()
     found = queries.patient_clusters(spark, data_dir).toArrow().to_pandas().sort_values("patient_id")
     assert found["patient_id"].tolist() == patients.index.tolist()
 
@@ -159,7 +175,8 @@ def test_clusters_are_a_good_local_optimum(spark, data_root):
 
 
 def test_clusters_of_few_points_with_constant_and_missing_measures(spark):
-    stays = [made_up.stay(n, n, time_in_hospital=days) for n, days in enumerate([1, 1, 9, None])] + [made_up.stay(9, None)]
+    stays = [made_up.stay(n, n, time_in_hospital=days) for n, days in enumerate([1, 1, 9, None])]
+    stays.append(made_up.stay(9, None))
     found = rows_of(clustering.utilization_profiles(dim_patient(fact_from_raw(made_up.frame(spark, stays)))))
     assert [(patient, distance) for patient, _, distance in found] == [(0, 0.0), (1, 0.0), (2, 0.0)]
     assert found[0][1] == found[1][1] != found[2][1]

@@ -12,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 from tests import made_up
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import START, csv_line, message, stay, withdrawal
+from tests.stops import stopped_after_commits
 from wardbook import plain_sql
 from wardbook.inputs import Inputs
+from wardbook.operators.reshape import small_table
 from wardbook.risk import prediction
 from wardbook.sources.tables import stream_feed
 from wardbook.sources.text_lines import stream_text
-from wardbook.storage.versions import VersionedFolder
 from wardbook.streaming import alerts, ingest, monitors, scoring, stays
 from wardbook.streaming.keyed import KeyedTable
 
@@ -49,21 +50,8 @@ class Feed:
         return self.new_job().catch_up(stream_feed(self.spark, str(self.folder)))
 
 
-def stop_after_commit(patch, count: int) -> None:
-    """Make the job die right after it has stored something, before Spark records the batch as done."""
-    commit, done = VersionedFolder.commit, []
-
-    def commit_then_stop(*arguments):
-        commit(*arguments)
-        done.append(True)
-        if len(done) == count:
-            raise RuntimeError("stopped by the test")
-
-    patch.setattr(VersionedFolder, "commit", commit_then_stop)
-
-
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_and_restarts_change_nothing(spark, messy_dir, tmp_path, monkeypatch, name):
+def test_batches_and_restarts_change_nothing(spark, messy_dir, tmp_path, name):
     messages = pq.read_table(f"{messy_dir}/encounter_feed.parquet")
     feed = Feed(spark, tmp_path, JOBS[name])
     feed.deliver(messages[:400]).catch_up()
@@ -72,9 +60,8 @@ def test_batches_and_restarts_change_nothing(spark, messy_dir, tmp_path, monkeyp
     if name == "stream_dose_changes":
         feed.catch_up()
     else:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-            has_two_tables = name in ("stream_category_rates", "stream_patient_totals", "stream_readmission_alerts")
-            stop_after_commit(patch, 2 if has_two_tables else 1)
+        has_two_tables = name in ("stream_category_rates", "stream_patient_totals", "stream_readmission_alerts")
+        with stopped_after_commits(2 if has_two_tables else 1, StreamingQueryException):
             feed.catch_up()
 
     feed.deliver(messages[700:]).catch_up()
@@ -90,7 +77,8 @@ def test_a_late_old_message_neither_overwrites_nor_revives(spark, tmp_path):
 
 def test_patient_totals_fall_back_when_stays_leave(spark, tmp_path, as_if_large):
     feed = Feed(spark, tmp_path, stays.PatientTotals)
-    feed.deliver([message(1, 10, 1), message(2, 20, 1), message(3, 30, 1, number_inpatient=0), message(4, 40, 2)]).catch_up()
+    first = [message(1, 10, 1), message(2, 20, 1), message(3, 30, 1, number_inpatient=0), message(4, 40, 2)]
+    feed.deliver(first).catch_up()
     totals = feed.deliver([message(5, 30, 3, readmitted="<30"), withdrawal(6, 40), message(7, 5, 1)]).catch_up()
     assert rows_of(totals.select("patient_id", "total_encounters", "total_readmissions_30d", "last_encounter_id")) == [
         (1, 3, 0, 20), (3, 1, 1, 30),
@@ -107,9 +95,8 @@ def test_an_alert_needs_another_stay_and_at_most_720_hours(spark, tmp_path):
         admitted(4, 20, 2, hours=5), admitted(5, 31, 3, days=20),
     ]).catch_up()
     assert rows_of(early) == []
-    found = feed.deliver([
-        message(6, 10, 1), message(7, 20, 2), message(8, 30, 3), message(9, 31, 3, discharged_at=START + timedelta(days=9)),
-    ]).catch_up()
+    own_discharge = message(9, 31, 3, discharged_at=START + timedelta(days=9))
+    found = feed.deliver([message(6, 10, 1), message(7, 20, 2), message(8, 30, 3), own_discharge]).catch_up()
     assert rows_of(found) == [(1, 11, START + timedelta(hours=720)), (3, 31, START + timedelta(days=20))]
 
 
@@ -123,7 +110,16 @@ def test_each_message_is_scored_once(spark, messy_dir, tmp_path):
     assert 0 < first[3] == second[3] < 1
 
 
-def test_files_are_loaded_once_across_a_stop(spark, tmp_path, monkeypatch):
+def test_copies_of_a_message_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    feed = Feed(spark, tmp_path, monitors.DoseChanges).deliver([message(1, 1, None, insulin="Up")] * 500)
+    stream = feed.new_job().start(stream_feed(spark, str(feed.folder)))
+    stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
+    assert rows_of(feed.new_job().read()) == [(1, "insulin", 1, None, START + timedelta(hours=1), 1)]
+
+
+def test_files_are_loaded_once_across_a_stop(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
 
@@ -134,8 +130,7 @@ def test_files_are_loaded_once_across_a_stop(spark, tmp_path, monkeypatch):
 
     # Made-up lines, one of them deliberately corrupted.
     (landing / "a.csv").write_text("\n".join([made_up.HEADER, csv_line(stay(1)), "", '2,"open', csv_line(stay(1))]))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        stop_after_commit(patch, 1)
+    with stopped_after_commits(1, StreamingQueryException):
         catch_up()
     (landing / "b.csv").write_text(made_up.HEADER + "\n")
     job = catch_up()
@@ -147,7 +142,7 @@ def test_files_are_loaded_once_across_a_stop(spark, tmp_path, monkeypatch):
 def test_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
     table, expected, history = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2), {}, []
     for batch, keys in enumerate([(1, 2, 3), (2,), (3, 4), (1,), (4, 5)]):
-        table.upsert(spark.range(6).where(f"id IN ({', '.join(map(str, keys))})").selectExpr("id AS key", f"{batch} AS value"), batch)
+        table.upsert(small_table(spark, [(key, batch) for key in keys], "key bigint, value int"), batch)
         expected |= dict.fromkeys(keys, batch)
         history.append(sorted(expected.items()))
     assert rows_of(table.read()) == history[-1]

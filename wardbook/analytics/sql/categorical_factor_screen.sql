@@ -14,7 +14,8 @@ WITH factors AS (
 )
 SELECT factor, count(n) AS levels,
     if(levels > 1 AND sum(k) > 0 AND sum(k) < sum(n),
-        sum(pow(k - expected, 2) / nullif(expected, 0) + pow(k - expected, 2) / nullif(n - expected, 0)), NULL) AS chi_square,
+        sum(pow(k - expected, 2) / nullif(expected, 0) + pow(k - expected, 2) / nullif(n - expected, 0)),
+        NULL) AS chi_square,
     sqrt(chi_square / sum(n)) AS cramers_v
 FROM (SELECT unnest([
     'race', 'gender', 'age_group', 'payer_code', 'medical_specialty', 'admission_type_id',

@@ -6,7 +6,8 @@ WITH pairs AS (
 )
 SELECT from_category, to_category, count(*) AS stay_pairs, sum(readmitted_30d_flag)::BIGINT AS pairs_within_30d,
     count(*) FILTER (same_code) AS same_code_pairs,
-    (round(10000 * count(*) / nullif(sum(count(*)) OVER (PARTITION BY from_category), 0)) / 100)::DECIMAL(12, 2) AS transition_pct
+    (round(10000 * count(*) / nullif(sum(count(*)) OVER (PARTITION BY from_category), 0)) / 100)::DECIMAL(12, 2)
+        AS transition_pct
 FROM pairs
 WHERE to_category IS NOT NULL
 GROUP BY from_category, to_category

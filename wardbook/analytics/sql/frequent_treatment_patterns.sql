@@ -10,7 +10,8 @@ items AS (
     WHERE status IN ('Steady', 'Up', 'Down')
     UNION
     SELECT stay, readmitted, 'dx:' || diagnosis_category
-    FROM (SELECT stay, readmitted, unnest([diag_1, diag_2, diag_3]) AS icd9_code FROM stays) JOIN codes USING (icd9_code)
+    FROM (SELECT stay, readmitted, unnest([diag_1, diag_2, diag_3]) AS icd9_code FROM stays)
+        JOIN codes USING (icd9_code)
 ), held (stay, readmitted, pattern, pattern_size, last_item) AS (
     SELECT DISTINCT stay, readmitted, '', 0, '' FROM items
     UNION ALL
@@ -19,7 +20,8 @@ items AS (
     WHERE item > last_item
     QUALIFY 200 * count(*) OVER (PARTITION BY pattern, item) >= (SELECT count(*) FROM stays)
 )
-SELECT pattern, pattern_size, count(*) AS total_encounters, count(*) FILTER (readmitted = '<30') AS total_readmissions_30d
+SELECT pattern, pattern_size, count(*) AS total_encounters,
+    count(*) FILTER (readmitted = '<30') AS total_readmissions_30d
 FROM held
 WHERE pattern_size > 0
 GROUP BY ALL

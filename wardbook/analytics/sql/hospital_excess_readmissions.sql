@@ -1,6 +1,7 @@
 WITH stays AS (
     SELECT hospital_id, readmitted_30d_flag,
-        avg(readmitted_30d_flag) OVER (PARTITION BY primary_diagnosis_category, age_group, high_utilizer_flag) AS benchmark
+        avg(readmitted_30d_flag) OVER (PARTITION BY primary_diagnosis_category, age_group, high_utilizer_flag)
+            AS benchmark
     FROM @stream_fact_upsert
 ), totals AS (
     SELECT hospital_id, hospital_name, peer_group, count(benchmark) AS total_encounters,
@@ -9,6 +10,7 @@ WITH stays AS (
     GROUP BY ALL
 )
 SELECT *, observed / nullif(expected, 0) AS excess_ratio,
-    sum(observed) OVER peers / nullif(sum(expected) OVER peers, 0) AS peer_ratio, observed > expected + 1e-6 AS above_benchmark
+    sum(observed) OVER peers / nullif(sum(expected) OVER peers, 0) AS peer_ratio,
+    observed > expected + 1e-6 AS above_benchmark
 FROM totals
 WINDOW peers AS (PARTITION BY peer_group)

@@ -6,7 +6,8 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT *,
-    (round(10000 * total_readmissions_30d / nullif(total_encounters, 0)) / 100)::DECIMAL(12, 2) AS readmission_rate_30d_pct,
+    (round(10000 * total_readmissions_30d / nullif(total_encounters, 0)) / 100)::DECIMAL(12, 2)
+        AS readmission_rate_30d_pct,
     (sum(total_encounters) OVER last_year)::BIGINT AS trailing_encounters,
     (sum(total_readmissions_30d) OVER last_year)::BIGINT AS trailing_readmissions,
     (round(10000 * trailing_readmissions / nullif(trailing_encounters, 0)) / 100)::DECIMAL(12, 2) AS trailing_rate_pct

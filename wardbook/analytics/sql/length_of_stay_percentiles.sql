@@ -1,5 +1,6 @@
 WITH sorted AS (
-    SELECT primary_diagnosis_category, age_group, count(*) AS n, list(length_of_stay_days ORDER BY length_of_stay_days) AS days
+    SELECT primary_diagnosis_category, age_group, count(*) AS n,
+        list(length_of_stay_days ORDER BY length_of_stay_days) AS days
     FROM @fct_encounter
     WHERE length_of_stay_days IS NOT NULL
     GROUP BY ALL

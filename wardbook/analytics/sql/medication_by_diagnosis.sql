@@ -1,7 +1,8 @@
 WITH grid AS (
     SELECT category_name AS diagnosis_category, replace(unnest([
         'metformin', 'repaglinide', 'nateglinide', 'chlorpropamide', 'glimepiride', 'acetohexamide', 'glipizide',
-        'glyburide', 'tolbutamide', 'pioglitazone', 'rosiglitazone', 'acarbose', 'miglitol', 'troglitazone', 'tolazamide',
+        'glyburide', 'tolbutamide', 'pioglitazone', 'rosiglitazone', 'acarbose', 'miglitol', 'troglitazone',
+        'tolazamide',
         'examide', 'citoglipton', 'insulin', 'glyburide_metformin', 'glipizide_metformin',
         'glimepiride_pioglitazone', 'metformin_rosiglitazone', 'metformin_pioglitazone'
     ]), '_', '-') AS medication_name

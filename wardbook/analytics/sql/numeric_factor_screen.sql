@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT factor, value, readmitted_30d_flag AS flag,
-        rank() OVER (PARTITION BY factor ORDER BY value) + (count(*) OVER (PARTITION BY factor, value) - 1) / 2 AS midrank
+        rank() OVER (PARTITION BY factor ORDER BY value) + (count(*) OVER (PARTITION BY factor, value) - 1) / 2
+            AS midrank
     FROM @fct_encounter
     UNPIVOT (value FOR factor IN (
         age_midpoint, length_of_stay_days, num_lab_procedures, num_procedures, num_medications,

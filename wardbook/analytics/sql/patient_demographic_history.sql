@@ -1,7 +1,8 @@
 WITH runs AS (
     SELECT patient_id, race, gender, age_bracket, weight_bracket, encounter_id,
         row_number() OVER (PARTITION BY patient_id ORDER BY encounter_id)
-            - row_number() OVER (PARTITION BY patient_id, race, gender, age_bracket, weight_bracket ORDER BY encounter_id) AS run
+            - row_number() OVER (PARTITION BY patient_id, race, gender, age_bracket,
+                weight_bracket ORDER BY encounter_id) AS run
     FROM @fct_encounter(settled_rows)
 ), versions AS (
     SELECT patient_id, race, gender, age_bracket, weight_bracket, run, min(encounter_id) AS from_encounter_id,

@@ -1,5 +1,6 @@
 WITH stays AS (
-    SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY encounter_id) AS place FROM @fct_encounter(settled_rows)
+    SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY encounter_id) AS place
+        FROM @fct_encounter(settled_rows)
 )
 SELECT encounter_id, patient_id, place - 1 AS earlier_stays,
     coalesce(sum(readmitted_30d_flag) OVER earlier, 0)::BIGINT AS earlier_readmissions_30d,

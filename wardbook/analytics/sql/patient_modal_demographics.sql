@@ -3,7 +3,8 @@ modes AS (
     SELECT patient_id, attribute, value
     FROM fact UNPIVOT (value FOR attribute IN (race, gender, age_bracket))
     GROUP BY patient_id, attribute, value
-    QUALIFY row_number() OVER (PARTITION BY patient_id, attribute ORDER BY count(*) DESC, max(encounter_id) DESC, value) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY patient_id, attribute ORDER BY count(*) DESC, max(encounter_id) DESC, value) = 1
 )
 SELECT patient_id, min(encounter_id) AS first_encounter_id, max(encounter_id) AS last_encounter_id,
     max(value) FILTER (attribute = 'race') AS modal_race, max(value) FILTER (attribute = 'gender') AS modal_gender,

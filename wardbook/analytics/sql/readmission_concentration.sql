@@ -12,7 +12,8 @@ WITH ranked AS (
 SELECT *,
     (round(10000 * sum(total_encounters) OVER so_far / nullif(sum(total_encounters) OVER (), 0)) / 100)::DECIMAL(12, 2)
         AS cumulative_encounters_pct,
-    (round(10000 * sum(total_readmissions_30d) OVER so_far / nullif(sum(total_readmissions_30d) OVER (), 0)) / 100)::DECIMAL(12, 2)
+    (round(10000 * sum(total_readmissions_30d) OVER so_far
+        / nullif(sum(total_readmissions_30d) OVER (), 0)) / 100)::DECIMAL(12, 2)
         AS cumulative_readmissions_pct
 FROM groups
 WINDOW so_far AS (ORDER BY patient_percentile)

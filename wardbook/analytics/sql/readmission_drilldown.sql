@@ -6,8 +6,10 @@ SELECT coalesce(nullif(concat_ws(',',
     primary_diagnosis_category, age_group, gender, race, count(DISTINCT patient_id) AS total_patients,
     count(*) AS total_encounters,
     sum(readmitted_30d_flag)::BIGINT AS total_readmissions_30d,
-    (round(10000 * total_readmissions_30d / nullif(total_encounters, 0)) / 100)::DECIMAL(12, 2) AS readmission_rate_30d_pct,
-    (round(100 * sum(length_of_stay_days) / nullif(count(length_of_stay_days), 0)) / 100)::DECIMAL(12, 2) AS avg_length_of_stay_days
+    (round(10000 * total_readmissions_30d / nullif(total_encounters, 0)) / 100)::DECIMAL(12, 2)
+        AS readmission_rate_30d_pct,
+    (round(100 * sum(length_of_stay_days) / nullif(count(length_of_stay_days), 0)) / 100)::DECIMAL(12, 2)
+        AS avg_length_of_stay_days
 FROM @fct_encounter
 GROUP BY CUBE (primary_diagnosis_category, age_group, gender, race)
 HAVING count(*) > 0

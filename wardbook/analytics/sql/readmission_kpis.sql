@@ -7,5 +7,6 @@ SELECT count(*) AS total_encounters, count(DISTINCT patient_id) AS total_patient
     (round(10000 * sum(high_utilizer_flag) / nullif(count(*), 0)) / 100)::DECIMAL(12, 2) AS high_utilizer_pct,
     (round(10000 * sum(long_stay_flag) / nullif(count(*), 0)) / 100)::DECIMAL(12, 2) AS long_stay_pct,
     (round(10000 * sum(complex_case_flag) / nullif(count(*), 0)) / 100)::DECIMAL(12, 2) AS complex_case_pct,
-    (round(100 * sum(length_of_stay_days) / nullif(count(length_of_stay_days), 0)) / 100)::DECIMAL(12, 2) AS avg_length_of_stay_days
+    (round(100 * sum(length_of_stay_days) / nullif(count(length_of_stay_days), 0)) / 100)::DECIMAL(12, 2)
+        AS avg_length_of_stay_days
 FROM @fct_encounter

@@ -9,7 +9,8 @@ at_closing AS (
     FROM at_closing
     WHERE change_type <> 'delete' AND date_trunc('month', discharged_at) = discharge_month
     UNION ALL
-    SELECT date_trunc('month', discharged_at)::DATE, readmitted, false FROM @current_stays WHERE discharged_at IS NOT NULL
+    SELECT date_trunc('month', discharged_at)::DATE, readmitted, false
+        FROM @current_stays WHERE discharged_at IS NOT NULL
 )
 SELECT discharge_month, count(*) FILTER (is_first) AS first_encounters,
     count(*) FILTER (is_first AND readmitted = '<30') AS first_readmissions,

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from fractions import Fraction
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions import icd9, medications, rates, sql
@@ -49,36 +48,21 @@ def medication_outcomes(raw: DataFrame) -> DataFrame:
 def regimens(raw: DataFrame) -> DataFrame:
     """Per encounter id, the drugs taken and how many were raised or lowered. Rows of a repeated id are pooled."""
     takes_insulin = sql.has_bit("taken", DRUG_NAMES.index("insulin"))
-    return (
-        _stays(raw)
-        .groupBy("encounter_id")
-        .agg(
-            _pooled_drugs(medications.is_taken).alias("taken"),
-            _pooled_drugs(medications.is_raised).alias("raised"),
-            _pooled_drugs(medications.is_lowered).alias("lowered"),
-        )
-        .select(
-            "encounter_id",
-            F.expr(sql.joined_names("taken", DRUG_NAMES, "+")).alias("regimen"),
-            F.bit_count("taken").alias("drugs_taken"),
-            F.bit_count("raised").alias("drugs_raised"),
-            F.bit_count("lowered").alias("drugs_lowered"),
-            F.expr(sql.flag(takes_insulin)).alias("on_insulin_flag"),
-        )
+    return _pooled_by_id(raw).select(
+        "encounter_id",
+        F.expr(sql.joined_names("taken", DRUG_NAMES, "+")).alias("regimen"),
+        F.bit_count("taken").alias("drugs_taken"),
+        F.bit_count("raised").alias("drugs_raised"),
+        F.bit_count("lowered").alias("drugs_lowered"),
+        F.expr(sql.flag(takes_insulin)).alias("on_insulin_flag"),
     )
 
 
 def medication_by_diagnosis(raw: DataFrame) -> DataFrame:
     """Per category and drug: the encounters with the category in any position, and those taking or changing it."""
     kinds_of_encounter = (
-        _stays(raw)
-        .groupBy("encounter_id")
-        .agg(
-            F.bit_or("categories").alias("categories"),
-            _pooled_drugs(medications.is_taken).alias("taken"),
-            _pooled_drugs(medications.is_changed).alias("changed"),
-        )
-        .groupBy("categories", "taken", "changed")
+        _pooled_by_id(raw)
+        .groupBy("categories", "taken", F.expr("raised | lowered").alias("changed"))
         .agg(F.count("*").alias("encounters"))
     )
     keys = ["diagnosis_category", "medication_name"]
@@ -105,12 +89,8 @@ def medication_by_diagnosis(raw: DataFrame) -> DataFrame:
 def frequent_patterns(raw: DataFrame, min_share: Fraction = Fraction(1, 200)) -> DataFrame:
     """Every combination of prescribed drugs and diagnosis categories that ``min_share`` of the stays hold."""
     items = [*(f"drug:{name}" for name in DRUG_NAMES), *(f"dx:{name}" for name in icd9.CATEGORY_NAMES)]
-    baskets = stash(
-        _stays(raw)
-        .groupBy(F.expr(medications.drug_bits(medications.is_prescribed)).alias("drugs"), "categories")
-        .agg(*rates.outcome_totals())
-        .selectExpr(f"drugs | shiftleft(categories, {len(DRUG_NAMES)}) AS basket", *rates.OUTCOME_TOTALS)
-    )
+    basket = F.expr(f"{medications.drug_bits(medications.is_prescribed)} | shiftleft(categories, {len(DRUG_NAMES)})")
+    baskets = stash(_stays(raw).withColumn("basket", basket).groupBy("basket").agg(*rates.outcome_totals()))
     all_stays = baskets.agg(F.sum("total_encounters")).first()[0] or 0
     min_support = max(1, math.ceil(all_stays * min_share))
     return frequent_subsets(baskets, len(items), rates.OUTCOME_TOTALS, min_support).select(
@@ -127,6 +107,12 @@ def _stays(raw: DataFrame) -> DataFrame:
     )
 
 
-def _pooled_drugs(test: Callable[[str], str]) -> Column:
-    """Aggregates rows to the set of drugs whose status passes ``test`` in any of them."""
-    return F.bit_or(F.expr(medications.drug_bits(test)))
+def _pooled_by_id(raw: DataFrame) -> DataFrame:
+    """Per encounter id, the ``categories`` and the drugs ``taken``, ``raised`` and ``lowered`` in any of its rows."""
+    sets = {
+        "categories": "categories",
+        "taken": medications.drug_bits(medications.is_taken),
+        "raised": medications.drug_bits(medications.is_raised),
+        "lowered": medications.drug_bits(medications.is_lowered),
+    }
+    return _stays(raw).groupBy("encounter_id").agg(*(F.bit_or(F.expr(bits)).alias(name) for name, bits in sets.items()))

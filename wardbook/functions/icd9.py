@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from wardbook.functions import sql
 
+RootRanges = tuple[tuple[int, int], ...]
+
 
 class Category(NamedTuple):
     name: str
-    roots: tuple[tuple[int, int], ...]
+    roots: RootRanges
     range_label: str
     description: str
 
@@ -74,12 +76,17 @@ def category(code_root: str) -> str:
     return sql.first_match(ranges, OTHER)
 
 
+def group_set(codes: Iterable[str], groups: Iterable[RootRanges], rest: int | None = None) -> str:
+    """A bit set of the ``groups`` that the non-null codes fall in; a code in no group sets the bit ``rest``, if any."""
+    ranges = {1 << bit: sql.in_ranges("root", roots) for bit, roots in enumerate(groups) if roots}
+    group_bit = sql.first_match(ranges, 0 if rest is None else 1 << rest)
+    code_roots = f"transform(array_compact(array({', '.join(codes)})), code -> {root('code')})"
+    return f"aggregate({code_roots}, 0L, (bits, root) -> bits | {group_bit})"
+
+
 def category_set(codes: Iterable[str]) -> str:
     """The categories of the non-null codes as a bit set, by position in ``CATEGORIES``."""
-    ranges = {1 << bit: sql.in_ranges("root", entry.roots) for bit, entry in enumerate(CATEGORIES) if entry.roots}
-    category_bit = sql.first_match(ranges, 1 << CATEGORY_NAMES.index(OTHER))
-    roots = f"transform(array_compact(array({', '.join(codes)})), code -> {root('code')})"
-    return f"aggregate({roots}, 0L, (bits, root) -> bits | {category_bit})"
+    return group_set(codes, (entry.roots for entry in CATEGORIES), rest=CATEGORY_NAMES.index(OTHER))
 
 
 def display_order(category_name: str) -> str:

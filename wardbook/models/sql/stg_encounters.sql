@@ -6,7 +6,8 @@ SELECT encounter_id, patient_nbr AS patient_id, nullif(race, 'None') AS race, ge
     number_inpatient AS num_inpatient_prior_year, number_diagnoses AS num_diagnoses,
     diag_1 AS diagnosis_1_icd9, diag_2 AS diagnosis_2_icd9, diag_3 AS diagnosis_3_icd9,
     nullif(max_glu_serum, 'None') AS max_glucose_serum, nullif(a1cresult, 'None') AS a1c_result,
-    if(med_change = 'Ch', 1, 0) AS medication_changed_flag, if(diabetesmed = 'Yes', 1, 0) AS on_diabetes_medication_flag,
+    if(med_change = 'Ch', 1, 0) AS medication_changed_flag,
+    if(diabetesmed = 'Yes', 1, 0) AS on_diabetes_medication_flag,
     if(readmitted = '<30', 1, 0) AS readmitted_30d_flag, if(readmitted IN ('<30', '>30'), 1, 0) AS readmitted_any_flag,
     readmitted AS readmitted_raw
 FROM @diabetic_data

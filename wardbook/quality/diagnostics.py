@@ -24,7 +24,7 @@ ROW_RULES = {
     "missing_length_of_stay": "time_in_hospital IS NULL",
     "bad_outcome": f"NOT {sql.equals_any('readmitted', OUTCOMES)}",
     "bad_gender": f"NOT {sql.one_of('gender', GENDERS)}",
-    "bad_dose_status": f"exists({_DRUG_STATUSES}, status -> NOT {sql.equals_any('status', DOSE_STATUSES)})",
+    "bad_dose_status": f"size(array_except({_DRUG_STATUSES}, {sql.array(DOSE_STATUSES)})) > 0",
 }
 
 

@@ -4,6 +4,7 @@ FROM (
     UNION ALL
     SELECT 'gender', gender, encounter_id FROM @diabetic_data WHERE gender NOT IN ('Male', 'Female', 'Unknown/Invalid')
     UNION ALL
-    SELECT drug_column, dose_status, encounter_id FROM @drug_statuses WHERE dose_status NOT IN ('No', 'Steady', 'Up', 'Down')
+    SELECT drug_column, dose_status, encounter_id
+        FROM @drug_statuses WHERE dose_status NOT IN ('No', 'Steady', 'Up', 'Down')
 ) AS strays (column_name, bad_value, encounter_id)
 GROUP BY ALL

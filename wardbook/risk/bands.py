@@ -31,6 +31,10 @@ class Input(NamedTuple):
         """The name of the column with the band number."""
         return f"{self.column}_band"
 
+    @property
+    def band_count(self) -> int:
+        return len(self.conditions) + 1
+
     def select_item(self) -> str:
         highest_first = dict(reversed(list(enumerate(self.conditions, 1))))
         return f"{sql.first_match(highest_first, 0)} AS {self.band}"
@@ -73,9 +77,15 @@ def tally(stays: DataFrame, *by: str) -> DataFrame:
 def training_examples(stays: DataFrame, outcome: str) -> DataFrame:
     """The tally as rows of bands, a 0/1 ``label`` and a ``weight``.
 
-    Half a stay of each outcome is added, Jeffreys' prior, so a model exists even where only one outcome occurs.
+    Half a stay of each outcome is added, spread over all bands, so a model exists however few stays there are.
     """
+    most_bands = max(entry.band_count for entry in INPUTS)
+    prior = [
+        (*(band % entry.band_count for entry in INPUTS), label, 0.5 / most_bands)
+        for band in range(most_bands)
+        for label in (0, 1)
+    ]
     columns = ", ".join(f"{name} int" for name in (*BAND_COLUMNS, "label")) + ", weight double"
-    lowest_bands = [0] * len(BAND_COLUMNS)
-    prior = small_table(stays.sparkSession, [(*lowest_bands, label, 0.5) for label in (0, 1)], columns)
-    return stash(prior.coalesce(1).union(tally(stays, outcome)))
+    examples = small_table(stays.sparkSession, prior, columns).union(tally(stays, outcome))
+    # One sorted partition holds the bounded tally easily. It makes fits repeatable and their many passes short.
+    return stash(examples.repartition(1).sortWithinPartitions(*examples.columns))

@@ -20,12 +20,13 @@ def utilization_profiles(patients: DataFrame, clusters: int = 5, seed: int = 0)
     weighted point to k-means, which keeps its passes short and puts them in the same cluster.
     """
     measured = stash(patients.select("patient_id", *(F.col(name).cast("double") for name in MEASURES)).dropna())
-    if measured.isEmpty():
+    points = _standardize(measured)
+    distinct_points = stash(points.groupBy(*MEASURES).agg(F.count("*").alias("patients")))
+    clusters = len(distinct_points.take(clusters))
+    if clusters < 2:
         return measured.select("patient_id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
 
-    points = _standardize(measured)
     features = array_to_vector(F.array(*MEASURES))
-    distinct_points = points.groupBy(*MEASURES).agg(F.count("*").alias("patients"))
     k_means = KMeans(k=clusters, weightCol="patients", predictionCol="cluster_no", maxIter=50, tol=0.01, seed=seed)
     model = k_means.fit(distinct_points.withColumn("features", features))
 

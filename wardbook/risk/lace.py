@@ -38,8 +38,6 @@ COMORBIDITIES = {
 LENGTH_POINTS = {7: 14, 5: 7, 4: 4, 3: 3, 2: 2, 1: 1}
 RISK_BANDS = {"high": 10, "moderate": 5, "low": 0}
 
-_ROOTS = {f"root_{position}": code for position, code in DIAGNOSIS_COLUMNS.items()}
-
 
 def lace_scores(encounters: DataFrame) -> DataFrame:
     """Each staged encounter's four parts, its score from 0 to 19 and its risk band. What is unknown scores 0."""
@@ -51,8 +49,7 @@ def lace_scores(encounters: DataFrame) -> DataFrame:
         "emergency_points": F.least(F.greatest("num_emergency_prior_year", F.lit(0)), F.lit(4)),
     }
     return (
-        encounters.withColumns({root: F.expr(icd9.root(code)) for root, code in _ROOTS.items()})
-        .withColumn("comorbidity_weight", _comorbidity_weight())
+        _with_comorbidity_weight(encounters)
         .withColumns(parts)
         .withColumn("lace_score", F.expr(" + ".join(parts)))
         .withColumn("risk_band", _first_reached("lace_score", RISK_BANDS))
@@ -60,13 +57,12 @@ def lace_scores(encounters: DataFrame) -> DataFrame:
     )
 
 
-def _comorbidity_weight() -> Column:
+def _with_comorbidity_weight(encounters: DataFrame) -> DataFrame:
     """A comorbidity counts once, however many of the codes indicate it."""
-    weights = []
-    for weight, ranges in COMORBIDITIES.values():
-        is_present = " OR ".join(sql.in_ranges(root, ranges) for root in _ROOTS)
-        weights.append(f"IF({is_present}, {weight}, 0)")
-    return F.expr(" + ".join(weights))
+    weights, ranges = zip(*COMORBIDITIES.values())
+    present = F.expr(icd9.group_set(DIAGNOSIS_COLUMNS.values(), ranges))
+    total = " + ".join(f"{weight} * getbit(present, {bit})" for bit, weight in enumerate(weights))
+    return encounters.withColumn("present", present).withColumn("comorbidity_weight", F.expr(total))
 
 
 def _first_reached(value: str, thresholds: Mapping[sql.Constant, int]) -> Column:

@@ -19,8 +19,8 @@ from wardbook.risk import bands
 from wardbook.risk.validation import split_patients
 from wardbook.storage.scratch import stash
 
-# The ridge penalty is as strong as this many stays, so it fades as the data grows.
-_PRIOR_STAYS = 100
+# The ridge penalty against the summed loss. It pulls rare bands to the overall rate, and fades as the data grows.
+_PENALTY = 10
 # Enough hash slots for each of the few dozen bands to get its own.
 _SLOTS = 4_096
 
@@ -37,7 +37,9 @@ def train(stays: DataFrame, outcome: str = OUTCOME) -> PipelineModel:
     all_stays = examples.agg(F.sum("weight")).first()[0]
     banding = SQLTransformer(statement=f"SELECT *, {', '.join(bands.BAND_SELECT)} FROM __THIS__")
     encoding = band_indicators()
-    regression = LogisticRegression(weightCol="weight", regParam=_PRIOR_STAYS / all_stays, maxIter=50, tol=1e-5)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=_PENALTY / all_stays, standardization=False, maxIter=50, tol=1e-5
+    )
     return PipelineModel([banding, encoding, regression.fit(encoding.transform(examples))])
 
 

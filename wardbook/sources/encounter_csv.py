@@ -30,8 +30,8 @@ _FIELD = rf'(?:{_QUOTED_FIELD}|(?!")[^,]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 
-# Nearly all lines have 50 unquoted fields, with integers too short to overflow. They need no closer look.
-_PLAIN_FIELDS = {"string": '[^,"]*+', "int": "[0-9]{1,9}+", "bigint": "[0-9]{1,18}+"}
+# Nearly all lines have 50 sound fields whose integers are missing or too short to overflow. They need no closer look.
+_PLAIN_FIELDS = {"string": f'(?:[^,"]*+|{_QUOTED_FIELD})', "int": r"(?:[0-9]{0,9}+|\?)", "bigint": "[0-9]{0,18}+"}
 _PLAIN_LINE = r"\A" + ",".join(_PLAIN_FIELDS[kind] for kind in ENCOUNTER.values()) + r"\z"
 
 _IS_SKIPPED = "(line_no = 1 OR trim(line_text) = '')"

@@ -32,7 +32,8 @@ WITH quoted AS (
     FROM cells, integer_columns
     WHERE cell[place] IS NOT NULL AND NOT (
         regexp_full_match(cell[place], ' *[+-]?[0-9]+ *')
-        AND coalesce(try_cast(trim(cell[place], ' ') AS HUGEINT) BETWEEN -(1::HUGEINT << bits) AND (1::HUGEINT << bits) - 1, false))
+        AND coalesce(try_cast(trim(cell[place], ' ') AS HUGEINT) BETWEEN -(1::HUGEINT << bits)
+            AND (1::HUGEINT << bits) - 1, false))
     GROUP BY ALL
 )
 SELECT file_name, line_no, line_text, skipped, cell,

@@ -12,6 +12,7 @@ from wardbook.sources.schemas import OUTCOMES
 from wardbook.storage.versions import VersionedFolder
 from wardbook.streaming.job import AppendingJob, UpdatingJob
 from wardbook.streaming.keyed import KeyedTable
+from wardbook.streaming.redeliveries import first_deliveries
 
 # What the daily monitor counts among distinct messages.
 MESSAGE_COUNTS = {
@@ -38,11 +39,8 @@ class FeedQuality(UpdatingJob):
     def transform(self, source: DataFrame) -> DataFrame:
         day = "CAST(sent_at AS DATE) AS sent_day"
         deliveries = source.selectExpr(day, "true AS deliveries")
-        messages = (
-            source.selectExpr("message_id", day, *(f"{test} AS {name}" for name, test in MESSAGE_COUNTS.items()))
-            .dropDuplicates(["message_id"])
-            .drop("message_id")
-        )
+        tested = source.selectExpr("message_id", day, *(f"{test} AS {name}" for name, test in MESSAGE_COUNTS.items()))
+        messages = first_deliveries(tested, ["message_id"]).drop("message_id")
         return (
             deliveries.unionByName(messages, allowMissingColumns=True)
             .groupBy("sent_day")
@@ -78,9 +76,9 @@ class HospitalWindows(UpdatingJob):
                 "encounter_id",
                 f"explode(sequence(0, {RAW_OUTCOME})) AS as_readmission",
             )
-            .dropDuplicates()
         )
-        return sightings.groupBy(*self.periods.key).agg(
+        first_sightings = first_deliveries(sightings, sightings.columns)
+        return first_sightings.groupBy(*self.periods.key).agg(
             F.count_if(F.col("as_readmission") == 0).alias("reported_encounters"),
             F.count_if(F.col("as_readmission") == 1).alias("reported_readmissions"),
         )
@@ -101,7 +99,7 @@ class DoseChanges(AppendingJob):
     )
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return (
+        changes = (
             medications.one_row_per_drug(reports(source), keep=["message_id", "encounter_id", "patient_nbr", "sent_at"])
             .where(medications.is_changed("dose_status"))
             .selectExpr(
@@ -112,5 +110,5 @@ class DoseChanges(AppendingJob):
                 "sent_at",
                 f"{medications.direction('dose_status')} AS dose_direction",
             )
-            .dropDuplicates(["message_id", "medication_name"])
         )
+        return first_deliveries(changes, ["message_id", "medication_name"])

@@ -8,6 +8,7 @@ from wardbook.models.marts import fact_from_raw
 from wardbook.risk import prediction
 from wardbook.sources.feed import reports
 from wardbook.streaming.job import AppendingJob
+from wardbook.streaming.redeliveries import first_deliveries
 
 
 class RiskScores(AppendingJob):
@@ -21,8 +22,7 @@ class RiskScores(AppendingJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         stays = fact_from_raw(reports(source), keep=["message_id"])
-        return (
-            prediction.score(prediction.load(self.model_path), stays)
-            .selectExpr("message_id", "encounter_id", "readmitted_30d_flag AS reported_30d_flag", "risk")
-            .dropDuplicates(["message_id"])
+        scores = prediction.score(prediction.load(self.model_path), stays).selectExpr(
+            "message_id", "encounter_id", "readmitted_30d_flag AS reported_30d_flag", "risk"
         )
+        return first_deliveries(scores, ["message_id"])
