@@ -59,7 +59,8 @@ def with_settings(spark):
 @pytest.fixture
 def as_if_large(with_settings):
     """Make small data take the paths meant for large data: nothing is broadcast unasked, and many keys are hot."""
-    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.wardbook.hotKeyRows": "40"})
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.wardbook.broadcastBytes": "0"}
+    with_settings({**no_broadcasts, "spark.wardbook.hotKeyRows": "40"})
 
 
 @pytest.fixture(params=["sample", "messy"])

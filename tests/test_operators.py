@@ -48,10 +48,11 @@ def test_a_table_that_compresses_well_is_measured_at_its_true_size(spark):
     assert scratch.stash_and_measure(spark.range(1_000).selectExpr("repeat('x', 1000) AS note")).size_in_bytes > 10**6
 
 
-@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("512", 512), ("64k", 2**16), ("10MB", 10 * 2**20)])
-def test_the_broadcast_limit_is_the_sessions(spark, with_settings, setting, limit):
-    with_settings({"spark.sql.autoBroadcastJoinThreshold": setting})
-    assert joins.broadcast_limit(spark) == limit
+@pytest.mark.parametrize(("table_rows", "is_broadcast"), [(100, True), (100_000, False)])
+def test_only_a_table_within_the_limit_is_broadcast(spark, with_settings, capsys, table_rows, is_broadcast):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", joins.BROADCAST_SETTING: "100000"})
+    joins.lookup(spark.range(10), spark.range(table_rows), ["id"]).explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
 @pytest.mark.parametrize("hot_key_rows", ["40", "100000"])

@@ -125,7 +125,7 @@ def test_files_are_loaded_once_across_a_stop(spark, tmp_path):
 
     def catch_up():
         job = ingest.CsvIngest(spark, str(tmp_path / "job"))
-        job.catch_up(stream_text(spark, str(landing), files_per_batch=1))
+        job.catch_up(stream_text(spark, str(landing), bytes_per_batch=1))
         return job
 
     # Made-up lines, one of them deliberately corrupted.

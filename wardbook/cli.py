@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.catalog import QUERIES
 from wardbook.inputs import open_inputs
+from wardbook.models.staging import RAW_ENCOUNTERS
 from wardbook.plans import audit, build, end_to_end, load, refresh
 from wardbook.quality import checks, suite
 from wardbook.risk import prediction
 from wardbook.session import create_session
-from wardbook.sources import tables, text_lines
+from wardbook.sources import encounter_csv, tables, text_lines
 from wardbook.storage.versions import MissingTableError
 from wardbook.storage.warehouse import SCHEMAS, Warehouse
 from wardbook.streaming import alerts, ingest, monitors, scoring, stays
@@ -61,7 +62,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def load_command(options: Options) -> None:
     """Replace the raw tables from CSV files."""
-    _show(load.load(_warehouse(options), options.encounters, options.code_lists))
+    warehouse = _warehouse(options)
+    _show(load.load(warehouse, options.encounters, options.code_lists))
+    _show(encounter_csv.profile(warehouse.read(RAW_ENCOUNTERS)))
+    _show(warehouse.read(load.REJECTED_LINES).groupBy("reason").count())
 
 
 def import_command(options: Options) -> None:
@@ -118,14 +122,14 @@ def superseded_command(options: Options) -> None:
 
 def ingest_command(options: Options) -> None:
     """Load CSV files as they arrive in a folder, each exactly once."""
-    spark = _session(options)
-    _run_stream(ingest.CsvIngest(spark, options.folder), text_lines.stream_text(spark, options.source), options)
+    job = ingest.CsvIngest(_session(options), options.folder)
+    arriving = text_lines.stream_text(job.spark, options.source, bytes_per_batch=options.bytes_per_batch)
+    _run_stream(job, arriving, options)
 
 
 def stream_command(options: Options) -> None:
     """Keep a table current from the feed files that arrive in a folder."""
-    spark = _session(options)
-    _run_stream(FEED_JOBS[options.job](spark, options.folder), tables.stream_feed(spark, options.source), options)
+    _run_feed_stream(FEED_JOBS[options.job](_session(options), options.folder), options)
 
 
 def train_command(options: Options) -> None:
@@ -135,9 +139,7 @@ def train_command(options: Options) -> None:
 
 def score_command(options: Options) -> None:
     """Score the stays in arriving feed files with a saved model."""
-    spark = _session(options)
-    job = scoring.RiskScores(spark, options.folder, options.model)
-    _run_stream(job, tables.stream_feed(spark, options.source), options)
+    _run_feed_stream(scoring.RiskScores(_session(options), options.folder, options.model), options)
 
 
 def query_command(options: Options) -> None:
@@ -200,6 +202,7 @@ def _shared_options() -> list[argparse.ArgumentParser]:
     stream.add_argument("--source", required=True, help="the folder in which files arrive")
     stream.add_argument("--folder", required=True, help="where the job keeps its checkpoint and tables")
     stream.add_argument("--every", help='keep running, with a batch at this interval, such as "1 minute"')
+    stream.add_argument("--bytes-per-batch", type=int, help="work a backlog off in batches of about this size")
     data.add_argument("--data", required=True, help="a warehouse root, or a folder of Parquet tables")
     model.add_argument("--model", required=True, help="the folder of the saved model")
     return groups
@@ -214,6 +217,10 @@ def _warehouse(options: Options) -> Warehouse:
     return Warehouse(_session(options), options.warehouse, schemas)
 
 
+def _run_feed_stream(job: StreamJob, options: Options) -> None:
+    _run_stream(job, tables.stream_feed(job.spark, options.source, options.bytes_per_batch), options)
+
+
 def _run_stream(job: StreamJob, source: DataFrame, options: Options) -> None:
     job.start(source, options.every).awaitTermination()
     _show(job.read())

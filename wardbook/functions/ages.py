@@ -19,8 +19,10 @@ def midpoint(bracket: str) -> str:
 
 def group(bracket: str) -> str:
     """The age group of the bracket; ``Unknown`` for null and any other text."""
-    members = {
-        name: sql.one_of(bracket, (text for text, age in MIDPOINTS.items() if youngest <= age <= oldest))
+    groups = {
+        text: name
+        for text, age in MIDPOINTS.items()
         for name, (youngest, oldest) in GROUP_AGES.items()
+        if youngest <= age <= oldest
     }
-    return sql.first_match(members, UNKNOWN)
+    return sql.translate(bracket, groups, UNKNOWN)

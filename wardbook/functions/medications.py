@@ -48,7 +48,7 @@ def is_changed(status: str) -> str:
 
 def direction(status: str) -> str:
     """1 for a raised dose, -1 for a lowered one, else 0."""
-    return sql.translate(status, {RAISED: 1, LOWERED: -1}, 0)
+    return sql.first_match({1: is_raised(status), -1: is_lowered(status)}, 0)
 
 
 def one_row_per_drug(rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -57,9 +57,9 @@ def first_match(conditions: Mapping[Constant, str], otherwise: Constant = None)
 
 
 def translate(value: str, mapping: Mapping[Constant, Constant], otherwise: Constant = None) -> str:
-    """Look ``value`` up in a short fixed mapping."""
-    branches = " ".join(f"WHEN {literal(key)} THEN {literal(result)}" for key, result in mapping.items())
-    return f"CASE {value} {branches} ELSE {literal(otherwise)} END"
+    """Look ``value`` up in a short fixed mapping; null and unknown values give ``otherwise``."""
+    found = f"try_element_at(map_from_arrays({array(mapping.keys())}, {array(mapping.values())}), {value})"
+    return found if otherwise is None else f"coalesce({found}, {literal(otherwise)})"
 
 
 def in_ranges(value: str, ranges: Iterable[tuple[int, int]]) -> str:

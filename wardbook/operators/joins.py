@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +10,11 @@ from pyspark.sql import functions as F
 from wardbook.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
 from wardbook.storage.scratch import Measured, stash_and_measure
 
+BROADCAST_SETTING = "spark.wardbook.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 * 2**20
+
 _SALT = "_salt"
 _MOST_SALTS = 1_024
-_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def lookup(
@@ -26,8 +27,8 @@ def lookup(
     """Join ``rows`` to a ``table`` of any size, however skewed ``rows`` is.
 
     The table is written down and measured first; pass a ``Measured`` one to share that between lookups. Within
-    the session's broadcast threshold it is broadcast, and ``rows`` is not shuffled at all. Beyond it, both sides
-    are shuffled, and the rows of hot keys are salted over many tasks that each get a copy of their table row.
+    :func:`broadcast_limit` it is broadcast, and ``rows`` is not shuffled at all. Beyond it, both sides are
+    shuffled, and the rows of hot keys are salted over many tasks that each get a copy of their table row.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_matches``, null keys are equal.
     """
@@ -53,10 +54,8 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> D
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative when broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
-    return int(number) * 1024 ** _BYTE_UNITS.index(unit)
+    """The most bytes, uncompressed, that a table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _salt(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:

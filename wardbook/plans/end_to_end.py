@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions import rates
-from wardbook.models import marts
+from wardbook.models.marts import CATEGORY, DIM_DIAGNOSIS_CATEGORY, DIM_PATIENT, FCT_ENCOUNTER
 from wardbook.plans import audit, build, load
 from wardbook.storage import files
 from wardbook.storage.warehouse import Warehouse
@@ -52,24 +52,16 @@ def run(
 
 def summary(warehouse: Warehouse) -> DataFrame:
     """Encounters, patients and readmissions of the stored marts per diagnosis category and patient segment."""
-    per_patient = (
-        warehouse.read(marts.FCT_ENCOUNTER)
-        .groupBy("patient_id", "primary_diagnosis_category")
-        .agg(*rates.outcome_totals())
-    )
-    segments = warehouse.read(marts.DIM_PATIENT).select("patient_id", "patient_encounter_segment")
-    places = warehouse.read(marts.DIM_DIAGNOSIS_CATEGORY).selectExpr(
-        "category_name AS primary_diagnosis_category", "display_order"
-    )
-    totals = {
-        "total_encounters": F.sum("total_encounters"),
-        "total_patients": F.count("patient_id"),
-        "total_readmissions_30d": F.sum("total_readmissions_30d"),
-    }
+    per_patient = warehouse.read(FCT_ENCOUNTER).groupBy("patient_id", CATEGORY).agg(*rates.outcome_totals())
+    segments = warehouse.read(DIM_PATIENT).select("patient_id", "patient_encounter_segment")
+    nine_places = warehouse.read(DIM_DIAGNOSIS_CATEGORY).select(F.col("category_name").alias(CATEGORY), "display_order")
     return (
         per_patient.join(segments, "patient_id", "left")
-        .groupBy("primary_diagnosis_category", "patient_encounter_segment")
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .join(F.broadcast(places), "primary_diagnosis_category")
-        .select("primary_diagnosis_category", "patient_encounter_segment", "display_order", *totals)
+        .join(F.broadcast(nine_places), CATEGORY)
+        .groupBy(CATEGORY, "patient_encounter_segment", "display_order")
+        .agg(
+            F.sum("total_encounters").alias("total_encounters"),
+            F.count("patient_id").alias("total_patients"),
+            F.sum("total_readmissions_30d").alias("total_readmissions_30d"),
+        )
     )

@@ -22,7 +22,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(schemas.TABLES["encounter_feed"])).parquet(path)
 
 
-def stream_feed(spark: SparkSession, path: str, bytes_per_batch: str | None = None) -> DataFrame:
+def stream_feed(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
     """The message feed as a stream over the Parquet files that arrive in ``path``."""
     reader = spark.readStream.schema(schemas.ddl(schemas.TABLES["encounter_feed"]))
     if bytes_per_batch:

@@ -35,10 +35,10 @@ def require_text(spark: SparkSession, path: str, line_separator: str | None = No
 
 
 def stream_text(
-    spark: SparkSession, path: str, line_separator: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, path: str, line_separator: str | None = None, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Like :func:`open_text`, for files as they arrive in a folder. A batch always holds whole files."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else spark.readStream
     return _with_origin(reader.text(path, lineSep=line_separator))
 
 
