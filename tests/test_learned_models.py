@@ -69,6 +69,29 @@ def test_held_out_outcomes_never_change_a_risk(spark, messy_dir, tmp_path):
     assert first and second == pytest.approx(first, abs=1e-6)
 
 
+def test_every_held_out_patient_of_messy_data_is_scored(spark, messy_dir):
+    found = rows_of(queries.patient_readmission_risk(spark, messy_dir))
+    assert all(0 < row[-1] < 1 for row in found)
+    assert [row[:-1] for row in found] == sql_rows(messy_dir, """
+        SELECT patient_id, min(encounter_id), max(readmitted_30d_flag)
+        FROM @fct_encounter(settled_rows) WHERE patient_id % 5 = 0 GROUP BY ALL ORDER BY ALL""")
+
+
+def test_calibration_accounts_for_every_held_out_stay_of_messy_data(spark, messy_dir):
+    found = queries.risk_calibration(spark, messy_dir).toArrow().to_pandas()
+    assert [(found["total_encounters"].sum(), found["total_readmissions_30d"].sum())] == sql_rows(messy_dir, """
+        SELECT count(*), sum(readmitted_30d_flag) FROM @fct_encounter(settled_rows) WHERE patient_id % 5 = 0""")
+
+
+def test_every_row_of_messy_data_is_explained(spark, messy_dir):
+    found = queries.boosted_risk_explanations(spark, messy_dir).toArrow().to_pandas()
+    stays = found[found["overall_rank"] == 1]
+    ids = [row[0] for row in sql_rows(messy_dir, "SELECT encounter_id FROM @fct_encounter ORDER BY ALL")]
+    assert sorted(stays["encounter_id"]) == ids
+    to_explain = (np.log(stays["risk"] / (1 - stays["risk"])) - stays["base_log_odds"]).groupby(stays["encounter_id"])
+    np.testing.assert_allclose(found.groupby("encounter_id")["contribution"].sum(), to_explain.sum(), atol=1e-9)
+
+
 def test_no_two_bands_share_a_feature(spark):
     every_band = bands.training_examples(fact_from_raw(made_up.frame(spark, [])), "readmitted_30d_flag")
     encoded = prediction.band_indicators().transform(every_band).collect()

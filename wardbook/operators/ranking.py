@@ -39,16 +39,18 @@ def number_as_read(rows: DataFrame, block: str, number: str, within: Sequence[st
     count their own rows; the sizes of the earlier blocks then give each block its starting number. The counted
     rows are written down in between, because a second read could be cut into other blocks.
     """
-    counted = stash(rows.withColumn("_counter", F.monotonically_increasing_id()))
+    # Within its task a block is known by a hash, so the offsets of 800,000 blocks are still small enough to broadcast.
+    block_key = {"_task": F.spark_partition_id(), "_block": F.xxhash64(*within, block)}
+    counted = stash(rows.withColumns({**block_key, "_counter": F.monotonically_increasing_id()}))
     earlier_blocks = Window.partitionBy(*within).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("size").over(earlier_blocks), F.lit(0))
     offsets = (
-        counted.groupBy(*within, block)
+        counted.groupBy(*within, block, *block_key)
         .agg(F.count("*").alias("size"), F.min("_counter").alias("first_counter"))
-        .select(*within, block, (rows_before + 1 - F.col("first_counter")).alias("_offset"))
+        .select(*block_key, (rows_before + 1 - F.col("first_counter")).alias("_offset"))
     )
     return (
-        lookup(counted, offsets, [*within, block])
+        lookup(counted, offsets, list(block_key))
         .withColumn(number, F.col("_counter") + F.col("_offset"))
-        .drop("_counter", "_offset")
+        .drop(*block_key, "_counter", "_offset")
     )

@@ -6,6 +6,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.operators.ranking import number_as_read
+from wardbook.session import temporary_defaults
+
+# Spark counts every file as at least 4 MB when it fills tasks, which leaves all the larger extracts to the first task.
+EVEN_TASKS = {"spark.sql.files.openCostInBytes": "64k"}
 
 
 class MissingInputError(FileNotFoundError):
@@ -47,7 +51,8 @@ def number_lines(text: DataFrame) -> DataFrame:
 
     The lines are written down on the way, so columns that were added to them are computed only once.
     """
-    return number_as_read(text, "split_start", "line_no", within=["file_path"]).drop("file_path", "split_start")
+    with temporary_defaults(text.sparkSession, EVEN_TASKS):
+        return number_as_read(text, "split_start", "line_no", within=["file_path"]).drop("file_path", "split_start")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

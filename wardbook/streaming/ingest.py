@@ -17,6 +17,8 @@ class CsvIngest(UpdatingJob):
     every file in the ledger is completely loaded.
     """
 
+    default_settings = text_lines.EVEN_TASKS
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.raw = VersionedFolder(spark, f"{self.folder}/diabetic_data")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardbook.session import temporary_defaults
 from wardbook.storage.scratch import short_lived_stashes
 
 # Without a watermark, state outgrows the heap. So it goes to RocksDB, and a batch saves only what it changed.
@@ -24,6 +24,9 @@ _STATE_SETTINGS = {
 class StreamJob(ABC):
     """A stream and the tables that it keeps in ``folder``. A job on the same folder resumes where the last stopped."""
 
+    # What the stream runs with where the session has no setting of its own.
+    default_settings: Mapping[str, str] = _STATE_SETTINGS
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -44,7 +47,7 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, such as ``"1 minute"``; by default, work off what has arrived and stop."""
         writer = self.sink(self.transform(source)).option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults_for_start(self.spark, _STATE_SETTINGS):
+        with temporary_defaults(self.spark, self.default_settings):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
@@ -80,16 +83,3 @@ class UpdatingJob(StreamJob):
                 self.apply_batch(batch, batch_id)
 
         return rows.writeStream.outputMode(self.output_mode).foreachBatch(apply_and_tidy)
-
-
-@contextmanager
-def _defaults_for_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while a starting stream copies them."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
