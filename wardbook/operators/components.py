@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. The number of passes grows with
-the logarithm of the graph, not with its diameter, and no step gathers a node's neighbours in a list.
+the logarithm of the graph, not with its diameter, and no step gathers a hub's neighbours in one list or one task.
 """
 
 from __future__ import annotations
@@ -9,19 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.joins import lookup
 from wardbook.storage.scratch import stash
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to the least of the node and its neighbours."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    return lookup(edges, least, ["low"]).selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    return edges.join(least, "high").selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
+    return lookup(edges, least, ["high"]).selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -1,4 +1,4 @@
-"""Joins against a side with one row per key."""
+"""Joins against a side with one row, or a few, per key."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def lookup(
     if measured.size_in_bytes <= broadcast_limit(rows.sparkSession):
         return _join(rows, F.broadcast(measured.rows), on, how, null_matches)
 
-    hot = find_hot_keys(rows, on)
+    hot = find_hot_keys(rows, _in_common_types(rows, measured.rows, on))
     if not hot.hashes:
         return _join(rows, measured.rows, on, how, null_matches)
     salted_rows, salted_table = _salt(rows, measured.rows, hot)
@@ -58,6 +58,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _in_common_types(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> list[Column]:
+    """The keys in types that hold both sides' values. An INT and a BIGINT of equal value hash differently."""
+    common = rows.select(*on).union(table.select(*on)).schema
+    return [F.col(key).cast(field.dataType) for key, field in zip(on, common)]
+
+
 def _salt(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """Salt hot rows by their input partition: that spreads even exact copies, and a retried task repeats it."""
     salts = min(_MOST_SALTS, shuffle_partitions(rows.sparkSession))

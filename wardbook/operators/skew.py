@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 10_000
 
+_log = logging.getLogger(__name__)
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key is spread over several tasks."""
@@ -28,7 +31,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 class HotKeys(NamedTuple):
     """The heaviest values of some key columns, known by their hashes, and roughly how many rows they hold."""
 
-    columns: Sequence[str]
+    columns: Sequence[str | Column]
     hashes: list[int]
     estimated_rows: int
 
@@ -39,7 +42,7 @@ class HotKeys(NamedTuple):
         return F.xxhash64(*self.columns).isin(self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, columns: Sequence[str | Column]) -> HotKeys:
     """Estimate the hot keys from a sample of the key columns.
 
     The answer only decides how work is spread. A key that is missed or wrongly included changes no result.
@@ -47,13 +50,15 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     threshold = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     heaviest = (
-        rows.select(*columns)
+        rows.select(F.xxhash64(*columns).alias("key"))
         .sample(fraction=fraction, seed=1)
-        .groupBy(F.xxhash64(*columns).alias("key"))
+        .groupBy("key")
         .agg(F.count("*").alias("sampled"))
         .where(F.col("sampled") >= threshold * fraction)
         .orderBy(F.desc("sampled"))
         .limit(_MOST_HOT_KEYS)
         .collect()
     )
+    if len(heaviest) == _MOST_HOT_KEYS:
+        _log.warning("only the %d heaviest keys are spread; consider raising %s", _MOST_HOT_KEYS, HOT_KEY_SETTING)
     return HotKeys(columns, [row.key for row in heaviest], int(sum(row.sampled for row in heaviest) / fraction))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -44,3 +46,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails when it exists."""
     system, location = hadoop_path(spark, path)
     system.create(location, False).close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails when it exists."""
+    system, location = hadoop_path(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.session import temporary_defaults
 from wardbook.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,6 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Without dictionaries and compression, Parquet files are as large as the values in them.
 _TRUE_SIZE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false"}
 
+# Once rows are written down, nothing reads the shuffle files behind them again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _short_lived_folders: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
 
 
@@ -60,9 +64,19 @@ def stash_and_measure(rows: DataFrame) -> Measured:
     return Measured(_read_back(rows, folder), files.total_bytes(rows.sparkSession, folder))
 
 
+def stash_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stash what ``compute`` returns, and remove the stashes that it made on the way there."""
+    folder = new_folder(spark, "stash")
+    with short_lived_stashes(spark):
+        rows = compute()
+        _write(rows, folder, {})
+    _remove_later(spark, folder)
+    return _read_back(rows, folder)
+
+
 @contextmanager
 def short_lived_stashes(spark: SparkSession) -> Iterator[None]:
-    """Remove the stashes made inside the block at its end, so that a stream does not pile them up."""
+    """Remove the stashes made inside the block at its end, so that jobs and streams do not pile them up."""
     made_here: list[str] = []
     token = _short_lived_folders.set(made_here)
     try:
@@ -76,14 +90,23 @@ def short_lived_stashes(spark: SparkSession) -> Iterator[None]:
 
 def _write_down(rows: DataFrame, options: Mapping[str, str]) -> str:
     folder = new_folder(rows.sparkSession, "stash")
-    rows.write.options(**options).parquet(folder)
+    _write(rows, folder, options)
+    _remove_later(rows.sparkSession, folder)
+    return folder
+
+
+def _write(rows: DataFrame, folder: str, options: Mapping[str, str]) -> None:
+    with temporary_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.options(**options).parquet(folder)
+
+
+def _remove_later(spark: SparkSession, folder: str) -> None:
     short_lived = _short_lived_folders.get()
     if short_lived is None:
-        system, location = files.hadoop_path(rows.sparkSession, folder)
+        system, location = files.hadoop_path(spark, folder)
         system.deleteOnExit(location)
     else:
         short_lived.append(folder)
-    return folder
 
 
 def _read_back(rows: DataFrame, folder: str) -> DataFrame:
