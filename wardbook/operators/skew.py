@@ -15,7 +15,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 10_000
 
-_log = logging.getLogger(__name__)
+log = logging.getLogger(__name__)
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -60,5 +60,5 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str | Column]) -> HotKeys:
         .collect()
     )
     if len(heaviest) == _MOST_HOT_KEYS:
-        _log.warning("only the %d heaviest keys are spread; consider raising %s", _MOST_HOT_KEYS, HOT_KEY_SETTING)
+        log.warning("only the %d heaviest keys are spread; consider raising %s", _MOST_HOT_KEYS, HOT_KEY_SETTING)
     return HotKeys(columns, [row.key for row in heaviest], int(sum(row.sampled for row in heaviest) / fraction))
