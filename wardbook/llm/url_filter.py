@@ -140,11 +140,12 @@ def judge_urls(
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The rate that a beta distribution exceeds with this confidence, by Wilson's score approximation."""
-    z = NormalDist().inv_cdf(confidence)
-    mean, n = alpha / (alpha + beta), alpha + beta + 1
-    margin = z * F.sqrt(mean * (1 - mean) / n + z**2 / (4 * n * n))
-    return (mean + z**2 / (2 * n) - margin) / (1 + z**2 / n)
+    """The rate that a beta distribution exceeds with this confidence, by the Cornish-Fisher expansion."""
+    z, total = NormalDist().inv_cdf(1 - confidence), alpha + beta
+    deviation = F.sqrt(alpha * beta / (total + 1)) / total
+    deviation_times_skewness = 2 * (beta - alpha) / (total * (total + 2))
+    shift = z * deviation + (z * z - 1) / 6 * deviation_times_skewness
+    return F.greatest(alpha / total + F.least(shift, F.lit(0.0)), F.lit(0.0))
 
 
 def _with_ancestors(hosts: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def _prior_strength(counts: DataFrame) -> float:
     expected, variance = F.expr("own_n * bad_rate"), F.expr("own_n * bad_rate * (1 - bad_rate)")
     excess = (F.pow(F.col("own_bad") - expected, 2) - variance) / F.pow("own_n", 2)
     possible = variance * (F.col("own_n") - 1) / F.pow("own_n", 2)
-    correlation = counts.agg(F.try_divide(F.sum(excess), F.sum(possible))).first()[0]
+    correlation = counts.where("own_n > 1").agg(F.try_divide(F.sum(excess), F.sum(possible))).first()[0]
     if correlation is None or correlation <= 0:
         return _STRONGEST_PRIOR
     return min(max(round(1 / correlation - 1, 6), _WEAKEST_PRIOR), _STRONGEST_PRIOR)
