@@ -32,7 +32,7 @@ def maximal_repeats(texts: Sequence[str], length: int) -> set[tuple[int, frozens
                 places[text[start:end]].add((number, start))
 
     def is_diverse(where: set, shift: int) -> bool:
-        return len({texts[n][at + shift] if 0 <= at + shift < len(texts[n]) else n for n, at in where}) > 1
+        return len({texts[n][at + shift] if 0 <= at + shift < len(texts[n]) else (n, at) for n, at in where}) > 1
 
     return {
         (len(repeat), frozenset(where))

@@ -74,7 +74,8 @@ def test_a_line_in_every_document_is_scattered_without_changing_the_result(spark
 
 def test_groups_are_maximal_and_list_every_occurrence(spark):
     core, wider, long = "the part that all three have", " and two go on together", prose(0, 40).encode().hex()[:160]
-    texts = [f"1{core}{wider}2", f"3{core}{wider}4{long}", f"5{core}6", f"7{long}8{long}9"]
+    texts = [f"1{core}{wider}2", f"3{core}{wider}4{long}", f"5{core}6", f"7{long}8{long}9", "ab" * 20, "ab" * 20]
+    texts += [f"{before}{long}{after}" for before, after in ("xy", "xy", "xz", "wy")]
     found = defaultdict(set)
     for row in repeats.repeat_groups(documents(spark, enumerate(texts)), min_length=28).collect():
         found[row.repeat_id, row.length, row.n_places].add((row.doc_id, row.start))

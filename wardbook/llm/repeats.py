@@ -12,21 +12,22 @@ different contexts is replaced by whole windows.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from wardbook.llm import suffix_array
 from wardbook.llm.anchors import SHORTEST_WINDOW, find_anchors
-from wardbook.llm.batches import Batches, bytes_of, map_to_columns, map_to_rows, runs, slices
+from wardbook.llm.batches import Batches, bytes_of, map_to_columns, map_to_rows, rows_in, runs, slices
 from wardbook.llm.corpus import one_in
 from wardbook.operators.joins import lookup
 from wardbook.storage.scratch import stash, stash_only_result
@@ -67,19 +68,27 @@ def without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, crowded: int = CROWDED_CONTEXTS) -> DataFrame:
     """The maximal repeats with all their occurrences: ``repeat_id``, ``length``, ``n_places``, ``doc_id``, ``start``.
 
-    Lengths and starts count bytes. A repeat that wholly contains a more frequent one of over ``min_length`` bytes may
-    be listed as the parts on either side of it. Odd rows are treated as in :func:`remove_repeats`.
+    A repeat is maximal when its occurrences are not all preceded, nor all followed, by the same byte. It may be longer
+    than any context, so the suffixes at which one can begin are sorted and scanned once more in their full length.
+    One task sees all different continuations of a window, and the listing can be far larger than the corpus, which is
+    why removal does without it. Lengths and starts count bytes; odd rows are treated as in :func:`remove_repeats`.
     """
 
     def compute() -> DataFrame:
-        places = _candidate_places(docs, min_length, crowded)
-        columns = "seed bigint, context_hash bigint, piece int, offset int, length int"
-        members = map_to_rows(_suffix_array(places), partial(_group_members, min_length=min_length), columns, 10_000)
-        return _join_pieces(
-            lookup(places.drop("context", "anchor"), members, _CONTEXT, "inner").select(
-                F.xxhash64("seed", "piece").alias("repeat_id"), *_TEXT, F.expr("start + offset AS start"), "length"
-            )
+        spanned = _attach(_texts(docs), _spans(docs, min_length, crowded, _pieces)).where("spans IS NOT NULL")
+        spanned = stash(spanned)
+        starting = _attach(spanned, _left_diverse_starts(spanned, min_length)).where("starts IS NOT NULL")
+        columns = "doc_id bigint, start bigint, before int, window binary, suffix_hash binary, suffix binary"
+        suffixes = stash(map_to_rows(starting, partial(_whole_suffixes, min_length=min_length), columns))
+        in_order = (
+            suffixes.groupBy("window", "suffix_hash", "suffix")
+            .agg(F.count("*"), F.min("before"), F.max("before"))
+            .repartition("window")
+            .sortWithinPartitions("window", "suffix")
         )
+        groups = map_to_rows(in_order, _groups, "suffix_hash binary, repeat_id string, length bigint, n_places bigint")
+        places = lookup(suffixes.select("suffix_hash", "doc_id", "start"), groups, ["suffix_hash"], "inner")
+        return places.select("repeat_id", "length", "n_places", "doc_id", "start")
 
     return stash_only_result(docs.sparkSession, compute)
 
@@ -87,14 +96,6 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, crowded: int =
 def _with_cuts(docs: DataFrame, min_length: int, crowded: int, whole_characters: bool = False) -> DataFrame:
     """Each ``row`` of ``docs`` with its ``cut``: the removed runs and the kept bytes."""
 
-    def covered_spans() -> DataFrame:
-        places = _candidate_places(docs, min_length, crowded)
-        columns = "seed bigint, context_hash bigint, low int, high int"
-        covers = map_to_rows(_suffix_array(places), partial(_covers, min_length=min_length), columns, 10_000)
-        span = F.expr("shiftleft(CAST(start + low AS BIGINT), 32) + start + high")
-        covered = lookup(places.drop("context", "anchor"), covers, _CONTEXT, "inner")
-        return covered.groupBy(*_TEXT).agg(F.collect_set(span).alias("spans"))
-
     @F.arrow_udf("removed array<struct<start: bigint, end: bigint>>, kept binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         run = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -102,10 +103,26 @@ def _with_cuts(docs: DataFrame, min_length: int, crowded: int, whole_characters:
         return pa.array(cuts, pa.struct([("removed", pa.list_(run)), ("kept", pa.binary())]))
 
     rows = docs.select("doc_id", F.hash("text").alias("text_hash"), F.struct("*").alias("row"))
-    spanned = _attach(rows, stash_only_result(docs.sparkSession, covered_spans))
+    spanned = _attach(rows, stash_only_result(docs.sparkSession, partial(_spans, docs, min_length, crowded, _covers)))
     return spanned.select("row", cut(F.col("row.text").cast("binary"), "spans").alias("cut"))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr(
+        "CAST(doc_id AS BIGINT) AS doc_id", "hash(text) AS text_hash", "CAST(coalesce(text, '') AS BINARY) AS text"
+    )
+
+
+def _spans(docs: DataFrame, min_length: int, crowded: int, scan: Callable) -> DataFrame:
+    """Per text, the ``spans`` that ``scan`` reports for its contexts, each as start and end in the halves of a number."""
+    places = _candidate_places(docs, min_length, crowded)
+    columns = "seed bigint, context_hash bigint, low int, high int"
+    found = map_to_rows(_suffix_array(places), partial(scan, min_length=min_length), columns, 10_000)
+    span = F.expr("shiftleft(CAST(start + low AS BIGINT), 32) + start + high")
+    placed = lookup(places.drop("context", "anchor"), found, _CONTEXT, "inner")
+    return placed.groupBy(*_TEXT).agg(F.collect_set(span).alias("spans"))
+
+
 def _attach(rows: DataFrame, per_text: DataFrame) -> DataFrame:
     theirs = per_text.withColumnsRenamed({key: f"their_{key}" for key in _TEXT})
     same_text = [F.col(key).eqNullSafe(F.col(f"their_{key}")) for key in _TEXT]
@@ -116,9 +133,7 @@ def _candidate_places(docs: DataFrame, min_length: int, crowded: int) -> DataFra
     """Where each context with a repeated seed starts. Only a task's first two places of a context carry its bytes."""
     if min_length < SHORTEST_WINDOW:
         raise ValueError(f"min_length must be at least {SHORTEST_WINDOW}")
-    texts = docs.selectExpr(
-        "CAST(doc_id AS BIGINT) AS doc_id", "hash(text) AS text_hash", "CAST(coalesce(text, '') AS BINARY) AS text"
-    )
+    texts = _texts(docs)
     crowded_seeds = docs.sparkSession.sparkContext.broadcast(_crowded_seeds(texts, min_length, crowded))
     settings = {"min_length": min_length, "crowded_seeds": crowded_seeds}
 
@@ -156,27 +171,18 @@ def _suffix_array(places: DataFrame) -> DataFrame:
     return contexts.repartition("seed").sortWithinPartitions("seed", F.expr("substring(context, anchor + 1)"))
 
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Join the overlapping pieces of a long repeat: those whose places lie at the same distances from each other."""
-    pieces = stash(pieces)
-    firsts = pieces.groupBy("repeat_id").agg(F.min(F.struct(*_TEXT, "start"))["start"].alias("first"))
-    place_hash = F.xxhash64(*_TEXT, F.col("start") - F.col("first")).cast("decimal(38, 0)")
-    in_order = Window.partitionBy("layout").orderBy("first", F.desc("length"), "repeat_id")
-    reached = F.max(F.expr("first + length")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    repeats = (
-        lookup(pieces, firsts, ["repeat_id"])
-        .groupBy("repeat_id", "first", "length")
-        .agg(F.sum(place_hash).alias("layout"), F.count("*").alias("n_places"))
-        .withColumn("after_gap", F.col("first") > reached)
-        .withColumn("chain", F.count_if("after_gap").over(in_order))
-        .groupBy("layout", "chain", "n_places")
-        .agg(
-            F.min(F.struct("first", "repeat_id"))["repeat_id"].alias("repeat_id"),
-            F.expr("max(first + length) - min(first) AS length"),
-        )
+def _left_diverse_starts(spanned: DataFrame, min_length: int) -> DataFrame:
+    """Per text, the ``starts`` of pieces whose first window is not always preceded by the same byte."""
+    each_start = "explode(array_distinct(transform(spans, span -> CAST(shiftright(span, 32) AS INT)))) AS start"
+    starts = spanned.selectExpr(*_TEXT, "text", each_start).selectExpr(
+        *_TEXT,
+        "start",
+        f"xxhash64(substring(text, start + 1, {min_length})) AS window",
+        f"IF(start > 0, crc32(substring(text, start, 1)), {suffix_array.TEXT_START}) AS before",
     )
-    whole = lookup(pieces.drop("length"), repeats.drop("layout", "chain"), ["repeat_id"], "inner")
-    return whole.select("repeat_id", "length", "n_places", "doc_id", "start")
+    is_diverse = F.expr(f"min(before) < max(before) OR min(before) = {suffix_array.TEXT_START} AS is_diverse")
+    diverse = starts.groupBy("window").agg(is_diverse).where("is_diverse")
+    return lookup(starts, diverse, ["window"], "left_semi").groupBy(*_TEXT).agg(F.collect_set("start").alias("starts"))
 
 
 def _hashes(contexts: list[bytes]) -> np.ndarray:
@@ -226,11 +232,14 @@ def _scan(batches: Batches, min_length: int) -> Iterator[tuple[list[tuple], Iter
         yield bucket, suffix_array.maximal_repeats(suffixes, before, min_length)
 
 
-def _group_members(batches: Batches, min_length: int) -> Iterator[tuple]:
+def _pieces(batches: Batches, min_length: int) -> Iterator[tuple]:
+    """Each start of a repeat in a context, with the end of the longest one from there."""
     for bucket, repeats in _scan(batches, min_length):
-        for piece, (left, right, ranks) in enumerate(repeats):
-            for seed, context_hash, _, anchor in {bucket[rank] for rank in ranks}:
-                yield seed, context_hash, piece, anchor - left, left + right
+        ends: dict[tuple, int] = {}
+        for left, right, ranks in repeats:
+            for seed, context_hash, _, anchor in map(bucket.__getitem__, ranks):
+                ends.setdefault((seed, context_hash, anchor - left), anchor + right)
+        yield from ((*start, end) for start, end in ends.items())
 
 
 def _covers(batches: Batches, min_length: int) -> Iterator[tuple]:
@@ -245,8 +254,32 @@ def _covers(batches: Batches, min_length: int) -> Iterator[tuple]:
             yield seed, context_hash, anchor - left, anchor + right
 
 
+def _whole_suffixes(batches: Batches, min_length: int) -> Iterator[tuple]:
+    """The suffix at each start, up to the end of the repeated run that it lies in."""
+    for doc_id, _, text, spans, starts in rows_in(batches):
+        _, run_ends = _merged(*np.divmod(np.sort(spans), 2**32))
+        for start in starts:
+            suffix = text[start : run_ends[bisect(run_ends, start)]]
+            before = text[start - 1] if start else suffix_array.TEXT_START
+            yield doc_id, start, before, xxh3_128_digest(suffix[:min_length]), xxh3_128_digest(suffix), suffix
+
+
+def _groups(batches: Batches) -> Iterator[tuple]:
+    for bucket in runs(batches, key_columns=1):
+        (window, *_), hashes, suffixes, counts, *before = zip(*bucket)
+        for number, (length, ranks) in enumerate(suffix_array.left_diverse_intervals(suffixes, counts, *before)):
+            n_places = sum(counts[ranks])
+            yield from ((suffix_hash, f"{window.hex()}-{number}", length, n_places) for suffix_hash in hashes[ranks])
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:
+    """The starts and ends of the runs that spans, sorted by start, cover together."""
+    ends = np.maximum.accumulate(ends)
+    is_gap = starts[1:] > ends[:-1]
+    return starts[np.append(True, is_gap)].tolist(), ends[np.append(is_gap, True)].tolist()
+
+
 def _cut(text: bytes, spans: pa.Array | None, whole_characters: bool) -> tuple[list[tuple[int, int]], bytes]:
-    """Merge spans, each packed as start and end in the halves of a number, and cut the runs out of ``text``."""
     if spans is None:
         return [], text
     starts, ends = np.divmod(np.sort(spans.to_numpy()), 2**32)
@@ -255,7 +288,5 @@ def _cut(text: bytes, spans: pa.Array | None, whole_characters: bool) -> tuple[l
         is_border[0] = True
         borders = np.flatnonzero(is_border)
         starts, ends = borders[np.searchsorted(borders, starts, "right") - 1], borders[np.searchsorted(borders, ends)]
-    ends = np.maximum.accumulate(ends)
-    is_gap = starts[1:] > ends[:-1]
-    starts, ends = starts[np.append(True, is_gap)].tolist(), ends[np.append(is_gap, True)].tolist()
+    starts, ends = _merged(starts, ends)
     return list(zip(starts, ends)), b"".join(text[low:high] for low, high in zip([0, *ends], [*starts, len(text)]))

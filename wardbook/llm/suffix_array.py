@@ -1,4 +1,4 @@
-"""Maximal repeats in one bucket of a sorted sparse suffix array.
+"""Maximal repeats in one bucket of a sorted suffix array.
 
 See Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suffix arrays", 2004.
 """
@@ -8,6 +8,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+# What precedes the first byte of a text. It differs from everything, the start of any other text included.
+TEXT_START = -1
+
 
 class Repeat(NamedTuple):
     """Suffixes, by rank, that all agree in ``left`` bytes before their start and ``right`` bytes from it on."""
@@ -60,3 +63,19 @@ def maximal_repeats(suffixes: Sequence[bytes], before: Sequence[bytes], min_leng
                 # Members that all lie in one child interval were reported there, with a longer right side.
                 if min(shared[min(ranks) : max(ranks)]) == right:
                     yield Repeat(left, right, ranks)
+
+
+def left_diverse_intervals(
+    suffixes: Sequence[bytes], counts: Sequence[int], least_before: Sequence[int], greatest_before: Sequence[int]
+) -> Iterator[tuple[int, slice]]:
+    """The length and the ranks of each maximal repeat that begins where distinct, sorted ``suffixes`` do.
+
+    Each suffix comes with how often it occurs, and with the least and the greatest byte before those occurrences.
+    """
+    ranks = [rank for rank, count in enumerate(counts) for _ in range(min(count, 2))]
+    entries = [suffixes[rank] for rank in ranks]
+    for length, first, beyond in prefix_intervals(list(map(common_prefix, entries, entries[1:]))):
+        members = slice(ranks[first], ranks[beyond - 1] + 1)
+        least = min(least_before[members])
+        if least == TEXT_START or least < max(greatest_before[members]):
+            yield length, members
