@@ -159,7 +159,7 @@ def test_boosted_explanations_add_up_to_the_models_own_risk(spark, data_root, tm
     boosting.train(fact.where("patient_id % 5 <> 0")).save(path)
     held_out = fact.where("patient_id % 5 = 0")
     stays = (
-        GBTClassificationModel.load(path).transform(boosting.with_features(bands.with_bands(held_out)))
+        GBTClassificationModel.load(path).transform(boosting.with_features(held_out))
         .select("encounter_id", vector_to_array("probability")[1].alias("risk"), "readmitted_30d_flag",
                 F.expr("coalesce(num_inpatient_prior_year, 0) AS baseline"))
         .toArrow().to_pandas().sort_values(["encounter_id", "risk"])
@@ -170,7 +170,7 @@ def test_boosted_explanations_add_up_to_the_models_own_risk(spark, data_root, tm
     found = boosting.explain(held_out, path).toArrow().to_pandas()
     one_row_per_stay = found[found["overall_rank"] == 1].sort_values(["encounter_id", "risk"])
     np.testing.assert_allclose(one_row_per_stay["risk"], stays["risk"])
-    single = found.groupby("encounter_id").filter(lambda rows: len(rows) == len(bands.INPUTS)).groupby("encounter_id")
+    single = found.groupby("encounter_id").filter(lambda rows: len(rows) == len(boosting.INPUTS)).groupby("encounter_id")
     log_odds = single["contribution"].sum() + single["base_log_odds"].first()
     np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), single["risk"].first())
 
@@ -180,6 +180,16 @@ def test_boosted_explanations_add_up_to_the_models_own_risk(spark, data_root, tm
     assert ranks["size"].is_monotonic_decreasing and ranks.index[0] == (1, "num_inpatient_prior_year")
 
 
+def test_boosting_finds_a_planted_effect_from_a_bounded_sample(spark, tmp_path):
+    stays = [made_up.stay(n, num_medications=5 + n % 2, readmitted="<30" if n % 2 else "NO") for n in range(2_000)]
+    fact, path = fact_from_raw(made_up.frame(spark, stays)), str(tmp_path / "model")
+    boosting.train(fact, trees=6, max_training_stays=500).save(path)
+    first = boosting.explain(fact, path).where("overall_rank = 1").select("input", "input_value", "risk").distinct()
+    (*low, low_risk), (*high, high_risk) = rows_of(first)
+    assert (low, high) == (["num_medications", "5"], ["num_medications", "6"])
+    assert low_risk < 0.1 and high_risk > 0.9
+
+
 def test_clusters_are_a_good_local_optimum(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     measures = ", ".join(f"{name}::DOUBLE" for name in clustering.MEASURES)

@@ -1,4 +1,4 @@
-"""The inputs of the predictive models, each reduced to a few bands.
+"""The inputs of the risk scores, each reduced to a few bands.
 
 The bands have about 100,000 combinations. One pass tallies the stays in each, and Spark ML then iterates over that
 weighted tally. Every stay counts in the fit, but its cost does not grow with their number.
@@ -24,7 +24,6 @@ class Input(NamedTuple):
 
     column: str
     conditions: tuple[str, ...]
-    is_ordered: bool
 
     @property
     def band(self) -> str:
@@ -41,11 +40,11 @@ class Input(NamedTuple):
 
 
 def _steps(column: str, *lowest_values: int) -> Input:
-    return Input(column, tuple(f"{column} >= {value}" for value in lowest_values), is_ordered=True)
+    return Input(column, tuple(f"{column} >= {value}" for value in lowest_values))
 
 
 def _groups(column: str, groups: Iterable[Iterable[sql.Constant]]) -> Input:
-    return Input(column, tuple(sql.one_of(column, values) for values in groups), is_ordered=False)
+    return Input(column, tuple(sql.one_of(column, values) for values in groups))
 
 
 INPUTS = (
