@@ -38,6 +38,15 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how, null_match
     assert rows_of(joins.lookup(rows, table, ["key"], how, null_matches)) == rows_of(plain)
 
 
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "int")])
+@pytest.mark.parametrize(("broadcast_bytes", "hot_key_rows"), [("100000", "40"), ("0", "100000"), ("0", "40")])
+def test_keys_of_unequal_types_match_on_every_path(spark, with_settings, types, broadcast_bytes, hot_key_rows):
+    with_settings({joins.BROADCAST_SETTING: broadcast_bytes, "spark.wardbook.hotKeyRows": hot_key_rows})
+    rows = spark.range(0, 1_000, 1, 4).selectExpr(f"CAST(IF(id < 900, 7, id) AS {types[0]}) AS key")
+    table = spark.range(950).selectExpr(f"CAST(id AS {types[1]}) AS key")
+    assert rows_of(joins.lookup(rows, table, ["key"], "inner")) == [(7,)] * 900 + [(key,) for key in range(900, 950)]
+
+
 def test_a_lookup_spreads_a_hot_key(spark, as_if_large, with_settings):
     with_settings(NO_COALESCING)
     rows = spark.range(0, 800, 1, 8).selectExpr("IF(id < 799, 7, id) AS key")
@@ -114,6 +123,14 @@ def test_only_stashes_made_in_the_block_are_removed(spark):
     assert lasting.count() == 3
 
 
+def test_a_result_outlives_the_stashes_that_led_to_it(spark):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    result = scratch.stash_only_result(spark, lambda: scratch.stash(spark.range(5)).where("id > 2"))
+    assert len(set(shared.iterdir()) - before) == 1
+    assert rows_of(result) == [(3,), (4,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

@@ -3,7 +3,7 @@
 A plain window sorts all rows of a key in one task, which stalls on a patient number that a registration desk
 gives to every unidentified patient. Here the rows of such hot keys are range-partitioned into consecutive
 stretches. Windows run per stretch, and a one-row summary of each stretch carries the running values across the
-cuts. Other keys form a single stretch and cost exactly one window.
+cuts. All other keys are kept apart and cost exactly one window.
 
     Timelines.of(stays, "patient_id", ["encounter_id"]).scan(earlier_days=sum_before(F.col("days"))).rows
 """
@@ -21,7 +21,6 @@ from wardbook.operators.skew import HotKeys, find_hot_keys, hot_key_rows, shuffl
 from wardbook.storage.scratch import stash
 
 _STRETCH = "_stretch"
-_UNCUT = -1
 
 # Stretches reach their tasks by hash, so there are several per task to even out the load.
 _STRETCHES_PER_TASK = 4
@@ -77,7 +76,8 @@ def first_after(value: Column) -> Running:
 class Timelines:
     """Rows grouped by a non-null ``key`` and sorted by ``order``, which is non-null and unique within a key."""
 
-    _rows: DataFrame
+    _ordinary: DataFrame
+    _stretches: DataFrame | None
     key: str
     order: Sequence[str]
 
@@ -89,30 +89,29 @@ class Timelines:
         the one they are derived from. Hot keys are then looked for there, and ``rows`` is computed only once.
         """
         hot = find_hot_keys(rows if outline is None else outline, [key])
-        if hot.hashes:
-            rows = _cut_into_stretches(rows if outline is None else stash(rows), hot, order)
-        return cls(rows, key, order)
+        if not hot.hashes:
+            return cls(rows, None, key, order)
+        rows = rows if outline is None else stash(rows)
+        return cls(rows.where(~hot.is_hot()), _cut_into_stretches(rows, hot, order), key, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_STRETCH)
+        return self._ordinary if self._stretches is None else self._ordinary.unionByName(self._stretches.drop(_STRETCH))
 
     def scan(self, **columns: Running) -> Timelines:
         """Add running columns. They may use the columns of earlier scans, and share their shuffle."""
-        if _STRETCH in self._rows.columns:
-            return replace(self, _rows=self._scan_stretches(columns))
         values = {
             name: running.combine(running.over(running.value, [self.key], self.order))
             for name, running in columns.items()
         }
-        return replace(self, _rows=self._rows.withColumns(values))
+        stretches = None if self._stretches is None else self._scan_stretches(columns)
+        return replace(self, _ordinary=self._ordinary.withColumns(values), _stretches=stretches)
 
     def _scan_stretches(self, columns: Mapping[str, Running]) -> DataFrame:
-        stretch = [self.key, _STRETCH]
-        summaries = (
-            self._rows.where(F.col(_STRETCH) != _UNCUT)
-            .groupBy(*stretch)
-            .agg(*(running.summary(self.order).alias(name) for name, running in columns.items()))
+        """The rows are used twice, and Spark picks the cuts from a sample, so they are written down first."""
+        rows, stretch = stash(self._stretches), [self.key, _STRETCH]
+        summaries = rows.groupBy(*stretch).agg(
+            *(running.summary(self.order).alias(name) for name, running in columns.items())
         )
         beyond = (running.over(F.col(name), [self.key], [_STRETCH]).alias(name) for name, running in columns.items())
         carried = summaries.select(*stretch, F.struct(*beyond).alias("_carried"))
@@ -120,13 +119,12 @@ class Timelines:
             name: running.combine(running.over(running.value, stretch, self.order), F.col("_carried")[name])
             for name, running in columns.items()
         }
-        return self._rows.join(carried, stretch, "left").withColumns(values).drop("_carried")
+        return rows.join(carried, stretch, "left").withColumns(values).drop("_carried")
 
 
 def _cut_into_stretches(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Spark picks the cuts from a sample, so the cut rows are written down to keep every later step on the same."""
+    """The rows of the hot keys, each with the number of its stretch."""
     spark = rows.sparkSession
     tasks = min(shuffle_partitions(spark), math.ceil(hot.estimated_rows / hot_key_rows(spark)))
     ranges = rows.where(hot.is_hot()).repartitionByRange(tasks * _STRETCHES_PER_TASK, *hot.columns, *order)
-    cut = stash(ranges.withColumn(_STRETCH, F.spark_partition_id()))
-    return rows.where(~hot.is_hot()).withColumn(_STRETCH, F.lit(_UNCUT)).unionByName(cut)
+    return ranges.withColumn(_STRETCH, F.spark_partition_id())
