@@ -6,6 +6,7 @@ import gzip
 import logging
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests import made_up
@@ -14,6 +15,7 @@ from tests.made_up import HEADER, csv_line, stay, write_lines
 from tests.stops import stopped_after_commits
 from wardbook.models.staging import RAW_ENCOUNTERS
 from wardbook.plans import load
+from wardbook.plans.load_by_header import load_by_header
 from wardbook.sources import encounter_csv, schemas, text_lines
 from wardbook.storage.warehouse import Warehouse
 
@@ -84,7 +86,57 @@ def test_rejected_lines_are_kept_and_a_strange_header_is_reported(warehouse, tmp
     with caplog.at_level(logging.WARNING):
         assert rows_of(load.load(warehouse, str(tmp_path / "in"))) == [("raw.diabetic_data", 1)]
     assert rows_of(warehouse.read(load.REJECTED_LINES)) == [("a.csv", 3, "footer", "bad_integer", "encounter_id")]
-    assert "1 files" in caplog.text
+    assert "b.csv do not start with the expected header" in caplog.text
+
+
+def test_a_read_that_is_cut_differently_fails_instead_of_misnumbering(spark, tmp_path, with_settings):
+    lines = text_lines.number_lines(text_lines.require_text(spark, write_lines(tmp_path / "a.txt", *["line"] * 2_000)))
+    with_settings({"spark.sql.files.maxPartitionBytes": "3000"})
+    with pytest.raises(SparkRuntimeException, match="other splits"):
+        lines.collect()
+
+
+@pytest.mark.parametrize(("name", "pattern"), [("_b.csv", ""), (".b.csv", "*.csv"), ("_b.csv", "_b.csv")])
+def test_an_extract_that_spark_would_pass_over_stops_the_load(warehouse, tmp_path, name, pattern):
+    for each in ("a.csv", "_SUCCESS", ".c.csv.crc"):
+        write_lines(tmp_path / "in" / each, HEADER, csv_line(stay(1)))
+    assert text_lines.require_text(warehouse.spark, str(tmp_path / "in")).count() == 2
+    write_lines(tmp_path / "in" / name, HEADER, csv_line(stay(2)))
+    with pytest.raises(text_lines.UnusableInputError, match=name):
+        load.load(warehouse, str(tmp_path / "in" / pattern))
+    assert not warehouse.exists(RAW_ENCOUNTERS)
+
+
+def test_reordered_columns_are_refused_by_position_and_mapped_by_header(warehouse, tmp_path, caplog):
+    def backwards(line: str) -> str:
+        return ",".join(reversed(line.split(",")))
+
+    first, second = stay(1, 10, race="Other"), stay(2, 10, med_change="Ch")
+    write_lines(tmp_path / "in" / "short.csv", HEADER.replace("gender", " gender"), csv_line(stay(3)))
+    write_lines(
+        tmp_path / "in" / "turned.csv",
+        f'note,{backwards(HEADER).upper()},"race"',
+        f"x,{backwards(csv_line(first))},ignored",
+        f"x,{backwards(csv_line(second))}",
+        f"x,{backwards(csv_line(first))},one,too many",
+        f"x,{backwards(csv_line(first, patient_nbr='ten'))}",
+    )
+    with pytest.raises(text_lines.UnusableInputError, match="turned.csv"):
+        load.load_encounters(warehouse, str(tmp_path / "in"))
+    assert not warehouse.exists(RAW_ENCOUNTERS)
+
+    with caplog.at_level(logging.WARNING):
+        report = load_by_header(warehouse, str(tmp_path / "in"))
+    assert "short.csv is refused: its header lacks gender" in caplog.text
+    stored = rows_of(warehouse.read(RAW_ENCOUNTERS))
+    assert stored == [("turned.csv", 2, *first.values()), ("turned.csv", 3, *second.values())]
+    assert rows_of(warehouse.read(load.REJECTED_LINES).select("line_no", "reason", "bad_column")) == [
+        (4, "too_many_fields", None), (5, "bad_integer", "patient_nbr"),
+    ]
+    assert rows_of(report.where("column_name IN ('race', 'gender')")) == [
+        ("short.csv", "gender", None, False, 0, 0), ("short.csv", "race", 3, False, 0, 0),
+        ("turned.csv", "gender", 48, True, 2, 1), ("turned.csv", "race", 49, True, 2, 2),
+    ]
 
 
 def test_missing_encounter_files_fail_and_change_nothing(warehouse, tmp_path):

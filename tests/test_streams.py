@@ -8,6 +8,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_matches_sql, rows_of
@@ -15,12 +16,15 @@ from tests.made_up import START, csv_line, message, stay, withdrawal
 from tests.stops import stopped_after_commits
 from wardbook import plain_sql
 from wardbook.inputs import Inputs
+from wardbook.models.marts import FCT_ENCOUNTER
+from wardbook.models.staging import RAW_ENCOUNTERS
 from wardbook.operators.reshape import small_table
+from wardbook.plans import build, load
 from wardbook.risk import prediction
 from wardbook.sources.tables import stream_feed
 from wardbook.sources.text_lines import stream_text
 from wardbook.streaming import alerts, ingest, monitors, scoring, stays
-from wardbook.streaming.keyed import KeyedTable
+from wardbook.streaming.keyed import KeyedTable, covering_ranges
 
 JOBS = {
     "stream_fact_upsert": stays.FactUpsert,
@@ -49,6 +53,14 @@ class Feed:
     def catch_up(self):
         return self.new_job().catch_up(stream_feed(self.spark, str(self.folder)))
 
+    def die_while_writing(self) -> None:
+        """Run an appending job whose tasks fail at the first message with an odd id."""
+        job = self.new_job()
+        transform, is_even = job.transform, F.assert_true(F.col("message_id") % 2 == 0, "stopped by the test").isNull()
+        job.transform = lambda source: transform(source).withColumn("message_id", F.when(is_even, F.col("message_id")))
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            job.catch_up(stream_feed(self.spark, str(self.folder)))
+
 
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_and_restarts_change_nothing(spark, messy_dir, tmp_path, name):
@@ -58,16 +70,42 @@ def test_batches_and_restarts_change_nothing(spark, messy_dir, tmp_path, name):
 
     feed.deliver(messages[400:700])
     if name == "stream_dose_changes":
-        feed.catch_up()
+        feed.die_while_writing()
     else:
-        has_two_tables = name in ("stream_category_rates", "stream_patient_totals", "stream_readmission_alerts")
-        with stopped_after_commits(2 if has_two_tables else 1, StreamingQueryException):
+        tables = {"stream_fact_upsert": 1, "stream_feed_quality": 1, "stream_patient_totals": 3}.get(name, 2)
+        with stopped_after_commits(tables, StreamingQueryException):
             feed.catch_up()
 
     feed.deliver(messages[700:]).catch_up()
     assert_matches_sql(feed.catch_up(), messy_dir, plain_sql.statement(name))
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_folder_without_files_gives_the_starting_result(spark, tmp_path, name):
+    result = Feed(spark, tmp_path, JOBS[name]).catch_up()
+    assert_matches_sql(result, made_up.write_folder(tmp_path, {}), plain_sql.statement(name))
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in ("stream_feed_quality", "stream_dose_changes")])
+def test_a_small_batch_reads_a_small_part_of_what_is_stored(spark, tmp_path, with_settings, monkeypatch, name):
+    with_settings({"parquet.page.row.count.limit": "200"})
+    feed, ids = Feed(spark, tmp_path, JOBS[name]), ["message_id", "encounter_id", "patient_nbr"]
+    backlog = made_up.frame(spark, [message(0, 0)], "encounter_feed").selectExpr("*", "explode(sequence(1, 20000)) n")
+    times = dict.fromkeys(["admitted_at", "discharged_at"], F.expr("discharged_at - make_dt_interval(n)"))
+    feed.deliver(backlog.withColumns(dict.fromkeys(ids, F.col("n").cast("bigint")) | times).drop("n").toArrow()).catch_up()
+
+    scans, scan = [], KeyedTable._scan
+    monkeypatch.setattr(KeyedTable, "_scan", lambda *arguments: scans.append(scan(*arguments)) or scans[-1])
+    feed.deliver([message(30_000, 30_000, 7), withdrawal(30_001, 9_000)]).catch_up()
+
+    def rows_read(rows) -> int:
+        rows.collect()
+        return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert bool(scans) == (name != "stream_fact_upsert")
+    assert sum(map(rows_read, scans)) <= 1_500
+
+
 def test_a_late_old_message_neither_overwrites_nor_revives(spark, tmp_path):
     feed = Feed(spark, tmp_path, stays.FactUpsert)
     feed.deliver([message(5, 1, race=None), withdrawal(6, 2), withdrawal(7, 3)]).catch_up()
@@ -104,7 +142,8 @@ def test_each_message_is_scored_once(spark, messy_dir, tmp_path):
     model_path = str(tmp_path / "model")
     prediction.train(Inputs(spark, messy_dir).fact, "readmitted_30d_flag").save(model_path)
     feed = Feed(spark, tmp_path, partial(scoring.RiskScores, model_path=model_path))
-    feed.deliver([message(1, 1), message(1, 1), withdrawal(2, 1), message(3, None)]).catch_up()
+    feed.deliver([message(1, 1), message(1, 1), withdrawal(2, 1), message(3, None)]).die_while_writing()
+    feed.catch_up()
     first, second = rows_of(feed.deliver([message(1, 1), message(4, 2, readmitted="<30")]).catch_up())
     assert (first[:3], second[:3]) == ((1, 1, 0), (4, 2, 1))
     assert 0 < first[3] == second[3] < 1
@@ -119,33 +158,43 @@ def test_copies_of_a_message_are_thinned_out_before_the_shuffle(spark, tmp_path)
     assert rows_of(feed.new_job().read()) == [(1, "insulin", 1, None, START + timedelta(hours=1), 1)]
 
 
-def test_files_are_loaded_once_across_a_stop(spark, tmp_path):
+def test_files_are_appended_to_the_raw_table_once_across_a_stop(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
+    load.import_encounters(warehouse, made_up.frame(spark, [stay(9)]))
 
     def catch_up():
-        job = ingest.CsvIngest(spark, str(tmp_path / "job"))
-        job.catch_up(stream_text(spark, str(landing), bytes_per_batch=1))
-        return job
+        job = ingest.CsvIngest(warehouse, str(tmp_path / "job"))
+        return job.catch_up(stream_text(spark, str(landing), bytes_per_batch=1))
 
+    assert rows_of(catch_up()) == []
     # Made-up lines, one of them deliberately corrupted.
     (landing / "a.csv").write_text("\n".join([made_up.HEADER, csv_line(stay(1)), "", '2,"open', csv_line(stay(1))]))
     with stopped_after_commits(1, StreamingQueryException):
         catch_up()
     (landing / "b.csv").write_text(made_up.HEADER + "\n")
-    job = catch_up()
-    assert rows_of(job.read()) == [("a.csv", 5, 2, 1, 2, 14), ("b.csv", 1, 0, 0, 1, 0)]
-    assert rows_of(job.raw.appended().select("line_no", "encounter_id")) == [(2, 1), (5, 1)]
-    assert rows_of(job.rejected.appended().select("line_no", "reason")) == [(4, "broken_quoting")]
+    (landing / "c.csv").write_text("\n".join([made_up.HEADER, csv_line(stay(3))]))
+    assert rows_of(catch_up()) == [("a.csv", 5, 2, 1, 2, 14), ("b.csv", 1, 0, 0, 1, 0), ("c.csv", 2, 1, 0, 1, 7)]
 
+    for stored in (spark.table("raw.diabetic_data"), warehouse.read(RAW_ENCOUNTERS)):
+        assert rows_of(stored.select("encounter_id", "line_no")) == [(1, 2), (1, 5), (3, 2), (9, None)]
+    assert rows_of(warehouse.read(load.REJECTED_LINES).select("line_no", "reason")) == [(4, "broken_quoting")]
+    assert build.build(warehouse)[FCT_ENCOUNTER].count() == 4
+    assert warehouse.superseded_folders() == []
 
-def test_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
-    table, expected, history = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2), {}, []
-    for batch, keys in enumerate([(1, 2, 3), (2,), (3, 4), (1,), (4, 5)]):
+
+def test_keyed_table_reads_the_same_across_merges(spark, tmp_path):
+    table, expected, history = KeyedTable(spark, str(tmp_path), ["key"], merge_every=2), {}, []
+    for batch, keys in enumerate([(1, 2, 3), (2,), (3, 4), (1,), (4, 5), (2,)]):
         table.upsert(small_table(spark, [(key, batch) for key in keys], "key bigint, value int"), batch)
         expected |= dict.fromkeys(keys, batch)
         history.append(sorted(expected.items()))
-    assert rows_of(table.read()) == history[-1]
-    assert rows_of(table.read(before=4)) == history[3]
-    assert rows_of(table.read(before=2, only=lambda rows: rows.where("value = 0"))) == [(1, 0), (3, 0)]
+    assert [rows_of(table.read(before)) for before in (2, 3, 4, None)] == [history[at] for at in (1, 2, 3, 5)]
     assert rows_of(table.find(spark.range(1, 3).toDF("key"), before=4)) == [(1, 3), (2, 1)]
+    assert rows_of(table.find(spark.range(0).toDF("key"))) == []
+
+
+def test_few_ranges_cover_many_keys_and_leave_out_the_wide_gaps(spark):
+    keys = spark.range(30_000).selectExpr("IF(id < 15000, id * 7 - 50000, id + 1000000000) AS key")
+    (low, below_gap), (above_gap, high) = covering_ranges(keys, "key")
+    assert low <= -50_000 and 54_993 <= below_gap < 60_000 and 10**9 < above_gap <= 10**9 + 15_000 <= high - 14_999

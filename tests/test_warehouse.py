@@ -11,8 +11,9 @@ from tests.made_up import HEADER, csv_line, frame, message, stay, withdrawal, wr
 from tests.stops import stopped_after_commits
 from wardbook.models.marts import DIM_DIAGNOSIS_CATEGORY, DIM_PATIENT, FCT_ENCOUNTER
 from wardbook.models.staging import RAW_ENCOUNTERS
-from wardbook.plans import audit, build, end_to_end, refresh
+from wardbook.plans import audit, build, dictionary, end_to_end, refresh
 from wardbook.quality import checks, suite
+from wardbook.quality.queries import mart_checks, mart_reconciliation
 from wardbook.storage.versions import MissingTableError
 from wardbook.storage.warehouse import Relation, Warehouse
 
@@ -124,9 +125,10 @@ def test_quarantine_loses_no_row(loaded):
     assert rows_of(together) == rows_of(loaded.read(RAW_ENCOUNTERS))
 
 
-def test_a_merge_is_all_or_nothing_and_repeatable(spark, loaded):
+@pytest.mark.parametrize("commits", [0, 1])
+def test_a_merge_is_all_or_nothing_and_repeatable(spark, loaded, commits):
     feed, before = frame(spark, FEED, "encounter_feed"), contents(loaded, RAW_ENCOUNTERS)
-    with stopped_after_commits(0):
+    with stopped_after_commits(commits):
         refresh.merge_feed(loaded, feed)
     assert contents(reopened(loaded), RAW_ENCOUNTERS) == before
 
@@ -138,7 +140,7 @@ def test_a_merge_is_all_or_nothing_and_repeatable(spark, loaded):
     assert contents(loaded, RAW_ENCOUNTERS) == merged
 
 
-@pytest.mark.parametrize("commits", [1, 3])
+@pytest.mark.parametrize("commits", [1, 3, 4, 5])
 def test_a_refresh_that_is_stopped_and_repeated_equals_a_full_build(spark, loaded, commits):
     feed = frame(spark, FEED, "encounter_feed")
     build.build_marts(loaded)
@@ -153,6 +155,63 @@ def test_a_refresh_that_is_stopped_and_repeated_equals_a_full_build(spark, loade
     assert refreshed == contents(loaded, *MARTS)
 
 
+def test_feeds_rewrite_only_their_files_and_may_come_in_any_order(spark, warehouse):
+    stays = [stay(number, number // 2) for number in range(400)]
+    warehouse.replace(RAW_ENCOUNTERS, frame(spark, stays).repartitionByRange(4, "encounter_id"))
+    for table, rows in build.build_marts(warehouse).items():
+        warehouse.replace(table, rows.repartitionByRange(4, rows.columns[0]))
+    tables = (RAW_ENCOUNTERS, FCT_ENCOUNTER, DIM_PATIENT)
+    files_before = [warehouse.version(table).file_parts() for table in tables]
+
+    def apply(*messages: dict) -> list[list[tuple]]:
+        refresh.merge_feed(warehouse, frame(spark, list(messages), "encounter_feed"))
+        refresh.refresh_marts(warehouse, frame(spark, list(messages), "encounter_feed"))
+        return contents(warehouse, RAW_ENCOUNTERS, *MARTS)
+
+    newer = apply(message(9, 4, 999, diag_1="250"), withdrawal(8, 5))
+    assert [len(warehouse.version(table).file_parts() & old) for table, old in zip(tables, files_before)] == [3, 3, 3]
+    assert rows_of(spark.table("raw.diabetic_data")) == newer[0]
+    assert apply(message(3, 4, 2), message(2, 5, 2)) == newer
+
+    live = {Path(path).parent.name for table in tables for path in warehouse.read(table).inputFiles()}
+    assert live.isdisjoint(Path(folder).name for folder in warehouse.superseded_folders())
+    build.build_marts(warehouse)
+    assert contents(warehouse, RAW_ENCOUNTERS, *MARTS) == newer
+
+
+@pytest.mark.parametrize("change", [withdrawal(1, 1), message(1, 1, 8), message(1, 1, 1, diag_1="428.1")])
+def test_the_reconciliation_query_finds_a_stale_fact(spark, loaded, change):
+    build.build_marts(loaded)
+    refresh.merge_feed(loaded, frame(spark, [change], "encounter_feed"))
+    failed = mart_reconciliation(spark, loaded.root).where("NOT passed").select("model_name", "mismatched_keys")
+    assert rows_of(failed) == [("fct_encounter", 1)]
+
+
+def test_stale_dimensions_are_found_and_queries_leave_the_catalog_alone(spark, loaded):
+    build.build_marts(loaded)
+    refresh.merge_feed(loaded, frame(spark, [message(1, 1, 1, time_in_hospital=9)], "encounter_feed"))
+    build.build_marts(loaded, dimensions=[])
+
+    def files_in_catalog() -> list[list[str]]:
+        return [sorted(spark.table(loaded.name_of(table)).inputFiles()) for table in (RAW_ENCOUNTERS, *MARTS)]
+
+    before = files_in_catalog()
+    failed = mart_reconciliation(spark, loaded.root).where("NOT passed").select("model_name", "mismatched_keys")
+    assert rows_of(failed) == [("dim_diagnosis_category", 1), ("dim_patient", 1)]
+    mart_checks(spark, loaded.root)
+    assert files_in_catalog() == before
+
+
+def test_the_dictionary_describes_every_column_also_after_a_rebuild(spark, loaded):
+    first, again = (dictionary.data_dictionary(loaded, [RAW_ENCOUNTERS, *build.build(loaded)]) for _ in range(2))
+    rows = first.collect()
+    assert rows == again.collect() and len(rows) == 165
+    assert sum(len(row.checks.split(",")) for row in rows if row.checks) == 61
+    assert all(row.model_description and row.column_description for row in rows)
+    assert rows[0][:6] == ("diabetic_data", "encounter_id", "raw", 1, "bigint", "not_null,unique")
+    assert spark.sql("DESCRIBE staging.stg_diagnoses").first().comment == rows[0].column_description
+
+
 def test_a_resumed_run_skips_its_finished_stages(warehouse, tmp_path):
     # Made-up records.
     path = write_lines(tmp_path / "a.csv", HEADER, *map(csv_line, STAYS))

@@ -13,10 +13,13 @@ from wardbook.catalog import QUERIES
 from wardbook.inputs import open_inputs
 from wardbook.models.staging import RAW_ENCOUNTERS
 from wardbook.plans import audit, build, end_to_end, load, refresh
+from wardbook.plans.dictionary import data_dictionary
+from wardbook.plans.load_by_header import load_by_header
 from wardbook.quality import checks, suite
 from wardbook.risk import prediction
 from wardbook.session import create_session
 from wardbook.sources import encounter_csv, tables, text_lines
+from wardbook.storage.scratch import short_lived_stashes
 from wardbook.storage.versions import MissingTableError
 from wardbook.storage.warehouse import SCHEMAS, Warehouse
 from wardbook.streaming import alerts, ingest, monitors, scoring, stays
@@ -43,7 +46,8 @@ FEED_JOBS = {
     "alerts": alerts.ReadmissionAlerts,
 }
 
-_SHOWN_ROWS = 100
+_INPUT_ERRORS = text_lines.MissingInputError, text_lines.UnusableInputError, MissingTableError, build.MalformedCodeError
+_SHOWN_ROWS = 200
 
 Options = argparse.Namespace
 
@@ -55,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("wardbook").setLevel(logging.INFO)
     try:
         return options.command(options) or SUCCESS
-    except (text_lines.MissingInputError, MissingTableError, build.MalformedCodeError) as error:
+    except _INPUT_ERRORS as error:
         log.error("%s", error)
         return BAD_INPUT
 
@@ -63,7 +67,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def load_command(options: Options) -> None:
     """Replace the raw tables from CSV files."""
     warehouse = _warehouse(options)
-    _show(load.load(warehouse, options.encounters, options.code_lists))
+    load_encounters = load_by_header if options.by_header else load.load_encounters
+    load_encounters(warehouse, options.encounters)
+    if options.code_lists:
+        load.load_code_lists(warehouse, options.code_lists)
+    _show(load.verify(warehouse))
     _show(encounter_csv.profile(warehouse.read(RAW_ENCOUNTERS)))
     _show(warehouse.read(load.REJECTED_LINES).groupBy("reason").count())
 
@@ -100,8 +108,15 @@ def refresh_command(options: Options) -> None:
     """Apply feed messages to the raw table and the marts."""
     warehouse = _warehouse(options)
     feed = tables.read_feed(warehouse.spark, options.feed)
-    _show(refresh.merge_feed(warehouse, feed).groupBy("origin").count())
-    _show(refresh.refresh_marts(warehouse, feed).groupBy("touched").count())
+    with short_lived_stashes(warehouse.spark):
+        _show(refresh.merge_feed(warehouse, feed).groupBy("origin").count())
+        _show(refresh.refresh_marts(warehouse, feed).groupBy("touched").count())
+
+
+def dictionary_command(options: Options) -> None:
+    """Print every column of the raw table and the built models with its type, data tests and meaning."""
+    warehouse = _warehouse(options)
+    _show(data_dictionary(warehouse, [RAW_ENCOUNTERS, *build.open_models(warehouse)]).drop("model_description"))
 
 
 def reconcile_command(options: Options) -> int:
@@ -121,8 +136,8 @@ def superseded_command(options: Options) -> None:
 
 
 def ingest_command(options: Options) -> None:
-    """Load CSV files as they arrive in a folder, each exactly once."""
-    job = ingest.CsvIngest(_session(options), options.folder)
+    """Append CSV files to the raw table as they arrive in a folder, each exactly once."""
+    job = ingest.CsvIngest(_warehouse(options), options.folder)
     arriving = text_lines.stream_text(job.spark, options.source, bytes_per_batch=options.bytes_per_batch)
     _run_stream(job, arriving, options)
 
@@ -168,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     warehouse, files, stream, data, model = _shared_options()
-    add("load", load_command, warehouse, files)
+    loading = add("load", load_command, warehouse, files)
+    loading.add_argument("--by-header", action="store_true", help="match columns by name, refusing incomplete files")
     importing = add("import", import_command, warehouse)
     importing.add_argument("--encounters", required=True, help="the files, with the 50 encounter columns")
     importing.add_argument("--format", choices=["parquet", "orc", "json"], default="parquet")
@@ -177,10 +193,11 @@ def _parser() -> argparse.ArgumentParser:
     add("test", check_command, warehouse).add_argument("--layer", choices=CHECK_LAYERS, default="all")
     add("run", run_command, warehouse, files).add_argument("--run-id", help="skip what this run already finished")
     add("refresh", refresh_command, warehouse).add_argument("--feed", required=True, help="Parquet files of messages")
+    add("dictionary", dictionary_command, warehouse)
     add("reconcile", reconcile_command, warehouse)
     add("quarantine", quarantine_command, warehouse)
     add("superseded", superseded_command, warehouse)
-    add("ingest", ingest_command, stream)
+    add("ingest", ingest_command, warehouse, stream)
     add("stream", stream_command, stream).add_argument("job", choices=FEED_JOBS)
     add("train", train_command, data, model)
     add("score", score_command, stream, model)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.models import marts, staging
-from wardbook.plans import load
+from wardbook.plans import build, load
 from wardbook.sources import code_lists, encounter_csv
 from wardbook.sources.tables import read_table, table_path
-from wardbook.storage.warehouse import Warehouse
+from wardbook.storage.warehouse import SCHEMAS, Relation, Warehouse
 
 
 class Inputs:
@@ -18,6 +18,9 @@ class Inputs:
     needs and costs no more than one that starts from the stored mart.
     """
 
+    # The catalog schemas of the tables that queries store for themselves.
+    scratch_schemas = SCHEMAS
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -59,16 +62,31 @@ class Inputs:
     def hospitals(self) -> DataFrame:
         return read_table(self.spark, self.folder, "hospitals")
 
+    @property
+    def payments(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "stay_payments")
+
+    def empty_warehouse(self) -> Warehouse:
+        """A new warehouse in the shared scratch folder."""
+        return Warehouse.in_scratch(self.spark, self.scratch_schemas)
+
     def scratch_warehouse(self) -> Warehouse:
         """A new warehouse in the shared scratch folder, with these encounters as its raw table."""
-        warehouse = Warehouse.in_scratch(self.spark)
+        warehouse = self.empty_warehouse()
         warehouse.attach(staging.RAW_ENCOUNTERS, self.raw_location, self.raw)
         return warehouse
 
+    def stored_marts(self) -> dict[Relation, DataFrame]:
+        """The fact and the dimensions as read from their files. A plain data folder has them built first."""
+        return build.build_marts(self.scratch_warehouse())
+
 
 class WarehouseInputs(Inputs):
     """The stored tables of a warehouse, marts included once they are built. Feed and hospitals lie in its root."""
 
+    # The usual names belong to the warehouse itself.
+    scratch_schemas = {layer: f"scratch_{schema}" for layer, schema in SCHEMAS.items()}
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark, warehouse.root)
         self._warehouse = warehouse
@@ -96,6 +114,11 @@ class WarehouseInputs(Inputs):
     def code_entries(self) -> DataFrame:
         return load.stored_code_entries(self._warehouse)
 
+    def stored_marts(self) -> dict[Relation, DataFrame]:
+        tables = (marts.FCT_ENCOUNTER, *build.DIMENSIONS)
+        self._warehouse.require(*tables)
+        return {table: self._warehouse.stored_version(table).rows for table in tables}
+
 
 def open_inputs(spark: SparkSession, folder: str) -> Inputs:
     """The inputs in ``folder``: those of the warehouse that has its root there, or else its plain tables."""

@@ -126,9 +126,9 @@ def dim_patient(fact: DataFrame) -> DataFrame:
     )
 
 
-def category_totals(fact: DataFrame) -> DataFrame:
-    """The additive totals behind the category dimension, for the categories that occur: nine rows at most."""
-    return fact.groupBy(F.col(CATEGORY).alias("category_name")).agg(
+def category_totals(fact: DataFrame, *by: Column) -> DataFrame:
+    """The additive totals behind the category dimension: nine rows at most, per value of ``by``."""
+    return fact.groupBy(F.col(CATEGORY).alias("category_name"), *by).agg(
         *rates.outcome_totals(),
         F.coalesce(F.sum("length_of_stay_days"), F.lit(0)).alias("bed_days"),
         F.count("length_of_stay_days").alias("timed_encounters"),

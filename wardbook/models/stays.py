@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.fingerprint import HALVES, fingerprint
 from wardbook.models.marts import fact_from_raw
 from wardbook.operators.timelines import Timelines
+from wardbook.sources.feed import EVENT_ORDER, current_stays, stay_events
 from wardbook.sources.schemas import ENCOUNTER
 
 
@@ -37,3 +38,15 @@ def patient_timelines(raw: DataFrame, *columns: str, **extra: Column) -> Timelin
     stays = settled_stays(raw, extra).select("patient_id", "encounter_id", *columns, *extra)
     outline = raw.where("patient_nbr IS NOT NULL").selectExpr("patient_nbr AS patient_id")
     return Timelines.of(stays, "patient_id", ["encounter_id"], outline)
+
+
+def dated_stays(feed: DataFrame) -> DataFrame:
+    """The fact row, hospital and times of each current stay that names a patient and does not end before it begins."""
+    stays = fact_from_raw(current_stays(feed), keep=["hospital_id", "admitted_at", "discharged_at"])
+    return stays.where("patient_id IS NOT NULL AND admitted_at <= discharged_at")
+
+
+def event_timelines(stays: DataFrame, feed: DataFrame, *columns: str) -> Timelines:
+    """Each patient's admissions and discharges in time order, from the :func:`dated_stays` of ``feed``."""
+    events = stay_events(stays, keep=columns).drop("happened_at")
+    return Timelines.of(events, "patient_id", EVENT_ORDER, feed.selectExpr("patient_nbr AS patient_id").dropna())

@@ -27,30 +27,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:
-    """Number all rows from 1 in an ``order`` without ties. Each task sorts and counts one range of them."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
-    return number_as_read(ranges, "_range", rank).drop("_range")
+    """Number all rows from 1 in an ``order`` without ties.
 
-
-def number_as_read(rows: DataFrame, block: str, number: str, within: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1 in the order in which they are read, afresh for each value of ``within``.
-
-    A ``block`` is a run of rows that one task reads in order, and blocks follow each other by that column. Tasks
-    count their own rows; the sizes of the earlier blocks then give each block its starting number. The counted
-    rows are written down in between, because a second read could be cut into other blocks.
+    Each task sorts and counts one range of them; the sizes of the earlier ranges then give it its starting number. The
+    counted rows are written down in between, because a second sort could choose other ranges.
     """
-    # Within its task a block is known by a hash, so the offsets of 800,000 blocks are still small enough to broadcast.
-    block_key = {"_task": F.spark_partition_id(), "_block": F.xxhash64(*within, block)}
-    counted = stash(rows.withColumns({**block_key, "_counter": F.monotonically_increasing_id()}))
-    earlier_blocks = Window.partitionBy(*within).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("size").over(earlier_blocks), F.lit(0))
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = stash(ranges.withColumns({"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}))
+    rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
     offsets = (
-        counted.groupBy(*within, block, *block_key)
+        counted.groupBy("_range")
         .agg(F.count("*").alias("size"), F.min("_counter").alias("first_counter"))
-        .select(*block_key, (rows_before + 1 - F.col("first_counter")).alias("_offset"))
+        .select("_range", (rows_before + 1 - F.col("first_counter")).alias("_offset"))
     )
     return (
-        lookup(counted, offsets, list(block_key))
-        .withColumn(number, F.col("_counter") + F.col("_offset"))
-        .drop(*block_key, "_counter", "_offset")
+        lookup(counted, offsets, ["_range"])
+        .withColumn(rank, F.col("_counter") + F.col("_offset"))
+        .drop("_range", "_counter", "_offset")
     )

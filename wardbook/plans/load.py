@@ -4,24 +4,27 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.models.staging import RAW_ENCOUNTERS
 from wardbook.operators.reshape import small_table, union_all
 from wardbook.sources import code_lists, encounter_csv, schemas, text_lines
-from wardbook.storage.scratch import stash
+from wardbook.storage.scratch import short_lived_stashes, stash
 from wardbook.storage.warehouse import Relation, Warehouse
 
 log = logging.getLogger(__name__)
 
-REJECTED_LINES = Relation("quality", "rejected_lines", "The lines of the last load that are not valid records.")
+CHECK_HEADERS_SETTING = "spark.wardbook.checkHeaders"
+
+REJECTED_LINES = Relation("quality", "rejected_lines", "The loaded lines that are not valid records.")
 CODE_TABLES = {
     section: Relation("raw", f"ids_{section}", f"What the codes in {section}_id mean.")
     for section in code_lists.SECTIONS
 }
 
 _ENTRY_COLUMNS = "section string, line_no bigint, code int, description string"
+_NAMED_FILES = 10
 
 
 def load(
@@ -37,23 +40,34 @@ def load(
 def load_encounters(warehouse: Warehouse, path: str, line_separator: str | None = None) -> DataFrame:
     """Replace the raw table and the rejected lines from the CSV files at ``path``; return the stored rows.
 
-    Without files this fails before it changes anything. Columns are taken by position; a first line that
-    does not name the expected ones is worth a warning, as it may be a record or another layout.
+    Columns are taken by position. Without files, or with a header that contradicts the positions, this fails before
+    it changes anything.
     """
-    text = text_lines.require_text(warehouse.spark, path, line_separator)
-    lines = text_lines.number_lines(encounter_csv.check_lines(text))
-
-    headers = Observation()
-    watched = lines.observe(headers, F.count_if(encounter_csv.is_unexpected_header()).alias("unexpected"))
-    rejected = warehouse.stage(REJECTED_LINES, encounter_csv.rejected_lines(watched))
-    loaded = warehouse.stage(RAW_ENCOUNTERS, encounter_csv.loaded_rows(lines))
-    if headers.get["unexpected"]:
-        log.warning("%d files at %s do not start with the expected header", headers.get["unexpected"], path)
+    with short_lived_stashes(warehouse.spark), text_lines.fixed_splits(warehouse.spark):
+        lines = text_lines.number_lines(text_lines.require_text(warehouse.spark, path, line_separator))
+        check_headers(lines)
+        checked = encounter_csv.check_lines(lines)
+        rejected = warehouse.stage(REJECTED_LINES, encounter_csv.rejected_lines(checked))
+        loaded = warehouse.stage(RAW_ENCOUNTERS, encounter_csv.loaded_rows(checked))
 
     warehouse.publish(REJECTED_LINES, rejected)
     return warehouse.publish(RAW_ENCOUNTERS, loaded)
 
 
+def check_headers(lines: DataFrame) -> None:
+    """Refuse files whose header puts the columns in another order, and warn of those that seem to have none.
+
+    With ``spark.wardbook.checkHeaders`` set to false, first lines are skipped unseen.
+    """
+    if lines.sparkSession.conf.get(CHECK_HEADERS_SETTING, "true").lower() == "false":
+        return
+    found = encounter_csv.unexpected_headers(lines).orderBy(F.desc("is_reordered"), "file_name").take(_NAMED_FILES)
+    if reordered := [name for name, is_reordered in found if is_reordered]:
+        raise text_lines.UnusableInputError(f"the columns of {', '.join(reordered)} are in another order; load by header")
+    if found:
+        log.warning("files such as %s do not start with the expected header", ", ".join(name for name, _ in found))
+
+
 def import_encounters(warehouse: Warehouse, encounters: DataFrame) -> DataFrame:
     """Replace the raw table by encounters that another tool has already parsed; return the stored rows."""
     return warehouse.replace(RAW_ENCOUNTERS, schemas.conform(encounters))
@@ -69,7 +83,8 @@ def load_code_lists(warehouse: Warehouse, path: str, line_separator: str | None
         log.warning("no code-list file at %s; the lookup tables stay as they are", path)
         return small_table(warehouse.spark, [], _ENTRY_COLUMNS)
 
-    entries = stash(code_lists.parse_code_lists(text_lines.number_lines(text))).coalesce(1)
+    with text_lines.fixed_splits(warehouse.spark):
+        entries = stash(code_lists.parse_code_lists(text_lines.number_lines(text))).coalesce(1)
     for (section,) in entries.select("section").distinct().collect():
         in_file_order = entries.where(F.col("section") == section).sortWithinPartitions("line_no")
         warehouse.replace(CODE_TABLES[section], in_file_order.selectExpr(f"code AS {section}_id", "description"))

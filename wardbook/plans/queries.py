@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.inputs import open_inputs
-from wardbook.plans import build, load, refresh
+from wardbook.models.staging import RAW_ENCOUNTERS
+from wardbook.plans import build, dictionary, load, refresh
 from wardbook.sources import encounter_csv
-from wardbook.storage.warehouse import Warehouse
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +17,8 @@ def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list the lines of the CSV extract that cannot be loaded, so that the sender can repair them."""
-    rejected = encounter_csv.rejected_lines(open_inputs(spark, data_dir).extract)
-    return Warehouse.in_scratch(spark).replace(load.REJECTED_LINES, rejected)
+    inputs = open_inputs(spark, data_dir)
+    return inputs.empty_warehouse().replace(load.REJECTED_LINES, encounter_csv.rejected_lines(inputs.extract))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,12 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.inventory(warehouse, build.build(warehouse))
 
 
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all models, and list their columns with types, descriptions and data tests, as the catalog shows them."""
+    warehouse = open_inputs(spark, data_dir).scratch_warehouse()
+    return dictionary.data_dictionary(warehouse, [RAW_ENCOUNTERS, *build.build(warehouse)])
+
+
 def merge_feed_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the feed's new stays, corrections and withdrawals, with the origin of each row."""
     inputs = open_inputs(spark, data_dir)

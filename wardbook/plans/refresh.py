@@ -1,8 +1,8 @@
 """Apply the message feed to stored tables instead of reloading them.
 
-The last issued message of each stay wins: it removes all stored rows with that id and, unless it is a
-withdrawal, adds its own. The tables keep no record of issue times, so a feed must not be older than one that was
-applied before it; applying the same or a longer feed again is fine.
+The last issued message of each stay wins: it removes all stored rows with that id and, unless it is a withdrawal, adds
+its own. Its issue time is recorded, so feeds may be applied in any order and more than once. Only the files that hold
+a changed stay or patient are rewritten.
 """
 
 from __future__ import annotations
@@ -10,45 +10,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.models.marts import (
-    DIM_DIAGNOSIS_CATEGORY,
-    DIM_PATIENT,
-    FCT_ENCOUNTER,
-    dim_diagnosis_category,
-    dim_patient,
-    fact_from_raw,
-)
+from wardbook.functions import rates
+from wardbook.models import marts
+from wardbook.models.marts import DIM_DIAGNOSIS_CATEGORY, DIM_PATIENT, FCT_ENCOUNTER
 from wardbook.models.staging import RAW_ENCOUNTERS
 from wardbook.operators.joins import lookup
-from wardbook.sources.feed import current_stays
+from wardbook.operators.reshape import small_table
+from wardbook.plans.changes import stage_change
+from wardbook.sources.feed import IS_WITHDRAWAL, ISSUE_ORDER, latest_messages
 from wardbook.sources.schemas import ENCOUNTER
 from wardbook.storage.scratch import Measured, stash_and_measure
-from wardbook.storage.warehouse import Warehouse
+from wardbook.storage.versions import Version, file_part
+from wardbook.storage.warehouse import Relation, Warehouse
+
+APPLIED_MESSAGES = Relation("raw", "applied_messages", "The last issued message of each stay that a feed has changed.")
+CATEGORY_TOTALS = Relation("staging", "category_totals", "The totals per diagnosis category of each file of the fact.")
 
 _STAY = ["encounter_id"]
 _PATIENT = ["patient_id"]
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Replace the raw table by its merge with the feed, and return the stored rows with their ``origin``.
+    """Merge the feed into the raw table, and return the stored rows with their ``origin``.
 
     The origin is ``kept``, ``updated`` or ``inserted``. It describes this merge and is not stored.
     """
-    before = warehouse.read(RAW_ENCOUNTERS)
-    changed_ids = _changed_ids(feed)
-    kept = lookup(before, changed_ids, _STAY, "left_anti")
-    added = current_stays(feed).selectExpr(*ENCOUNTER)
-    merged = warehouse.replace(RAW_ENCOUNTERS, kept.unionByName(added, allowMissingColumns=True))
-
-    stored_ids = lookup(before.select(*_STAY), changed_ids, _STAY, "left_semi")
-    history = (
-        changed_ids.rows.withColumn("was_stored", F.lit(False))
-        .unionByName(stored_ids.withColumn("was_stored", F.lit(True)))
-        .groupBy(*_STAY)
-        .agg(F.bool_or("was_stored").alias("was_stored"))
-    )
-    origin = F.when(F.col("was_stored"), "updated").when(~F.col("was_stored"), "inserted").otherwise("kept")
-    return lookup(merged, history, _STAY).withColumn("origin", origin).drop("was_stored")
+    warehouse.require(RAW_ENCOUNTERS)
+    stays, changed_ids = _accept(warehouse, feed)
+    change = stage_change(warehouse, RAW_ENCOUNTERS, changed_ids, stays.select(*ENCOUNTER))
+    warehouse.publish(RAW_ENCOUNTERS, change.version)
+
+    replaced_ids = change.removed.select(*_STAY, F.lit("updated").alias("origin")).distinct()
+    added = lookup(change.added, replaced_ids, _STAY).fillna({"origin": "inserted"})
+    return change.kept.withColumn("origin", F.lit("kept")).union(added)
 
 
 def refresh_marts(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -58,26 +52,53 @@ def refresh_marts(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     maxima and latest demographics cannot be taken back by subtraction. The fact is published last: after a
     stop it is still the old one, and the next run finds the same patients touched.
     """
-    old_fact = warehouse.read(FCT_ENCOUNTER)
-    changed_ids = _changed_ids(feed)
-    kept = lookup(old_fact, changed_ids, _STAY, "left_anti")
-    fact = warehouse.stage(FCT_ENCOUNTER, kept.unionByName(fact_from_raw(current_stays(feed))))
+    warehouse.require(FCT_ENCOUNTER, DIM_PATIENT)
+    stays, changed_ids = _accept(warehouse, feed)
+    fact = stage_change(warehouse, FCT_ENCOUNTER, changed_ids, marts.fact_from_raw(stays))
 
-    old_and_new = old_fact.unionByName(fact.rows).select(*_STAY, *_PATIENT)
-    owners = lookup(old_and_new, changed_ids, _STAY, "left_semi").select(*_PATIENT).distinct()
-    touched = stash_and_measure(owners.withColumn("touched", F.lit(True)))
+    touched = stash_and_measure(fact.removed.union(fact.added).select(*_PATIENT).distinct())
+    their_stays = lookup(fact.version.rows, touched, _PATIENT, "left_semi", null_matches=True)
+    patients = stage_change(warehouse, DIM_PATIENT, touched, marts.dim_patient(their_stays))
+    categories = marts.describe_categories(_category_totals(warehouse, fact.version))
 
-    untouched = lookup(warehouse.read(DIM_PATIENT), touched, _PATIENT, "left_anti", null_matches=True)
-    recomputed = dim_patient(lookup(fact.rows, touched, _PATIENT, "left_semi", null_matches=True))
-    patients = warehouse.stage(DIM_PATIENT, untouched.unionByName(recomputed))
-    categories = warehouse.stage(DIM_DIAGNOSIS_CATEGORY, dim_diagnosis_category(fact.rows))
+    warehouse.replace(DIM_DIAGNOSIS_CATEGORY, categories)
+    warehouse.publish(DIM_PATIENT, patients.version)
+    warehouse.publish(FCT_ENCOUNTER, fact.version)
+    return patients.kept.withColumn("touched", F.lit(False)).union(patients.added.withColumn("touched", F.lit(True)))
 
-    warehouse.publish(DIM_PATIENT, patients)
-    warehouse.publish(DIM_DIAGNOSIS_CATEGORY, categories)
-    warehouse.publish(FCT_ENCOUNTER, fact)
-    return lookup(patients.rows, touched, _PATIENT, null_matches=True).fillna({"touched": False})
 
+def _accept(warehouse: Warehouse, feed: DataFrame) -> tuple[DataFrame, Measured]:
+    """Record the feed's winning messages, and return the stays that they describe and all the ids that they change.
 
-def _changed_ids(feed: DataFrame) -> Measured:
-    """The ids of the stays that the feed adds, replaces or withdraws."""
-    return stash_and_measure(feed.select(*_STAY).dropna().distinct())
+    A message loses to a later one that was recorded before, but not to itself. So a job that stopped after recording
+    it, or the job for the other tables, still applies it.
+    """
+    winners = latest_messages(feed)
+    changed_ids = stash_and_measure(feed.select(*_STAY).dropna().distinct())
+    if warehouse.exists(APPLIED_MESSAGES):
+        recorded = lookup(warehouse.read(APPLIED_MESSAGES), changed_ids, _STAY, "left_semi")
+        issued, earlier = F.struct(*ISSUE_ORDER), F.col("earlier")
+        winners = lookup(winners, recorded.select(*_STAY, issued.alias("earlier")), _STAY)
+        winners = winners.where(earlier.isNull() | (issued >= earlier))
+        changed_ids = stash_and_measure(winners.select(*_STAY))
+        change = stage_change(warehouse, APPLIED_MESSAGES, changed_ids, winners.select(*_STAY, *ISSUE_ORDER))
+        warehouse.publish(APPLIED_MESSAGES, change.version)
+    else:
+        warehouse.replace(APPLIED_MESSAGES, winners.select(*_STAY, *ISSUE_ORDER))
+    return winners.where(f"NOT {IS_WITHDRAWAL}"), changed_ids
+
+
+def _category_totals(warehouse: Warehouse, fact: Version) -> DataFrame:
+    """The fact's totals per category. Files never change, so each is counted once and its totals are remembered."""
+    fact_files = fact.file_parts()
+    known = small_table(warehouse.spark, [], "part string")
+    if warehouse.exists(CATEGORY_TOTALS):
+        live = small_table(warehouse.spark, zip(fact_files), "part string")
+        known = warehouse.read(CATEGORY_TOTALS).join(live, "part", "left_semi")
+
+    uncounted = fact_files - {row.part for row in known.select("part").distinct().collect()}
+    new_rows = warehouse.folder(FCT_ENCOUNTER).read_parts(uncounted, fact.rows.schema)
+    counted = marts.category_totals(new_rows, file_part().alias("part")).unionByName(known, allowMissingColumns=True)
+    per_file = warehouse.replace(CATEGORY_TOTALS, counted).drop("part")
+    category, *totals = per_file.columns
+    return per_file.groupBy(category).agg(*rates.sums(*totals))

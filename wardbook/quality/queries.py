@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook.inputs import open_inputs
 from wardbook.models.staging import RAW_ENCOUNTERS
 from wardbook.plans import audit, build
-from wardbook.quality import checks, diagnostics, suite
+from wardbook.quality import checks, diagnostics, reconciliation, suite
 from wardbook.sources import encounter_csv
 
 
@@ -47,10 +47,9 @@ def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the marts, and check key by key that each agrees with the table that it was built from."""
-    warehouse = open_inputs(spark, data_dir).scratch_warehouse()
-    build.build_marts(warehouse)
-    return audit.reconcile(warehouse)
+    """Check key by key, in every column, that each stored mart agrees with the table that it was built from."""
+    inputs = open_inputs(spark, data_dir)
+    return reconciliation.reconcile(inputs.raw, *inputs.stored_marts().values())
 
 
 def source_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,50 +6,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions import rates
-from wardbook.models.marts import CATEGORY, OUTCOME
-from wardbook.models.staging import stg_encounters
+from wardbook.functions.fingerprint import HALVES, fingerprint
+from wardbook.models import marts
 from wardbook.operators.reshape import union_all
 
+_COUNTS = ("encounters", "readmissions")
+
 
 def reconcile(raw: DataFrame, fact: DataFrame, patients: DataFrame, categories: DataFrame) -> DataFrame:
-    """Compare each mart with the table that it is built from, key by key; one row per mart.
+    """Compare each mart with what the table that it is built from gives now, key by key; one row per mart.
 
-    A key is mismatched when its stays or its 30-day readmissions differ between the two, which includes a key
-    that only one of them has. That finds a mart that is stale, partly refreshed or has lost a patient.
+    A key is mismatched when its rows differ in number or in any column, which includes a key that only one side has.
+    That finds a mart that is stale or partly refreshed. Only keys, counts and fingerprints are shuffled.
     """
+    per_stay, totals = (F.lit(1), F.col(marts.OUTCOME)), [F.col(name) for name in rates.OUTCOME_TOTALS]
     comparisons = {
-        "fct_encounter": (_stays_by(stg_encounters(raw), "encounter_id"), _stays_by(fact, "encounter_id")),
-        "dim_patient": (_stays_by(fact, "patient_id"), _totals_by(patients, "patient_id")),
-        "dim_diagnosis_category": (_stays_by(fact, CATEGORY), _totals_by(categories, "category_name")),
+        marts.FCT_ENCOUNTER: _compare(marts.fact_from_raw(raw), fact, "encounter_id", *per_stay),
+        marts.DIM_PATIENT: _compare(marts.dim_patient(fact), patients, "patient_id", *totals),
+        marts.DIM_DIAGNOSIS_CATEGORY: _compare(marts.dim_diagnosis_category(fact), categories, "category_name", *totals),
     }
-    return union_all(
-        _compare(source, mart).select(F.lit(name).alias("model_name"), "*")
-        for name, (source, mart) in comparisons.items()
-    )
-
-
-def _stays_by(stays: DataFrame, key: str) -> DataFrame:
-    return stays.select(key, F.lit(1), OUTCOME).toDF("key", "encounters", "readmissions")
-
-
-def _totals_by(dimension: DataFrame, key: str) -> DataFrame:
-    totals = dimension.select(key, *rates.OUTCOME_TOTALS).toDF("key", "encounters", "readmissions")
-    return totals.fillna({"readmissions": 0})
-
-
-def _compare(source: DataFrame, mart: DataFrame) -> DataFrame:
-    def total(side: str, count: str) -> Column:
-        return F.sum(F.when(F.col("side") == side, F.col(count)).otherwise(0)).alias(f"{side}_{count}")
-
-    per_key = (
-        source.withColumn("side", F.lit("source"))
-        .union(mart.withColumn("side", F.lit("mart")))
-        .groupBy("key")
-        .agg(*(total(side, count) for count in ("encounters", "readmissions") for side in ("source", "mart")))
+    return union_all(found.select(F.lit(mart.name).alias("model_name"), "*") for mart, found in comparisons.items())
+
+
+def _compare(source: DataFrame, mart: DataFrame, key: str, *counts: Column) -> DataFrame:
+    sides = {"source": source, "mart": mart}
+    # Fingerprints are added for one side and subtracted for the other, so equal bags of rows cancel out.
+    content = fingerprint(source.columns)[HALVES[0]].cast("decimal(20, 0)")
+    rows = union_all(
+        table.select(
+            key,
+            (content if side == "source" else -content).alias("content"),
+            *(
+                (F.coalesce(count, F.lit(0)) * int(side == counted)).alias(f"{counted}_{name}")
+                for name, count in zip(_COUNTS, counts)
+                for counted in sides
+            ),
+        )
+        for side, table in sides.items()
     )
-    differs = F.expr("source_encounters <> mart_encounters OR source_readmissions <> mart_readmissions")
-    return per_key.agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in per_key.columns[1:]),
-        F.count_if(differs).alias("mismatched_keys"),
-        (F.count_if(differs) == 0).alias("passed"),
+    mismatched = F.count_if(F.col("content") != 0)
+    return (
+        rows.groupBy(key)
+        .agg(*rates.sums(*rows.columns[1:]))
+        .agg(
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns[2:]),
+            mismatched.alias("mismatched_keys"),
+            (mismatched == 0).alias("passed"),
+        )
     )

@@ -9,7 +9,7 @@ from wardbook.models.marts import fact_from_raw
 from wardbook.risk import boosting, clustering, effects, lace, monitoring, prediction, validation
 from wardbook.sources.feed import current_stays
 from wardbook.storage.scratch import new_folder
-from wardbook.storage.warehouse import Relation, Warehouse
+from wardbook.storage.warehouse import Relation
 
 TUNED_MODEL = Relation("marts", "readmission_model", "The coefficients of the cross-validated readmission model.")
 
@@ -42,9 +42,10 @@ def model_subgroup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss of each penalty in five-fold cross-validation by patient; the best model is refitted and stored."""
-    result = validation.cross_validate(open_inputs(spark, data_dir).fact)
+    inputs = open_inputs(spark, data_dir)
+    result = validation.cross_validate(inputs.fact)
     model = result.model.to_table(spark).selectExpr("*", f"{result.best_penalty} AS penalty")
-    Warehouse.in_scratch(spark).replace(TUNED_MODEL, model.coalesce(1))
+    inputs.empty_warehouse().replace(TUNED_MODEL, model.coalesce(1))
     return result.losses
 
 

@@ -7,6 +7,8 @@ expressions. Every line is exactly one of skipped (header or blank), loaded or r
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,24 +44,37 @@ _IS_REJECTED = f"(NOT {_IS_SKIPPED} AND reason IS NOT NULL)"
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add the ``reason`` why a line is not a valid record, if there is one, and the ``bad_column`` behind it."""
     line, fields = F.col("line_text"), F.col("doubtful_fields")
-    is_too_long = F.array_size(fields) > len(ENCOUNTER)
-    bad_columns = F.array_compact(F.transform(fields, _column_if_bad_integer))
-    reason = (
-        F.when(fields.isNull(), "broken_quoting")
-        .when(is_too_long, "too_many_fields")
-        .when(F.col("bad_column").isNotNull(), "bad_integer")
-    )
     doubtful_fields = F.when(line.rlike(_PLAIN_LINE), F.array()).otherwise(_fields(line))
-    return (
-        with_costly_column(lines, "doubtful_fields", doubtful_fields)
-        .withColumn("bad_column", F.when(~is_too_long, F.get(bad_columns, 0)))
-        .select(*lines.columns, reason.alias("reason"), "bad_column")
-    )
+    split = with_costly_column(lines, "doubtful_fields", doubtful_fields)
+    return _with_reason(split, fields, fields, F.lit(len(ENCOUNTER))).select(*lines.columns, "reason", "bad_column")
+
+
+def read_headers(lines: DataFrame) -> DataFrame:
+    """Per file: the ``positions`` of the declared columns in its header, its ``width``, and whether it is ``accepted``.
+
+    A file is accepted when its header names all columns. Files that share a name must also share their header.
+    """
+    header = F.when(F.col("line_no") == 1, F.col("line_text"))
+    agreed = lines.groupBy("file_name").agg(F.when(F.min(header) == F.max(header), F.min(header)).alias("header"))
+    fields = _fields(F.col("header"))
+    found = agreed.select("file_name", _positions(fields).alias("positions"), F.array_size(fields).alias("width"))
+    return found.withColumn("accepted", F.forall("positions", lambda position: position.isNotNull()))
+
+
+def check_lines_by_header(lines: DataFrame) -> DataFrame:
+    """Like :func:`check_lines`, for lines with the columns of their file's header. Adds the ``arranged`` fields too."""
+    split = with_costly_column(lines, "fields", _fields(F.col("line_text")))
+    arranged = with_costly_column(split, "arranged", F.transform("positions", lambda at: F.get("fields", at - 1)))
+    return _with_reason(arranged, F.col("fields"), F.col("arranged"), F.col("width"))
 
 
-def loaded_rows(checked: DataFrame) -> DataFrame:
-    """The typed rows, repeats and null ids included, each with the file and line it came from."""
-    cells = F.transform(_fields(F.col("line_text")), lambda field: F.when(~field.isin(*MISSING_MARKERS), field))
+def loaded_rows(checked: DataFrame, fields: Column | None = None) -> DataFrame:
+    """The typed rows, repeats and null ids included, each with the file and line it came from.
+
+    ``fields`` are the texts of the declared columns in their order; by default, the line's fields as they come.
+    """
+    fields = _fields(F.col("line_text")) if fields is None else fields
+    cells = F.transform(fields, lambda field: F.when(~field.isin(*MISSING_MARKERS), field))
     typed = (f"try_cast(get(cells, {at}) AS {kind}) AS {name}" for at, (name, kind) in enumerate(ENCOUNTER.items()))
     return with_costly_column(checked.where(_IS_LOADED), "cells", cells).selectExpr("file_name", "line_no", *typed)
 
@@ -78,30 +93,35 @@ def profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def file_ledger(checked: DataFrame, loaded: DataFrame) -> DataFrame:
+def file_ledger(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per file, how many lines were stored as ``loaded`` rows, rejected and skipped, and the missing cells."""
-    lines = checked.groupBy("file_name").agg(
+    counts = lines.groupBy("file_name").agg(
         F.count("*").alias("total_lines"),
-        F.count_if(F.expr(_IS_REJECTED)).alias("rejected_lines"),
         F.count_if(F.expr(_IS_SKIPPED)).alias("skipped_lines"),
     )
     rows = loaded.groupBy("file_name").agg(
         F.count("*").alias("loaded_rows"),
         F.sum(_missing_cells()).alias("missing_cells"),
     )
+    rejected = "total_lines - loaded_rows - skipped_lines AS rejected_lines"
     return (
-        lines.join(rows, "file_name", "left")
+        counts.join(rows, "file_name", "left")
         .fillna(0)
-        .select("file_name", "total_lines", "loaded_rows", "rejected_lines", "skipped_lines", "missing_cells")
+        .selectExpr("file_name", "total_lines", "loaded_rows", rejected, "skipped_lines", "missing_cells")
     )
 
 
-def is_unexpected_header() -> Column:
-    """Whether a line is a first line that does not name the declared columns, in any case and with - or _."""
-    aliases = {column: header for header, column in HEADER_ALIASES.items()}
-    names = (f"(?:{name}|{aliases[name]})" if name in aliases else name for name in ENCOUNTER)
-    pattern = ",".join(f' *"?{name}"? *' for name in names).replace("_", "[-_]")
-    return (F.col("line_no") == 1) & ~F.col("line_text").rlike(rf"(?i)\A{pattern}\z")
+def unexpected_headers(lines: DataFrame) -> DataFrame:
+    """The files whose first line is not the declared header, and whether it ``is_reordered``.
+
+    A reordered header names a declared column at a place other than its own.
+    """
+    positions = _positions(F.transform(_fields(F.col("line_text")), lambda field: F.trim(field)))
+    headers = with_costly_column(lines.where("line_no = 1"), "positions", positions)
+    is_in_place = F.transform("positions", lambda position, at: position == at + 1)
+    is_reordered = F.coalesce(F.array_contains(is_in_place, False), F.lit(False))
+    expected = F.sequence(F.lit(1), F.lit(len(ENCOUNTER)))
+    return headers.where(F.col("positions") != expected).select("file_name", is_reordered.alias("is_reordered"))
 
 
 def integer_or_null(text: Column, kind: str = "int") -> Column:
@@ -124,6 +144,29 @@ def _fields(line: Column) -> Column:
     )
 
 
+def _positions(header_fields: Column) -> Column:
+    """Where each declared column is first named, from 1; null if nowhere. ASCII case and hyphens do not matter."""
+
+    def column_name(field: Column) -> Column:
+        name = F.translate(field, f"{string.ascii_uppercase}-", f"{string.ascii_lowercase}_")
+        return F.coalesce(*(F.when(name == alias, column) for alias, column in HEADER_ALIASES.items()), name)
+
+    names = F.transform(header_fields, column_name)
+    declared = F.expr(sql.array(ENCOUNTER))
+    return F.transform(declared, lambda column: F.nullifzero(F.array_position(names, column).cast("int")))
+
+
+def _with_reason(lines: DataFrame, fields: Column, arranged: Column, width: Column) -> DataFrame:
+    is_too_long = F.array_size(fields) > width
+    bad_columns = F.array_compact(F.transform(arranged, _column_if_bad_integer))
+    reason = (
+        F.when(fields.isNull(), "broken_quoting")
+        .when(is_too_long, "too_many_fields")
+        .when(F.col("bad_column").isNotNull(), "bad_integer")
+    )
+    return lines.withColumn("bad_column", F.when(~is_too_long, F.get(bad_columns, 0))).withColumn("reason", reason)
+
+
 def _column_if_bad_integer(field: Column, position: Column) -> Column:
     """The name of the column at ``position`` if it takes an integer and the field is neither one nor missing."""
     name = F.get(F.expr(sql.array(ENCOUNTER.keys())), position)

@@ -56,6 +56,13 @@ TABLES = {
     "ids_mapping": {"line_no": "bigint", "line_text": "string"},
     "encounter_feed": ENVELOPE | ENCOUNTER,
     "hospitals": {"hospital_id": "bigint", "hospital_name": "string", "peer_group": "string"},
+    "stay_payments": {
+        "payment_id": "bigint",
+        "encounter_id": "bigint",
+        "paid_at": "timestamp_ntz",
+        "payment_type": "string",
+        "amount_cents": "bigint",
+    },
 }
 
 # Header names that differ from their column by more than case and hyphens.

@@ -1,26 +1,44 @@
-"""Text files as numbered lines, without ever reading a whole file in one task."""
+"""Text files as numbered lines, without ever reading a whole file in one task.
+
+A sender that writes a large file with many tasks may deliver it in parts: the one file in a folder
+``file_name=NAME/first_line=N`` counts as the lines of ``NAME`` from number ``N`` on.
+"""
 
 from __future__ import annotations
 
+import re
+from contextlib import AbstractContextManager
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from wardbook.operators.ranking import number_as_read
+from wardbook.operators.joins import lookup
 from wardbook.session import temporary_defaults
+from wardbook.storage import files
 
 # Spark counts every file as at least 4 MB when it fills tasks, which leaves all the larger extracts to the first task.
 EVEN_TASKS = {"spark.sql.files.openCostInBytes": "64k"}
 
+# Hidden files that writers and file systems leave beside the data.
+_MARKER_FILE = re.compile(r"_SUCCESS|_(started|committed)_\d+|\..*\.crc|\.DS_Store")
+_PART_OF_FILE = r"/file_name=([^/]*)/first_line=(\d+)/[^/]+$"
+
 
 class MissingInputError(FileNotFoundError):
     """A required input has no files."""
 
 
+class UnusableInputError(ValueError):
+    """An input cannot be loaded as it is, and loading the rest would give a wrong table."""
+
+
 def open_text(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame | None:
-    """The ``file_name`` and ``line_text`` of each line in a file, folder or pattern; ``None`` without any line.
+    """The ``line_text`` of each line in a file, folder or pattern, for :func:`number_lines`; ``None`` without any.
 
     Lines end in LF, CR or CR LF unless ``line_separator`` says otherwise.
     """
+    _refuse_hidden_files(spark, path)
     try:
         text = spark.read.text(path, lineSep=line_separator)
     except AnalysisException as error:
@@ -41,25 +59,61 @@ def require_text(spark: SparkSession, path: str, line_separator: str | None = No
 def stream_text(
     spark: SparkSession, path: str, line_separator: str | None = None, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Like :func:`open_text`, for files as they arrive in a folder. A batch always holds whole files."""
+    """Like :func:`open_text`, for files as they arrive in a folder. A batch always holds whole files or parts."""
+    _refuse_hidden_files(spark, path)
     reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else spark.readStream
     return _with_origin(reader.text(path, lineSep=line_separator))
 
 
+def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, every read cuts the same files into the same even tasks, also while executors come and go."""
+    tasks = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    return temporary_defaults(spark, EVEN_TASKS | tasks)
+
+
 def number_lines(text: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 1 in each file, to the unshuffled lines of one of the readers above.
+    """Turn the unshuffled lines of one of the readers above into ``file_name``, ``line_no`` and ``line_text``.
 
-    The lines are written down on the way, so columns that were added to them are computed only once.
+    A first read only counts the lines of each split, which gives every split its first number; no line is copied or
+    shuffled. Use the result within :func:`fixed_splits`: a later read that is cut differently fails.
     """
-    with temporary_defaults(text.sparkSession, EVEN_TASKS):
-        return number_as_read(text, "split_start", "line_no", within=["file_path"]).drop("file_path", "split_start")
+    split = {"task": F.spark_partition_id(), "split": F.xxhash64("file_path", "split_start", "split_length")}
+    counted = text.withColumns({**split, "counter": F.monotonically_increasing_id()})
+
+    part_name, part_start = (F.regexp_extract("file_path", _PART_OF_FILE, group) for group in (1, 2))
+    file_name = F.when(part_start == "", F.substring_index("file_path", "/", -1)).otherwise(_unescaped(part_name))
+    lines_before = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("size")
+    first_line = F.coalesce(part_start.try_cast("bigint"), F.lit(1)) + lines_before
+    splits = (
+        counted.groupBy(*split, "file_path", "split_start")
+        .agg(F.count("*").alias("size"), F.min("counter").alias("first_counter"))
+        .withColumns({"file_name": _unescaped(file_name), "first_line": first_line})
+        .drop("file_path", "split_start")
+    )
+
+    place = F.col("counter") - F.col("first_counter")
+    line_no = F.when(place.between(0, F.col("size") - 1), F.col("first_line") + place).otherwise(
+        F.raise_error("the files have changed, or were cut into other splits, since their lines were counted")
+    )
+    return lookup(counted, splits, list(split)).select("file_name", line_no.alias("line_no"), "line_text")
+
+
+def _refuse_hidden_files(spark: SparkSession, path: str) -> None:
+    """Spark passes over names that start with ``_`` or ``.`` in silence, which would lose a whole extract."""
+    hidden = [name for name in files.hidden_files(spark, path) if not _MARKER_FILE.fullmatch(name)]
+    if hidden:
+        raise UnusableInputError(f"Spark cannot read {', '.join(sorted(hidden))} at {path}; rename or remove them")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    # Spark gives file names as parts of a URI, in which a plus sign stands for itself.
     return text.selectExpr(
         "_metadata.file_path AS file_path",
         "_metadata.file_block_start AS split_start",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_length AS split_length",
         "value AS line_text",
     )
+
+
+def _unescaped(name: Column) -> Column:
+    """Undo the percent-encoding of a URI or a partition folder, in both of which a plus sign stands for itself."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

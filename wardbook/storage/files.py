@@ -53,3 +53,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = hadoop_path(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(content)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = hadoop_path(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def hidden_files(spark: SparkSession, path: str) -> set[str]:
+    """The names of the non-empty files at a path or pattern, or in its folders, that start with ``_`` or ``.``."""
+    system, location = hadoop_path(spark, path)
+    found = [*(system.globStatus(location) or []), *(system.globStatus(location.suffix("/[_.]*")) or [])]
+    named = ((status.getPath().getName(), status) for status in found)
+    return {name for name, status in named if name.startswith(("_", ".")) and status.isFile() and status.getLen()}

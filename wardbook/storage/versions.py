@@ -1,29 +1,52 @@
 """All-or-nothing Parquet writes.
 
-Every write goes to a new folder and counts only once an empty marker file names it. A job that stops midway
-therefore leaves no half-written table, readers of the previous version are not disturbed, and nothing is
-overwritten, renamed or deleted, which keeps the scheme safe on object stores. One job writes a table at a time.
+Every write goes to a new folder and counts only once an empty marker file names it. A write may list earlier folders
+and files that it keeps, which is how appends and merges avoid copying them. A job that stops midway therefore leaves
+no half-written table, readers of the previous version are not disturbed, and nothing is overwritten, renamed or
+deleted, which keeps the scheme safe on object stores. One job writes a table at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardbook.storage import files
 
+_KEPT_LIST = "_kept"
+
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has stored."""
 
 
 class Version(NamedTuple):
-    """One finished write: where its files are, and its rows as read from there."""
+    """One finished write: a path or pattern for all its files, and its rows as read from there.
+
+    ``parts`` are its folders and single files, relative to the table's folder; the one it wrote itself comes last.
+    """
 
     location: str
     rows: DataFrame
+    parts: Sequence[str] = ()
+
+    def file_parts(self) -> set[str]:
+        """Every data file as a part of its own."""
+        return {"/".join(path.split("/")[-2:]) for path in self.rows.inputFiles()}
+
+
+def file_part() -> Column:
+    """The file that a stored row was read from, as a part."""
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
+def folder_of(part: str) -> str:
+    return part.partition("/")[0]
 
 
 class VersionedFolder:
@@ -33,18 +56,19 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def write(self, rows: DataFrame) -> Version:
-        """Store rows without making them visible yet."""
-        location = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(location)
-        return Version(location, self.spark.read.schema(rows.schema).parquet(location))
+    def write(self, rows: DataFrame, kept: Sequence[str] = (), label: str = "") -> Version:
+        """Store rows, to be read with the ``kept`` parts, without making them visible. Their folder ends in ``label``."""
+        folder = uuid.uuid4().hex + label
+        rows.write.parquet(f"{self.path}/{folder}")
+        if kept:
+            files.write_bytes(self.spark, f"{self.path}/{folder}/{_KEPT_LIST}", "\n".join(kept).encode())
+        return self._version([*kept, folder], rows.schema)
 
     def commit(self, version: Version, number: int | None = None) -> None:
         """Make a write visible under ``number``, by default the next one."""
         if number is None:
             number = max(self.committed(), default=-1) + 1
-        folder = version.location.rsplit("/", 1)[1]
-        files.touch(self.spark, f"{self.path}/_commits/{number:012d}-{folder}")
+        files.touch(self.spark, f"{self.path}/_commits/{number:012d}-{version.parts[-1]}")
 
     def put(self, rows: DataFrame, number: int) -> DataFrame:
         """Store and commit rows, and return them as stored. Of several attempts at a number, only one is read."""
@@ -53,26 +77,38 @@ class VersionedFolder:
         return version.rows
 
     def committed(self, before: int | None = None) -> dict[int, str]:
-        """The location of each visible write by ascending number, optionally only of those below ``before``."""
-        markers = (name.split("-") for name in sorted(files.names_in(self.spark, f"{self.path}/_commits")))
+        """The own folder of each visible write by ascending number, optionally only of those below ``before``."""
+        markers = (name.split("-", 1) for name in sorted(files.names_in(self.spark, f"{self.path}/_commits")))
         locations = {int(number): f"{self.path}/{folder}" for number, folder in markers}
         return {number: path for number, path in locations.items() if before is None or number < before}
 
     def latest(self, before: int | None = None) -> Version | None:
-        """The newest visible write, for tables where each write replaces the one before."""
+        """The newest visible write with all that it keeps."""
         locations = list(self.committed(before).values())
-        return Version(locations[-1], self.spark.read.parquet(locations[-1])) if locations else None
+        if not locations:
+            return None
+        return self._version(self._parts_of(locations[-1]), self.spark.read.parquet(locations[-1]).schema)
 
     def current(self) -> DataFrame:
         """The rows of the newest visible write, which must exist."""
-        return self.spark.read.parquet(self._locations()[-1])
+        version = self.latest()
+        if version is None:
+            raise MissingTableError(f"nothing has been stored in {self.path}")
+        return version.rows
 
-    def appended(self) -> DataFrame:
-        """All visible writes together, for tables where each write adds to the ones before."""
-        return self.spark.read.parquet(*self._locations())
+    def read_parts(self, parts: Iterable[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
 
-    def _locations(self) -> list[str]:
-        locations = list(self.committed().values())
-        if not locations:
-            raise MissingTableError(f"nothing has been stored in {self.path}")
-        return locations
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions of which the newest version keeps no file."""
+        used = [set(map(folder_of, self._parts_of(location))) for location in self.committed().values()]
+        return [f"{self.path}/{folder}" for folder in set().union(*used) if folder not in used[-1]]
+
+    def _parts_of(self, location: str) -> list[str]:
+        kept_list = f"{location}/{_KEPT_LIST}"
+        kept = files.read_text(self.spark, kept_list).splitlines() if files.exists(self.spark, kept_list) else []
+        return [*kept, location.rsplit("/", 1)[1]]
+
+    def _version(self, parts: Sequence[str], schema: StructType) -> Version:
+        pattern = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
+        return Version(f"{self.path}/{pattern}", self.read_parts(parts, schema), parts)

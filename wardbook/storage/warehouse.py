@@ -6,8 +6,10 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.functions import sql
+from wardbook.glossary import COLUMN_DESCRIPTIONS
 from wardbook.storage import files, scratch
 from wardbook.storage.versions import MissingTableError, Version, VersionedFolder
 
@@ -26,7 +28,7 @@ class Relation(NamedTuple):
 class Warehouse:
     """Parquet tables under one root folder.
 
-    Replacing a table writes a new version beside the old one and then points the catalog at it, so readers see
+    Any change to a table writes a new version beside the old one and then points the catalog at it, so readers see
     the old or the new rows and never a mix. The folder is the record: a session with an empty catalog finds
     the tables again when it first reads them.
     """
@@ -46,9 +48,9 @@ class Warehouse:
         self._created_schemas: set[str] = set()
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> Warehouse:
+    def in_scratch(cls, spark: SparkSession, schemas: Mapping[str, str] = SCHEMAS) -> Warehouse:
         """An empty warehouse under the session's shared folder."""
-        return cls(spark, scratch.new_folder(spark, "warehouse"))
+        return cls(spark, scratch.new_folder(spark, "warehouse"), schemas)
 
     def schema_of(self, relation: Relation) -> str:
         """The schema configured for the layer, trimmed and otherwise as given; else the default schema."""
@@ -64,20 +66,30 @@ class Warehouse:
         return f"{sql.identifier(self.schema_of(relation))}.{sql.identifier(relation.name)}"
 
     def exists(self, table: Relation) -> bool:
-        return table in self._current or bool(self._folder(table).committed())
+        return table in self._current or bool(self.folder(table).committed())
 
     def stored_version(self, table: Relation) -> Version | None:
         """The newest published version in the table's folder, if there is one. The catalog is left alone."""
-        return self._folder(table).latest()
+        return self.folder(table).latest()
 
-    def read(self, table: Relation) -> DataFrame:
-        """The stored rows of a table, which from then on is also in the session's catalog."""
-        if table not in self._current:
-            version = self.stored_version(table)
-            if version is None:
+    def require(self, *tables: Relation) -> None:
+        """Fail unless all these tables exist."""
+        for table in tables:
+            if not self.exists(table):
                 raise MissingTableError(f"{self.name_of(table)} has not been stored under {self.root}")
-            self._register(table, version)
-        return self._current[table].rows
+
+    def version(self, table: Relation) -> Version:
+        """The current version of a table, which from then on is also the one in the session's catalog."""
+        self.require(table)
+        known = self._current.get(table)
+        newest = [location.rsplit("/", 1)[1] for location in self.folder(table).committed().values()][-1:]
+        if known is None or (known.parts and known.parts[-1:] != newest):
+            self._register(table, self.stored_version(table))
+        return self._current[table]
+
+    def read(self, table: Relation) -> DataFrame:
+        """The stored rows of a table."""
+        return self.version(table).rows
 
     def attach(self, table: Relation, location: str, rows: DataFrame) -> None:
         """Use Parquet files kept elsewhere as the table's current version. They are never written to."""
@@ -85,11 +97,11 @@ class Warehouse:
 
     def stage(self, table: Relation, rows: DataFrame) -> Version:
         """Write the next version of a table; it replaces nothing until it is published."""
-        return self._folder(table).write(rows)
+        return self.folder(table).write(rows)
 
     def publish(self, table: Relation, version: Version) -> DataFrame:
         """Make a staged version the table's current one, and return its rows."""
-        self._folder(table).commit(version)
+        self.folder(table).commit(version)
         self._register(table, version)
         return version.rows
 
@@ -97,24 +109,45 @@ class Warehouse:
         """Replace a table and return its stored rows."""
         return self.publish(table, self.stage(table, rows))
 
+    def append(self, table: Relation, rows: DataFrame, delivery: str) -> DataFrame:
+        """Add rows to a table, unless a ``delivery`` of that name has been added before; return them as stored."""
+        folder, label = self.folder(table), f".{delivery}"
+        kept = self.version(table).parts if self.exists(table) else []
+        for location in folder.committed().values():
+            if location.endswith(label):
+                return self.spark.read.parquet(location)
+        if self.exists(table):
+            # Files that are attached from elsewhere have to be copied in first.
+            rows, kept = self.widened(table, rows), kept or self.stage(table, self.read(table)).parts
+        version = folder.write(rows, kept, label)
+        self.publish(table, version)
+        return folder.read_parts(version.parts[-1:], rows.schema)
+
+    def widened(self, table: Relation, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's columns first, null where they lack one, so that both can be read together."""
+        stored = dict(self.read(table).dtypes)
+        absent = {name: F.lit(None).cast(kind) for name, kind in stored.items() if name not in rows.columns}
+        return rows.withColumns(absent).select(*dict.fromkeys([*stored, *rows.columns]))
+
     def create_view(self, view: Relation, query: str) -> DataFrame:
         """Create or replace a permanent view and return its rows."""
         self._create_schema(view)
-        name = self.sql_name(view)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {sql.literal(view.description)} AS {query}")
+        name, comment = self.sql_name(view), sql.literal(view.description)
+        columns = ", ".join(f"{sql.identifier(column)}{_comment(column)}" for column in self.spark.sql(query).columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {comment} AS {query}")
         return self.spark.table(name)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of table versions that a newer one has replaced. Nothing reads them; they may be deleted."""
+        """The folders of earlier table versions that the current ones do not use. They may be deleted."""
         tables = (Relation(layer, name) for layer in SCHEMAS for name in files.names_in(self.spark, self._path(layer)))
-        return sorted(folder for table in tables for folder in list(self._folder(table).committed().values())[:-1])
+        return sorted(folder for table in tables for folder in self.folder(table).superseded())
+
+    def folder(self, table: Relation) -> VersionedFolder:
+        return VersionedFolder(self.spark, self._path(table.layer, table.name))
 
     def _path(self, *names: str) -> str:
         return "/".join([self.root, *names])
 
-    def _folder(self, table: Relation) -> VersionedFolder:
-        return VersionedFolder(self.spark, self._path(table.layer, table.name))
-
     def _create_schema(self, relation: Relation) -> None:
         schema = self.schema_of(relation)
         if schema not in self._created_schemas:
@@ -126,15 +159,21 @@ class Warehouse:
         """Point the catalog at a version. Entries are external tables, so dropping one removes no files."""
         self._create_schema(table)
         name, location, comment = self.sql_name(table), sql.literal(version.location), sql.literal(table.description)
-        columns = ", ".join(f"{sql.identifier(column)} {kind}" for column, kind in version.rows.dtypes)
+        wanted = [(column, kind, COLUMN_DESCRIPTIONS.get(column)) for column, kind in version.rows.dtypes]
+        columns = ", ".join(f"{sql.identifier(column)} {kind}{_comment(column)}" for column, kind, _ in wanted)
         create = f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location} COMMENT {comment}"
         if not self.spark.catalog.tableExists(name):
             self.spark.sql(create)
         elif self.spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise RuntimeError(f"{self.name_of(table)} belongs to someone else; configure another schema name")
-        elif self.spark.table(name).dtypes == version.rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
-            self.spark.sql(f"DROP TABLE {name}")
-            self.spark.sql(create)
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            shown = self.spark.table(name).schema
+            if [(field.name, field.dataType.simpleString(), field.metadata.get("comment")) for field in shown] != wanted:
+                self.spark.sql(f"DROP TABLE {name}")
+                self.spark.sql(create)
         self._current[table] = version
+
+
+def _comment(column: str) -> str:
+    return f" COMMENT {sql.literal(COLUMN_DESCRIPTIONS[column])}" if column in COLUMN_DESCRIPTIONS else ""

@@ -38,13 +38,15 @@ def readmissions(events: DataFrame) -> DataFrame:
 class ReadmissionAlerts(UpdatingJob):
     """One alert per readmitted stay, with its earliest matching admission. Nothing withdraws an alert.
 
-    Events are stored by patient and 30-day period, and a batch is matched only against the periods next to its own.
+    Events are stored by 30-day period and patient, and a batch reads only the periods next to its own.
     """
 
+    result_columns = "patient_id bigint, encounter_id bigint, admitted_at timestamp_ntz"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = KeyedTable(spark, f"{self.folder}/events", ["patient_id", "period", *EVENT_ORDER])
-        self.alerts = KeyedTable(spark, f"{self.folder}/alerts", _ALERT)
+        self.events = KeyedTable(spark, f"{self.folder}/events", ["period", "patient_id", *EVENT_ORDER])
+        self.alerts = KeyedTable(spark, f"{self.folder}/alerts", ["encounter_id", "patient_id"])
 
     def transform(self, source: DataFrame) -> DataFrame:
         period = F.expr(f"(at - pmod(at, {READMISSION_WINDOW})) DIV {READMISSION_WINDOW}")
@@ -61,5 +63,5 @@ class ReadmissionAlerts(UpdatingJob):
         news = found.join(known, _ALERT, "left").where("known_at IS NULL OR admitted_at < known_at")
         self.alerts.upsert(news.drop("known_at"), batch_id)
 
-    def read(self) -> DataFrame:
+    def stored_result(self) -> DataFrame:
         return self.alerts.read()

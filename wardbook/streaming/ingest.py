@@ -2,39 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
 
-from wardbook.operators.reshape import small_table
+from pyspark.sql import DataFrame
+
+from wardbook.functions import rates
+from wardbook.models.staging import RAW_ENCOUNTERS
+from wardbook.plans.load import REJECTED_LINES, check_headers
 from wardbook.sources import encounter_csv, text_lines
-from wardbook.storage.versions import VersionedFolder
+from wardbook.storage import files
+from wardbook.storage.warehouse import Relation, Warehouse
 from wardbook.streaming.job import UpdatingJob
 
+LOAD_LEDGER = Relation("quality", "load_ledger", "What became of the lines of each file that a stream has loaded.")
+
 
 class CsvIngest(UpdatingJob):
-    """Appends to a raw table and to the rejected lines, and keeps a ledger with one row per file.
+    """Appends to a warehouse's raw table and rejected lines, and keeps a ledger there with one row per file.
 
-    The source is :func:`wardbook.sources.text_lines.stream_text`. A batch's ledger rows are stored last, so
-    every file in the ledger is completely loaded.
+    The source is :func:`wardbook.sources.text_lines.stream_text`, and ``folder`` holds only the checkpoint. A batch's
+    ledger rows are stored last, so every line that the ledger counts is completely loaded.
     """
 
     default_settings = text_lines.EVEN_TASKS
+    result_columns = encounter_csv.LEDGER_COLUMNS
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.raw = VersionedFolder(spark, f"{self.folder}/diabetic_data")
-        self.rejected = VersionedFolder(spark, f"{self.folder}/rejected_lines")
-        self.ledger = VersionedFolder(spark, f"{self.folder}/ledger")
+    def __init__(self, warehouse: Warehouse, folder: str):
+        super().__init__(warehouse.spark, folder)
+        self.warehouse = warehouse
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return encounter_csv.check_lines(source)
+        return source
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(files.read_text(self.spark, f"{self.folder}/checkpoint/metadata"))["id"]
+        delivery = f"{stream_id}.{batch_id}"
         lines = text_lines.number_lines(rows)
-        loaded = self.raw.put(encounter_csv.loaded_rows(lines), batch_id)
-        self.rejected.put(encounter_csv.rejected_lines(lines), batch_id)
-        self.ledger.put(encounter_csv.file_ledger(lines, loaded), batch_id)
-
-    def read(self) -> DataFrame:
-        if not self.ledger.committed():
-            return small_table(self.spark, [], encounter_csv.LEDGER_COLUMNS)
-        return self.ledger.appended()
+        check_headers(lines)
+        checked = encounter_csv.check_lines(lines)
+        loaded = self.warehouse.append(RAW_ENCOUNTERS, encounter_csv.loaded_rows(checked), delivery)
+        self.warehouse.append(REJECTED_LINES, encounter_csv.rejected_lines(checked), delivery)
+        self.warehouse.append(LOAD_LEDGER, encounter_csv.file_ledger(lines, loaded), delivery)
+
+    def stored_result(self) -> DataFrame:
+        # The parts of a file may arrive in different batches.
+        ledger = self.warehouse.read(LOAD_LEDGER)
+        return ledger.groupBy("file_name").agg(*rates.sums(*ledger.columns[1:]))

@@ -8,8 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardbook.operators.reshape import small_table
 from wardbook.session import temporary_defaults
 from wardbook.storage.scratch import short_lived_stashes
+from wardbook.storage.versions import MissingTableError
 
 # Without a watermark, state outgrows the heap. So it goes to RocksDB, and a batch saves only what it changed.
 _STATE_SETTINGS = {
@@ -72,11 +74,26 @@ class UpdatingJob(StreamJob):
     """A job that applies each batch to its tables itself."""
 
     output_mode = "append"
+    result_columns: str
 
     @abstractmethod
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. Spark repeats a batch after a stop, so everything must be written under ``batch_id``."""
 
+    @abstractmethod
+    def stored_result(self) -> DataFrame:
+        """The result in the job's tables, which exist from its first batch on."""
+
+    def starting_result(self) -> DataFrame:
+        """The result before any batch: by default no rows, with the ``result_columns``."""
+        return small_table(self.spark, [], self.result_columns)
+
+    def read(self) -> DataFrame:
+        try:
+            return self.stored_result()
+        except MissingTableError:
+            return self.starting_result()
+
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with short_lived_stashes(self.spark):

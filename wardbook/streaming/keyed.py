@@ -1,67 +1,111 @@
-"""A table that streams upsert into, at a write cost that follows the batch and not the table."""
+"""A table that streams upsert into and look up in, at a cost that follows the batch and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from heapq import nlargest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions import sql
 from wardbook.operators.joins import lookup
 from wardbook.operators.ranking import latest_per_key
+from wardbook.storage.scratch import stash_and_measure
 from wardbook.storage.versions import MissingTableError, VersionedFolder
 
 _BATCH = "_batch"
+_MOST_BLOCKS = 10_000
+_MOST_RANGES = 200
 
 
 class KeyedTable:
-    """Rows with a unique, non-null key, stored as a snapshot plus the changes of the batches since.
+    """Rows with a non-null ``key``, stored as the changes of each batch in the order of that key.
+
+    Of the rows with one key, that of the latest batch counts, or else the one with the greatest ``order``. Every
+    ``merge_every`` layers of one size are merged into a larger one, so a row is rewritten only a few times in its life.
 
     Every read takes ``before``, a batch id, and then sees the table as that batch found it. A batch that is
     replayed after a stop therefore reads the same rows and writes the same changes as its first attempt.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[str] = (_BATCH,), merge_every: int = 16
+    ):
         self.spark = spark
         self.key = list(key)
-        self.snapshot_every = snapshot_every
+        self.order = order
+        self.merge_every = merge_every
         self._changes = VersionedFolder(spark, f"{path}/changes")
-        self._snapshots = VersionedFolder(spark, f"{path}/snapshots")
+        self._merged = VersionedFolder(spark, f"{path}/merged")
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no batch has written to the table yet."""
         return not self._changes.committed(before)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Insert rows, or replace those with the same key, and return them as stored."""
-        stamp = F.lit(batch_id).cast("bigint")
-        stored = self._changes.put(rows.withColumn(_BATCH, stamp), batch_id)
-        if len(self._layers(batch_id + 1)) > self.snapshot_every:
-            self._snapshots.put(self.read(batch_id + 1).withColumn(_BATCH, stamp), batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int, for_lookups: bool = True) -> DataFrame:
+        """Store rows with distinct keys and return them. A table that is only ever read whole can skip the sorting."""
+
+        def arranged(layer: DataFrame) -> DataFrame:
+            return layer.orderBy(*self.key) if for_lookups else layer
+
+        stored = self._changes.put(arranged(rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))), batch_id)
+        if self._merged_from(batch_id) < batch_id:
+            layers = self._layers(before=batch_id + 1, since=self._merged_from(batch_id))
+            self._merged.put(arranged(latest_per_key(self.spark.read.parquet(*layers), self.key, self.order)), batch_id)
         return stored.drop(_BATCH)
 
-    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows, or those that the row filter ``only`` keeps, which then runs ahead of any shuffle."""
-        base, *recent = self._layers(before)
-        rows = only(self.spark.read.parquet(base))
-        if recent:
-            newest = latest_per_key(self.spark.read.parquet(*recent), self.key, [_BATCH])
-            rows = lookup(rows, newest.select(*self.key), self.key, "left_anti").unionByName(only(newest))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows. Of the oldest and largest layer, only the keys that changed later are shuffled."""
+        oldest, *later = self._layers(before)
+        rows = self.spark.read.parquet(oldest)
+        if later:
+            changes = self.spark.read.parquet(*later)
+            changed = stash_and_measure(changes.select(*self.key).distinct())
+            winners = latest_per_key(lookup(rows, changed, self.key, "left_semi").unionByName(changes), self.key, self.order)
+            rows = lookup(rows, changed, self.key, "left_anti").unionByName(winners)
         return rows.drop(_BATCH)
 
     def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are some or all of the key's."""
-        layers = self._layers(before)
-        rows = lookup(self.spark.read.parquet(*layers), wanted, wanted.columns, "left_semi")
+        """The current rows that match a row of ``wanted``, whose columns are the key's first, an integer, or more.
+
+        The ranges of that column are pushed into the scan, which skips the files and pages outside them.
+        """
+        layers, keys = self._layers(before), stash_and_measure(wanted)
+        rows = lookup(self._scan(layers, covering_ranges(keys.rows, self.key[0])), keys, wanted.columns, "left_semi")
         if len(layers) > 1:
-            rows = latest_per_key(rows, self.key, [_BATCH])
+            rows = latest_per_key(rows, self.key, self.order)
         return rows.drop(_BATCH)
 
-    def _layers(self, before: int | None) -> list[str]:
-        """The folders that make up the table, oldest first."""
-        snapshots = self._snapshots.committed(before)
-        start = max(snapshots, default=-1)
-        changes = [path for number, path in self._changes.committed(before).items() if number > start]
-        if not snapshots and not changes:
+    def _scan(self, layers: Sequence[str], ranges: Sequence[tuple[int, int]]) -> DataFrame:
+        return self.spark.read.parquet(*layers).where(sql.in_ranges(self.key[0], ranges) or "false")
+
+    def _merged_from(self, batch_id: int) -> int:
+        """The first batch of the layer that is merged after this one: the largest that ends here."""
+        size = 1
+        while (batch_id + 1) % (size * self.merge_every) == 0:
+            size *= self.merge_every
+        return batch_id + 1 - size
+
+    def _layers(self, before: int | None, since: int = 0) -> list[str]:
+        """The folders that hold the batches from ``since`` on, oldest first."""
+        merged, layers = self._merged.committed(before), {}
+        for batch_id, changes in self._changes.committed(before).items():
+            if batch_id in merged:
+                layers = {last: path for last, path in layers.items() if last < self._merged_from(batch_id)}
+            layers[batch_id] = merged.get(batch_id, changes)
+        if not layers:
             raise MissingTableError(f"nothing has been stored in {self._changes.path}")
-        return [snapshots[start], *changes] if snapshots else changes
+        return [path for last, path in layers.items() if last >= since]
+
+
+def covering_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A bounded number of ranges that hold all values of an integer column and leave out the widest gaps."""
+    for shift in range(0, 64, 8):
+        blocks = rows.select(F.shiftright(column, shift)).distinct().take(_MOST_BLOCKS + 1)
+        if len(blocks) <= _MOST_BLOCKS:
+            break
+    blocks = sorted(block for (block,) in blocks)
+    gaps = {at: blocks[at] - blocks[at - 1] for at in range(1, len(blocks)) if blocks[at] > blocks[at - 1] + 1}
+    cuts = sorted({0, *nlargest(_MOST_RANGES - 1, gaps, key=gaps.get), len(blocks)})
+    return [(blocks[first] << shift, ((blocks[end - 1] + 1) << shift) - 1) for first, end in zip(cuts, cuts[1:])]

@@ -1,11 +1,11 @@
-"""Counts and logs over the feed that never take anything back. Spark's state store weeds out redeliveries."""
+"""Counts and logs over the feed that never take anything back, and count no redelivery twice."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions import clock, medications, sql
+from wardbook.functions import clock, medications, rates, sql
 from wardbook.models.staging import RAW_OUTCOME
 from wardbook.sources.feed import IS_WITHDRAWAL, reports
 from wardbook.sources.schemas import OUTCOMES
@@ -31,6 +31,7 @@ class FeedQuality(UpdatingJob):
     """Per day of sending: deliveries, distinct messages, and messages that fail a source test or come late."""
 
     output_mode = "complete"
+    result_columns = ", ".join(["sent_day date", *(f"{name} bigint" for name in ("deliveries", *MESSAGE_COUNTS))])
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -50,44 +51,51 @@ class FeedQuality(UpdatingJob):
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.days.put(rows, batch_id)
 
-    def read(self) -> DataFrame:
+    def stored_result(self) -> DataFrame:
         return self.days.current()
 
 
 class HospitalWindows(UpdatingJob):
-    """Distinct discharged and readmitted stays per hospital in four-week periods that start every Monday."""
+    """Distinct discharged and readmitted stays per hospital in four-week periods that start every Monday.
 
-    output_mode = "update"
+    Only the week of each reported discharge is remembered. A batch looks up the earlier weeks of its own stays, and
+    adds a stay to the periods that did not count it yet.
+    """
+
+    result_columns = "hospital_id bigint, period_start date, reported_encounters bigint, reported_readmissions bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.periods = KeyedTable(spark, f"{self.folder}/periods", ["hospital_id", "period_start"])
+        self.weeks = KeyedTable(spark, f"{self.folder}/weeks", ["encounter_id", "hospital_id", "week", "readmitted"])
+        self.periods = VersionedFolder(spark, f"{self.folder}/periods")
 
     def transform(self, source: DataFrame) -> DataFrame:
-        # A stay is seen once per period as a discharge, and once more if any of its messages says it was readmitted.
-        sightings = (
-            reports(source)
-            .where("hospital_id IS NOT NULL AND discharged_at IS NOT NULL")
-            .withColumn("week", clock.week_start("discharged_at"))
-            .withColumn("weeks_back", F.explode(F.lit(list(range(WEEKS_PER_PERIOD)))))
-            .selectExpr(
-                "hospital_id",
-                "date_sub(week, 7 * weeks_back) AS period_start",
-                "encounter_id",
-                f"explode(sequence(0, {RAW_OUTCOME})) AS as_readmission",
-            )
-        )
-        first_sightings = first_deliveries(sightings, sightings.columns)
-        return first_sightings.groupBy(*self.periods.key).agg(
-            F.count_if(F.col("as_readmission") == 0).alias("reported_encounters"),
-            F.count_if(F.col("as_readmission") == 1).alias("reported_readmissions"),
-        )
+        derived = {"week": clock.week_start("discharged_at"), "readmitted": F.expr(RAW_OUTCOME)}
+        return reports(source).withColumns(derived).select(*self.weeks.key).dropna()
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.periods.upsert(rows, batch_id)
+        weeks = self.weeks.upsert(rows.distinct(), batch_id).withColumn("counted", F.lit(0))
+        previous = self.periods.latest(before=batch_id)
+        if previous:
+            earlier = self.weeks.find(weeks.select("encounter_id", "hospital_id").distinct(), before=batch_id)
+            weeks = weeks.unionByName(earlier.withColumn("counted", F.lit(1)))
+
+        period_starts = F.array(*(F.date_sub("week", 7 * back) for back in range(WEEKS_PER_PERIOD)))
+        counts = (
+            weeks.withColumn("period_start", F.explode(period_starts))
+            .groupBy("hospital_id", "period_start", "encounter_id")
+            .agg(
+                F.expr("1 - max(counted) AS reported_encounters"),
+                F.expr("max(readmitted) - max(readmitted * counted) AS reported_readmissions"),
+            )
+            .drop("encounter_id")
+        )
+        if previous:
+            counts = counts.unionByName(previous.rows)
+        self.periods.put(counts.groupBy("hospital_id", "period_start").agg(*rates.sums(*counts.columns[2:])), batch_id)
 
-    def read(self) -> DataFrame:
-        return self.periods.read()
+    def stored_result(self) -> DataFrame:
+        return self.periods.current()
 
 
 class DoseChanges(AppendingJob):
@@ -99,16 +107,18 @@ class DoseChanges(AppendingJob):
     )
 
     def transform(self, source: DataFrame) -> DataFrame:
-        changes = (
-            medications.one_row_per_drug(reports(source), keep=["message_id", "encounter_id", "patient_nbr", "sent_at"])
-            .where(medications.is_changed("dose_status"))
-            .selectExpr(
-                "message_id",
-                "medication_name",
-                "encounter_id",
-                "patient_nbr AS patient_id",
-                "sent_at",
-                f"{medications.direction('dose_status')} AS dose_direction",
-            )
+        messages = reports(source).selectExpr(
+            "message_id",
+            "encounter_id",
+            "patient_nbr AS patient_id",
+            "sent_at",
+            f"{medications.drug_bits(medications.is_raised)} AS raised",
+            f"{medications.drug_bits(medications.is_lowered)} AS lowered",
+        )
+        return (
+            first_deliveries(messages.where("raised + lowered > 0"), ["message_id"])
+            .selectExpr("*", medications.each_drug())
+            .withColumn("dose_direction", F.expr("CAST(getbit(raised, drug_bit) - getbit(lowered, drug_bit) AS INT)"))
+            .where("dose_direction <> 0")
+            .select("message_id", "medication_name", "encounter_id", "patient_id", "sent_at", "dose_direction")
         )
-        return first_deliveries(changes, ["message_id", "medication_name"])

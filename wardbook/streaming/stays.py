@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from wardbook.functions import rates, sql
 from wardbook.models import marts
-from wardbook.operators.joins import lookup
-from wardbook.operators.reshape import union_all
+from wardbook.operators.reshape import small_table, union_all
+from wardbook.sources import schemas
 from wardbook.sources.feed import IS_WITHDRAWAL, ISSUE_ORDER, latest_messages
-from wardbook.storage.scratch import stash, stash_and_measure
+from wardbook.storage.scratch import stash
 from wardbook.storage.versions import VersionedFolder
 from wardbook.streaming.job import UpdatingJob
 from wardbook.streaming.keyed import KeyedTable
 
 _STAY = ["encounter_id"]
 _PATIENT = ["patient_id"]
+_CATEGORY_FIGURES = ("category_name", *rates.OUTCOME_TOTALS, "readmission_rate_30d_pct", "avg_length_of_stay_days")
 
 
 class StayChanges(NamedTuple):
@@ -43,13 +44,16 @@ class StayJob(UpdatingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.stays = KeyedTable(spark, f"{self.folder}/stays", _STAY)
+        self.stays = KeyedTable(spark, f"{self.folder}/stays", _STAY, ISSUE_ORDER)
 
     def transform(self, source: DataFrame) -> DataFrame:
         messages = marts.fact_from_raw(source, keep=[*ISSUE_ORDER, "change_type", "hospital_id"])
         remembered = dict.fromkeys([*_STAY, *self.columns, *ISSUE_ORDER])
         return messages.selectExpr(*remembered, f"{IS_WITHDRAWAL} AS withdrawn")
 
+    def no_stays(self) -> DataFrame:
+        return self.transform(small_table(self.spark, [], schemas.ddl(schemas.TABLES["encounter_feed"])))
+
     def remember(self, messages: DataFrame, batch_id: int) -> StayChanges:
         """Store the messages that are newer than what is known of their stays, and say what that changes."""
         winners = latest_messages(messages)
@@ -71,16 +75,22 @@ class StayJob(UpdatingJob):
 
 
 class FactUpsert(StayJob):
-    """The encounter fact, one row per current stay, with the message and hospital that it came from."""
+    """The encounter fact, one row per current stay, with the message and hospital that it came from.
+
+    A batch reads nothing that is stored: of the messages about a stay, the table shows the last issued.
+    """
 
     columns = (*marts.FACT_COLUMNS, "message_id", "hospital_id")
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.remember(rows, batch_id)
+        self.stays.upsert(latest_messages(rows), batch_id, for_lookups=False)
 
-    def read(self) -> DataFrame:
+    def stored_result(self) -> DataFrame:
         return self.stays.read().where("NOT withdrawn").select(*self.columns)
 
+    def starting_result(self) -> DataFrame:
+        return self.no_stays().select(*self.columns)
+
 
 class CategoryRates(StayJob):
     """The figures of the nine diagnosis categories. Each batch adds its difference to the previous totals."""
@@ -101,28 +111,36 @@ class CategoryRates(StayJob):
         totals = union_all(parts).groupBy(key).agg(*rates.sums(*counts))
         self.figures.put(marts.describe_categories(totals, keep=["bed_days", "timed_encounters"]), batch_id)
 
-    def read(self) -> DataFrame:
-        return self.figures.current().select(
-            "category_name", *rates.OUTCOME_TOTALS, "readmission_rate_30d_pct", "avg_length_of_stay_days"
-        )
+    def stored_result(self) -> DataFrame:
+        return self.figures.current().select(*_CATEGORY_FIGURES)
+
+    def starting_result(self) -> DataFrame:
+        return marts.dim_diagnosis_category(self.no_stays()).select(*_CATEGORY_FIGURES)
 
 
 class PatientTotals(StayJob):
     """Each patient's lifetime totals and volume segment.
 
-    Counts are updated by difference, so a patient with very many stays costs no more than any other. Stays are
-    looked at again only for patients who lost their latest one.
+    Counts are updated by difference, so a patient with very many stays costs no more than any other. The ids of
+    their stays are looked at again only for patients who lost their latest one.
     """
 
     columns = ("patient_id", marts.OUTCOME, "high_utilizer_flag")
+    result_columns = (
+        "patient_id bigint, total_encounters bigint, total_readmissions_30d bigint,"
+        " readmission_rate_30d_pct decimal(12, 2), ever_high_utilizer_flag int, patient_encounter_segment string,"
+        " last_encounter_id bigint"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.patients = KeyedTable(spark, f"{self.folder}/patients", _PATIENT)
+        self.stay_ids = KeyedTable(spark, f"{self.folder}/stay_ids", [*_PATIENT, *_STAY])
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         changes = self.remember(rows, batch_id).signed().where("patient_id IS NOT NULL")
         sign = F.col("sign")
+        self.stay_ids.upsert(changes.groupBy(*self.stay_ids.key).agg((F.max(sign) > 0).alias("is_theirs")), batch_id)
         totals = changes.groupBy(*_PATIENT).agg(
             F.sum(sign).alias("total_encounters"),
             F.sum(sign * F.col(marts.OUTCOME)).alias("total_readmissions_30d"),
@@ -143,7 +161,7 @@ class PatientTotals(StayJob):
         )
         self.patients.upsert(patients, batch_id)
 
-    def read(self) -> DataFrame:
+    def stored_result(self) -> DataFrame:
         return self.patients.read().where("total_encounters > 0").drop("high_utilizer_stays")
 
     def _add_to_stored(self, differences: DataFrame, batch_id: int) -> DataFrame:
@@ -164,14 +182,11 @@ class PatientTotals(StayJob):
 
     def _find_lost_latest(self, totals: DataFrame, batch_id: int) -> DataFrame:
         """Fill in ``last_encounter_id`` from the remaining stays of the patients who lack it."""
-        unsure = stash_and_measure(totals.where("last_encounter_id IS NULL AND total_encounters > 0").select(*_PATIENT))
-        if unsure.rows.isEmpty():
+        unsure = totals.where("last_encounter_id IS NULL AND total_encounters > 0").select(*_PATIENT)
+        if unsure.isEmpty():
             return totals
 
-        def their_stays(stays: DataFrame) -> DataFrame:
-            return lookup(stays.where("NOT withdrawn"), unsure, _PATIENT, "left_semi")
-
-        remaining = self.stays.read(before=batch_id + 1, only=their_stays)
+        remaining = self.stay_ids.find(unsure, before=batch_id + 1).where("is_theirs")
         found = remaining.groupBy(*_PATIENT).agg(F.max("encounter_id").alias("found_id"))
         last_id = F.coalesce("last_encounter_id", "found_id")
         return totals.join(found, _PATIENT, "left").withColumn("last_encounter_id", last_id)
