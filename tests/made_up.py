@@ -163,6 +163,15 @@ def _messy_extract(chance: random.Random, stays: list[dict]) -> list[dict]:
     ]
 
 
+def _messy_payments(chance: random.Random, feed: list[dict]) -> list[dict]:
+    amounts = [None, 0, 5, 700, 700, -900, 2**40]
+    entries = [
+        {"payment_id": n, "encounter_id": chance.choice(feed)["encounter_id"], "amount_cents": chance.choice(amounts)}
+        for n in range(900)
+    ]
+    return entries + chance.sample(entries, 90)
+
+
 CODE_LIST_LINES = (
     "1,before any header", "admission_source_id,description", "1,withdrawn", "admission_type_id,description",
     "1,Emergency", "  2, Urgent\t", "1,Emergency again", "3,NULL", ",", "", "x,no code", "7",
@@ -172,20 +181,22 @@ CODE_LIST_LINES = (
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """All five tables, drawn from few values so that ties, repeats and boundary cases are common."""
+    """All tables, drawn from few values so that ties, repeats and boundary cases are common."""
     chance = random.Random(seed)
     stays = [_messy_stay(chance) for _ in range(900)]
     stays += chance.sample(stays, 60)
     stays += [{**row, "insulin": "Down", "race": None} for row in chance.sample(stays, 25)]
     stays += [{**row, "weight": row["payer_code"], "payer_code": row["weight"]} for row in chance.sample(stays, 25)]
     chance.shuffle(stays)
+    feed = _messy_feed(chance, stays)
     return {
         "diabetic_data": stays,
-        "encounter_feed": _messy_feed(chance, stays),
+        "encounter_feed": feed,
         "encounter_csv": _messy_extract(chance, stays),
         "ids_mapping": [{"line_no": 2 * n + 1, "line_text": text} for n, text in enumerate(CODE_LIST_LINES)],
         "hospitals": [
             {"hospital_id": number, "hospital_name": f"Hôpital {number}", "peer_group": group}
             for number, group in enumerate(["rural", "rural", None, None, "teaching"], 1)
         ],
+        "stay_payments": _messy_payments(chance, feed),
     }

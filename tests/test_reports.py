@@ -9,8 +9,8 @@ from itertools import combinations
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import START, frame, message, stay
-from wardbook.analytics import comorbidity, providers, timing
+from tests.made_up import START, frame, message, stay, withdrawal
+from wardbook.analytics import comorbidity, costs, providers, timing
 from wardbook.models.marts import fact_from_raw
 from wardbook.models.staging import stg_encounters
 from wardbook.operators.reshape import small_table
@@ -48,8 +48,33 @@ def test_recent_discharges_count_only_for_the_days_seen(spark):
         day_case(5, 3, 7),
         day_case(6, 4, 0),
     ]
-    found = timing.time_to_readmission(frame(spark, feed, "encounter_feed")).drop("primary_diagnosis_category")
-    assert rows_of(found) == [(2, 1, 0, 4, 0.25), (3, 0, 1, 3, 0.25), (6, 1, 0, 2, 0.625), (10, 0, 1, 1, 0.625)]
+    withdrawn = [day_case(7, 5, 500), withdrawal(8, 7)]
+    superseded = {**day_case(0, 4, 600), "encounter_id": 6}
+    swapped = {**day_case(9, 6, 700), "discharged_at": START}
+
+    def curve(messages: list[dict], **options) -> list[tuple]:
+        found = timing.time_to_readmission(frame(spark, messages, "encounter_feed"), **options)
+        return rows_of(found.drop("primary_diagnosis_category"))
+
+    expected = [(2, 1, 0, 4, 0.25), (3, 0, 1, 3, 0.25), (6, 1, 0, 2, 0.625), (10, 0, 1, 1, 0.625)]
+    assert curve(feed) == curve([*feed, *withdrawn, superseded, swapped]) == expected
+    assert curve(feed, as_of=START + timedelta(days=5)) == [(1, 0, 1, 3, 0.0), (2, 1, 0, 2, 0.5), (5, 0, 1, 1, 0.5)]
+
+
+def test_a_readmission_is_charged_once_to_the_latest_discharge(spark):
+    def visit(number: int, hospital: int | None, admitted: float, discharged: float) -> dict:
+        times = {"admitted_at": START + timedelta(hours=admitted), "discharged_at": START + timedelta(hours=discharged)}
+        return message(number, number, hospital_id=hospital, **times)
+
+    # Stays 1 and 2 end together, 3 follows after exactly 720 hours, 4 without a gap, and 5 a moment too late.
+    feed = [visit(1, 1, -9, 0), visit(2, 2, -5, 0), visit(3, 1, 720, 900), visit(4, None, 900, 901)]
+    feed += [visit(5, 1, 1_621.001, 1_700), visit(6, None, 1_701, 1_702)]
+    paid = [(1, 1, 100), (2, 3, 70), (2, 3, 70), (3, 3, -20), (4, 4, -5), (5, None, 9), (6, 6, 8), (7, 2, None)]
+    ledger = [{"payment_id": number, "encounter_id": stay_id, "amount_cents": cents} for number, stay_id, cents in paid]
+    found = costs.readmission_costs(frame(spark, feed, "encounter_feed"), frame(spark, ledger, "stay_payments"))
+    assert rows_of(found.drop("primary_diagnosis_category")) == [
+        (1, 3, 150, 1, 8, 0), (2, 1, 0, 1, 50, 50), (None, 2, 8, 0, 0, 0),
+    ]
 
 
 def test_pairs_of_ids_that_pool_hundreds_of_codes_are_exact(spark):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.analytics import (
     comorbidity,
+    costs,
     dashboards,
     diagnoses,
     drilldown,
@@ -18,7 +19,7 @@ from wardbook.analytics import (
     treatments,
 )
 from wardbook.inputs import open_inputs
-from wardbook.storage.warehouse import Relation, Warehouse
+from wardbook.storage.warehouse import Relation
 
 DRILLDOWN = Relation("marts", "readmission_drilldown", "Readmission figures with subtotals, for dashboards.")
 ENCOUNTER_EXPORT = Relation("marts", "labeled_encounter_export", "The fact with readable labels, for dashboards.")
@@ -31,14 +32,15 @@ def readmission_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return readmission figures for every drill-down over category, age group, gender and race."""
-    return Warehouse.in_scratch(spark).replace(DRILLDOWN, drilldown.drilldown(open_inputs(spark, data_dir).fact))
+    inputs = open_inputs(spark, data_dir)
+    return inputs.empty_warehouse().replace(DRILLDOWN, drilldown.drilldown(inputs.fact))
 
 
 def labeled_encounter_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one wide table for dashboards: the fact with labels, patient segment and category order."""
     inputs = open_inputs(spark, data_dir)
     export = dashboards.labeled_encounters(inputs.fact, inputs.patients, inputs.code_entries)
-    return Warehouse.in_scratch(spark).replace(ENCOUNTER_EXPORT, export)
+    return inputs.empty_warehouse().replace(ENCOUNTER_EXPORT, export)
 
 
 def readmission_by_admission_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +191,12 @@ def dated_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.dated_readmissions(open_inputs(spark, data_dir).feed)
 
 
+def readmission_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What 30-day readmissions cost, charged to the hospital and diagnosis category of the discharge before them."""
+    inputs = open_inputs(spark, data_dir)
+    return costs.readmission_costs(inputs.feed, inputs.payments)
+
+
 def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon patients come back: the share readmitted by each day after discharge, per diagnosis category."""
     return timing.time_to_readmission(open_inputs(spark, data_dir).feed)

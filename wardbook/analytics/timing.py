@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions import clock, rates, sql
-from wardbook.models.marts import CATEGORY, OUTCOME, fact_from_raw
+from wardbook.models.marts import CATEGORY, OUTCOME
 from wardbook.models.staging import RAW_OUTCOME
+from wardbook.models.stays import dated_stays, event_timelines
 from wardbook.operators.ranking import latest_per_key
-from wardbook.operators.timelines import Timelines, first_after
+from wardbook.operators.timelines import first_after
 from wardbook.sources.code_lists import FINAL_DISPOSITIONS
-from wardbook.sources.feed import EVENT_ORDER, IS_WITHDRAWAL, ISSUE_ORDER, current_stays, stay_events
+from wardbook.sources.feed import IS_WITHDRAWAL, ISSUE_ORDER
 
 
 def dated_readmissions(feed: DataFrame) -> DataFrame:
@@ -27,19 +30,21 @@ def dated_readmissions(feed: DataFrame) -> DataFrame:
     )
 
 
-def time_to_readmission(feed: DataFrame) -> DataFrame:
+def time_to_readmission(feed: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Per category and whole day since discharge, the Kaplan-Meier estimate of the share readmitted by then.
 
-    A stay without a later admission is followed up to the last admission in the feed, so recent discharges count
-    only for the days that have been seen. Stays that ended in death or end-of-life care are not followed.
+    Follow-up ends at ``as_of``, by default the last admission of a current stay with usable times. Recent discharges
+    count only for the days up to then, and later admissions and discharges not at all. Stays that ended in death or
+    end-of-life care are not followed.
     """
-    last_admission = feed.agg(F.max(clock.microseconds("admitted_at"))).first()[0] or 0
-    days_followed = F.expr(f"greatest(0, coalesce(next.at, {last_admission}L) - at) DIV {clock.DAY}")
+    end = clock.microseconds_of(as_of or dated_stays(feed).agg(F.max("admitted_at")).first()[0] or datetime.min)
+    days_followed = F.expr(f"(coalesce(next.at, {end}L) - at) DIV {clock.DAY}")
     up_to_this_day = Window.partitionBy(CATEGORY).orderBy("days_since_discharge")
     from_this_day_on = Window.partitionBy(CATEGORY).orderBy(F.desc("days_since_discharge"))
     return (
         _discharges_with_next_admission(feed, CATEGORY, "discharge_disposition_id")
-        .where(f"NOT {sql.equals_any('discharge_disposition_id', FINAL_DISPOSITIONS)}")
+        .where(f"at <= {end}L AND NOT {sql.equals_any('discharge_disposition_id', FINAL_DISPOSITIONS)}")
+        .withColumn("next", F.when(F.col("next.at") <= end, F.col("next")))
         .groupBy(CATEGORY, days_followed.alias("days_since_discharge"))
         .agg(F.count("next").alias("readmitted"), F.count_if(F.col("next").isNull()).alias("censored"))
         .withColumn("at_risk", F.sum(F.col("readmitted") + F.col("censored")).over(from_this_day_on))
@@ -87,9 +92,6 @@ def _discharges_with_next_admission(feed: DataFrame, *columns: str) -> DataFrame
     This is an as-of join without pairs: admissions and discharges form one timeline per patient, and each
     discharge takes the first admission after it. Stays that overlap it were admitted earlier and are passed over.
     """
-    stays = fact_from_raw(current_stays(feed), keep=["admitted_at", "discharged_at"])
-    events = stay_events(stays.where("admitted_at <= discharged_at"), keep=columns).drop("happened_at")
-    outline = feed.selectExpr("patient_nbr AS patient_id").dropna()
     admission = F.when(F.col("is_discharge") == 0, F.struct("encounter_id", "at"))
-    timelines = Timelines.of(events, "patient_id", EVENT_ORDER, outline)
+    timelines = event_timelines(dated_stays(feed), feed, *columns)
     return timelines.scan(next=first_after(admission)).rows.where("is_discharge = 1")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def microseconds(timestamp: str) -> Column:
     return F.expr(f"CAST({seconds} * 1000000 AS BIGINT)")
 
 
+def microseconds_of(moment: datetime) -> int:
+    """Microseconds since 1970 of a time without a zone."""
+    return (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+
+
 def month_start(timestamp: str) -> Column:
     """The first day of the calendar month."""
     return F.expr(f"trunc(CAST({timestamp} AS DATE), 'month')")
