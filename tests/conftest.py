@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests import made_up
+from tests.compare import rows_of
+from wardbook.catalog import QUERIES
 from wardbook.session import create_session
 from wardbook.storage.warehouse import Warehouse
 
@@ -27,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -41,19 +46,34 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def report(spark, tmp_path_factory):
+    """A function that runs a named query over made-up rows. It returns sorted rows, fractions rounded to 4 places."""
+
+    def run(name: str, stays=(), where: str = "true", **tables: list[dict]) -> list[tuple]:
+        folder = made_up.write_folder(tmp_path_factory.mktemp("rows"), {"diabetic_data": list(stays), **tables})
+        rows = rows_of(QUERIES[name](spark, folder).where(where))
+        return [tuple(round(float(x), 4) if isinstance(x, float | Decimal) else x for x in row) for row in rows]
+
+    return run
+
+
 @pytest.fixture
 def with_settings(spark):
     """A function that changes session settings for the rest of the test."""
-    changed = set()
+    earlier = {}
 
     def change(settings: dict[str, str]) -> None:
-        changed.update(settings)
         for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
