@@ -58,7 +58,7 @@ def test_ties_nulls_and_repeated_rows_have_a_fixed_order(spark, byte_tokenizer):
 
 
 def test_the_parts_of_an_endless_conversation_join_to_the_whole(spark, byte_tokenizer, template):
-    turns = [Turn(("user", "assistant")[number % 2], prose(number, 5_000 if number == 7 else 9)) for number in range(90)]
+    turns = [Turn(("user", "assistant")[n % 2], prose(n, 5_000 if n == 7 else 9)) for n in range(90)]
     rows = turn_rows(spark, [(1, number, *turn) for number, turn in enumerate(turns)])
     parts = sorted(format_conversations(rows, byte_tokenizer, turns_per_section=32, chars_per_part=500).collect())
     token_ids, mask = template.encode(*template.render(turns), with_end_marker=False)

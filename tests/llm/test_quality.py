@@ -40,7 +40,8 @@ def test_held_out_accuracy_on_sample_data(spark, sample_dir):
     scored = queries.quality_scores(spark, sample_dir).join(read_corpus(spark, sample_dir, "labels"), "doc_id")
     held_out = scored.where("held_out").collect()
     assert np.mean([row.predicted == row.quality for row in held_out]) >= 0.95
-    assert not {row.doc_id for row in held_out} & {row.doc_id for row in queries.training_labels(spark, sample_dir).collect()}
+    learned_from = {row.doc_id for row in queries.training_labels(spark, sample_dir).collect()}
+    assert learned_from.isdisjoint(row.doc_id for row in held_out)
 
 
 def test_a_bounded_sample_learns_and_odd_rows_get_scores(spark, as_if_large):

@@ -52,8 +52,9 @@ def test_odd_urls_without_any_labels(spark):
 
 
 def test_small_and_unseen_hosts_are_judged_by_their_relatives(spark, as_if_large):
-    counts = {f"h{n}.good{n % 4}.co.uk": (40, n % 5) for n in range(20)} | {f"h{n}.farm.co.uk": (30, 29) for n in range(5)}
-    reputation = url_filter.learn_reputation(outcomes(spark, counts | {"a.good0.co.uk": (1, 1), "b.good0.co.uk": (99, 95)}))
+    counts = {f"h{n}.good{n % 4}.co.uk": (40, n % 5) for n in range(20)}
+    counts |= {f"h{n}.farm.co.uk": (30, 29) for n in range(5)} | {"a.good0.co.uk": (1, 1), "b.good0.co.uk": (99, 95)}
+    reputation = url_filter.learn_reputation(outcomes(spark, counts))
     hosts = {"a.good0.co.uk": "allow", "b.good0.co.uk": "block", "new.farm.co.uk:80": "block", "new.co.uk": "allow"}
     assert [row.verdict for row in judge(spark, (f"http://{host}" for host in hosts), reputation)] == [*hosts.values()]
 

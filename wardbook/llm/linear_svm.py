@@ -10,7 +10,12 @@ SparseRow = tuple[np.ndarray, np.ndarray]
 
 
 def fit_hinge_loss(
-    rows: Sequence[SparseRow], signs: np.ndarray, n_features: int, cost: float, tolerance: float = 0.05, passes: int = 30
+    rows: Sequence[SparseRow],
+    signs: np.ndarray,
+    n_features: int,
+    cost: float,
+    tolerance: float = 0.05,
+    passes: int = 30,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimize ``(|w|² + b²) / 2 + cost * Σ max(0, 1 - sign * (w·x + b))``.
 

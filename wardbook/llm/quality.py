@@ -30,8 +30,8 @@ _FEATURE_BITS = 18
 _N_FEATURES = 2**_FEATURE_BITS
 _SMOOTHING_DOCS = 20
 _CALIBRATION_STEP = 5
-# The log-odds per unit of margin when there are too few labels to measure them.
-_DEFAULT_SLOPE = 3.0
+# With fewer calibration documents of a class than this, a unit of margin counts as so many log-odds.
+_FEWEST_TO_CALIBRATE, _DEFAULT_SLOPE = 30, 6.0
 
 # A shape keeps of a byte only whether it is a capital, a digit or another letter; punctuation stands for itself.
 _SHAPE_OF_BYTE = np.arange(256, dtype=np.uint64)
@@ -107,7 +107,7 @@ def quality_score(spark: SparkSession, model: QualityModel) -> Column:
 
 
 def score_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """For each row of ``docs``, from its text alone: ``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` on)."""
+    """For each row, from its text alone: ``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` on)."""
     scored = docs.select("doc_id", quality_score(docs.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -164,7 +164,7 @@ def _fit(sample: pa.Table, ratios: np.ndarray, cost: float) -> QualityModel:
     rows = [_scaled(features[row], ratios) for row in np.flatnonzero(~calibrates)]
     machine = QualityModel(ratios, *fit_hinge_loss(rows, np.where(is_good[~calibrates], 1, -1), _N_FEATURES, cost))
     slope, intercept = _DEFAULT_SLOPE, 0.0
-    if len(set(is_good[calibrates])) == 2:
+    if np.bincount(is_good[calibrates], minlength=2).min() >= _FEWEST_TO_CALIBRATE:
         margins = np.array([machine.log_odds(features[row]) for row in np.flatnonzero(calibrates)])
         slope, intercept = fit_sigmoid(margins, is_good[calibrates])
     return QualityModel(ratios, slope * machine.weights, slope * machine.bias + intercept)

@@ -116,13 +116,13 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record: the ``name`` of its shard, its ``offset`` and ``size`` in bytes there, and its ``start`` in tokens."""
+    """Per record: its shard's ``name``, its ``offset`` and ``size`` in bytes there, and its ``start`` in tokens."""
     columns = "name string, offset bigint, size bigint, start bigint"
     return map_to_columns(_one_shard_per_task(spark, folder), partial(_scan_index, uri=_uri(spark, folder)), columns)
 
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
-    """The rows of :func:`read_records` in an order that ``seed`` fixes. Only the index is shuffled, never the tokens."""
+    """The rows of :func:`read_records` in an order that ``seed`` fixes. Only the index is shuffled."""
     uri = _uri(spark, folder)
 
     def fetch(batches: Batches) -> Iterator[tuple]:

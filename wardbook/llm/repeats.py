@@ -59,7 +59,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowded: int =
 
 
 def without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """``docs`` with all their columns, and the repeats cut out of ``text``. A character that loses a byte goes whole."""
+    """``docs`` with all their columns, and the repeats cut out of ``text``. No character is left half cut."""
     cut = _with_cuts(docs, min_length, CROWDED_CONTEXTS, whole_characters=True)
     text = F.when(F.col("row.text").isNotNull(), F.col("cut.kept").cast("string"))
     return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
@@ -114,7 +114,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _spans(docs: DataFrame, min_length: int, crowded: int, scan: Callable) -> DataFrame:
-    """Per text, the ``spans`` that ``scan`` reports for its contexts, each as start and end in the halves of a number."""
+    """Per text, the ``spans`` that ``scan`` finds in its contexts, each as start and end in a number's halves."""
     places = _candidate_places(docs, min_length, crowded)
     columns = "seed bigint, context_hash bigint, low int, high int"
     found = map_to_rows(_suffix_array(places), partial(scan, min_length=min_length), columns, 10_000)

@@ -56,7 +56,7 @@ class SpotSigs:
         return map(self._spots, words.per_text(hash_strings(bare)), words.per_text(is_common))
 
     def signatures(self, elements: np.ndarray, commonness: np.ndarray) -> np.ndarray:
-        """Index the rarest spots, of which a near duplicate must have one, in the length partitions where it can lie."""
+        """The rarest spots, of which a near duplicate must have one, in the length partitions where it can lie."""
         size = len(elements)
         rarest = elements[np.argsort(commonness, kind="stable")[: size - math.ceil(self.threshold * size) + 1]]
         partitions = range(size.bit_length(), math.floor(size / self.threshold).bit_length() + 1)
@@ -103,9 +103,9 @@ def fingerprints(
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, the ``fingerprint`` of its text, ``n_spots``, ``n_chars`` and ``sha256``.
 
-    Each further text column ``c`` in ``compare_with`` adds the same four as ``c_fingerprint`` and so on, and ``near_c``,
-    its :func:`likeness` to the text. Equal texts have equal fingerprints; that of a null text or one without words is
-    empty. Rows are independent, so repeated rows and null or shared ids pass through.
+    Each further text column ``c`` in ``compare_with`` adds the same four as ``c_fingerprint`` and so on, and
+    ``near_c``, its :func:`likeness` to the text. Equal texts have equal fingerprints; that of a null text or one
+    without words is empty. Rows are independent, so repeated rows and null or shared ids pass through.
     """
 
     def describe(batches: Batches) -> Iterator[list]:

@@ -149,7 +149,7 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
 
 
 def _with_ancestors(hosts: DataFrame) -> DataFrame:
-    """Add each host's public ``suffix`` and registered ``domain``. An IP address is its own domain and has no suffix."""
+    """Add each host's public ``suffix`` and registered ``domain``. An IP address is a domain without suffix."""
     name = F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")
     suffix = rf"(?:(?:{'|'.join(SECOND_LEVEL_LABELS)})\.[a-z]{{2}}|[^.]+)$"
     is_address = name.rlike(r"^([\d.]+|\[.*\])$")
