@@ -59,7 +59,8 @@ def test_every_category_meets_every_drug(report):
 
 
 def test_a_pattern_needs_half_a_percent_of_all_rows(report):
-    stays = [stay(0, diag_2="414", insulin="Up", metformin=None, **BACK), *(stay(n, diag_1=None) for n in range(1, 200))]
+    stays = [stay(0, diag_2="414", insulin="Up", metformin=None, **BACK)]
+    stays += [stay(number, diag_1=None) for number in range(1, 200)]
     assert report("frequent_treatment_patterns", stays) == [
         ("drug:insulin", 1, 1, 1), ("drug:insulin+dx:Circulatory", 2, 1, 1), ("dx:Circulatory", 1, 1, 1),
     ]

@@ -170,7 +170,8 @@ def test_boosted_explanations_add_up_to_the_models_own_risk(spark, data_root, tm
     found = boosting.explain(held_out, path).toArrow().to_pandas()
     one_row_per_stay = found[found["overall_rank"] == 1].sort_values(["encounter_id", "risk"])
     np.testing.assert_allclose(one_row_per_stay["risk"], stays["risk"])
-    single = found.groupby("encounter_id").filter(lambda rows: len(rows) == len(boosting.INPUTS)).groupby("encounter_id")
+    unrepeated = found.groupby("encounter_id").filter(lambda rows: len(rows) == len(boosting.INPUTS))
+    single = unrepeated.groupby("encounter_id")
     log_odds = single["contribution"].sum() + single["base_log_odds"].first()
     np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), single["risk"].first())
 

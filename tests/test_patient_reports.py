@@ -81,7 +81,8 @@ def test_segments_pool_their_stays(report):
 
 
 def test_the_worklist_breaks_ties_by_stays_and_then_id(report):
-    assert [row[1:5] for row in report("top_readmitted_patients", VOLUMES)] == [(1, 1, 1, 4), (2, 2, 1, 2), (3, 4, 1, 2)]
+    found = report("top_readmitted_patients", VOLUMES)
+    assert [row[1:5] for row in found] == [(1, 1, 1, 4), (2, 2, 1, 2), (3, 4, 1, 2)]
 
 
 def test_four_patients_fall_into_four_percentiles(report):

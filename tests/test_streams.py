@@ -92,7 +92,8 @@ def test_a_small_batch_reads_a_small_part_of_what_is_stored(spark, tmp_path, wit
     feed, ids = Feed(spark, tmp_path, JOBS[name]), ["message_id", "encounter_id", "patient_nbr"]
     backlog = made_up.frame(spark, [message(0, 0)], "encounter_feed").selectExpr("*", "explode(sequence(1, 20000)) n")
     times = dict.fromkeys(["admitted_at", "discharged_at"], F.expr("discharged_at - make_dt_interval(n)"))
-    feed.deliver(backlog.withColumns(dict.fromkeys(ids, F.col("n").cast("bigint")) | times).drop("n").toArrow()).catch_up()
+    backlog = backlog.withColumns(dict.fromkeys(ids, F.col("n").cast("bigint")) | times).drop("n")
+    feed.deliver(backlog.toArrow()).catch_up()
 
     scans, scan = [], KeyedTable._scan
     monkeypatch.setattr(KeyedTable, "_scan", lambda *arguments: scans.append(scan(*arguments)) or scans[-1])

@@ -30,7 +30,8 @@ def stage_change(warehouse: Warehouse, table: Relation, keys: Measured, added: D
     current, folder, key = warehouse.version(table), warehouse.folder(table), keys.rows.columns
     affected, kept_parts = current.rows, []
     if current.parts:
-        holders = lookup(current.rows.select(*key, file_part().alias("part")), keys, key, "left_semi", null_matches=True)
+        places = current.rows.select(*key, file_part().alias("part"))
+        holders = lookup(places, keys, key, "left_semi", null_matches=True)
         touched = {row.part for row in holders.select("part").distinct().collect()}
         opened = set(map(folder_of, touched))
         affected = folder.read_parts(touched, current.rows.schema)

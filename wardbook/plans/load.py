@@ -62,8 +62,8 @@ def check_headers(lines: DataFrame) -> None:
     if lines.sparkSession.conf.get(CHECK_HEADERS_SETTING, "true").lower() == "false":
         return
     found = encounter_csv.unexpected_headers(lines).orderBy(F.desc("is_reordered"), "file_name").take(_NAMED_FILES)
-    if reordered := [name for name, is_reordered in found if is_reordered]:
-        raise text_lines.UnusableInputError(f"the columns of {', '.join(reordered)} are in another order; load by header")
+    if reordered := ", ".join(name for name, is_reordered in found if is_reordered):
+        raise text_lines.UnusableInputError(f"the columns of {reordered} are in another order; load by header")
     if found:
         log.warning("files such as %s do not start with the expected header", ", ".join(name for name, _ in found))
 

@@ -21,11 +21,11 @@ def reconcile(raw: DataFrame, fact: DataFrame, patients: DataFrame, categories:
     """
     per_stay, totals = (F.lit(1), F.col(marts.OUTCOME)), [F.col(name) for name in rates.OUTCOME_TOTALS]
     comparisons = {
-        marts.FCT_ENCOUNTER: _compare(marts.fact_from_raw(raw), fact, "encounter_id", *per_stay),
-        marts.DIM_PATIENT: _compare(marts.dim_patient(fact), patients, "patient_id", *totals),
-        marts.DIM_DIAGNOSIS_CATEGORY: _compare(marts.dim_diagnosis_category(fact), categories, "category_name", *totals),
+        "fct_encounter": _compare(marts.fact_from_raw(raw), fact, "encounter_id", *per_stay),
+        "dim_patient": _compare(marts.dim_patient(fact), patients, "patient_id", *totals),
+        "dim_diagnosis_category": _compare(marts.dim_diagnosis_category(fact), categories, "category_name", *totals),
     }
-    return union_all(found.select(F.lit(mart.name).alias("model_name"), "*") for mart, found in comparisons.items())
+    return union_all(found.select(F.lit(name).alias("model_name"), "*") for name, found in comparisons.items())
 
 
 def _compare(source: DataFrame, mart: DataFrame, key: str, *counts: Column) -> DataFrame:

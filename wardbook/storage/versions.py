@@ -57,7 +57,7 @@ class VersionedFolder:
         self.path = path.rstrip("/")
 
     def write(self, rows: DataFrame, kept: Sequence[str] = (), label: str = "") -> Version:
-        """Store rows, to be read with the ``kept`` parts, without making them visible. Their folder ends in ``label``."""
+        """Store rows to go with the ``kept`` parts, in a folder whose name ends in ``label``; not visibly yet."""
         folder = uuid.uuid4().hex + label
         rows.write.parquet(f"{self.path}/{folder}")
         if kept:

@@ -169,7 +169,7 @@ class Warehouse:
         else:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             shown = self.spark.table(name).schema
-            if [(field.name, field.dataType.simpleString(), field.metadata.get("comment")) for field in shown] != wanted:
+            if [(each.name, each.dataType.simpleString(), each.metadata.get("comment")) for each in shown] != wanted:
                 self.spark.sql(f"DROP TABLE {name}")
                 self.spark.sql(create)
         self._current[table] = version

@@ -30,7 +30,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[str] = (_BATCH,), merge_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        order: Sequence[str] = (_BATCH,),
+        merge_every: int = 16,
     ):
         self.spark = spark
         self.key = list(key)
@@ -62,7 +67,8 @@ class KeyedTable:
         if later:
             changes = self.spark.read.parquet(*later)
             changed = stash_and_measure(changes.select(*self.key).distinct())
-            winners = latest_per_key(lookup(rows, changed, self.key, "left_semi").unionByName(changes), self.key, self.order)
+            contested = lookup(rows, changed, self.key, "left_semi").unionByName(changes)
+            winners = latest_per_key(contested, self.key, self.order)
             rows = lookup(rows, changed, self.key, "left_anti").unionByName(winners)
         return rows.drop(_BATCH)
 
