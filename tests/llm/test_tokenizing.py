@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from wardbook.llm.tokenizing import FOLDER_VARIABLE, Encoded, encode_documents, tokenizer_file
 
 spaces = st.sampled_from([*" \t\n\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000", "  ", "\n\n"])
-words = st.sampled_from(["'s", "'", "It", "ΟΔΟΣ", "e\u0301", "\u0301", "42", "…", "©", "<|endoftext|>"])
+words = st.sampled_from([*"'.4…©\u0301", "'s", "It", "ΟΔΟΣ", "e\u0301", "İß", "word" * 7, "<|endoftext|>"])
 texts = st.lists(spaces | words | st.text(max_size=3), max_size=20).map("".join)
 
 
@@ -42,6 +42,11 @@ def test_ids_equal_those_of_the_whole_text(definition, tokenizer, contents):
     assert [ids.tolist() for ids in np.split(encoded.ids, encoded.borders[1:-1])] == expected
 
 
+def test_every_letter_is_spelled_as_the_tokenizer_spells_it(definition, tokenizer):
+    text = " ".join(f"{letter}{letter}x{letter}" for letter in map(chr, range(0x600)) if letter.isalpha())
+    assert encode(definition, [text]).ids.tolist() == [*tokenizer.encode(text).ids, 2]
+
+
 def test_sentence_ends_follow_full_stops_and_precede_line_breaks(definition):
     encoded = encode(definition, ["", "one. two three\nfour"])
     assert encoded.sentence_ends.tolist() == [3, 5]

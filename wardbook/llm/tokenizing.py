@@ -1,16 +1,17 @@
 """Encode documents with a ``tokenizers`` vocabulary file, several times faster than text by text.
 
 Byte-pair tokenizers never merge across the end of a word, and most words of a corpus are repeats. So texts are cut
-where a word meets white space, and each distinct word is encoded once and remembered. The ids are exactly those that
-the tokenizer gives for the whole text.
+where a word meets white space or a punctuation mark, and only words that a task does not remember are encoded. The ids
+are exactly those that the tokenizer gives for the whole text.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
+import re
+import string
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,21 +21,28 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wardbook.llm.batches import Batches, borders_of, bytes_of, slices
+from wardbook.llm.batches import Batches, borders_of, bytes_of, ranges, slices
+from wardbook.llm.words import GOLDEN, scramble
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 TOKEN_ID = np.dtype("<u4")
 
-_SLICE_BYTES = 2 * 2**20
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED_WORD = 64
+_SLICE_BYTES = 2**18
+
+# The memory of words has this many slots, each for a word shorter than so many bytes with at most so many tokens.
+_SLOTS, _SLOT_BYTES, _SLOT_TOKENS = 2**21, 24, 10
+_KEY_MASKS = (np.tri(_SLOT_BYTES, k=-1, dtype=np.uint8) * 0xFF).view("<u8")
+# Below this code point lie the Latin, Greek and Cyrillic letters, none of which combines with its neighbours.
+_END_OF_SIMPLE_LETTERS = 0x0500
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 # The last but one UTF-8 byte of the white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000.
 _MAY_BE_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
 # A tokenizer that encodes this word by word otherwise than whole is given whole texts.
-_PROBE = "One  two,\nthree's \n\n4 56\tcafé  of the É. \r\n"
+_PROBE = "One  two,\nthree's \n\n4 5.6\tcafé  of the É. e.g., so?! \r\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -73,8 +81,7 @@ def encode_documents(batches: Batches, definition: str, end_id: int) -> Iterator
     encoder = _encoder(definition)
     for batch in slices(batches, _SLICE_BYTES):
         data, text_borders = bytes_of(batch["text"])
-        cuts = encoder.cuts(data, text_borders)
-        ids, offsets = encoder.encode_between(data, cuts)
+        cuts, ids, offsets = encoder.encode(data, text_borders)
         ends = offsets[np.searchsorted(cuts, text_borders[1:])]
 
         inner = cuts[1:-1]
@@ -87,31 +94,60 @@ def encode_documents(batches: Batches, definition: str, end_id: int) -> Iterator
 
 
 class _WordEncoder:
+    """A tokenizer with a fixed-size memory of words, in which a new word displaces the one in its slot."""
+
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
-        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._encode)
-        probe = np.frombuffer(_PROBE.encode(), np.uint8)
-        by_word, _ = self.encode_between(probe, _word_ends(probe, np.array([0, len(probe)])))
-        self._may_cut = by_word.tobytes() == self._encode(probe.tobytes())
-
-    def cuts(self, data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
-        """Ascending byte offsets that no token spans, the text borders among them."""
-        return _word_ends(data, text_borders) if self._may_cut else np.unique(text_borders)
-
-    def encode_between(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids, and the number of them before each cut."""
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = [
-            self._remembered(word) if len(word) <= _LONGEST_REMEMBERED_WORD else self._encode(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, offsets = bytes_of(pa.array(encoded, pa.large_binary()).take(words.indices))
-        return ids.view(np.uint32).astype(TOKEN_ID, copy=False), offsets // TOKEN_ID.itemsize
-
-    def _encode(self, text: bytes) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
+        self._model, self._spelling = self._tokenizer.model, _spelling(self._tokenizer)
+        self._plain_word = re.compile(f" ?[{''.join(map(chr, self._spelling)).strip()}]+" if self._spelling else "(?!)")
+        self._keys = np.zeros((_SLOTS, _SLOT_BYTES // 8), np.uint64)
+        self._counts = np.zeros(_SLOTS, np.uint8)
+        self._ids = np.zeros(_SLOTS * _SLOT_TOKENS, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
+
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added, _PROBE]).encode()
+        cuts = _word_ends(np.frombuffer(probe, np.uint8), np.array([0, len(probe)]))
+        by_word = [token for start, end in zip(cuts, cuts[1:]) for token in self._encode_word(probe[start:end])]
+        self._may_cut = by_word == self._encode_text(probe)
+
+    def encode(self, data: np.ndarray, text_borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Byte offsets that no token spans, the text borders among them; all ids; and how many precede each offset."""
+        cuts = _word_ends(data, text_borders) if self._may_cut else np.unique(text_borders)
+        keys = _keys(data, cuts)
+        slots = (reduce(lambda mixed, part: scramble(mixed * GOLDEN + part), keys.T) & (_SLOTS - 1)).view(np.int64)
+        unknown = np.flatnonzero(reduce(np.bitwise_or, (self._keys.take(slots, axis=0) ^ keys).T))
+
+        words = pa.Array.from_buffers(pa.large_binary(), len(keys), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        new_ids, new_counts = self._encode_all(words.take(unknown))
+        counts = self._counts[slots].astype(np.int64)
+        counts[unknown] = new_counts
+        offsets = borders_of(counts)
+        ids = self._ids.take(ranges(slots * _SLOT_TOKENS, counts), mode="clip").astype(TOKEN_ID)
+        ids[ranges(offsets[unknown], new_counts)] = new_ids
+
+        fitting = unknown[(cuts[unknown + 1] - cuts[unknown] < _SLOT_BYTES) & (new_counts <= _SLOT_TOKENS)]
+        filled, firsts = np.unique(slots[fitting], return_index=True)
+        chosen = fitting[firsts]
+        self._keys[filled], self._counts[filled] = keys[chosen], counts[chosen]
+        self._ids[ranges(filled * _SLOT_TOKENS, counts[chosen])] = ids[ranges(offsets[chosen], counts[chosen])]
+        return cuts, ids, offsets
+
+    def _encode_all(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and how many each has."""
+        distinct, encode = words.dictionary_encode(), self._encode_word if self._may_cut else self._encode_text
+        lists = pa.array(map(encode, distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_list(pa.uint32()))
+        lists = lists.take(distinct.indices)
+        return lists.values.to_numpy(), np.diff(lists.offsets.to_numpy())
+
+    def _encode_word(self, word: bytes) -> list[int]:
+        """A run of plain letters needs neither normalizing nor splitting, which take as long as the merging does."""
+        text = word.decode()
+        if self._plain_word.fullmatch(text):
+            return [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        return self._encode_text(word)
+
+    def _encode_text(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)
@@ -120,10 +156,36 @@ def _encoder(definition: str) -> _WordEncoder:
     return _WordEncoder(definition)
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What a tokenizer hands its model for a leading space and for each simple letter; nothing if it splits them."""
+
+    def spelled(before: str, character: str) -> str | None:
+        text = f"{before}{character}a"
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+        found = re.fullmatch(f"{before}(.*)a", pieces[0][0]) if len(pieces) == 1 else None
+        return found and found[1]
+
+    letters = {code: spelled("a", chr(code)) for code in range(_END_OF_SIMPLE_LETTERS) if chr(code).isalpha()}
+    letters, space = {code: spelling for code, spelling in letters.items() if spelling}, spelled("", " ")
+    return {ord(" "): space, **letters} if letters and space is not None else {}
+
+
+def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The leading bytes of each word and then its length, as a row of 64-bit numbers."""
+    padded, sizes = np.append(data, np.zeros(_SLOT_BYTES, np.uint8)), np.minimum(np.diff(cuts), _SLOT_BYTES)
+    from_each_byte = np.ndarray(len(data), f"V{_SLOT_BYTES}", padded, strides=(1,))
+    keys = from_each_byte[cuts[:-1]].view("<u8").reshape(-1, _SLOT_BYTES // 8) & _KEY_MASKS.take(sizes, 0, mode="clip")
+    keys[:, -1] |= sizes.view(np.uint64) << 56
+    return keys
+
+
 def _word_ends(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
-    is_space = _IS_SPACE[data]
-    ends = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+    ends = np.flatnonzero(data[1:] < ord("A")) + 1
+    following, last, last_but_one = data[ends], data[ends - 1], data[np.maximum(ends - 2, 0)]
+    before_space = _IS_SPACE[following] & ~_IS_SPACE[last] & ~_MAY_BE_WIDE_SPACE[last_but_one]
+    before_mark = _IS_MARK[following] & _IS_LETTER[last]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[ends] = ~_MAY_BE_WIDE_SPACE[data[np.maximum(ends - 2, 0)]]
+    is_cut[ends] = before_space | before_mark
     is_cut[text_borders] = True
     return np.flatnonzero(is_cut)
