@@ -56,6 +56,8 @@ def test_edges_overlaps_and_odd_rows(spark):
         (6, "z" * 201),
         (7, "y" * 200),
         (8, "été " * 3_000),
+        (10, "-" * 150_000),
+        (11, prose(900, 40_000)[60_000:140_000]),
         (9, f"{prose(9, 70)} {prose(10, 5)} {prose(9, 70)}"),
     ]
     assert_removes_like_brute_force(spark, rows + odd_rows())

@@ -8,7 +8,7 @@ agree, and together they form the anchor's *context*.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,9 @@ SHORTEST_WINDOW = _WORD = 8
 
 _LOW_HALF = np.uint64(2**32 - 1)
 
+# However long a text is, only so many of its windows are hashed, and so many of its contexts copied, at a time.
+_WINDOWS_AT_ONCE, _CONTEXTS_AT_ONCE = 2**16, 2**14
+
 
 class Anchors(NamedTuple):
     """Anchors in reading order: the number of their text, their seed's hash, and positions in the joined texts."""
@@ -30,12 +33,15 @@ class Anchors(NamedTuple):
     context_start: np.ndarray
     context_end: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> Anchors:
+    def take(self, chosen: np.ndarray | slice) -> Anchors:
         return Anchors(*(values[chosen] for values in self))
 
-    def contexts(self, data: np.ndarray) -> list[bytes]:
+    def with_contexts(self, data: np.ndarray) -> Iterator[tuple[Anchors, list[bytes]]]:
+        """The anchors in lots, each with the bytes of its contexts."""
         content = data.tobytes()
-        return [content[start:end] for start, end in zip(self.context_start.tolist(), self.context_end.tolist())]
+        for first in range(0, len(self.text), _CONTEXTS_AT_ONCE):
+            lot = self.take(slice(first, first + _CONTEXTS_AT_ONCE))
+            yield lot, [content[start:end] for start, end in zip(lot.context_start.tolist(), lot.context_end.tolist())]
 
 
 def find_anchors(data: np.ndarray, borders: np.ndarray, length: int, crowded_seeds: np.ndarray) -> Anchors:
@@ -51,25 +57,33 @@ def find_anchors(data: np.ndarray, borders: np.ndarray, length: int, crowded_see
     # The eight bytes that start at every position, as one number.
     words = np.ndarray(len(data) - _WORD + 1, "<u8", data, strides=(1,))
     seed_length = max(_WORD, length // 3)
-    elected = _elect(words, seed_length, length)
+    changes, elected = _elect(words, seed_length, length)
 
     window_ends = borders[:-1] + window_counts
-    cuts = np.union1d(np.flatnonzero(elected[1:] != elected[:-1]) + 1, np.concatenate([borders, window_ends]))
+    cuts = np.union1d(changes, np.concatenate([borders, window_ends]))
     text = np.searchsorted(borders, cuts[:-1], "right") - 1
     inside = cuts[:-1] < window_ends[text]
     text, first, beyond = text[inside], cuts[:-1][inside], cuts[1:][inside]
-    position = (elected[first] & _LOW_HALF).astype(np.int64)
+    position = elected[np.searchsorted(changes, first, "right") - 1]
     anchors = Anchors(text, _hash_at(words, position, seed_length), position, first, beyond - 1 + length)
 
     is_crowded = np.searchsorted(crowded_seeds, anchors.seed) < np.searchsorted(crowded_seeds, anchors.seed, "right")
     return _one_per_window(anchors, is_crowded, words, length) if is_crowded.any() else anchors
 
 
-def _elect(words: np.ndarray, seed_length: int, length: int) -> np.ndarray:
-    """For each window, the smallest seed hash in the high half of a number and that seed's position in the low half."""
-    hashes = _over_spans(words, _WORD, seed_length, lambda left, right: (left ^ (left >> 29)) * GOLDEN + right)
-    tagged = (hashes * GOLDEN) & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
-    return _over_spans(tagged, 1, length - seed_length + 1, np.minimum)
+def _elect(words: np.ndarray, seed_length: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that elect another position than their predecessors do, and those positions."""
+    found, previous = [], -1
+    for first in range(0, len(words) + _WORD - length, _WINDOWS_AT_ONCE):
+        block = words[first : first + _WINDOWS_AT_ONCE + length - _WORD]
+        hashes = _over_spans(block, _WORD, seed_length, lambda left, right: (left ^ (left >> 29)) * GOLDEN + right)
+        # With its position in the low half, the least number is the leftmost of the least hashes.
+        tagged = (hashes * GOLDEN) & ~_LOW_HALF | np.arange(first, first + len(hashes), dtype=np.uint64)
+        elected = (_over_spans(tagged, 1, length - seed_length + 1, np.minimum) & _LOW_HALF).view(np.int64)
+        changes = np.flatnonzero(np.append(elected[0] != previous, elected[1:] != elected[:-1]))
+        found.append((changes + first, elected[changes]))
+        previous = elected[-1]
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _over_spans(values: np.ndarray, span: int, wanted: int, combine: Callable) -> np.ndarray:

@@ -75,8 +75,8 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, crowded: int =
     """
 
     def compute() -> DataFrame:
-        spanned = _attach(_texts(docs), _spans(docs, min_length, crowded, _pieces)).where("spans IS NOT NULL")
-        spanned = stash(spanned)
+        spanned = _attach(_texts(docs), _spans(docs, min_length, crowded, _pieces, cell=1))
+        spanned = stash(spanned.where("spans IS NOT NULL"))
         starting = _attach(spanned, _left_diverse_starts(spanned, min_length)).where("starts IS NOT NULL")
         columns = "doc_id bigint, start bigint, before int, window binary, suffix_hash binary, suffix binary"
         suffixes = stash(map_to_rows(starting, partial(_whole_suffixes, min_length=min_length), columns))
@@ -103,8 +103,8 @@ def _with_cuts(docs: DataFrame, min_length: int, crowded: int, whole_characters:
         return pa.array(cuts, pa.struct([("removed", pa.list_(run)), ("kept", pa.binary())]))
 
     rows = docs.select("doc_id", F.hash("text").alias("text_hash"), F.struct("*").alias("row"))
-    spanned = _attach(rows, stash_only_result(docs.sparkSession, partial(_spans, docs, min_length, crowded, _covers)))
-    return spanned.select("row", cut(F.col("row.text").cast("binary"), "spans").alias("cut"))
+    spans = stash_only_result(docs.sparkSession, partial(_spans, docs, min_length, crowded, _covers, cell=min_length))
+    return _attach(rows, spans).select("row", cut(F.col("row.text").cast("binary"), "spans").alias("cut"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -113,14 +113,21 @@ def _texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _spans(docs: DataFrame, min_length: int, crowded: int, scan: Callable) -> DataFrame:
-    """Per text, the ``spans`` that ``scan`` finds in its contexts, each as start and end in a number's halves."""
+def _spans(docs: DataFrame, min_length: int, crowded: int, scan: Callable, cell: int) -> DataFrame:
+    """Per text, the ``spans`` that ``scan`` finds in its contexts, each as start and end in a number's halves.
+
+    Those that start in the same ``cell`` of bytes become one, which keeps the list short even for a periodic text.
+    """
     places = _candidate_places(docs, min_length, crowded)
     columns = "seed bigint, context_hash bigint, low int, high int"
     found = map_to_rows(_suffix_array(places), partial(scan, min_length=min_length), columns, 10_000)
-    span = F.expr("shiftleft(CAST(start + low AS BIGINT), 32) + start + high")
-    placed = lookup(places.drop("context", "anchor"), found, _CONTEXT, "inner")
-    return placed.groupBy(*_TEXT).agg(F.collect_set(span).alias("spans"))
+    return (
+        lookup(places.drop("context", "anchor"), found, _CONTEXT, "inner")
+        .groupBy(*_TEXT, F.expr(f"(start + low) DIV {cell}"))
+        .agg(F.expr("shiftleft(CAST(min(start + low) AS BIGINT), 32) + max(start + high) AS span"))
+        .groupBy(*_TEXT)
+        .agg(F.collect_list("span").alias("spans"))
+    )
 
 
 def _attach(rows: DataFrame, per_text: DataFrame) -> DataFrame:
@@ -157,7 +164,7 @@ def _crowded_seeds(texts: DataFrame, min_length: int, crowded: int) -> np.ndarra
         for batch in slices(batches, _SLICE_BYTES):
             data, borders = bytes_of(batch["text"])
             anchors = find_anchors(data, borders, min_length, np.empty(0, np.int64))
-            yield [anchors.seed, _hashes(anchors.contexts(data))]
+            yield from ([lot.seed, _hashes(found)] for lot, found in anchors.with_contexts(data))
 
     step = max(1, crowded // _SAMPLED_CONTEXTS)
     sampled = map_to_columns(one_in(texts, step), contexts, "seed bigint, context_hash bigint").distinct()
@@ -205,19 +212,18 @@ def _places(batches: Batches, min_length: int, crowded_seeds: Broadcast) -> Iter
         anchors = find_anchors(data, borders, min_length, crowded_seeds.value)
         first_of_text = np.searchsorted(anchors.text, pc.list_parent_indices(batch["lone"]).to_numpy())
         lone = first_of_text + batch["lone"].flatten().to_numpy()
-        anchors = anchors.take(np.delete(np.arange(len(anchors.text)), lone))
-
-        contexts = anchors.contexts(data)
-        hashes = _hashes(contexts)
-        if len(sent) > _MOST_REMEMBERED_CONTEXTS:
-            sent.clear()
-        for number, context_hash in enumerate(hashes.tolist()):
-            sent[context_hash] += 1
-            if sent[context_hash] > 2:
-                contexts[number] = None
-        keys = [batch[key].take(anchors.text) for key in _TEXT]
-        start = anchors.context_start
-        yield [*keys, start - borders[anchors.text], anchors.seed, hashes, contexts, anchors.position - start]
+        repeated = anchors.take(np.delete(np.arange(len(anchors.text)), lone))
+
+        for lot, contexts in repeated.with_contexts(data):
+            hashes = _hashes(contexts)
+            if len(sent) > _MOST_REMEMBERED_CONTEXTS:
+                sent.clear()
+            for number, context_hash in enumerate(hashes.tolist()):
+                sent[context_hash] += 1
+                if sent[context_hash] > 2:
+                    contexts[number] = None
+            keys, start = [batch[key].take(lot.text) for key in _TEXT], lot.context_start
+            yield [*keys, start - borders[lot.text], lot.seed, hashes, contexts, lot.position - start]
 
 
 def _scan(batches: Batches, min_length: int) -> Iterator[tuple[list[tuple], Iterator[suffix_array.Repeat]]]:
