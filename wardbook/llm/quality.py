@@ -21,10 +21,11 @@ from wardbook.llm.corpus import bounded_sample, clean_text, texts_of
 from wardbook.llm.linear_svm import SparseRow, fit_hinge_loss, fit_sigmoid, sigmoid
 from wardbook.llm.words import hash_strings, ngrams, scramble, sorted_set, split_words
 from wardbook.operators.joins import lookup
-from wardbook.storage.scratch import short_lived_stashes, stash_and_measure
+from wardbook.storage.scratch import short_lived_stashes, stash, stash_and_measure
 
 THRESHOLD = 0.3
 MAX_TRAINING_DOCS = 10_000
+MAX_TRAINING_BYTES = 100 * 2**20
 
 _FEATURE_BITS = 18
 _N_FEATURES = 2**_FEATURE_BITS
@@ -67,14 +68,19 @@ def features_of(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS, cost: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_docs: int = MAX_TRAINING_DOCS,
+    max_training_bytes: int = MAX_TRAINING_BYTES,
+    cost: float = 1.0,
 ) -> QualityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``label``) marks as good (1) or bad (0).
 
     All of them are counted for the ratios, but for a fifth that is kept for calibration. At most ``max_training_docs``
-    are fetched, as feature numbers, to fit and calibrate the weights. Null labels, labels of absent documents and ids
-    with contradictory labels are ignored. Without examples of both classes every text gets the same score: the
-    smoothed share of good labels, which is a half when there are none.
+    are fetched, as feature numbers, to fit and calibrate the weights; fewer if those would take more than about
+    ``max_training_bytes``. Null labels, labels of absent documents and ids with contradictory labels are ignored.
+    Without examples of both classes every text gets the same score: the smoothed share of good labels, which is a
+    half when there are none.
     """
     agreed = (
         labels.select("doc_id", F.col("label").cast("int").alias("label"))
@@ -89,7 +95,7 @@ def train_quality_model(
         known = stash_and_measure(agreed)
         ratios = _log_count_ratios(lookup(texts_of(docs), known, ["doc_id"], "inner").where("NOT calibrates"))
         chosen = F.broadcast(bounded_sample(known.rows, max_training_docs))
-        return _fit(_fetch_features(texts_of(docs).join(chosen, "doc_id")), ratios, cost)
+        return _fit(_fetch_features(texts_of(docs).join(chosen, "doc_id"), max_training_bytes), ratios, cost)
 
 
 def quality_score(spark: SparkSession, model: QualityModel) -> Column:
@@ -138,15 +144,17 @@ def _log_count_ratios(labelled: DataFrame) -> np.ndarray:
     return np.log(good / bad).astype(np.float32)
 
 
-def _fetch_features(sample: DataFrame) -> pa.Table:
+def _fetch_features(sample: DataFrame, most_bytes: int) -> pa.Table:
     def featurize(batches: Batches) -> Iterator[list]:
         for batch in slices(batches):
             features = [each.tobytes() for each in features_of(batch["text"])]
             yield [batch["doc_id"], batch["label"], batch["calibrates"], features]
 
     rows = map_to_columns(sample, featurize, "doc_id bigint, label int, calibrates boolean, features binary")
-    one_per_id = rows.groupBy("doc_id", "label", "calibrates").agg(F.min("features").alias("features"))
-    return one_per_id.toArrow().sort_by("doc_id")
+    one_per_id = stash(rows.groupBy("doc_id", "label", "calibrates").agg(F.min("features").alias("features")))
+    total_bytes = one_per_id.agg(F.sum(F.octet_length("features"))).first()[0] or 1
+    lot = F.pmod(F.xxhash64("doc_id", "label"), F.lit(total_bytes))
+    return one_per_id.where(lot < most_bytes).toArrow().sort_by("doc_id")
 
 
 def _scaled(features: np.ndarray, ratios: np.ndarray) -> SparseRow:

@@ -85,7 +85,7 @@ def weak_labels(pages: DataFrame, min_letter_share: float = 0.7, min_distinct_sh
     A page is bad when its address holds a spam word, when too few of its visible characters are small or caseless
     letters, or when too few of its words are distinct. Any other page without visible text gets a null label.
     """
-    markup = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*>|&#?\w+;"
+    markup = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|<[^<>]*>|&#?\w+;"
     words = F.regexp_extract_all(F.regexp_replace("html", markup, " "), F.lit(r"\S+"), 0)
     characters = F.array_join("words", "")
     letter_share = F.try_divide(F.length(F.regexp_replace(characters, r"[^\p{Ll}\p{Lo}]+", "")), F.length(characters))
