@@ -1,8 +1,8 @@
 """Pack documents, in id order, into training sequences of a fixed capacity.
 
-The documents of a shard form one stream of tokens. Dynamic programming cuts it so that the sum of all padding and of
-a penalty for every cut inside a document is least. Shards are packed independently, at the cost of about half a
-sequence of padding in each.
+Consecutive documents form streams of a few million tokens. Dynamic programming cuts each so that the sum of all
+padding and of a penalty for every cut inside a document is least. Streams are packed independently, at the cost of
+about half a sequence of padding in each.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from wardbook.llm.tokenizing import TOKEN_ID, Encoded, broadcast_tokenizer, enco
 from wardbook.llm.words import sorted_set
 
 # One plan covers at most about this many tokens, which bounds a task's memory however large its shard is.
-_TOKENS_PER_PLAN = 8_000_000
+_TOKENS_PER_PLAN = 2_000_000
 _SEQUENCES = (
     "sequence_id bigint, n_tokens bigint, tokens binary, "
     "pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"

@@ -27,7 +27,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from wardbook.llm import suffix_array
 from wardbook.llm.anchors import SHORTEST_WINDOW, find_anchors
-from wardbook.llm.batches import Batches, bytes_of, map_to_columns, map_to_rows, rows_in, runs, slices
+from wardbook.llm.batches import Batches, bytes_of, map_to_columns, map_to_rows, rows_in, runs, slices, small_batches
 from wardbook.llm.corpus import one_in
 from wardbook.operators.joins import lookup
 from wardbook.storage.scratch import stash, stash_only_result
@@ -90,7 +90,8 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, crowded: int =
         places = lookup(suffixes.select("suffix_hash", "doc_id", "start"), groups, ["suffix_hash"], "inner")
         return places.select("repeat_id", "length", "n_places", "doc_id", "start")
 
-    return stash_only_result(docs.sparkSession, compute)
+    with small_batches(docs.sparkSession):
+        return stash_only_result(docs.sparkSession, compute)
 
 
 def _with_cuts(docs: DataFrame, min_length: int, crowded: int, whole_characters: bool = False) -> DataFrame:
@@ -103,7 +104,8 @@ def _with_cuts(docs: DataFrame, min_length: int, crowded: int, whole_characters:
         return pa.array(cuts, pa.struct([("removed", pa.list_(run)), ("kept", pa.binary())]))
 
     rows = docs.select("doc_id", F.hash("text").alias("text_hash"), F.struct("*").alias("row"))
-    spans = stash_only_result(docs.sparkSession, partial(_spans, docs, min_length, crowded, _covers, cell=min_length))
+    with small_batches(docs.sparkSession):
+        spans = stash_only_result(docs.sparkSession, partial(_spans, docs, min_length, crowded, _covers, min_length))
     return _attach(rows, spans).select("row", cut(F.col("row.text").cast("binary"), "spans").alias("cut"))
 
 

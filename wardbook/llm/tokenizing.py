@@ -30,7 +30,7 @@ TOKEN_ID = np.dtype("<u4")
 _SLICE_BYTES = 2**18
 
 # The memory of words has this many slots, each for a word shorter than so many bytes with at most so many tokens.
-_SLOTS, _SLOT_BYTES, _SLOT_TOKENS = 2**21, 24, 10
+_SLOTS, _SLOT_BYTES, _SLOT_TOKENS = 2**20, 24, 10
 _KEY_MASKS = (np.tri(_SLOT_BYTES, k=-1, dtype=np.uint8) * 0xFF).view("<u8")
 # Below this code point lie the Latin, Greek and Cyrillic letters, none of which combines with its neighbours.
 _END_OF_SIMPLE_LETTERS = 0x0500
