@@ -7,6 +7,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,8 @@ from tests.llm.made_up import documents, odd_rows, prose, with_replaced_words
 from wardbook.llm import set_join
 from wardbook.llm.jaccard_join import PartEnum, near_duplicate_components, without_near_duplicates
 
+odd_texts = st.lists(st.sampled_from([*"aA\0é \t\r\x0e", "seven 7", "eight888"])).map("".join)
+
 
 @settings(deadline=None, max_examples=500)
 @given(
@@ -34,6 +37,14 @@ def test_sets_at_the_threshold_share_a_signature(seed, union, split, scheme):
     )
 
 
+@settings(deadline=None)
+@given(st.lists(odd_texts, min_size=2, max_size=4))
+def test_hashed_shingles_overlap_exactly_as_the_words_do(texts):
+    hashed = [set(elements) for elements in PartEnum(shingle_words=2).sets(pa.array(texts))]
+    plain = [brute_force.shingles(text, 2) for text in texts]
+    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+
+
 def test_a_frequent_signature_is_spread_in_lots_that_each_show_it_twice():
     signatures = np.array([7] * 1_001 + [8] * 3 + [9])
     _, blocks, _ = set_join._in_blocks(signatures, np.arange(len(signatures)), n_blocks=50)

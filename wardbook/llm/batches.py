@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import groupby, islice
 from operator import itemgetter
 from pathlib import Path
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardbook.session import temporary_defaults
 from wardbook.storage import files, scratch
 
 Batches = Iterator[pa.RecordBatch]
@@ -42,6 +44,11 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs in the block hand rows to Python a few megabytes at a time, which keeps memory outside the heap low."""
+    return temporary_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)})
+
+
 def map_to_columns(rows: DataFrame, task: Callable[[Batches], Iterable[Sequence]], columns: str) -> DataFrame:
     """Run ``task`` over each partition. It yields batches as one sequence of values for each of ``columns``."""
     ship_library(rows.sparkSession)

@@ -21,14 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.batches import Batches, map_to_columns, slices
+from wardbook.llm.batches import Batches, map_to_columns, slices, small_batches
 from wardbook.llm.corpus import texts_of, without_documents
 from wardbook.llm.set_join import similar_groups
-from wardbook.llm.words import hash_strings, ngrams, sorted_set, split_words
+from wardbook.llm.words import ngrams, sorted_set, word_hashes
+from wardbook.storage.scratch import stash
 
 # Twice the blocks that the bound needs let a set pass over its empty and its common signatures.
 _SPARE_BLOCKS = 2
+# The commonness of a signature without shingles, and the rank from which all signatures are such.
 _EMPTY = 255
+_NEVER = _EMPTY << 32
 
 
 @dataclass(frozen=True)
@@ -50,8 +53,7 @@ class PartEnum:
             raise ValueError("a signature must hold at least one part")
 
     def sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        words = split_words(pc.ascii_lower(texts))
-        for hashes in words.per_text(hash_strings(words.vocabulary)):
+        for hashes in word_hashes(pc.ascii_lower(texts)):
             yield sorted_set(ngrams(hashes, min(self.shingle_words, len(hashes))))
 
     def signatures(self, elements: np.ndarray, commonness: np.ndarray) -> np.ndarray:
@@ -76,28 +78,25 @@ class PartEnum:
         All sets order equal signatures alike. One missed signature of a block proves one difference, and all of them
         prove ``omitted`` more. Hence two similar sets both reach the first signature that they share.
         """
-        shape = self._blocks_by_band[band], self.parts
-        n_parts = math.prod(shape)
+        n_blocks, n_subsets = self._blocks_by_band[band], len(self._subsets)
+        n_parts = n_blocks * self.parts
         part = ((elements >> 32) * n_parts >> 32).view(np.int64)
         contents, levels = np.zeros(n_parts, np.uint64), np.full(n_parts, _EMPTY, np.uint8)
         np.add.at(contents, part, elements)
         np.minimum.at(levels, part, commonness)
 
-        n_subsets = len(self._subsets)
         labels = np.arange(band * n_subsets, (band + 1) * n_subsets, dtype=np.uint64)
-        signatures = contents.reshape(shape).T[self._subsets].sum(axis=1).T + labels
-        levels = levels.reshape(shape).T[self._subsets].min(axis=1).T
-
-        proven = np.zeros(levels.shape, np.int64)
-        blocks = np.arange(len(levels))
-        proven[blocks, levels.argmin(axis=1)] = 1
-        proven[blocks, n_subsets - 1 - levels[:, ::-1].argmax(axis=1)] += self.omitted
-
-        order = np.argsort(levels, axis=None, kind="stable")[: np.count_nonzero(levels != _EMPTY)]
-        needed = np.searchsorted(np.cumsum(proven.ravel()[order]), most_differences, "right") + 1
-        chosen = signatures.ravel()[order[:needed]]
+        signatures = (contents.reshape(self.parts, n_blocks)[self._subsets].sum(axis=1) + labels[:, None]).ravel("F")
+        levels = levels.reshape(self.parts, n_blocks)[self._subsets].min(axis=1)
+
+        # A signature's rank is its commonness, then its block, then its subset.
+        places = np.arange(len(signatures)).reshape(n_blocks, n_subsets).T
+        ranks = levels.astype(np.int64) << 32 | places
+        proofs = np.concatenate([ranks.min(axis=0), *[ranks.max(axis=0)] * self.omitted])
+        enough = np.partition(proofs, most_differences)[most_differences] if most_differences < len(proofs) else _NEVER
+        chosen = signatures[ranks.ravel("F") <= min(enough, _NEVER - 1)]
         # Sets that run out of filled signatures may agree only in empty ones, and one of those stands for all.
-        return chosen if needed <= len(order) else np.append(chosen, labels[:1])
+        return chosen if enough < _NEVER else np.append(chosen, labels[:1])
 
 
 def near_duplicate_components(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
@@ -113,7 +112,8 @@ def near_duplicate_components(docs: DataFrame, scheme: PartEnum = PartEnum()) ->
             yield [batch["doc_id"], [len(elements) for elements in scheme.sets(batch["text"])]]
 
     groups = similar_groups(docs, scheme)
-    sizes = map_to_columns(texts_of(docs), count, "doc_id bigint, n_shingles bigint")
+    with small_batches(docs.sparkSession):
+        sizes = stash(map_to_columns(texts_of(docs), count, "doc_id bigint, n_shingles bigint"))
     return sizes.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 

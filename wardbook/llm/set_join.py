@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.batches import Batches, map_to_columns, map_to_rows, ranges, rows_in, runs, slices
+from wardbook.llm.batches import Batches, map_to_columns, map_to_rows, ranges, rows_in, runs, slices, small_batches
 from wardbook.llm.corpus import one_in, texts_of
 from wardbook.operators.components import connected_components
 from wardbook.operators.joins import lookup
@@ -34,9 +34,9 @@ _SAMPLE_STEP = 50
 _MOST_COMMON_ELEMENTS = 1_000_000
 _COMMONNESS_SLOTS = 2**23
 
-_SLICE_BYTES = 4 * 2**20
 _TEXT_BYTES_PER_BLOCK = 8 * 2**20
 _TILE_SIDE = 1_024
+_COMPARED_BYTES = 2**20
 _BITMAP_BITS_PER_ELEMENT = 4
 
 
@@ -69,18 +69,18 @@ def similar_groups(docs: DataFrame, scheme: SignatureScheme) -> DataFrame:
 
         candidates = lookup(originals, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
         columns = "doc_id bigint, size int, bitmap binary, elements binary"
-        sets = stash_and_measure(map_to_rows(candidates, partial(_describe_sets, scheme=scheme), columns))
-        bitmaps = stash_and_measure(sets.rows.drop("elements"))
-        elements = sets._replace(rows=sets.rows.select("doc_id", "elements"))
+        sets = stash(map_to_rows(candidates, partial(_describe_sets, scheme=scheme), columns))
+        bitmaps = stash_and_measure(sets.drop("elements"))
 
         def links(tiles: DataFrame) -> DataFrame:
-            return _verified(_likely_pairs(tiles, bitmaps, scheme.threshold), elements, scheme.threshold)
+            return _verified(_likely_pairs(tiles, bitmaps, scheme.threshold), sets, scheme.threshold)
 
         groups = stash(connected_components(links(_against_first(members)), "low", "high"))
         further = links(_against_all(members, groups.toDF("doc_id", "component")))
         return connected_components(further.union(groups).union(copy_links), "low", "high")
 
-    return stash_only_result(docs.sparkSession, compute).toDF("doc_id", "component_id")
+    with small_batches(docs.sparkSession):
+        return stash_only_result(docs.sparkSession, compute).toDF("doc_id", "component_id")
 
 
 def _without_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
@@ -123,10 +123,11 @@ def _shared_signatures(texts: DataFrame, scheme: SignatureScheme, text_bytes: in
     n_blocks = max(shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BLOCK))
 
     def sign(batches: Batches) -> Iterator[list]:
-        for batch in slices(batches, _SLICE_BYTES):
+        for batch in batches:
             signatures = [
                 scheme.signatures(elements, commonness.value[elements.view(np.int64) & (_COMMONNESS_SLOTS - 1)])
-                for elements in scheme.sets(batch["text"])
+                for part in slices([batch])
+                for elements in scheme.sets(part["text"])
             ]
             doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(each) for each in signatures])
             yield _in_blocks(np.concatenate(signatures).view(np.int64), doc_ids, n_blocks)
@@ -141,7 +142,7 @@ def _shared_signatures(texts: DataFrame, scheme: SignatureScheme, text_bytes: in
 
 
 def _in_blocks(signatures: np.ndarray, doc_ids: np.ndarray, n_blocks: int) -> list:
-    """Deal signatures to blocks by value. Of a frequent one only two go there, and the rest elsewhere in twos or threes.
+    """Deal signatures to blocks by value. Of a frequent one only two go there, the rest elsewhere in twos or threes.
 
     Each lot shows by itself that its signature is shared, so no block has to take a whole crowd.
     """
@@ -204,6 +205,13 @@ def _describe_sets(batches: Batches, scheme: SignatureScheme) -> Iterator[tuple]
             yield doc_id, len(elements), np.packbits(parities).tobytes(), elements.tobytes()
 
 
+def _folded(bitmap: bytes, width: int) -> bytes:
+    """The parities of the same set in a narrower bitmap."""
+    if len(bitmap) == width:
+        return bitmap
+    return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint8).reshape(-1, width)).tobytes()
+
+
 def _most_differences(total_size: np.ndarray | int, threshold: Fraction) -> np.ndarray | int:
     """In how many elements two similar sets with this sum of sizes can differ."""
     return total_size * (threshold.denominator - threshold.numerator) // (threshold.denominator + threshold.numerator)
@@ -214,27 +222,31 @@ def _likely_pairs(tiles: DataFrame, bitmaps: Measured, threshold: Fraction) -> D
         for tile in runs(batches, key_columns=2):
             _, _, *numbers, maps = zip(*tile)
             doc_ids, components, is_probe, sizes = map(np.array, numbers)
-            words = min(map(len, maps)) // 8
-            folded = np.array([np.bitwise_xor.reduce(np.frombuffer(each, "u8").reshape(-1, words)) for each in maps])
-            for probe in np.flatnonzero(is_probe):
-                others = np.flatnonzero((components != components[probe]) & (~is_probe | (doc_ids > doc_ids[probe])))
-                differences = np.bitwise_count(folded[others] ^ folded[probe]).sum(axis=1)
-                likely = others[differences <= _most_differences(sizes[others] + sizes[probe], threshold)]
-                yield from (sorted((int(doc_ids[probe]), other)) for other in doc_ids[likely].tolist())
+            width = min(map(len, maps))
+            folded = np.frombuffer(b"".join(_folded(each, width) for each in maps), np.uint64).reshape(len(maps), -1)
+            all_probes, step = np.flatnonzero(is_probe)[:, None], max(1, _COMPARED_BYTES // folded.nbytes)
+            for probes in (all_probes[first : first + step] for first in range(0, len(all_probes), step)):
+                differences = np.bitwise_count(folded[probes] ^ folded).sum(axis=2, dtype=np.int32)
+                is_open = (components[probes] != components) & (~is_probe | (doc_ids[probes] < doc_ids))
+                is_close = differences <= _most_differences(sizes[probes] + sizes, threshold)
+                ours, theirs = np.nonzero(is_open & is_close)
+                yield from map(sorted, zip(doc_ids[probes[ours, 0]].tolist(), doc_ids[theirs].tolist()))
 
     keys = ["signature", "tile"]
     in_order = lookup(tiles, bitmaps, ["doc_id"], "inner").repartition(*keys).sortWithinPartitions(*keys)
     return stash(map_to_rows(in_order, compare, "low bigint, high bigint", 10_000).distinct())
 
 
-def _verified(pairs: DataFrame, elements: Measured, threshold: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     def verify(batches: Batches) -> Iterator[tuple]:
-        for low, high, *sets in rows_in(batches):
-            both = np.sort(np.frombuffer(b"".join(sets), np.uint64))
+        for low, high, low_elements, high_elements in rows_in(batches):
+            both = np.sort(np.frombuffer(low_elements + high_elements, np.uint64))
             differences = len(both) - 2 * np.count_nonzero(both[1:] == both[:-1])
             if differences <= _most_differences(len(both), threshold):
                 yield low, high
 
+    paired = pairs.selectExpr("explode(array(low, high)) AS doc_id").distinct()
+    elements = stash_and_measure(lookup(sets.select("doc_id", "elements"), paired, ["doc_id"], "left_semi"))
     for end in ("low", "high"):
         pairs = lookup(pairs, elements._replace(rows=elements.rows.toDF(end, f"{end}_elements")), [end], "inner")
     return stash(map_to_rows(pairs, verify, "low bigint, high bigint", 10_000))

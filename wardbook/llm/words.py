@@ -9,12 +9,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from wardbook.llm.batches import borders_of
+from wardbook.llm.batches import borders_of, bytes_of
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# The masks that keep the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of some texts: each distinct one once, the number of each word in that list, and text borders."""
@@ -37,6 +40,27 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), borders_of(is_word)[split.offsets.to_numpy()])
 
 
+def word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """A hash of each word of each text, split as by :func:`split_words`, for when the words themselves are not needed.
+
+    Words of up to 16 bytes, which is nearly all, are read as two numbers and never become strings.
+    """
+    data, borders = bytes_of(texts)
+    spaced = np.insert(data, np.append(borders, [len(data)] * 16), ord(" "))
+    is_space = (spaced == ord(" ")) | ((spaced >= ord("\t")) & (spaced <= ord("\r")))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    lengths, eights = ends - starts, np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
+
+    hashes = scramble(eights[starts] & _FIRST_BYTES.take(lengths, mode="clip") ^ lengths.view(np.uint64) * GOLDEN)
+    longer = np.flatnonzero(lengths > 8)
+    second_half = eights[starts[longer] + 8] & _FIRST_BYTES.take(lengths[longer] - 8, mode="clip")
+    hashes[longer] = scramble(hashes[longer] ^ second_half)
+    longest, content = longer[lengths[longer] > 16], spaced.tobytes()
+    spans = zip(starts[longest].tolist(), ends[longest].tolist())
+    hashes[longest] = np.fromiter((xxh3_64_intdigest(content[start:end]) for start, end in spans), np.uint64)
+    return np.split(hashes, np.searchsorted(starts, borders[1:-1] + np.arange(1, len(borders) - 1)))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     as_bytes = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxh3_64_intdigest, as_bytes), np.uint64, len(strings))
