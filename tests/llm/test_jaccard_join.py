@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.made_up import documents, odd_rows, prose, with_replaced_words
 from wardbook.llm import set_join
-from wardbook.llm.jaccard_join import PartEnum, near_duplicate_components, without_near_duplicates
+from wardbook.llm.jaccard_join import PartEnum, near_duplicate_components, near_duplicate_pairs, without_near_duplicates
 
 odd_texts = st.lists(st.sampled_from([*"aA\0é \t\r\x0e", "seven 7", "eight888"])).map("".join)
 
@@ -89,6 +90,15 @@ def test_the_threshold_case_rules_and_odd_rows(spark):
     }
 
 
+def test_pairs_miss_no_link_between_different_texts(spark):
+    texts = [with_replaced_words(prose(seed % 3, 120 + seed), seed, seed % 3) for seed in range(45)]
+    sets = enumerate(map(brute_force.shingles, texts))
+    pairs = [(low, high, len(a & b) / len(a | b)) for (low, a), (high, b) in combinations(sets, 2)]
+    expected = [pair for pair in pairs if pair[2] >= 0.8]
+    found = near_duplicate_pairs(documents(spark, [*enumerate(texts), (0, texts[0]), (77, texts[3])])).collect()
+    assert len(expected) > 50 and sorted(found) == sorted([*expected, (3, 77, 1.0)])
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     kept = without_near_duplicates(docs)

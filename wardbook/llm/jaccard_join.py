@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.batches import Batches, map_to_columns, slices, small_batches
 from wardbook.llm.corpus import texts_of, without_documents
-from wardbook.llm.set_join import similar_groups
+from wardbook.llm.set_join import similar_groups, similar_pairs
 from wardbook.llm.words import ngrams, sorted_set, word_hashes
 from wardbook.storage.scratch import stash
 
@@ -117,6 +117,11 @@ def near_duplicate_components(docs: DataFrame, scheme: PartEnum = PartEnum()) ->
     return sizes.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def near_duplicate_pairs(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
+    """The join itself: ``low``, ``high`` and ``jaccard``, as :func:`wardbook.llm.set_join.similar_pairs` lists them."""
+    return similar_pairs(docs, scheme)
+
+
 def without_near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have the least id of their component or no id at all."""
     return without_documents(docs, similar_groups(docs, scheme).where("doc_id <> component_id"))

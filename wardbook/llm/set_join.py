@@ -12,11 +12,10 @@ Comparing means a lower bound from small parity bitmaps, and then the full sets
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,6 @@ from wardbook.llm.batches import Batches, map_to_columns, map_to_rows, ranges, r
 from wardbook.llm.corpus import one_in, texts_of
 from wardbook.operators.components import connected_components
 from wardbook.operators.joins import lookup
-from wardbook.operators.skew import shuffle_partitions
 from wardbook.storage.scratch import Measured, stash, stash_and_measure, stash_only_result
 
 _SAMPLE_STEP = 50
@@ -63,24 +61,54 @@ def similar_groups(docs: DataFrame, scheme: SignatureScheme) -> DataFrame:
     """
 
     def compute() -> DataFrame:
+        search = _Search.of(docs, scheme)
+        groups = stash(connected_components(search.links(_against_first(search.members)), "low", "high"))
+        further = search.links(_against_all(search.members, groups.toDF("doc_id", "component"), already_first=True))
+        return connected_components(further.union(search.copy_links).drop("jaccard").union(groups), "low", "high")
+
+    with small_batches(docs.sparkSession):
+        return stash_only_result(docs.sparkSession, compute).toDF("doc_id", "component_id")
+
+
+def similar_pairs(docs: DataFrame, scheme: SignatureScheme) -> DataFrame:
+    """Every link between different texts as ids ``low`` and ``high`` with their ``jaccard`` similarity.
+
+    Of equal texts, the least id stands for all and has one link to each of the others. A crowd of near copies has
+    quadratically many links, so prefer :func:`similar_groups`, which also says how odd rows are treated.
+    """
+
+    def compute() -> DataFrame:
+        search = _Search.of(docs, scheme)
+        ungrouped = search.members.selectExpr("doc_id", "doc_id AS component").limit(0)
+        links = search.links(_against_all(search.members, ungrouped, already_first=False))
+        return links.union(search.copy_links).groupBy("low", "high").agg(F.max("jaccard").alias("jaccard"))
+
+    with small_batches(docs.sparkSession):
+        return stash_only_result(docs.sparkSession, compute)
+
+
+class _Search(NamedTuple):
+    """The ``members`` of the buckets, their sets and bitmaps, and the links that equal texts make without any."""
+
+    members: DataFrame
+    sets: DataFrame
+    bitmaps: Measured
+    copy_links: DataFrame
+    threshold: Fraction
+
+    @classmethod
+    def of(cls, docs: DataFrame, scheme: SignatureScheme) -> _Search:
         texts = texts_of(docs).where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
         originals, copy_links, text_bytes = _without_copies(texts)
         members = stash(_distinct_buckets(stash(_shared_signatures(originals, scheme, text_bytes))))
-
         candidates = lookup(originals, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
         columns = "doc_id bigint, size int, bitmap binary, elements binary"
         sets = stash(map_to_rows(candidates, partial(_describe_sets, scheme=scheme), columns))
-        bitmaps = stash_and_measure(sets.drop("elements"))
-
-        def links(tiles: DataFrame) -> DataFrame:
-            return _verified(_likely_pairs(tiles, bitmaps, scheme.threshold), sets, scheme.threshold)
-
-        groups = stash(connected_components(links(_against_first(members)), "low", "high"))
-        further = links(_against_all(members, groups.toDF("doc_id", "component")))
-        return connected_components(further.union(groups).union(copy_links), "low", "high")
+        return cls(members, sets, stash_and_measure(sets.drop("elements").distinct()), copy_links, scheme.threshold)
 
-    with small_batches(docs.sparkSession):
-        return stash_only_result(docs.sparkSession, compute).toDF("doc_id", "component_id")
+    def links(self, tiles: DataFrame) -> DataFrame:
+        """The similar pairs of a probe and a member of another component in the same tile."""
+        return _verified(_likely_pairs(tiles, self.bitmaps, self.threshold), self.sets, self.threshold)
 
 
 def _without_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
@@ -96,7 +124,8 @@ def _without_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         lookup(digests, copied, ["digest"], "inner").where("doc_id > original").select("doc_id", "digest", "original")
     )
     originals = lookup(digested, copies, ["doc_id", "digest"], "left_anti").drop("digest")
-    return originals, copies.rows.select("original", "doc_id"), digests.agg(F.sum("n_bytes")).first()[0] or 0
+    links = copies.rows.selectExpr("original AS low", "doc_id AS high", "1D AS jaccard")
+    return originals, links, digests.agg(F.sum("n_bytes")).first()[0] or 0
 
 
 def _commonness(texts: DataFrame, scheme: SignatureScheme) -> np.ndarray:
@@ -117,10 +146,10 @@ def _commonness(texts: DataFrame, scheme: SignatureScheme) -> np.ndarray:
 def _shared_signatures(texts: DataFrame, scheme: SignatureScheme, text_bytes: int) -> DataFrame:
     """``signature`` and ``doc_id`` for the signatures that occur more than once.
 
-    Nearly all occur once, so they travel as arrays, in blocks by value, and only the others become rows.
+    Nearly all occur once, so they travel as arrays, a block of values to each task, and only the others become rows.
     """
     commonness = texts.sparkSession.sparkContext.broadcast(_commonness(texts, scheme))
-    n_blocks = max(shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BLOCK))
+    n_blocks = text_bytes // _TEXT_BYTES_PER_BLOCK + 1
 
     def sign(batches: Batches) -> Iterator[list]:
         for batch in batches:
@@ -132,13 +161,16 @@ def _shared_signatures(texts: DataFrame, scheme: SignatureScheme, text_bytes: in
             doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(each) for each in signatures])
             yield _in_blocks(np.concatenate(signatures).view(np.int64), doc_ids, n_blocks)
 
-    def shared(block: pa.Table) -> pa.Table:
-        signatures, doc_ids = (block[name].combine_chunks().flatten().to_numpy() for name in ("signatures", "doc_ids"))
-        _, which, counts = np.unique(signatures, return_inverse=True, return_counts=True)
-        return pa.table({"signature": signatures, "doc_id": doc_ids}).filter(counts[which] > 1)
+    def shared(block: Batches) -> Iterator[list]:
+        lots = [[batch[name].flatten().to_numpy() for name in ("signatures", "doc_ids")] for batch in block]
+        if lots:
+            signatures, doc_ids = map(np.concatenate, zip(*lots))
+            _, which, counts = np.unique(signatures, return_inverse=True, return_counts=True)
+            is_shared = counts[which] > 1
+            yield [signatures[is_shared], doc_ids[is_shared]]
 
-    blocks = map_to_columns(texts, sign, "block bigint, signatures array<bigint>, doc_ids array<bigint>")
-    return blocks.groupBy("block").applyInArrow(shared, "signature bigint, doc_id bigint")
+    blocks = map_to_columns(texts, sign, "block int, signatures array<bigint>, doc_ids array<bigint>")
+    return map_to_columns(blocks.repartitionById(n_blocks, "block"), shared, "signature bigint, doc_id bigint")
 
 
 def _in_blocks(signatures: np.ndarray, doc_ids: np.ndarray, n_blocks: int) -> list:
@@ -160,8 +192,8 @@ def _in_blocks(signatures: np.ndarray, doc_ids: np.ndarray, n_blocks: int) -> li
 
 def _distinct_buckets(members: DataFrame) -> DataFrame:
     """Near copies share many signatures. Keep one of all the buckets that have the same members."""
-    member_hashes = F.bit_xor(F.xxhash64("doc_id")).alias("parity"), F.sum(F.hash("doc_id")).alias("total")
-    buckets = members.groupBy("signature").agg(*member_hashes)
+    total = F.sum(F.xxhash64("doc_id", F.lit(1)).cast("decimal(20, 0)"))
+    buckets = members.groupBy("signature").agg(F.bit_xor(F.xxhash64("doc_id")).alias("parity"), total.alias("total"))
     kept = buckets.groupBy("parity", "total").agg(F.min("signature").alias("signature")).select("signature")
     return lookup(members, kept, ["signature"], "left_semi").distinct()
 
@@ -172,7 +204,8 @@ def _against_first(members: DataFrame) -> DataFrame:
     return _in_tiles(lookup(members, buckets, ["signature"]).withColumns(roles))
 
 
-def _against_all(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _against_all(members: DataFrame, groups: DataFrame, already_first: bool) -> DataFrame:
+    """Probe with all members outside the largest group. A bucket of two is done once its first has been a probe."""
     members = lookup(members, groups, ["doc_id"]).withColumn("component", F.coalesce("component", "doc_id"))
     mixed = (
         members.groupBy("signature", "component")
@@ -180,7 +213,7 @@ def _against_all(members: DataFrame, groups: DataFrame) -> DataFrame:
         .groupBy("signature")
         .agg(F.sum("count").alias("n_members"), F.max(F.struct("count", "component")).alias("largest"))
         .selectExpr("signature", "n_members", "n_members - largest.count AS n_probes", "largest.component AS largest")
-        .where("n_probes > 0 AND n_members > 2")
+        .where(f"n_probes > 0 AND n_members > {2 if already_first else 1}")
     )
     undecided = lookup(members, mixed, ["signature"], "inner")
     return _in_tiles(undecided.withColumn("is_probe", F.expr("component <> largest")))
@@ -241,12 +274,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     def verify(batches: Batches) -> Iterator[tuple]:
         for low, high, low_elements, high_elements in rows_in(batches):
             both = np.sort(np.frombuffer(low_elements + high_elements, np.uint64))
-            differences = len(both) - 2 * np.count_nonzero(both[1:] == both[:-1])
-            if differences <= _most_differences(len(both), threshold):
-                yield low, high
+            shared = np.count_nonzero(both[1:] == both[:-1])
+            if len(both) - 2 * shared <= _most_differences(len(both), threshold):
+                yield low, high, shared / (len(both) - shared)
 
     paired = pairs.selectExpr("explode(array(low, high)) AS doc_id").distinct()
-    elements = stash_and_measure(lookup(sets.select("doc_id", "elements"), paired, ["doc_id"], "left_semi"))
+    elements = stash_and_measure(lookup(sets.select("doc_id", "elements"), paired, ["doc_id"], "left_semi").distinct())
     for end in ("low", "high"):
         pairs = lookup(pairs, elements._replace(rows=elements.rows.toDF(end, f"{end}_elements")), [end], "inner")
-    return stash(map_to_rows(pairs, verify, "low bigint, high bigint", 10_000))
+    return stash(map_to_rows(pairs, verify, "low bigint, high bigint, jaccard double", 10_000))
