@@ -199,9 +199,12 @@ def _distinct_buckets(members: DataFrame) -> DataFrame:
 
 
 def _against_first(members: DataFrame) -> DataFrame:
-    buckets = members.groupBy("signature").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_members"))
-    roles = {"component": F.col("doc_id"), "is_probe": F.expr("doc_id = first"), "n_probes": F.lit(1)}
-    return _in_tiles(lookup(members, buckets, ["signature"]).withColumns(roles))
+    """Probe with each bucket's first member. Buckets with the same first become one, so no pair meets twice."""
+    firsts = members.groupBy("signature").agg(F.min("doc_id").alias("first"))
+    merged = stash(lookup(members, firsts, ["signature"]).selectExpr("first AS signature", "doc_id").distinct())
+    sizes = merged.groupBy("signature").agg(F.count("*").alias("n_members"))
+    roles = {"component": F.col("doc_id"), "is_probe": F.expr("doc_id = signature"), "n_probes": F.lit(1)}
+    return _in_tiles(lookup(merged, sizes, ["signature"]).withColumns(roles))
 
 
 def _against_all(members: DataFrame, groups: DataFrame, already_first: bool) -> DataFrame:
