@@ -35,7 +35,7 @@ def test_sequences_unpack_to_every_row_in_order_with_little_padding(spark, word_
     packed = pack_documents(documents(spark, rows), word_tokenizer, packing, docs_per_shard=25)
 
     unpacked, filled = [], {}
-    for piece in pieces_of(packed).orderBy("sequence_id", "offset").collect():
+    for piece in pieces_of(packed.coalesce(1)).orderBy("sequence_id", "offset").collect():
         if piece.start == 0:
             unpacked.append((piece.doc_id, []))
         assert (piece.doc_id, piece.start) == (unpacked[-1][0], len(unpacked[-1][1]))

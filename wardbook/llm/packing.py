@@ -10,15 +10,13 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.batches import Batches, borders_of, map_to_rows, ranges
-from wardbook.llm.shards import DOCS_PER_SHARD, in_id_order
+from wardbook.llm.shards import DOCS_PER_SHARD, by_shard, in_id_order
 from wardbook.llm.tokenizing import TOKEN_ID, Encoded, broadcast_tokenizer, encode_documents
 from wardbook.llm.words import sorted_set
 
@@ -62,13 +60,10 @@ def pack_documents(
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Batches) -> Iterator[tuple]:
-        sequence_ids = count(TaskContext.get().partitionId() << 32)
-        for stream in _streams(encode_documents(batches, tokenizer.value, packing.end_id)):
-            cuts = cheapest_cuts(*_possible_cuts(stream, packing), packing.capacity)
-            for start, end in zip(cuts, cuts[1:]):
-                tokens = np.full(packing.padded_length(end - start), packing.pad_id, TOKEN_ID)
-                tokens[: end - start] = stream.ids[start:end]
-                yield next(sequence_ids), end - start, tokens.tobytes(), _pieces(stream, start, end)
+        for shard, texts in by_shard(batches):
+            streams = _streams(encode_documents(texts, tokenizer.value, packing.end_id))
+            sequences = (sequence for stream in streams for sequence in _sequences(stream, packing))
+            yield from ((number, *sequence) for number, sequence in enumerate(sequences, shard << 32))
 
     return map_to_rows(in_id_order(docs, docs_per_shard), pack, _SEQUENCES)
 
@@ -133,6 +128,14 @@ def _joined(parts: list[Encoded]) -> Encoded:
     )
 
 
+def _sequences(stream: Encoded, packing: Packing) -> Iterator[tuple]:
+    cuts = cheapest_cuts(*_possible_cuts(stream, packing), packing.capacity)
+    for start, end in zip(cuts, cuts[1:]):
+        tokens = np.full(packing.padded_length(end - start), packing.pad_id, TOKEN_ID)
+        tokens[: end - start] = stream.ids[start:end]
+        yield end - start, tokens.tobytes(), _pieces(stream, start, end)
+
+
 def _possible_cuts(stream: Encoded, packing: Packing) -> tuple[list[int], list[int]]:
     """Where a stream may be cut, never more than a window apart, and the penalty of each place."""
     natural = sorted_set(np.concatenate([stream.borders, stream.sentence_ends]))

@@ -24,12 +24,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm.batches import Batches, map_to_columns, map_to_rows, rows_in
-from wardbook.llm.shards import DOCS_PER_SHARD, in_id_order
+from wardbook.llm.shards import DOCS_PER_SHARD, by_shard, in_id_order
 from wardbook.llm.tokenizing import TOKEN_ID, broadcast_tokenizer, encode_documents
 from wardbook.storage import files
 from wardbook.storage.scratch import short_lived_stashes, stash
@@ -134,16 +134,15 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
 
 
 def _write_shard(batches: Batches, uri: str, tokenizer: Broadcast, end_id: int) -> Iterator[tuple]:
-    shard = TaskContext.get().partitionId()
-    name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
-    n_records = n_bytes = n_tokens = 0
-    with _create(uri, f"{name}.records") as records, _create(uri, f"{name}.index") as index:
-        for encoded in encode_documents(batches, tokenizer.value, end_id):
-            for doc_id, ids in zip(encoded.doc_ids, np.split(encoded.ids, encoded.borders[1:-1])):
-                size = records.write(frame_record(doc_id, ids))
-                index.write(_INDEX_ENTRY.pack(n_bytes, size, n_tokens))
-                n_records, n_bytes, n_tokens = n_records + 1, n_bytes + size, n_tokens + len(ids)
-    if n_records:
+    for shard, texts in by_shard(batches):
+        name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
+        n_records = n_bytes = n_tokens = 0
+        with _create(uri, f"{name}.records") as records, _create(uri, f"{name}.index") as index:
+            for encoded in encode_documents(texts, tokenizer.value, end_id):
+                for doc_id, ids in zip(encoded.doc_ids, np.split(encoded.ids, encoded.borders[1:-1])):
+                    size = records.write(frame_record(doc_id, ids))
+                    index.write(_INDEX_ENTRY.pack(n_bytes, size, n_tokens))
+                    n_records, n_bytes, n_tokens = n_records + 1, n_bytes + size, n_tokens + len(ids)
         yield shard, name, n_records, n_bytes, n_tokens
 
 

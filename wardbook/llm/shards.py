@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm.batches import Batches
 from wardbook.llm.corpus import texts_of
 from wardbook.operators.ranking import rank_all
 from wardbook.storage.scratch import short_lived_stashes
@@ -55,3 +58,8 @@ def in_id_order(docs: DataFrame, docs_per_shard: int = DOCS_PER_SHARD) -> DataFr
     shards = plan_shards(docs, docs_per_shard)
     numbered = texts_of(docs).withColumn("shard", shards.shard_of(F.col("doc_id")))
     return numbered.repartitionById(shards.size, "shard").sortWithinPartitions("doc_id", "text")
+
+
+def by_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:
+    """The number and the batches of each shard in a partition of :func:`in_id_order`."""
+    return groupby(batches, lambda batch: batch["shard"][0].as_py())
