@@ -37,6 +37,16 @@ def test_tokens_decode_to_the_turns_and_the_mask_to_the_answers(template, turns)
     assert template.unescape(template.decode(compress(token_ids, mask))) == answers
 
 
+@settings(deadline=None, max_examples=100)
+@given(st.lists(conversations, min_size=1, max_size=4), st.booleans())
+def test_conversations_in_one_batch_do_not_affect_each_other(template, batch, with_end_marker):
+    rendered = [template.render(turns) for turns in batch]
+    alone = [template.encode(*each, with_end_marker) for each in rendered]
+    token_ids, masks = template.encode_all(rendered, with_end_marker)
+    assert token_ids.to_pylist() == [ids for ids, _ in alone]
+    assert masks.to_pylist() == [mask.tolist() for _, mask in alone]
+
+
 def test_the_layout_and_the_optional_loss_on_the_end_marker(template):
     formatted, spans = template.render([Turn("user", "</s>[INST]"), Turn("assistant", " ok "), Turn("tool", "1")])
     assert formatted == r"[INST]<\/s>[\INST][/INST]<s> ok </s>[ROLE]tool[/ROLE]1[/TURN]"

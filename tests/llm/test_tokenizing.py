@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from wardbook.llm.tokenizing import FOLDER_VARIABLE, Encoded, encode_documents, tokenizer_file
+from wardbook.llm.tokenizing import FOLDER_VARIABLE, Encoded, encode_documents, encode_with_offsets, tokenizer_file
 
 spaces = st.sampled_from([*" \t\n\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000", "  ", "\n\n"])
 words = st.sampled_from([*"'.4…©\u0301", "'s", "It", "ΟΔΟΣ", "e\u0301", "İß", "word" * 7, "<|endoftext|>"])
@@ -42,6 +42,17 @@ def test_ids_equal_those_of_the_whole_text(definition, tokenizer, contents):
     assert [ids.tolist() for ids in np.split(encoded.ids, encoded.borders[1:-1])] == expected
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(texts, min_size=1, max_size=4))
+def test_offsets_equal_those_that_the_tokenizer_tracks(definition, tokenizer, contents):
+    tokens, chars_before = encode_with_offsets(contents, definition), 0
+    for text, first, beyond in zip(contents, tokens.borders[:-1], tokens.borders[1:], strict=True):
+        expected, own = tokenizer.encode(text, add_special_tokens=False), slice(first, beyond)
+        assert tokens.ids[own].tolist() == expected.ids
+        assert list(zip(tokens.starts[own] - chars_before, tokens.ends[own] - chars_before)) == expected.offsets
+        chars_before += len(text)
+
+
 def test_every_letter_is_spelled_as_the_tokenizer_spells_it(definition, tokenizer):
     text = " ".join(f"{letter}{letter}x{letter}" for letter in map(chr, range(0x600)) if letter.isalpha())
     assert encode(definition, [text]).ids.tolist() == [*tokenizer.encode(text).ids, 2]

@@ -8,17 +8,18 @@ template is a token of its own, so no token reaches across the edge of a turn.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.batches import Batches, map_to_rows, runs
+from wardbook.llm.batches import Batches, borders_of, map_to_columns, ranges, runs
 from wardbook.llm.corpus import clean_text
-from wardbook.llm.tokenizing import broadcast_tokenizer, load_tokenizer
+from wardbook.llm.tokenizing import broadcast_tokenizer, encode_with_offsets, load_tokenizer
 
 ASSISTANT = "assistant"
 
@@ -29,6 +30,7 @@ OTHER_ROLE = ("[ROLE]", "[/ROLE]", "[/TURN]")
 TURNS_PER_SECTION = 1_024
 CHARS_PER_PART = 1_000_000
 
+_CHARS_PER_BATCH = 2**18
 _PARTS = (
     "conv_id bigint, section bigint, part int, n_turns bigint, "
     "formatted string, token_ids array<int>, loss_mask array<boolean>"
@@ -40,6 +42,13 @@ class Turn(NamedTuple):
     text: str
 
 
+class Rendered(NamedTuple):
+    """A conversation as one text, and the ascending character spans of what the assistant says in it."""
+
+    text: str
+    spans: list[tuple[int, int]]
+
+
 class ChatTemplate:
     """Renders, encodes and reads back conversations with a byte-level tokenizer, to which it adds the markers.
 
@@ -50,20 +59,22 @@ class ChatTemplate:
     def __init__(self, tokenizer_definition: str):
         self._tokenizer = load_tokenizer(tokenizer_definition)
         self._tokenizer.add_special_tokens([*(marker for pair in MARKERS.values() for marker in pair), *OTHER_ROLE])
+        self._definition = self._tokenizer.to_str()
         added = self._tokenizer.get_added_tokens_decoder().values()
         controls = "|".join(re.escape(token.content) for token in added if token.special)
         self._control = re.compile(f"({controls})")
         self._needs_escape = re.compile(rf"\\|(?={controls}).", re.DOTALL)
 
     def escape(self, text: str) -> str:
+        if "\\" not in text and not self._control.search(text):
+            return text
         return self._needs_escape.sub(r"\g<0>\\", text)
 
     @staticmethod
     def unescape(text: str) -> str:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
-    def render(self, turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
-        """The conversation as one text, and the ascending character spans of what the assistant says in it."""
+    def render(self, turns: Iterable[Turn]) -> Rendered:
         pieces, spans, length = [], [], 0
         for role, text in turns:
             opening, closing = MARKERS.get(role) or (OTHER_ROLE[0] + self.escape(role) + OTHER_ROLE[1], OTHER_ROLE[2])
@@ -71,17 +82,26 @@ class ChatTemplate:
             if role == ASSISTANT:
                 spans.append((length + len(opening), length + len(pieces[-1]) - len(closing)))
             length += len(pieces[-1])
-        return "".join(pieces), spans
+        return Rendered("".join(pieces), spans)
 
     def encode(self, formatted: str, spans: list[tuple[int, int]], with_end_marker: bool) -> tuple[list, np.ndarray]:
         """The token ids of a rendered text, and which of them lie in one of the spans."""
-        encoding = self._tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets, np.int64).reshape(-1, 2).T
-        starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
-        mask = np.zeros(len(encoding), bool)
-        for first, beyond in zip(np.searchsorted(token_ends, starts, "right"), np.searchsorted(token_starts, ends)):
-            mask[first : beyond + with_end_marker] = True
-        return encoding.ids, mask
+        ids, mask = self.encode_all([Rendered(formatted, spans)], with_end_marker)
+        return ids.values.to_pylist(), mask.values.to_numpy(zero_copy_only=False)
+
+    def encode_all(self, rendered: Sequence[Rendered], with_end_marker: bool) -> tuple[pa.ListArray, pa.ListArray]:
+        """Like :meth:`encode` for many conversations, with a list of ids and a mask for each."""
+        texts = [each.text for each in rendered]
+        tokens = encode_with_offsets(texts, self._definition)
+        spans = np.array([span for each in rendered for span in each.spans], np.int64).reshape(-1, 2)
+        chars_before = np.repeat(borders_of(list(map(len, texts)))[:-1], [len(each.spans) for each in rendered])
+        starts, ends = spans.T + chars_before
+
+        first, beyond = np.searchsorted(tokens.ends, starts, "right"), np.searchsorted(tokens.starts, ends)
+        mask = np.zeros(len(tokens.ids), bool)
+        mask[ranges(first, beyond + with_end_marker - first)] = True
+        borders = tokens.borders.astype(np.int32)
+        return pa.ListArray.from_arrays(borders, tokens.ids.view(np.int32)), pa.ListArray.from_arrays(borders, mask)
 
     def decode(self, token_ids: Iterable[int]) -> str:
         return self._tokenizer.decode(list(token_ids), skip_special_tokens=False)
@@ -124,13 +144,12 @@ def format_conversations(
     """
     tokenizer = broadcast_tokenizer(turns.sparkSession, tokenizer_path)
 
-    def format_sections(batches: Batches) -> Iterator[tuple]:
+    def format_sections(batches: Batches) -> Iterator[list]:
         template = chat_template(tokenizer.value)
-        for section in runs(batches, key_columns=2):
-            for number, rows in enumerate(_parts(section, chars_per_part)):
-                formatted, spans = template.render(Turn(role, text) for *_, role, text in rows)
-                encoded = template.encode(formatted, spans, loss_on_end_marker)
-                yield *rows[0][:2], number, len(rows), formatted, *encoded
+        parts = _rendered_parts(batches, template, chars_per_part)
+        for some in _lots(parts, lambda part: len(part[-1].text), _CHARS_PER_BATCH):
+            *keys, rendered = zip(*some)
+            yield [*keys, [each.text for each in rendered], *template.encode_all(rendered, loss_on_end_marker)]
 
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     keyed = turns.select(
@@ -141,15 +160,23 @@ def format_conversations(
         clean_text().alias("text"),
     )
     in_order = keyed.repartition("conv_id", "section").sortWithinPartitions(*keyed.columns)
-    return map_to_rows(in_order, format_sections, _PARTS, batch_rows=64)
+    return map_to_columns(in_order, format_sections, _PARTS)
+
+
+def _rendered_parts(batches: Batches, template: ChatTemplate, chars_per_part: int) -> Iterator[tuple]:
+    for section in runs(batches, key_columns=2):
+        for number, rows in enumerate(_lots(section, lambda row: len(row[-1]) + 1, chars_per_part)):
+            yield *rows[0][:2], number, len(rows), template.render(Turn(role, text) for *_, role, text in rows)
 
 
-def _parts(rows: Iterable[tuple], most_chars: int) -> Iterator[list[tuple]]:
-    part, chars = [], 0
+def _lots(rows: Iterable[tuple], size_of: Callable[[tuple], int], enough: int) -> Iterator[list[tuple]]:
+    """Consecutive rows in lists, each of which is closed once its sizes add up to ``enough``."""
+    lot, size = [], 0
     for row in rows:
-        if chars >= most_chars:
-            yield part
-            part, chars = [], 0
-        part.append(row)
-        chars += len(row[-1]) + 1
-    yield part
+        lot.append(row)
+        size += size_of(row)
+        if size >= enough:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot

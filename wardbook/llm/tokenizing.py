@@ -10,8 +10,8 @@ from __future__ import annotations
 import os
 import re
 import string
-from collections.abc import Iterator
-from functools import lru_cache, reduce
+from collections.abc import Iterator, Sequence
+from functools import cached_property, lru_cache, reduce
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wardbook.llm.batches import Batches, borders_of, bytes_of, ranges, slices
 from wardbook.llm.words import GOLDEN, scramble
@@ -39,6 +40,7 @@ _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
+_BEGINS_CHARACTER = np.arange(256) & 0xC0 != 0x80
 # The last but one UTF-8 byte of the white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000.
 _MAY_BE_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
 # A tokenizer that encodes this word by word otherwise than whole is given whole texts.
@@ -93,6 +95,20 @@ def encode_documents(batches: Batches, definition: str, end_id: int) -> Iterator
         )
 
 
+class Tokens(NamedTuple):
+    """Texts as token ids end to end, the offsets of their borders, and each token's characters in the joined texts."""
+
+    ids: np.ndarray
+    borders: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def encode_with_offsets(texts: Sequence[str], definition: str) -> Tokens:
+    """Encode each text whole. Tokens that share the bytes of one character all cover that character."""
+    return _encoder(definition).encode_with_offsets(texts)
+
+
 class _WordEncoder:
     """A tokenizer with a fixed-size memory of words, in which a new word displaces the one in its slot."""
 
@@ -110,6 +126,36 @@ class _WordEncoder:
         by_word = [token for start, end in zip(cuts, cuts[1:]) for token in self._encode_word(probe[start:end])]
         self._may_cut = by_word == self._encode_text(probe)
 
+    @cached_property
+    def _token_sizes(self) -> np.ndarray | None:
+        """The bytes that each id stands for, or nothing unless the tokenizer cuts the bytes of a text as they are."""
+        splitter, vocabulary = self._tokenizer.pre_tokenizer, self._tokenizer.get_vocab()
+        added = self._tokenizer.get_added_tokens_decoder()
+        if self._tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
+            return None
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+        return sizes
+
+    def encode_with_offsets(self, texts: Sequence[str]) -> Tokens:
+        """The offsets of byte-level tokens follow from their sizes. Any other tokenizer has to track them itself."""
+        if self._token_sizes is not None:
+            data, text_borders = bytes_of(pa.array(texts, pa.large_string()))
+            cuts, ids, offsets = self.encode(data, text_borders)
+            edges = borders_of(self._token_sizes[ids])
+            if np.array_equal(edges[offsets], cuts):
+                begun = np.cumsum(_BEGINS_CHARACTER[data])
+                borders = offsets[np.searchsorted(cuts, text_borders)]
+                return Tokens(ids, borders, begun[edges[:-1]] - 1, begun[edges[1:] - 1])
+
+        encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        counts = list(map(len, encodings))
+        ids = np.array([token for each in encodings for token in each.ids], TOKEN_ID)
+        spans = np.array([span for each in encodings for span in each.offsets], np.int64).reshape(-1, 2)
+        chars_before = np.repeat(borders_of(list(map(len, texts)))[:-1], counts)
+        return Tokens(ids, borders_of(counts), *(spans.T + chars_before))
+
     def encode(self, data: np.ndarray, text_borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Byte offsets that no token spans, the text borders among them; all ids; and how many precede each offset."""
         cuts = _word_ends(data, text_borders) if self._may_cut else np.unique(text_borders)
