@@ -64,9 +64,16 @@ def test_ties_nulls_and_repeated_rows_have_a_fixed_order(spark, byte_tokenizer):
         (1, 5, "[ROLE][/ROLE]first[/TURN][INST]a[/INST][INST]a[/INST][INST]b[/INST]<s></s>"),
         (1, 1, "[INST]last[/INST]"),
     ]
+    assert [row.is_whole for row in result] == [True, False, False]
     assert format_conversations(turn_rows(spark, []), byte_tokenizer).collect() == []
 
 
+def test_no_part_of_a_conversation_with_long_turns_counts_as_whole(spark, byte_tokenizer):
+    rows = turn_rows(spark, [(1, 0, "user", "long"), (1, 1, "user", "long"), (2, 0, "user", "long")])
+    parts = format_conversations(rows, byte_tokenizer, chars_per_part=3).select("conv_id", "part", "is_whole")
+    assert sorted(parts.collect()) == [(1, 0, False), (1, 1, False), (2, 0, True)]
+
+
 def test_the_parts_of_an_endless_conversation_join_to_the_whole(spark, byte_tokenizer, template):
     turns = [Turn(("user", "assistant")[n % 2], prose(n, 5_000 if n == 7 else 9)) for n in range(90)]
     rows = turn_rows(spark, [(1, number, *turn) for number, turn in enumerate(turns)])

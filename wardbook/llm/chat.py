@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from wardbook.llm.batches import Batches, borders_of, map_to_columns, ranges, runs
 from wardbook.llm.corpus import clean_text
 from wardbook.llm.tokenizing import broadcast_tokenizer, encode_with_offsets, load_tokenizer
+from wardbook.operators.joins import lookup
 
 ASSISTANT = "assistant"
 
@@ -32,7 +34,7 @@ CHARS_PER_PART = 1_000_000
 
 _CHARS_PER_BATCH = 2**18
 _PARTS = (
-    "conv_id bigint, section bigint, part int, n_turns bigint, "
+    "conv_id bigint, section bigint, part int, is_whole boolean, n_turns bigint, "
     "formatted string, token_ids array<int>, loss_mask array<boolean>"
 )
 
@@ -134,9 +136,9 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``formatted``, ``token_ids`` and ``loss_mask``.
 
-    A conversation is normally one row, with its ``n_turns``. So that an endless one needs neither one task nor much
-    memory, it continues in a new ``section`` every ``turns_per_section`` turn numbers and in a new ``part`` after
-    ``chars_per_part`` characters. Joined in that order, its rows equal the conversation formatted at once.
+    A conversation is normally one row that ``is_whole``, with its ``n_turns``. So that an endless one needs neither one
+    task nor much memory, it continues in a new ``section`` every ``turns_per_section`` turn numbers and in a new
+    ``part`` after ``chars_per_part`` characters. Joined in that order, its rows equal it formatted at once.
 
     Every input row is a turn, repeated ones too. Null turn numbers come last, and equal ones are ordered by role and
     text. A null role or text is empty, and the rows without a ``conv_id`` are one conversation.
@@ -159,14 +161,23 @@ def format_conversations(
         clean_text("role").alias("role"),
         clean_text().alias("text"),
     )
-    in_order = keyed.repartition("conv_id", "section").sortWithinPartitions(*keyed.columns)
+    continued = keyed.groupBy("conv_id").agg(F.expr("min(section) < max(section) AS continues")).where("continues")
+    in_order = (
+        lookup(keyed, continued, ["conv_id"], null_matches=True)
+        .repartition("conv_id", "section")
+        .sortWithinPartitions(*keyed.columns)
+        .select("conv_id", "section", "continues", "role", "text")
+    )
     return map_to_columns(in_order, format_sections, _PARTS)
 
 
 def _rendered_parts(batches: Batches, template: ChatTemplate, chars_per_part: int) -> Iterator[tuple]:
     for section in runs(batches, key_columns=2):
-        for number, rows in enumerate(_lots(section, lambda row: len(row[-1]) + 1, chars_per_part)):
-            yield *rows[0][:2], number, len(rows), template.render(Turn(role, text) for *_, role, text in rows)
+        parts = _lots(section, lambda row: len(row[-1]) + 1, chars_per_part)
+        for number, (rows, following) in enumerate(pairwise(chain(parts, [None]))):
+            *key, continues, _, _ = rows[0]
+            is_whole = number == 0 and not following and not continues
+            yield *key, number, is_whole, len(rows), template.render(Turn(role, text) for *_, role, text in rows)
 
 
 def _lots(rows: Iterable[tuple], size_of: Callable[[tuple], int], enough: int) -> Iterator[list[tuple]]:
