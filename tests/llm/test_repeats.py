@@ -26,12 +26,40 @@ def assert_removes_like_brute_force(spark, rows, **options) -> None:
     )
 
 
+def assert_groups_like_brute_force(spark, texts, min_length) -> None:
+    found = defaultdict(list)
+    for row in repeats.repeat_groups(documents(spark, enumerate(texts)), min_length).collect():
+        found[row.repeat_id, row.length, row.n_places].append((row.doc_id, row.start))
+    assert all(n_places == len(set(places)) == len(places) for (_, _, n_places), places in found.items())
+    groups = {(length, frozenset(places)) for (_, length, _), places in found.items()}
+    assert groups == brute_force.maximal_repeats(texts, min_length)
+
+
 def test_the_interval_tree_of_a_small_array():
     # The common prefixes of the sorted suffixes of "banana".
     assert list(suffix_array.prefix_intervals([1, 3, 0, 0, 2])) == [(3, 1, 3), (1, 0, 3), (2, 4, 6), (0, 0, 6)]
     assert list(suffix_array.prefix_intervals([])) == []
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab", max_size=12), max_size=4))
+def test_the_streaming_scan_finds_exactly_the_maximal_repeats(texts):
+    places, before = defaultdict(set), defaultdict(list)
+    for number, text in enumerate(map(str.encode, texts)):
+        for start in range(len(text)):
+            places[text[start:]].add((number, start))
+            before[text[start:]].append(text[start - 1] if start else suffix_array.TEXT_START)
+    suffixes = sorted(places)
+    described = ((each, len(before[each]), min(before[each]), max(before[each])) for each in suffixes)
+    found = Counter(
+        (interval.length, frozenset().union(*map(places.get, suffixes[interval.first : last + 1])))
+        for last, closed in enumerate(suffix_array.left_diverse_intervals(described))
+        for interval in closed
+        if interval.length
+    )
+    assert found == Counter(brute_force.maximal_repeats(texts, 1))
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab", max_size=80), min_size=1, max_size=4), st.integers(8, 30))
 def test_each_window_has_one_anchor_and_equal_windows_agree(texts, length):
@@ -78,12 +106,13 @@ def test_groups_are_maximal_and_list_every_occurrence(spark):
     core, wider, long = "the part that all three have", " and two go on together", prose(0, 40).encode().hex()[:160]
     texts = [f"1{core}{wider}2", f"3{core}{wider}4{long}", f"5{core}6", f"7{long}8{long}9", "ab" * 20, "ab" * 20]
     texts += [f"{before}{long}{after}" for before, after in ("xy", "xy", "xz", "wy")]
-    found = defaultdict(set)
-    for row in repeats.repeat_groups(documents(spark, enumerate(texts)), min_length=28).collect():
-        found[row.repeat_id, row.length, row.n_places].add((row.doc_id, row.start))
-    assert all(n_places == len(places) for (_, _, n_places), places in found.items())
-    groups = {(length, frozenset(places)) for (_, length, _), places in found.items()}
-    assert groups == brute_force.maximal_repeats(texts, 28)
+    assert_groups_like_brute_force(spark, texts, 28)
+
+
+def test_a_passage_with_many_continuations_is_listed_in_lots(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_RANKS_PER_LOT", 7)
+    texts = [f"{'xyz'[n % 3]}a line that all of them have{n % 90:07b}" for n in range(120)]
+    assert_groups_like_brute_force(spark, texts, 28)
 
 
 def test_cut_texts_stay_valid_and_other_columns_untouched(spark):

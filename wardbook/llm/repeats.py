@@ -16,6 +16,7 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import tee
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from wardbook.llm.anchors import SHORTEST_WINDOW, find_anchors
 from wardbook.llm.batches import Batches, bytes_of, map_to_columns, map_to_rows, rows_in, runs, slices, small_batches
 from wardbook.llm.corpus import one_in
 from wardbook.operators.joins import lookup
+from wardbook.operators.skew import shuffle_partitions
 from wardbook.storage.scratch import stash, stash_only_result
 
 MIN_LENGTH = 200
@@ -43,6 +45,7 @@ _SLICE_BYTES = 2**17
 _SAMPLED_CONTEXTS = 20
 _MOST_CROWDED_SEEDS = 1_000_000
 _MOST_REMEMBERED_CONTEXTS = 500_000
+_RANKS_PER_LOT = 10_000
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowded: int = CROWDED_CONTEXTS) -> DataFrame:
@@ -70,8 +73,9 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, crowded: int =
 
     A repeat is maximal when its occurrences are not all preceded, nor all followed, by the same byte. It may be longer
     than any context, so the suffixes at which one can begin are sorted and scanned once more in their full length.
-    One task sees all different continuations of a window, and the listing can be far larger than the corpus, which is
-    why removal does without it. Lengths and starts count bytes; odd rows are treated as in :func:`remove_repeats`.
+    The different continuations of a window stream through that scan, which names each repeat by a range of ranks; many
+    tasks then list its places. The listing can be far larger than the corpus, which is why removal does without it.
+    Lengths and starts count bytes; odd rows are treated as in :func:`remove_repeats`.
     """
 
     def compute() -> DataFrame:
@@ -86,7 +90,9 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, crowded: int =
             .repartition("window")
             .sortWithinPartitions("window", "suffix")
         )
-        groups = map_to_rows(in_order, _groups, "suffix_hash binary, repeat_id string, length bigint, n_places bigint")
+        closed = "closed array<struct<length: bigint, first: bigint, n_places: bigint>>"
+        scanned = map_to_rows(in_order, _intervals, f"window binary, suffix_hash binary, rank bigint, {closed}")
+        groups = _members(stash(scanned))
         places = lookup(suffixes.select("suffix_hash", "doc_id", "start"), groups, ["suffix_hash"], "inner")
         return places.select("repeat_id", "length", "n_places", "doc_id", "start")
 
@@ -194,6 +200,20 @@ def _left_diverse_starts(spanned: DataFrame, min_length: int) -> DataFrame:
     return lookup(starts, diverse, ["window"], "left_semi").groupBy(*_TEXT).agg(F.collect_set("start").alias("starts"))
 
 
+def _members(scanned: DataFrame) -> DataFrame:
+    """Each repeat with the ``suffix_hash`` of every rank in its interval. Wide intervals are dealt out in lots."""
+    lots = (
+        scanned.selectExpr("window", "rank AS last", "inline(closed)")
+        .withColumn("lot", F.expr(f"explode(sequence(first, last, {_RANKS_PER_LOT}))"))
+        .repartition(shuffle_partitions(scanned.sparkSession), "window", "length", "lot")
+    )
+    return (
+        lots.withColumn("rank", F.expr(f"explode(sequence(lot, least(lot + {_RANKS_PER_LOT - 1}, last)))"))
+        .join(scanned.drop("closed"), ["window", "rank"])
+        .selectExpr("suffix_hash", "concat_ws('-', hex(window), first, length) AS repeat_id", "length", "n_places")
+    )
+
+
 def _hashes(contexts: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, contexts), np.uint64, len(contexts)).view(np.int64)
 
@@ -272,12 +292,13 @@ def _whole_suffixes(batches: Batches, min_length: int) -> Iterator[tuple]:
             yield doc_id, start, before, xxh3_128_digest(suffix[:min_length]), xxh3_128_digest(suffix), suffix
 
 
-def _groups(batches: Batches) -> Iterator[tuple]:
+def _intervals(batches: Batches) -> Iterator[tuple]:
+    """Each suffix with its rank among those of its window, and the maximal repeats that it closes."""
     for bucket in runs(batches, key_columns=1):
-        (window, *_), hashes, suffixes, counts, *before = zip(*bucket)
-        for number, (length, ranks) in enumerate(suffix_array.left_diverse_intervals(suffixes, counts, *before)):
-            n_places = sum(counts[ranks])
-            yield from ((suffix_hash, f"{window.hex()}-{number}", length, n_places) for suffix_hash in hashes[ranks])
+        rows, ahead = tee(bucket)
+        closing = suffix_array.left_diverse_intervals(row[2:] for row in ahead)
+        for rank, (row, closed) in enumerate(zip(rows, closing)):
+            yield *row[:2], rank, [(each.length, each.first, each.n_places) for each in closed]
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:

@@ -5,7 +5,8 @@ See Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suffi
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 # What precedes the first byte of a text. It differs from everything, the start of any other text included.
@@ -65,17 +66,42 @@ def maximal_repeats(suffixes: Sequence[bytes], before: Sequence[bytes], min_leng
                     yield Repeat(left, right, ranks)
 
 
-def left_diverse_intervals(
-    suffixes: Sequence[bytes], counts: Sequence[int], least_before: Sequence[int], greatest_before: Sequence[int]
-) -> Iterator[tuple[int, slice]]:
-    """The length and the ranks of each maximal repeat that begins where distinct, sorted ``suffixes`` do.
+class Interval(NamedTuple):
+    """The suffixes from rank ``first`` on that share ``length`` bytes: their occurrences and the bytes before those."""
+
+    length: int
+    first: int
+    n_places: int
+    least_before: int
+    greatest_before: int
+
+    @property
+    def is_left_diverse(self) -> bool:
+        return self.n_places > 1 and (self.least_before == TEXT_START or self.least_before < self.greatest_before)
+
+    def with_child(self, child: Interval) -> Interval:
+        return self._replace(
+            n_places=self.n_places + child.n_places,
+            least_before=min(self.least_before, child.least_before),
+            greatest_before=max(self.greatest_before, child.greatest_before),
+        )
+
+
+def left_diverse_intervals(suffixes: Iterable[tuple[bytes, int, int, int]]) -> Iterator[list[Interval]]:
+    """For each of distinct, sorted ``suffixes``, the maximal repeats whose interval of ranks ends with it.
 
     Each suffix comes with how often it occurs, and with the least and the greatest byte before those occurrences.
+    Only two suffixes and the open intervals are held, so the stream may be of any length.
     """
-    ranks = [rank for rank, count in enumerate(counts) for _ in range(min(count, 2))]
-    entries = [suffixes[rank] for rank in ranks]
-    for length, first, beyond in prefix_intervals(list(map(common_prefix, entries, entries[1:]))):
-        members = slice(ranks[first], ranks[beyond - 1] + 1)
-        least = min(least_before[members])
-        if least == TEXT_START or least < max(greatest_before[members]):
-            yield length, members
+    stack = [Interval(-1, 0, 0, TEXT_START, TEXT_START)]
+    for rank, ((suffix, *occurrences), following) in enumerate(pairwise(chain(suffixes, [None]))):
+        shared = common_prefix(suffix, following[0]) if following else -1
+        stack.append(Interval(len(suffix), rank, *occurrences))
+        closed = []
+        while shared < stack[-1].length:
+            closed.append(stack.pop())
+            if shared > stack[-1].length:
+                stack.append(closed[-1]._replace(length=shared))
+            else:
+                stack[-1] = stack[-1].with_child(closed[-1])
+        yield [interval for interval in closed if interval.is_left_diverse]
