@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.made_up import documents, odd_rows, prose, with_replaced_words
@@ -54,6 +55,16 @@ def test_a_frequent_signature_is_spread_in_lots_that_each_show_it_twice():
     assert all(2 <= block[7] <= 25 and block[8] in (0, 3) for block in counts)
 
 
+@pytest.mark.parametrize("most_tasks", [2, 7])
+def test_shared_signatures_do_not_depend_on_how_blocks_are_dealt_to_tasks(spark, monkeypatch, most_tasks):
+    monkeypatch.setattr(set_join, "_TEXT_BYTES_PER_BLOCK", 1)
+    monkeypatch.setattr(set_join, "_MOST_TASKS", most_tasks)
+    texts = documents(spark, [(n, with_replaced_words(prose(n % 20, 100), n, 1)) for n in range(50)])
+    in_one_block, dealt = (set_join._shared_signatures(texts, PartEnum(), text_bytes) for text_bytes in (0, 6))
+    assert dealt.select(F.spark_partition_id()).distinct().count() == most_tasks
+    assert sorted(dealt.collect()) == sorted(in_one_block.collect())
+
+
 def test_crowds_chains_and_boilerplate_match_brute_force(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(set_join, "_TILE_SIDE", 16)
     texts = [with_replaced_words(prose(0, 150), seed, 1 + seed % 4) for seed in range(120)]

@@ -6,7 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from pathlib import Path
 from weakref import WeakSet
@@ -95,6 +95,17 @@ def runs(batches: Batches, key_columns: int) -> Iterator[Iterator[tuple]]:
     return (run for _, run in groupby(rows_in(batches), itemgetter(slice(key_columns))))
 
 
+def batch_runs(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
+    """Like :func:`runs` for an integer column: each of its values with a stream of the batches of its rows."""
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(batch[key].to_numpy())) + 1), len(batch)])
+        if start < end
+    )
+    return groupby(pieces, lambda piece: piece[key][0].as_py())
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls end to end, and the ``len(texts) + 1`` offsets of their borders."""
     texts = texts.cast(pa.large_binary())

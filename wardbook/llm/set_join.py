@@ -22,7 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.batches import Batches, map_to_columns, map_to_rows, ranges, rows_in, runs, slices, small_batches
+from wardbook.llm.batches import (
+    Batches,
+    batch_runs,
+    map_to_columns,
+    map_to_rows,
+    ranges,
+    rows_in,
+    runs,
+    slices,
+    small_batches,
+)
 from wardbook.llm.corpus import one_in, texts_of
 from wardbook.operators.components import connected_components
 from wardbook.operators.joins import lookup
@@ -33,6 +43,7 @@ _MOST_COMMON_ELEMENTS = 1_000_000
 _COMMONNESS_SLOTS = 2**23
 
 _TEXT_BYTES_PER_BLOCK = 8 * 2**20
+_MOST_TASKS = 100_000
 _TILE_SIDE = 1_024
 _COMPARED_BYTES = 2**20
 _BITMAP_BITS_PER_ELEMENT = 4
@@ -146,7 +157,8 @@ def _commonness(texts: DataFrame, scheme: SignatureScheme) -> np.ndarray:
 def _shared_signatures(texts: DataFrame, scheme: SignatureScheme, text_bytes: int) -> DataFrame:
     """``signature`` and ``doc_id`` for the signatures that occur more than once.
 
-    Nearly all occur once, so they travel as arrays, a block of values to each task, and only the others become rows.
+    Nearly all occur once, so they travel as arrays, in blocks of values, and only the others become rows. Blocks keep
+    their size as the corpus grows. Once there are more than a stage should have tasks, a task takes several in turn.
     """
     commonness = texts.sparkSession.sparkContext.broadcast(_commonness(texts, scheme))
     n_blocks = text_bytes // _TEXT_BYTES_PER_BLOCK + 1
@@ -161,16 +173,19 @@ def _shared_signatures(texts: DataFrame, scheme: SignatureScheme, text_bytes: in
             doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(each) for each in signatures])
             yield _in_blocks(np.concatenate(signatures).view(np.int64), doc_ids, n_blocks)
 
-    def shared(block: Batches) -> Iterator[list]:
-        lots = [[batch[name].flatten().to_numpy() for name in ("signatures", "doc_ids")] for batch in block]
-        if lots:
+    def shared(batches: Batches) -> Iterator[list]:
+        for _, block in batch_runs(batches, "block"):
+            lots = [[batch[name].flatten().to_numpy() for name in ("signatures", "doc_ids")] for batch in block]
             signatures, doc_ids = map(np.concatenate, zip(*lots))
             _, which, counts = np.unique(signatures, return_inverse=True, return_counts=True)
             is_shared = counts[which] > 1
             yield [signatures[is_shared], doc_ids[is_shared]]
 
     blocks = map_to_columns(texts, sign, "block int, signatures array<bigint>, doc_ids array<bigint>")
-    return map_to_columns(blocks.repartitionById(n_blocks, "block"), shared, "signature bigint, doc_id bigint")
+    blocks = blocks.repartitionById(min(n_blocks, _MOST_TASKS), "block")
+    if n_blocks > _MOST_TASKS:
+        blocks = blocks.sortWithinPartitions("block")
+    return map_to_columns(blocks, shared, "signature bigint, doc_id bigint")
 
 
 def _in_blocks(signatures: np.ndarray, doc_ids: np.ndarray, n_blocks: int) -> list:
