@@ -61,7 +61,7 @@ def clusters(encounters: DataFrame, min_shared: int = 3, one_in: int = 2_000, mi
     members = connected_components(links, "code_a", "code_b").toDF("icd9_code", "cluster_code")
     sizes = members.groupBy("cluster_code").agg(F.count("*").alias("cluster_size"))
     return (
-        members.join(sizes, "cluster_code")
+        lookup(members, sizes, ["cluster_code"])
         .join(degrees, "icd9_code")
         .select("icd9_code", "cluster_code", "cluster_size", "links")
     )
