@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,30 @@ def test_a_bounded_sample_learns_and_odd_rows_get_scores(spark, as_if_large):
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(200, 300) if n % 4] + [900]
 
 
+def test_a_million_words_are_judged_by_their_content(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    docs = read_corpus(spark, folder)
+    model = quality.train_quality_model(docs, queries.training_labels(spark, folder))
+    labelled = docs.join(read_corpus(spark, folder, "labels"), "doc_id").orderBy("doc_id").collect()
+    bad, good = ([word for row in labelled if row.quality == mark for word in row.text.split()] for mark in (0, 1))
+    assert len(good) >= 10**6
+    texts = [good[:20_000], good[: 10**6], (bad * (10**6 // len(bad) + 1))[: 10**6]]
+    joined = documents(spark, enumerate(map(" ".join, texts)))
+
+    short, long, junk = sorted(quality.score_documents(joined, model).collect())
+    assert long.score == pytest.approx(short.score, abs=0.05)
+    assert (short.predicted, long.predicted, junk.predicted) == (1, 1, 0)
+    assert sorted(quality.without_low_quality(joined, model).select("doc_id").collect()) == [(0,), (1,)]
+
+
+def test_blocks_lose_no_n_gram(monkeypatch):
+    text = pa.array([prose(0, 1_000)])
+    ((whole,),) = quality.features_of(text)
+    monkeypatch.setattr(quality, "_BLOCK_WORDS", 7)
+    (blocks,) = quality.features_of(text)
+    assert len(blocks) == 143 and set(np.concatenate(blocks)) == set(whole)
+
+
 @pytest.mark.parametrize(("marks", "expected"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_classes_all_get_the_same_score(spark, marks, expected):
     docs = documents(spark, [(1, "one"), (2, "two"), (3, None)])

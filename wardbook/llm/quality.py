@@ -3,12 +3,16 @@
 See Wang and Manning, "Baselines and Bigrams", ACL 2012. A text is the set of its hashed word n-grams and word-shape
 n-grams. Spark counts them by class over all labelled documents, and each indicator is scaled by its log-count ratio.
 The hinge-loss model is then fitted on a bounded sample, and calibrated on documents that neither step has seen.
+
+One set for a very long text would fill the hash table and say nothing of its content. So a text is divided into
+blocks of equal length, and stands for the mean of all its blocks in counting, fitting and scoring alike.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +33,10 @@ MAX_TRAINING_BYTES = 100 * 2**20
 
 _FEATURE_BITS = 18
 _N_FEATURES = 2**_FEATURE_BITS
+# A block has at most five n-grams a word, so it fills less than 4% of the table.
+_BLOCK_WORDS = 2_000
+# Blocks share their document's count in whole parts, whose sum does not depend on the order of adding.
+_PARTS_OF_A_DOC = 2**24
 _SMOOTHING_DOCS = 20
 _CALIBRATION_STEP = 5
 # With fewer calibration documents of a class than this, a unit of margin counts as so many log-odds.
@@ -48,13 +56,16 @@ class QualityModel(NamedTuple):
     weights: np.ndarray
     bias: float
 
-    def log_odds(self, features: np.ndarray) -> float:
-        features, values = _scaled(features, self.ratios)
+    def log_odds(self, blocks: list[np.ndarray]) -> float:
+        features, values = _scaled(blocks, self.ratios)
         return float(self.weights[features] @ values) + self.bias
 
 
-def features_of(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The feature numbers of each text: its 1- and 2-grams of words, and its 1- to 3-grams of word shapes."""
+def features_of(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """For each text, the feature numbers of each block: 1- and 2-grams of words, and 1- to 3-grams of word shapes.
+
+    An n-gram belongs to the block in which it starts. An empty text has one empty block.
+    """
     words = split_words(texts)
     data, borders = bytes_of(words.vocabulary)
     starts, ends = borders[:-1], borders[1:]
@@ -64,7 +75,10 @@ def features_of(texts: pa.Array) -> Iterator[np.ndarray]:
         # A word that repeats its predecessor has a shape of its own.
         shapes[1:][hashes[1:] == hashes[:-1]] *= 3
         grams = [hashes, ngrams(hashes, 2), shapes, ngrams(shapes, 2), ngrams(shapes, 3)]
-        yield sorted_set((np.concatenate(grams) >> (64 - _FEATURE_BITS)).astype(np.int32))
+        n_blocks = -(-len(hashes) // _BLOCK_WORDS) or 1
+        cuts = (len(hashes) * block // n_blocks for block in range(n_blocks + 1))
+        blocks = (np.concatenate([kind[start:end] for kind in grams]) for start, end in pairwise(cuts))
+        yield [sorted_set((block >> (64 - _FEATURE_BITS)).astype(np.int32)) for block in blocks]
 
 
 def train_quality_model(
@@ -106,7 +120,7 @@ def quality_score(spark: SparkSession, model: QualityModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": texts})])
-        log_odds = [shared.value.log_odds(features) for part in parts for features in features_of(part["text"])]
+        log_odds = [shared.value.log_odds(blocks) for part in parts for blocks in features_of(part["text"])]
         return pa.array(sigmoid(np.array(log_odds)))
 
     return score(clean_text())
@@ -130,8 +144,9 @@ def _log_count_ratios(labelled: DataFrame) -> np.ndarray:
         # One slot beyond the features counts the documents themselves.
         counts = np.zeros((2, _N_FEATURES + 1), np.int64)
         for batch in slices(batches):
-            for label, features in zip(batch["label"].to_pylist(), features_of(batch["text"])):
-                counts[label][np.append(features, _N_FEATURES)] += 1
+            for label, blocks in zip(batch["label"].to_pylist(), features_of(batch["text"])):
+                for features in blocks:
+                    counts[label][np.append(features, _N_FEATURES)] += _PARTS_OF_A_DOC // len(blocks)
         seen = np.flatnonzero(counts.any(axis=0))
         yield [seen, *counts[:, seen]]
 
@@ -139,6 +154,7 @@ def _log_count_ratios(labelled: DataFrame) -> np.ndarray:
     total = partial.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
     counts = np.zeros((2, _N_FEATURES + 1))
     counts[:, total["feature"].to_numpy()] = total["bad"].to_numpy(), total["good"].to_numpy()
+    counts /= _PARTS_OF_A_DOC
     class_sizes = counts[:, -1:] + 1
     bad, good = counts[:, :-1] / class_sizes + _SMOOTHING_DOCS / class_sizes.sum()
     return np.log(good / bad).astype(np.float32)
@@ -147,25 +163,29 @@ def _log_count_ratios(labelled: DataFrame) -> np.ndarray:
 def _fetch_features(sample: DataFrame, most_bytes: int) -> pa.Table:
     def featurize(batches: Batches) -> Iterator[list]:
         for batch in slices(batches):
-            features = [each.tobytes() for each in features_of(batch["text"])]
+            features = [[block.tobytes() for block in blocks] for blocks in features_of(batch["text"])]
             yield [batch["doc_id"], batch["label"], batch["calibrates"], features]
 
-    rows = map_to_columns(sample, featurize, "doc_id bigint, label int, calibrates boolean, features binary")
+    rows = map_to_columns(sample, featurize, "doc_id bigint, label int, calibrates boolean, features array<binary>")
     one_per_id = stash(rows.groupBy("doc_id", "label", "calibrates").agg(F.min("features").alias("features")))
-    total_bytes = one_per_id.agg(F.sum(F.octet_length("features"))).first()[0] or 1
+    blocks = one_per_id.select(F.explode("features").alias("block"))
+    total_bytes = blocks.agg(F.sum(F.octet_length("block"))).first()[0] or 1
     lot = F.pmod(F.xxhash64("doc_id", "label"), F.lit(total_bytes))
     return one_per_id.where(lot < most_bytes).toArrow().sort_by("doc_id")
 
 
-def _scaled(features: np.ndarray, ratios: np.ndarray) -> SparseRow:
-    """Indicators times their ratios, brought to unit length so that long and short texts compare."""
-    values = ratios[features]
-    return features, values / (np.sqrt(values @ values) or 1)
+def _scaled(blocks: list[np.ndarray], ratios: np.ndarray) -> SparseRow:
+    """The mean over blocks of indicators times their ratios, each at unit length so that long and short compare."""
+    scaled = [values / (np.sqrt(values @ values) or 1) for values in map(ratios.take, blocks)]
+    if len(blocks) == 1:
+        return blocks[0], scaled[0]
+    features, places = np.unique(np.concatenate(blocks), return_inverse=True)
+    return features, (np.bincount(places, np.concatenate(scaled)) / len(blocks)).astype(np.float32)
 
 
 def _fit(sample: pa.Table, ratios: np.ndarray, cost: float) -> QualityModel:
     is_good, calibrates = sample["label"].to_numpy() == 1, sample["calibrates"].to_numpy()
-    features = [np.frombuffer(each.as_buffer(), np.int32) for each in sample["features"]]
+    features = [[np.frombuffer(block.as_buffer(), np.int32) for block in blocks] for blocks in sample["features"]]
     if len(set(is_good[~calibrates])) < 2:
         return QualityModel(ratios, np.zeros(_N_FEATURES), float(np.log((is_good.sum() + 1) / ((~is_good).sum() + 1))))
 
