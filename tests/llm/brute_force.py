@@ -60,7 +60,7 @@ def components(sets: Mapping[int, set], threshold: Fraction) -> dict[int, int]:
 def overlaps(text: str | None, item: str | None, window: int = 13, substitutions: int = 2, shortest: int = 8) -> bool:
     ours, theirs = (re.findall(r"[^\W_]+", (each or "").lower()) for each in (text, item))
     if len(theirs) < window:
-        window, substitutions = len(theirs), 0
+        window, substitutions = len(theirs), 1
     return len(theirs) >= shortest and any(
         sum(a != b for a, b in zip(ours[i : i + window], theirs[j : j + window])) <= substitutions
         for i in range(len(ours) - window + 1)

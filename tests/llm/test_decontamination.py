@@ -27,6 +27,25 @@ def test_any_two_substitutions_are_caught_and_no_three(spark):
     assert {row.doc_id: row.contaminated for row in found} == {n: len(edit) == 2 for n, edit in enumerate(edits)}
 
 
+def test_short_items_survive_any_one_substitution_and_no_two(spark):
+    items, cases = [[f"i{length}w{place}" for place in range(length)] for length in range(8, 13)], []
+    for words in items:
+        for edit in (edit for count in range(3) for edit in combinations(range(len(words)), count)):
+            edited = " ".join("other" if place in edit else word for place, word in enumerate(words))
+            cases += [(edited, len(edit) < 2), (f"{prose(1, 9)} {edited} {prose(2, 9)}", len(edit) < 2)]
+        cases += [(" ".join(words[1:]), False), (" ".join(words[:-1]), False)]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    with no_python_on_executors():
+        found = sorted(contamination(docs, benchmark(spark, map(" ".join, items))).collect())
+    assert [row.contaminated for row in found] == [expected for _, expected in cases]
+
+
+def test_very_short_items_are_found_on_request(spark):
+    seeds = SpacedSeeds(min_item_words=3, short_masks=("111",), short_substitutions=0)
+    docs, items = documents(spark, enumerate(["x a b c x", "x a b x"])), benchmark(spark, ["a b c"])
+    assert find_overlaps(docs, items, seeds).collect() == [(0, 0, 1, 0, 3)]
+
+
 def test_edited_excerpts_and_short_items_match_brute_force(spark, as_if_large):
     chooser, items = random.Random(0), [prose(1, 30), prose(2, 10), prose(3, 7), prose(1, 30), None, ""]
     texts = []
@@ -56,3 +75,5 @@ def test_empty_tables(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask survives"):
         SpacedSeeds(masks=("1111111",))
+    with pytest.raises(ValueError, match="no mask survives"):
+        SpacedSeeds(short_masks=("11111",))

@@ -7,6 +7,7 @@ So a join of the seeds misses no overlap, and comparing the words around each hi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -32,32 +33,43 @@ def _ones(mask: str) -> list[int]:
 class SpacedSeeds:
     """What counts as an overlap, and the masks that find it.
 
-    An overlap is a ``window`` of words that agree but for ``substitutions``. An item shorter than the window must
-    appear whole and unchanged, and one of fewer than ``min_item_words`` words is too common a phrase to count.
-    Masks that could miss an overlap are refused.
+    An overlap is a ``window`` of words that agree but for ``substitutions``. A shorter item is a window of its own
+    length, which must agree but for ``short_substitutions`` and is found by the ``short_masks``. One of fewer than
+    ``min_item_words`` words is too common a phrase to count. Masks that could miss an overlap are refused.
     """
 
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
     window: int = 13
     substitutions: int = 2
     min_item_words: int = 8
+    short_masks: tuple[str, ...] = ("111111", "1101111", "1111011")
+    short_substitutions: int = 1
 
     def __post_init__(self) -> None:
         if self.reach + self.window > 63:
             raise ValueError("the words around a hit must fit into 63 bits; choose a shorter window")
-        if min(map(len, self.masks)) > self.min_item_words:
-            raise ValueError(f"no mask fits into an item of {self.min_item_words} words")
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(self._fits(mask, set(replaced)) for mask in self.masks):
-                raise ValueError(f"no mask survives substitutions at the positions {replaced} of a window")
+        self._refuse_misses(self.masks, self.window, self.substitutions)
+        for length in range(self.min_item_words, self.window):
+            self._refuse_misses(self.short_masks, length, self.short_tolerance)
 
     @property
     def reach(self) -> int:
         """How many words before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - min([*map(len, self.masks), *(len(mask) + 1 for mask in self.short_masks)])
 
-    def _fits(self, mask: str, replaced: set[int]) -> bool:
-        shifts = range(self.window - len(mask) + 1)
+    @property
+    def short_tolerance(self) -> int:
+        """How many words of a short item may differ: never more than of a whole window."""
+        return min(self.short_substitutions, self.substitutions)
+
+    def _refuse_misses(self, masks: Sequence[str], length: int, substitutions: int) -> None:
+        for replaced in combinations(range(length), substitutions):
+            if not any(self._fits(mask, length, set(replaced)) for mask in masks):
+                raise ValueError(f"no mask survives substitutions at the positions {replaced} of {length} words")
+
+    @staticmethod
+    def _fits(mask: str, length: int, replaced: set[int]) -> bool:
+        shifts = range(length - len(mask) + 1)
         return any(replaced.isdisjoint(shift + offset for offset in _ones(mask)) for shift in shifts)
 
 
@@ -70,7 +82,14 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     """
 
     def compute() -> DataFrame:
-        item_seeds = _seeds(benchmark.select("item_id", "text").distinct(), "item_id", seeds)
+        texts = benchmark.select("item_id", "text").distinct()
+        is_short = F.size(plain_words(clean_text())).between(seeds.min_item_words, seeds.window - 1)
+        # Documents are hashed under the short masks only if some item needs them.
+        masks = seeds.masks if benchmark.where(is_short).isEmpty() else (*seeds.masks, *seeds.short_masks)
+        item_seeds = _seeds(texts, "item_id", masks).where(
+            f"size(words) >= {min(seeds.min_item_words, seeds.window)}"
+            f" AND (size(words) < {seeds.window}) = (mask >= {len(seeds.masks)})"
+        )
         items = stash_and_measure(
             item_seeds.selectExpr(
                 "seed", "item_id", "position AS item_position", "size(words) AS item_words", _around(seeds, "theirs")
@@ -78,10 +97,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
         )
         bitmap = items.rows.groupBy(F.expr(f"{_BITMAP_WORD} AS word")).agg(F.expr(f"bit_or({_BITMAP_BIT}) AS bits"))
         may_hit = F.expr(f"{_BITMAP_WORD} = word AND (bits & {_BITMAP_BIT}) <> 0")
-        screened = _seeds(docs, "doc_id", seeds).join(F.broadcast(bitmap), may_hit, "left_semi")
+        screened = _seeds(docs, "doc_id", masks).join(F.broadcast(bitmap), may_hit, "left_semi")
         candidates = stash(screened.selectExpr("seed", "doc_id", "position", "mask", _around(seeds, "ours")))
 
-        span = f"{sql.array(map(len, seeds.masks))}[mask]"
+        span = f"{sql.array(map(len, masks))}[mask]"
         return (
             _verified(lookup(candidates, items, ["seed"], "inner"), seeds)
             .groupBy("doc_id", "item_id", F.expr("position - item_position AS shift"))
@@ -118,11 +137,11 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSee
     return without_documents(docs, find_overlaps(docs, benchmark, seeds))
 
 
-def _seeds(texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
+def _seeds(texts: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
     """The ``seed`` of each ``mask`` at each ``position`` where it fits, beside the text's hashed ``words``."""
     hashed_words = F.transform(plain_words(clean_text()), lambda word: F.xxhash64(word))
     hashes = []
-    for number, mask in enumerate(seeds.masks):
+    for number, mask in enumerate(masks):
         under_mask = ", ".join(f"words[position + {offset}]" for offset in _ones(mask))
         hashes.append(f"IF(position + {len(mask)} <= size(words), xxhash64({number}, {under_mask}), NULL)")
     return (
@@ -143,7 +162,9 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The hits that lie in an overlap."""
     places = range(seeds.reach + seeds.window)
     equal = sql.bit_set(f"(ours[{place}] = theirs[{place}]) <=> TRUE" for place in places)
-    tests = [f"(item_words >= {seeds.min_item_words} AND bit_count(equal) = item_words)"]
+    item_start = f"{seeds.reach} - item_position"
+    whole = f"get(ours, {item_start}) IS NOT NULL AND get(ours, {item_start} + item_words - 1) IS NOT NULL"
+    tests = [f"(item_words < {seeds.window} AND bit_count(equal) >= item_words - {seeds.short_tolerance} AND {whole})"]
     for first in range(seeds.reach + 1):
         last, window_bits = first + seeds.window - 1, (2**seeds.window - 1) << first
         inside = " AND ".join(f"{side}[{end}] IS NOT NULL" for side in ("ours", "theirs") for end in (first, last))
