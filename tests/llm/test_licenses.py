@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 import pytest
 
 from tests.llm.made_up import documents, odd_rows, prose
@@ -55,6 +57,39 @@ def test_several_notices_long_paragraphs_and_odd_rows(spark, model):
     assert {(row.doc_id, row.licenses) for row in per_row if row.n_notices} == {(1, "MIT,proprietary"), (None, "GPL")}
 
 
+def test_notices_are_found_once_however_they_are_wrapped(spark, model):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    expected = {
+        "\n * ".join(textwrap.wrap(notice, width, break_long_words=False)): family
+        for notice, family in {**NOTICES, bsd: "BSD"}.items()
+        for width in (1, 12, 25, 40, 70, 200)
+    }
+    expected[bsd.replace("without ", "without\nany ")] = "BSD"
+    expected["Under the GNU Lesser\nGeneral Public License, version 3."] = "LGPL"
+    expected[bsd.replace("without ", f"without\n{prose(0, 30)}\n")] = "unknown"
+    with no_python_on_executors():
+        found = sorted(licenses.document_licenses(documents(spark, enumerate(expected)), model).collect())
+    assert dict(zip(expected, (row.license for row in found))) == expected
+    assert max(row.n_notices for row in found) == 1
+
+
+def test_a_line_gives_every_family_that_it_names_and_no_relatives(spark, model):
+    expected = {
+        "Dual licensed under the MIT License or the Apache License, Version 2.0.": "Apache,MIT",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "Apache,MIT",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": "Apache,MIT",
+        "Choose the Mozilla Public License, the GNU GPL or the BSD 3-Clause License.": "BSD,GPL,MPL",
+        "Under the GNU General Public License or the GNU Lesser General Public License.": "GPL,LGPL",
+        "Code: MIT License. Text: CC BY-SA 4.0. Logo: all rights reserved.": "CC-BY-SA,MIT,proprietary",
+        "Under the GNU Lesser General Public License, version 3.": "LGPL",
+        "Creative Commons Attribution-ShareAlike License, release 4.0": "CC-BY-SA",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC",
+        "MIT students wrote it under the Apache License.": "Apache",
+    }
+    found = sorted(licenses.document_licenses(documents(spark, enumerate(expected)), model).collect())
+    assert dict(zip(expected, (row.licenses for row in found))) == expected
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     model = licenses.train_license_model(docs, {"MIT": ["MIT License"]})

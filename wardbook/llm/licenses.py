@@ -3,7 +3,8 @@
 A multinomial logistic regression over word 1- and 2-grams names each paragraph's license family or calls it unknown.
 It learns the families from variations of their templates, and the unknown class from look-alikes and from ordinary
 paragraphs of the corpus. Its probabilities are calibrated on held-out examples. A prediction counts only when the
-paragraph also holds most of the n-grams of one of that family's templates.
+paragraph also holds most of the n-grams of one of that family's templates. Lines over which a notice is wrapped
+are read together, and where a paragraph holds several notices, each is classified without the n-grams of the others.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions import sql
@@ -34,6 +35,11 @@ MIN_TEMPLATE_SHARE = 0.75
 STOP_WORDS = ("a", "an", "and", "are", "be", "by", "for", "in", "is", "it", "of", "or", "the", "this", "to", "with")
 
 _HELD_OUT_STEP = 5
+_TEXT = ("doc_id", "content")
+
+# In an expression such as "Apache-2.0 OR MIT", the tag holds for every identifier.
+_SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_OPERAND = rf"(?i)((?:{_SPDX_TAG}|\G(?!^))[\s(]*[\w.+-]+(?:\s+WITH\s+[\w.+-]+)?[\s)]+)(?:OR|AND)\b"
 
 
 class LicenseModel(NamedTuple):
@@ -85,42 +91,25 @@ def license_notices(
 ) -> DataFrame:
     """The confirmed notices: ``doc_id``, ``paragraph_number``, ``family``, ``probability`` and ``template_share``.
 
-    Paragraphs are counted from 0 between matches of the pattern ``paragraph_break``, and each has at most one family.
+    Paragraphs are counted from 0 between matches of the pattern ``paragraph_break``, and have a row for each family
+    that they name. Those over which a notice is wrapped count under the number of the first.
     Null and empty texts have no notices, and repeated rows give theirs once.
     """
-    spark = docs.sparkSession
-    weights = small_table(spark, model.weights.items(), "gram string, weights array<double>")
-    templates = small_table(spark, model.templates.items(), "family string, templates array<array<string>>")
-    paragraphs = texts_of(docs).select(
-        "doc_id", F.posexplode(F.split("text", paragraph_break)).alias("paragraph_number", "paragraph")
-    )
-    # A paragraph without a word that the model knows has no features, and is unknown without any arithmetic.
-    known_words = [gram for gram in model.weights if " " not in gram]
-    grams = (
-        with_costly_column(paragraphs, "words", _words(F.col("paragraph")))
-        .where(f"exists(words, word -> {sql.one_of('word', known_words)})")
-        .select("doc_id", "paragraph_number", F.hash("paragraph").alias("content"), F.explode(_grams()).alias("gram"))
-        .join(F.broadcast(weights.select("gram")), "gram", "left_semi")
-    )
-    keys = ["doc_id", "paragraph_number", "content"]
+    weights = small_table(docs.sparkSession, model.weights.items(), "gram string, weights array<double>")
+    passages = _with_neighbours(_unwrapped(_lines(docs, model, paragraph_break), model))
     log_odds = F.array(*(F.sum(F.col("weights")[number]) + value for number, value in enumerate(model.intercepts)))
+    probability = F.expr("round(1 / aggregate(log_odds, 0D, (total, other) -> total + exp(other - own)), 6)")
     return (
-        grams.repartition(*keys)
-        .distinct()
+        _candidates(passages, model, min_template_share)
+        .withColumn("gram", F.explode("grams"))
         .join(F.broadcast(weights), "gram")
-        .groupBy(*keys)
-        .agg(log_odds.alias("log_odds"), F.collect_list("gram").alias("grams"))
-        .withColumn("best", F.array_max("log_odds"))
-        .withColumn("family", F.expr(f"{sql.array(model.families)}[array_position(log_odds, best) - 1]"))
-        .join(F.broadcast(templates), "family")
-        .select(
-            "doc_id",
-            "paragraph_number",
-            "family",
-            F.expr("round(1 / aggregate(log_odds, 0D, (total, own) -> total + exp(own - best)), 6) AS probability"),
-            _template_share(F.col("templates")).alias("template_share"),
-        )
-        .where((F.col("probability") >= min_probability) & (F.col("template_share") >= min_template_share))
+        .groupBy(*_TEXT, "paragraph_number", "wording", "family", "template_share")
+        .agg(log_odds.alias("log_odds"))
+        .withColumn("own", F.expr(f"log_odds[array_position({sql.array(model.families)}, family) - 1]"))
+        .select("doc_id", "paragraph_number", "wording", "family", probability.alias("probability"), "template_share")
+        .where(F.col("probability") >= min_probability)
+        .distinct()
+        .drop("wording")
     )
 
 
@@ -145,7 +134,96 @@ def document_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     )
 
 
+def _lines(docs: DataFrame, model: LicenseModel, paragraph_break: str) -> DataFrame:
+    """The known ``grams`` and outer words of each line that has any, and its ``place`` among the lines with words."""
+
+    def numbered(line: Column, number: Column) -> Column:
+        words = F.filter(_words(line), lambda word: ~word.isin(*STOP_WORDS))
+        return F.struct(number.alias("paragraph_number"), F.hash(line).alias("wording"), words.alias("words"))
+
+    lines = F.filter(F.transform(F.split("text", paragraph_break), numbered), lambda line: F.size(line["words"]) > 0)
+    # A line without a word that the model knows has no features, and is unknown without any arithmetic.
+    known_words = [gram for gram in model.weights if " " not in gram]
+    return (
+        texts_of(docs)
+        .withColumn("content", F.xxhash64("text"))
+        .select(*_TEXT, F.posexplode(lines).alias("place", "line"))
+        .select(*_TEXT, "place", "line.*")
+        .where(f"exists(words, word -> {sql.one_of('word', known_words)})")
+        .withColumns({"grams": _grams(), "first_word": F.col("words")[0], "last_word": F.element_at("words", -1)})
+        .withColumn("grams", F.expr(f"filter(grams, gram -> {sql.one_of('gram', model.weights)})"))
+        .drop("words")
+        .repartition(*_TEXT)
+        .distinct()
+    )
+
+
+def _unwrapped(lines: DataFrame, model: LicenseModel) -> DataFrame:
+    """Join any number of lines wherever the pair of words around the break belongs to a template."""
+    in_templates = sorted({gram for own in model.templates.values() for template in own for gram in template})
+    in_order = Window.partitionBy(*_TEXT).orderBy("place")
+    follows = F.lag("place").over(in_order) == F.col("place") - 1
+    return (
+        lines.withColumn("seam", F.when(follows, F.concat_ws(" ", F.lag("last_word").over(in_order), "first_word")))
+        .withColumn("seam", F.expr(f"IF({sql.one_of('seam', in_templates)}, seam, NULL)"))
+        .withColumn("start", F.max(F.when(F.col("seam").isNull(), F.col("place"))).over(in_order))
+        .groupBy(*_TEXT, "start")
+        .agg(
+            F.max("place").alias("end"),
+            F.min("paragraph_number").alias("paragraph_number"),
+            F.sum("wording").alias("wording"),
+            F.expr("array_compact(array_distinct(flatten(collect_set(array_append(grams, seam))))) AS grams"),
+        )
+    )
+
+
+def _with_neighbours(paragraphs: DataFrame) -> DataFrame:
+    """Each paragraph alone, and as one of two ``halves`` with the next, for a notice that is reworded at the break."""
+    in_order = Window.partitionBy(*_TEXT).orderBy("start")
+    following = F.when(F.lead("start").over(in_order) == F.col("end") + 1, F.lead("grams").over(in_order))
+    alone = "named_struct('grams', grams, 'halves', CAST(array() AS ARRAY<ARRAY<STRING>>))"
+    joined = "named_struct('grams', array_union(grams, next), 'halves', array(grams, next))"
+    return paragraphs.withColumn("next", following).selectExpr(
+        *_TEXT, "paragraph_number", "wording", f"inline(IF(next IS NULL, array({alone}), array({alone}, {joined})))"
+    )
+
+
+def _candidates(passages: DataFrame, model: LicenseModel, min_share: float) -> DataFrame:
+    """Each ``family`` with a template that a passage holds and neither of its halves, and the ``grams`` to judge it by.
+
+    The n-grams of another such family are left out if this one is there in full or does not need them. Otherwise both
+    may be readings of the same words, as with the GPL and the Lesser GPL, and the classifier chooses between them.
+    """
+    entries = (
+        f"named_struct('family', {sql.literal(family)}, 'templates', array({', '.join(map(sql.array, own))}))"
+        for family, own in model.templates.items()
+    )
+    families = F.expr(f"array({', '.join(entries)})")
+    named = F.filter(families, lambda entry: _template_share(entry["templates"]) >= min_share)
+    shortest = min(len(template) for own in model.templates.values() for template in own)
+    templates = F.col("templates")
+
+    def held(among: Column) -> Column:
+        return F.flatten(F.filter(among, lambda template: _template_share(F.array(template)) >= min_share))
+
+    def is_separate(other: Column) -> Column:
+        rest = F.array_except("grams", held(other["templates"]))
+        stands_alone = (F.col("template_share") == 1) | (_template_share(templates, rest) >= min_share)
+        return (other["family"] != F.col("family")) & stands_alone
+
+    foreign = F.flatten(F.flatten(F.filter("named", is_separate)["templates"]))
+    return (
+        with_costly_column(passages.where(F.size("grams") / shortest >= min_share), "named", named)
+        .select("*", F.inline("named"))
+        .where(~F.exists("halves", lambda half: _template_share(templates, half) >= min_share))
+        .withColumn("template_share", _template_share(templates))
+        .withColumn("grams", F.array_except("grams", F.array_except(foreign, held(templates))))
+    )
+
+
 def _words(paragraph: Column) -> Column:
+    tagged = F.regexp_replace(paragraph, _SPDX_OPERAND, f"$1{_SPDX_TAG}")
+    paragraph = F.when(paragraph.contains(_SPDX_TAG), tagged).otherwise(paragraph)
     return plain_words(F.regexp_replace(paragraph, "(?i)licence", "license"))
 
 
@@ -160,9 +238,9 @@ def _with_grams(paragraphs: DataFrame) -> DataFrame:
     return paragraphs.withColumn("words", _words(F.col("paragraph"))).withColumn("grams", _grams()).drop("words")
 
 
-def _template_share(templates: Column) -> Column:
+def _template_share(templates: Column, grams: Column | str = "grams") -> Column:
     """The greatest share of a template's n-grams that is among ``grams``."""
-    return F.array_max(F.transform(templates, lambda own: F.size(F.array_intersect(own, "grams")) / F.size(own)))
+    return F.array_max(F.transform(templates, lambda own: F.size(F.array_intersect(own, grams)) / F.size(own)))
 
 
 def _fit(examples: DataFrame, families: list[str], vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
