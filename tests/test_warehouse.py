@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -9,15 +10,17 @@ import pytest
 from tests.compare import rows_of
 from tests.made_up import HEADER, csv_line, frame, message, stay, withdrawal, write_lines
 from tests.stops import stopped_after_commits
+from tests.test_query_plans import plan_of
 from wardbook.models.marts import DIM_DIAGNOSIS_CATEGORY, DIM_PATIENT, FCT_ENCOUNTER
 from wardbook.models.staging import RAW_ENCOUNTERS
 from wardbook.plans import audit, build, dictionary, end_to_end, refresh
 from wardbook.quality import checks, suite
 from wardbook.quality.queries import mart_checks, mart_reconciliation
-from wardbook.storage.versions import MissingTableError
+from wardbook.storage.versions import MissingTableError, VersionedFolder
 from wardbook.storage.warehouse import Relation, Warehouse
 
 MARTS = (FCT_ENCOUNTER, DIM_PATIENT, DIM_DIAGNOSIS_CATEGORY)
+TOO_MANY_KEYS_TO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.wardbook.broadcastBytes": "200"}
 
 STAYS = [
     stay(1, 1),
@@ -155,6 +158,24 @@ def test_a_refresh_that_is_stopped_and_repeated_equals_a_full_build(spark, loade
     assert refreshed == contents(loaded, *MARTS)
 
 
+def test_a_large_refresh_shuffles_the_feed_once_and_no_stored_fact_row(spark, loaded, with_settings, monkeypatch):
+    build.build_marts(loaded)
+    write, shuffles = VersionedFolder.write, []
+
+    def count_shuffles(folder, rows, *rest):
+        if folder.path.endswith(FCT_ENCOUNTER.name):
+            shuffles.append(len(re.findall(r"\bExchange ", plan_of(rows))))
+        return write(folder, rows, *rest)
+
+    monkeypatch.setattr(VersionedFolder, "write", count_shuffles)
+    with_settings(TOO_MANY_KEYS_TO_BROADCAST)
+    patients = refresh.refresh_marts(loaded, frame(spark, FEED, "encounter_feed"))
+    assert rows_of(patients.select("patient_id", "total_encounters", "touched")) == [
+        (1, 1, True), (3, 1, False), (7, 1, True), (None, 2, True),
+    ]
+    assert shuffles == [0, 1]
+
+
 def test_feeds_rewrite_only_their_files_and_may_come_in_any_order(spark, warehouse):
     stays = [stay(number, number // 2) for number in range(400)]
     warehouse.replace(RAW_ENCOUNTERS, frame(spark, stays).repartitionByRange(4, "encounter_id"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import lookup
+from wardbook.operators.skew import find_hot_keys, tasks_for
 from wardbook.storage.scratch import stash
 
 
@@ -26,6 +27,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return top_per_key(rows, keys, [F.desc(column) for column in order], 1, "_place").drop("_place")
 
 
+def latest_in_key_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`latest_per_key`, but partitioned by key range, for the price of the same single shuffle.
+
+    Only the rows of hot keys are sorted and reduced before it. ``rows`` is read several times.
+    """
+    hot, tasks = find_hot_keys(rows, keys), tasks_for(rows.sparkSession, rows.count())
+    if hot.hashes:
+        rows = rows.where(~hot.is_hot()).union(latest_per_key(rows.where(hot.is_hot()), keys, order))
+    return latest_per_key(rows.repartitionByRange(tasks, *keys), keys, order)
+
+
 def rank_all(rows: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:
     """Number all rows from 1 in an ``order`` without ties.
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from wardbook.operators.joins import lookup
+from wardbook.operators.marks import MARKED, marked_lots, marked_rows
 from wardbook.storage.scratch import Measured
 from wardbook.storage.versions import Version, file_part, folder_of
 from wardbook.storage.warehouse import Relation, Warehouse
@@ -22,10 +23,11 @@ class Change(NamedTuple):
 
 
 def stage_change(warehouse: Warehouse, table: Relation, keys: Measured, added: DataFrame) -> Change:
-    """Stage the table without its rows that match ``keys``, null included, and with the ``added`` rows.
+    """Stage the table without its rows that match the distinct ``keys``, null included, and with the ``added`` rows.
 
-    A scan of the key column finds the files to rewrite. New rows are stored by key range, so that a later change to
-    neighbouring keys again touches few files. A table that is attached from elsewhere is copied whole.
+    A scan of the key column finds the files to rewrite, whose other rows are copied without a shuffle. A table that is
+    attached from elsewhere is copied whole. Pass ``added`` partitioned by key range, so that a later change to
+    neighbouring keys again touches few files.
     """
     current, folder, key = warehouse.version(table), warehouse.folder(table), keys.rows.columns
     affected, kept_parts = current.rows, []
@@ -40,12 +42,16 @@ def stage_change(warehouse: Warehouse, table: Relation, keys: Measured, added: D
             for part in current.file_parts() - touched
         })
 
+    removed = affected
     if affected.inputFiles():
-        kept_parts += folder.write(lookup(affected, keys, key, "left_anti", null_matches=True)).parts
-    version = folder.write(warehouse.widened(table, added).repartitionByRange(*key), kept_parts)
+        lots = marked_lots(affected, keys)
+        removed = marked_rows(lots)
+        for lot in lots:
+            kept_parts += folder.write(lot.where(f"NOT {MARKED}").drop(MARKED)).parts
+    version = folder.write(warehouse.widened(table, added), kept_parts)
     return Change(
         version,
         kept=folder.read_parts(kept_parts, version.rows.schema),
         added=folder.read_parts(version.parts[-1:], version.rows.schema),
-        removed=lookup(affected, keys, key, "left_semi", null_matches=True),
+        removed=removed,
     )

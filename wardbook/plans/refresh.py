@@ -15,11 +15,13 @@ from wardbook.models import marts
 from wardbook.models.marts import DIM_DIAGNOSIS_CATEGORY, DIM_PATIENT, FCT_ENCOUNTER
 from wardbook.models.staging import RAW_ENCOUNTERS
 from wardbook.operators.joins import lookup
+from wardbook.operators.marks import marked_lots, marked_rows
+from wardbook.operators.ranking import latest_in_key_ranges
 from wardbook.operators.reshape import small_table
 from wardbook.plans.changes import stage_change
-from wardbook.sources.feed import IS_WITHDRAWAL, ISSUE_ORDER, latest_messages
+from wardbook.sources.feed import IS_WITHDRAWAL, ISSUE_ORDER
 from wardbook.sources.schemas import ENCOUNTER
-from wardbook.storage.scratch import Measured, stash_and_measure
+from wardbook.storage.scratch import Measured, stash, stash_and_measure
 from wardbook.storage.versions import Version, file_part
 from wardbook.storage.warehouse import Relation, Warehouse
 
@@ -57,8 +59,9 @@ def refresh_marts(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     fact = stage_change(warehouse, FCT_ENCOUNTER, changed_ids, marts.fact_from_raw(stays))
 
     touched = stash_and_measure(fact.removed.union(fact.added).select(*_PATIENT).distinct())
-    their_stays = lookup(fact.version.rows, touched, _PATIENT, "left_semi", null_matches=True)
-    patients = stage_change(warehouse, DIM_PATIENT, touched, marts.dim_patient(their_stays))
+    their_stays = marked_rows(marked_lots(fact.version.rows, touched))
+    recomputed = marts.dim_patient(their_stays).repartitionByRange(*_PATIENT)
+    patients = stage_change(warehouse, DIM_PATIENT, touched, recomputed)
     categories = marts.describe_categories(_category_totals(warehouse, fact.version))
 
     warehouse.replace(DIM_DIAGNOSIS_CATEGORY, categories)
@@ -71,20 +74,23 @@ def _accept(warehouse: Warehouse, feed: DataFrame) -> tuple[DataFrame, Measured]
     """Record the feed's winning messages, and return the stays that they describe and all the ids that they change.
 
     A message loses to a later one that was recorded before, but not to itself. So a job that stopped after recording
-    it, or the job for the other tables, still applies it.
+    it, or the job for the other tables, still applies it. The stays come partitioned by ranges of ids.
     """
-    winners = latest_messages(feed)
-    changed_ids = stash_and_measure(feed.select(*_STAY).dropna().distinct())
+    messages = feed.dropna(subset=_STAY)
+    winners = latest_in_key_ranges(messages, _STAY, ISSUE_ORDER)
     if warehouse.exists(APPLIED_MESSAGES):
-        recorded = lookup(warehouse.read(APPLIED_MESSAGES), changed_ids, _STAY, "left_semi")
+        recorded = lookup(warehouse.read(APPLIED_MESSAGES), messages.select(*_STAY).distinct(), _STAY, "left_semi")
         issued, earlier = F.struct(*ISSUE_ORDER), F.col("earlier")
         winners = lookup(winners, recorded.select(*_STAY, issued.alias("earlier")), _STAY)
-        winners = winners.where(earlier.isNull() | (issued >= earlier))
+        winners = stash(winners.where(earlier.isNull() | (issued >= earlier)))
         changed_ids = stash_and_measure(winners.select(*_STAY))
+        # A large lookup deals the rows out by hash.
+        winners = winners.repartitionByRange(*_STAY)
         change = stage_change(warehouse, APPLIED_MESSAGES, changed_ids, winners.select(*_STAY, *ISSUE_ORDER))
         warehouse.publish(APPLIED_MESSAGES, change.version)
     else:
-        warehouse.replace(APPLIED_MESSAGES, winners.select(*_STAY, *ISSUE_ORDER))
+        recorded = warehouse.replace(APPLIED_MESSAGES, winners.select(*_STAY, *ISSUE_ORDER))
+        changed_ids = stash_and_measure(recorded.select(*_STAY))
     return winners.where(f"NOT {IS_WITHDRAWAL}"), changed_ids
 
 
