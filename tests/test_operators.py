@@ -88,6 +88,14 @@ def test_timelines_equal_a_walk_along_each_key(spark, with_settings, hot_key_row
     assert (largest_task_share(scanned.rows) < 0.5) == (hot_key_rows == "40")
 
 
+@pytest.mark.parametrize("row_count", [1_000, 4_000])
+def test_more_rows_give_timelines_more_tasks_and_not_larger_ones(spark, with_settings, row_count):
+    with_settings({"spark.wardbook.taskRows": "200"})
+    rows = spark.range(row_count).selectExpr("id DIV 2 AS key", "id AS at")
+    scanned = Timelines.of(rows, "key", ["at"]).scan(earlier=sum_before(F.lit(1)), later=sum_after(F.lit(1)))
+    assert largest_task_share(scanned.rows) * row_count <= 300
+
+
 def test_ranks_run_through_all_tasks(spark, with_settings):
     with_settings(NO_COALESCING)
     rows = spark.range(500).selectExpr("id % 3 AS size", "id")

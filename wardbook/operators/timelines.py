@@ -3,7 +3,7 @@
 A plain window sorts all rows of a key in one task, which stalls on a patient number that a registration desk
 gives to every unidentified patient. Here the rows of such hot keys are range-partitioned into consecutive
 stretches. Windows run per stretch, and a one-row summary of each stretch carries the running values across the
-cuts. All other keys are kept apart and cost exactly one window.
+cuts. All other keys are kept apart and cost exactly one window. The number of tasks follows the number of rows.
 
     Timelines.of(stays, "patient_id", ["encounter_id"]).scan(earlier_days=sum_before(F.col("days"))).rows
 """
@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.operators.skew import HotKeys, find_hot_keys, hot_key_rows, shuffle_partitions
+from wardbook.operators.skew import HotKeys, find_hot_keys, hot_key_rows, shuffle_partitions, tasks_for
 from wardbook.storage.scratch import stash
 
 _STRETCH = "_stretch"
@@ -83,16 +83,17 @@ class Timelines:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str], outline: DataFrame | None = None) -> Timelines:
-        """Prepare ``rows`` for scanning. They are read up to three times, so they should come from files.
+        """Prepare ``rows`` for scanning. They are read several times, so they should come from files.
 
         For rows that are costly to compute, pass an ``outline``: a cheap table with about the same keys, such as
         the one they are derived from. Hot keys are then looked for there, and ``rows`` is computed only once.
         """
-        hot = find_hot_keys(rows if outline is None else outline, [key])
+        cheap = rows if outline is None else outline
+        hot, tasks = find_hot_keys(cheap, [key]), tasks_for(rows.sparkSession, cheap.count())
         if not hot.hashes:
-            return cls(rows, None, key, order)
+            return cls(rows.repartition(tasks, key), None, key, order)
         rows = rows if outline is None else stash(rows)
-        return cls(rows.where(~hot.is_hot()), _cut_into_stretches(rows, hot, order), key, order)
+        return cls(rows.where(~hot.is_hot()).repartition(tasks, key), _cut_into_stretches(rows, hot, order), key, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -119,7 +120,8 @@ class Timelines:
             name: running.combine(running.over(running.value, stretch, self.order), F.col("_carried")[name])
             for name, running in columns.items()
         }
-        return rows.join(carried, stretch, "left").withColumns(values).drop("_carried")
+        tasks = max(shuffle_partitions(rows.sparkSession), tasks_for(rows.sparkSession, rows.count()))
+        return rows.repartition(tasks, *stretch).join(carried, stretch, "left").withColumns(values).drop("_carried")
 
 
 def _cut_into_stretches(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
