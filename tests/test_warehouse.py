@@ -176,6 +176,21 @@ def test_a_large_refresh_shuffles_the_feed_once_and_no_stored_fact_row(spark, lo
     assert shuffles == [0, 1]
 
 
+@pytest.mark.parametrize("attached", [False, True])
+def test_a_large_merge_tells_origins_without_shuffling_the_rows(spark, warehouse, with_settings, tmp_path, attached):
+    if attached:
+        frame(spark, STAYS).write.parquet(path := str(tmp_path / "elsewhere"))
+        warehouse.attach(RAW_ENCOUNTERS, path, spark.read.parquet(path))
+    else:
+        warehouse.replace(RAW_ENCOUNTERS, frame(spark, STAYS))
+    with_settings(TOO_MANY_KEYS_TO_BROADCAST)
+    merged = refresh.merge_feed(warehouse, frame(spark, FEED, "encounter_feed"))
+    assert rows_of(merged.select("encounter_id", "patient_nbr", "origin")) == [
+        (1, 1, "kept"), (2, 7, "updated"), (4, 3, "kept"), (5, None, "kept"), (6, None, "inserted"), (None, 4, "kept"),
+    ]
+    assert "partitioning" not in plan_of(merged)
+
+
 def test_feeds_rewrite_only_their_files_and_may_come_in_any_order(spark, warehouse):
     stays = [stay(number, number // 2) for number in range(400)]
     warehouse.replace(RAW_ENCOUNTERS, frame(spark, stays).repartitionByRange(4, "encounter_id"))

@@ -15,7 +15,7 @@ from wardbook.models import marts
 from wardbook.models.marts import DIM_DIAGNOSIS_CATEGORY, DIM_PATIENT, FCT_ENCOUNTER
 from wardbook.models.staging import RAW_ENCOUNTERS
 from wardbook.operators.joins import lookup
-from wardbook.operators.marks import marked_lots, marked_rows
+from wardbook.operators.marks import MARKED, gathered, marked_lots, marked_rows
 from wardbook.operators.ranking import latest_in_key_ranges
 from wardbook.operators.reshape import small_table
 from wardbook.plans.changes import stage_change
@@ -42,8 +42,9 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     change = stage_change(warehouse, RAW_ENCOUNTERS, changed_ids, stays.select(*ENCOUNTER))
     warehouse.publish(RAW_ENCOUNTERS, change.version)
 
-    replaced_ids = change.removed.select(*_STAY, F.lit("updated").alias("origin")).distinct()
-    added = lookup(change.added, replaced_ids, _STAY).fillna({"origin": "inserted"})
+    replaced_ids = stash_and_measure(change.removed.select(*_STAY).distinct())
+    origin = F.when(F.col(MARKED), "updated").otherwise("inserted")
+    added = gathered(marked_lots(change.added, replaced_ids)).withColumn("origin", origin).drop(MARKED)
     return change.kept.withColumn("origin", F.lit("kept")).union(added)
 
 
