@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.made_up import documents, odd_rows, prose
 from wardbook.llm import repeats, suffix_array
-from wardbook.llm.anchors import find_anchors
+from wardbook.llm.anchors import block_widths, find_anchors
 from wardbook.llm.batches import bytes_of
 
 
@@ -73,6 +73,32 @@ def test_each_window_has_one_anchor_and_equal_windows_agree(texts, length):
     assert all(len(choices) == 1 for choices in elected.values())
 
 
+@settings(deadline=None)
+@given(st.text("ab", min_size=100, max_size=200), st.integers(8, 100), st.integers(1, 3))
+def test_equal_windows_still_agree_after_every_split(passage, length, step):
+    data, borders = bytes_of(pa.array([passage, f"x{passage[7:]}yz", f"{passage[:-9]}x{passage}"]))
+    crowded = np.empty(0, np.int64)
+    for _ in block_widths(length):
+        crowded = np.union1d(crowded, find_anchors(data, borders, length, crowded).seed[::step])
+        elected, starts = defaultdict(set), []
+        for _, seed, position, first, end in zip(*find_anchors(data, borders, length, crowded)):
+            for start in range(first, end - length + 1):
+                assert start <= position < start + length
+                elected[data[start : start + length].tobytes()].add((seed, position - start))
+                starts.append(start)
+        assert starts == [start for low, high in zip(borders, borders[1:]) for start in range(low, high - length + 1)]
+        assert all(len(choices) == 1 for choices in elected.values())
+
+
+def test_a_common_passage_costs_each_document_a_few_places(spark):
+    # Made-up texts: one passage between random digits.
+    chooser = random.Random(0)
+    passage = chooser.randbytes(200).hex()
+    rows = [(doc_id, chooser.randbytes(80).hex() + passage + chooser.randbytes(80).hex()) for doc_id in range(100)]
+    assert repeats._candidate_places(documents(spark, rows), 200, crowded=20).count() <= 25 * len(rows)
+    assert_removes_like_brute_force(spark, rows, crowded=20)
+
+
 def test_edges_overlaps_and_odd_rows(spark):
     exact, too_short, halved = (random.Random(seed).randbytes(100).hex() for seed in range(3))
     rows = [

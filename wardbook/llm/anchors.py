@@ -19,6 +19,7 @@ from wardbook.llm.words import GOLDEN, scramble
 SHORTEST_WINDOW = _WORD = 8
 
 _LOW_HALF = np.uint64(2**32 - 1)
+_BLOCKS_PER_SPLIT = 5
 
 # However long a text is, only so many of its windows are hashed, and so many of its contexts copied, at a time.
 _WINDOWS_AT_ONCE, _CONTEXTS_AT_ONCE = 2**16, 2**14
@@ -47,8 +48,9 @@ class Anchors(NamedTuple):
 def find_anchors(data: np.ndarray, borders: np.ndarray, length: int, crowded_seeds: np.ndarray) -> Anchors:
     """The anchors of all windows that lie inside one of the joined texts.
 
-    A window that would elect one of the sorted ``crowded_seeds`` is its own seed instead. That scatters the windows
-    around a very common line over many buckets, while equal ones still meet.
+    Windows that would have one of the sorted ``crowded_seeds`` are split into blocks with longer seeds, and those
+    again if theirs are crowded, down to single windows. That scatters the windows around a very common line over many
+    buckets, while equal ones still meet and those inside a common passage stay together.
     """
     window_counts = np.maximum(np.diff(borders) - length + 1, 0)
     if not window_counts.any():
@@ -56,7 +58,7 @@ def find_anchors(data: np.ndarray, borders: np.ndarray, length: int, crowded_see
 
     # The eight bytes that start at every position, as one number.
     words = np.ndarray(len(data) - _WORD + 1, "<u8", data, strides=(1,))
-    seed_length = max(_WORD, length // 3)
+    seed_length = _seed_length(length)
     changes, elected = _elect(words, seed_length, length)
 
     window_ends = borders[:-1] + window_counts
@@ -67,8 +69,24 @@ def find_anchors(data: np.ndarray, borders: np.ndarray, length: int, crowded_see
     position = elected[np.searchsorted(changes, first, "right") - 1]
     anchors = Anchors(text, _hash_at(words, position, seed_length), position, first, beyond - 1 + length)
 
-    is_crowded = np.searchsorted(crowded_seeds, anchors.seed) < np.searchsorted(crowded_seeds, anchors.seed, "right")
-    return _one_per_window(anchors, is_crowded, words, length) if is_crowded.any() else anchors
+    for width in block_widths(length):
+        is_crowded = crowded_seeds.searchsorted(anchors.seed) < crowded_seeds.searchsorted(anchors.seed, "right")
+        if not is_crowded.any():
+            break
+        anchors = _one_per_block(anchors, is_crowded, words, length, width)
+    return anchors
+
+
+def block_widths(length: int) -> list[int]:
+    """The most windows that share an anchor after each split of a crowded one. The last is 1."""
+    widths = [1]
+    while widths[0] * _BLOCKS_PER_SPLIT * 2 <= length - _seed_length(length) + 1:
+        widths.insert(0, widths[0] * _BLOCKS_PER_SPLIT)
+    return widths
+
+
+def _seed_length(length: int) -> int:
+    return max(_WORD, length // 3)
 
 
 def _elect(words: np.ndarray, seed_length: int, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,12 +119,19 @@ def _hash_at(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _one_per_window(anchors: Anchors, is_crowded: np.ndarray, words: np.ndarray, length: int) -> Anchors:
-    counts = np.where(is_crowded, anchors.context_end - anchors.context_start - length + 1, 1)
+def _one_per_block(anchors: Anchors, is_crowded: np.ndarray, words: np.ndarray, length: int, width: int) -> Anchors:
+    """Split the crowded anchors into blocks of ``width`` windows, whose seed is the stretch that a full block shares.
+
+    Blocks are counted back from the anchor, so equal windows get equal seeds at equal offsets wherever they stand.
+    """
+    farthest = (anchors.position - anchors.context_start) // width
+    nearest = (anchors.position - anchors.context_end + length) // width
+    counts = np.where(is_crowded, farthest - nearest + 1, 1)
     result = anchors.take(np.repeat(np.arange(len(counts)), counts))
     replaced = np.repeat(is_crowded, counts)
-    windows = ranges(anchors.context_start[is_crowded], counts[is_crowded])
-    result.seed[replaced] = _hash_at(words, windows, length)
-    result.position[replaced] = result.context_start[replaced] = windows
-    result.context_end[replaced] = windows + length
+    last_windows = result.position[replaced] + width * ranges(-farthest[is_crowded], counts[is_crowded])
+    result.seed[replaced] = _hash_at(words, last_windows, length - width + 1)
+    result.position[replaced] = last_windows
+    result.context_start[replaced] = np.maximum(result.context_start[replaced], last_windows - width + 1)
+    result.context_end[replaced] = np.minimum(result.context_end[replaced], last_windows + length)
     return result

@@ -7,7 +7,7 @@
 5. A join by context hands each repeat to all places where it occurs.
 
 No bucket grows with the number of copies: a task sends each distinct context at most twice, and a seed with too many
-different contexts is replaced by whole windows.
+different contexts is replaced by longer and longer ones, at last by whole windows.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from wardbook.llm import suffix_array
-from wardbook.llm.anchors import SHORTEST_WINDOW, find_anchors
+from wardbook.llm.anchors import SHORTEST_WINDOW, block_widths, find_anchors
 from wardbook.llm.batches import Batches, bytes_of, map_to_columns, map_to_rows, rows_in, runs, slices, small_batches
 from wardbook.llm.corpus import one_in
 from wardbook.operators.joins import lookup
@@ -166,18 +166,27 @@ def _candidate_places(docs: DataFrame, min_length: int, crowded: int) -> DataFra
 
 
 def _crowded_seeds(texts: DataFrame, min_length: int, crowded: int) -> np.ndarray:
-    """The seeds with the most different contexts, estimated from a sample, in ascending order."""
+    """The seeds with the most different contexts, estimated from a sample, in ascending order.
 
-    def contexts(batches: Batches) -> Iterator[list]:
+    The longer seeds that replace a crowded one may be crowded too, so the sample is read again after each split.
+    """
+
+    def contexts(batches: Batches, known: np.ndarray) -> Iterator[list]:
         for batch in slices(batches, _SLICE_BYTES):
             data, borders = bytes_of(batch["text"])
-            anchors = find_anchors(data, borders, min_length, np.empty(0, np.int64))
+            anchors = find_anchors(data, borders, min_length, known)
             yield from ([lot.seed, _hashes(found)] for lot, found in anchors.with_contexts(data))
 
     step = max(1, crowded // _SAMPLED_CONTEXTS)
-    sampled = map_to_columns(one_in(texts, step), contexts, "seed bigint, context_hash bigint").distinct()
-    heaviest = sampled.groupBy("seed").count().where(F.col("count") * step >= crowded).orderBy(F.desc("count"), "seed")
-    return np.sort(heaviest.limit(_MOST_CROWDED_SEEDS).toArrow()["seed"].to_numpy())
+    sample, seeds = one_in(texts, step), np.empty(0, np.int64)
+    for _ in block_widths(min_length):
+        sampled = map_to_columns(sample, partial(contexts, known=seeds), "seed bigint, context_hash bigint").distinct()
+        heavy = sampled.groupBy("seed").count().where(F.col("count") * step >= crowded)
+        found = heavy.orderBy(F.desc("count"), "seed").limit(_MOST_CROWDED_SEEDS).toArrow()["seed"].to_numpy()
+        if not len(found):
+            break
+        seeds = np.union1d(seeds, found)
+    return seeds
 
 
 def _suffix_array(places: DataFrame) -> DataFrame:
