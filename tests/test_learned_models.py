@@ -191,6 +191,15 @@ def test_boosting_finds_a_planted_effect_from_a_bounded_sample(spark, tmp_path):
     assert low_risk < 0.1 and high_risk > 0.9
 
 
+def test_drawing_the_training_stays_does_not_parse_their_codes_again(spark, messy_dir, monkeypatch, capsys):
+    fact, stash = Inputs(spark, messy_dir).fact, boosting.stash
+    fact.select(*boosting.INPUTS).explain()
+    parses_of_the_fact = capsys.readouterr().out.count("regexp_extract")
+    monkeypatch.setattr(boosting, "stash", lambda rows: rows.explain() or stash(rows))
+    boosting.train(fact, trees=1, max_training_stays=100)
+    assert capsys.readouterr().out.count("regexp_extract") == parses_of_the_fact > 0
+
+
 def test_clusters_are_a_good_local_optimum(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     measures = ", ".join(f"{name}::DOUBLE" for name in clustering.MEASURES)
